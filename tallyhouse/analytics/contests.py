@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, percent
 from tallyhouse.operators.candidacies import candidacies_by_contest, seat_holders, voted_candidacies
-from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.groups import Groups, Rank, Totals
 from tallyhouse.schema import CANDIDATE_KEY
 
 
@@ -17,11 +17,8 @@ def contest_standings(facts: DataFrame) -> DataFrame:
     Tied candidates share a place. The reported share and the win flags are not consulted.
     """
     runners, contests = candidacies_by_contest(facts, "party_normalized", "votes")
-    runners = contests.with_rank(runners, "place", by="votes")
-    runners = contests.with_totals(
-        runners, candidates=F.count("*"), top_votes=F.max("votes"), all_votes=F.sum("votes")
-    )
-    return runners.select(
+    totals = Totals(candidates=F.count("*"), top_votes=F.max("votes"), all_votes=F.sum("votes"))
+    return contests.annotate(runners, Rank("place", by="votes"), totals).select(
         *CANDIDATE_KEY,
         "party_normalized",
         "votes",
@@ -65,7 +62,7 @@ def district_swing(facts: DataFrame, earlier: int = 2021, later: int = 2024) ->
         .where(all_present("party_normalized", "swing"))
     )
     parties = Groups(facts.where(F.col("election_year") == later), ["party_normalized"])
-    return parties.with_totals(swings, party_mean_swing=F.avg("swing"))
+    return parties.annotate(swings, Totals(party_mean_swing=F.avg("swing")))
 
 
 def stronghold_streaks(facts: DataFrame) -> DataFrame:

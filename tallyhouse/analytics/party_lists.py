@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_present, is_true, percent
 from tallyhouse.operators.candidacies import candidacies, candidacies_by_contest, list_tallies
 from tallyhouse.operators.enrichment import resolve_alias, with_block
-from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.groups import Groups, Rank, Totals
 from tallyhouse.schema import BLOCK_KEY, CANDIDATE_KEY, PARTY_KEY
 from tallyhouse.session import checkpoint
 
@@ -66,7 +66,7 @@ def best_loser_ranking(facts: DataFrame, electorates: DataFrame) -> DataFrame:
     """
     runners, contests = candidacies_by_contest(facts, "party_normalized", "votes", "duplicate", "win_smd", "win_pr")
     defeated = (
-        contests.with_totals(runners, top_votes=F.max("votes"))
+        contests.annotate(runners, Totals(top_votes=F.max("votes")))
         .where(F.col("duplicate") & ~is_true("win_smd") & all_present("party_normalized"))
         .where("votes >= 0 AND top_votes > 0")
     )
@@ -77,5 +77,5 @@ def best_loser_ranking(facts: DataFrame, electorates: DataFrame) -> DataFrame:
         )
     )
     lists = Groups(losers, [*BLOCK_KEY, "party_normalized"])
-    ranked = lists.with_rank(losers, "loser_rank", by="loser_ratio")
+    ranked = lists.annotate(losers, Rank("loser_rank", by="loser_ratio"))
     return ranked.select(*shown, "loser_ratio", "loser_rank", "revived")

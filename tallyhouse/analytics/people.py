@@ -14,7 +14,7 @@ from tallyhouse.functions.columns import all_present, elected
 from tallyhouse.functions.text import without_white_space
 from tallyhouse.operators.candidacies import candidacies
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.groups import Groups, Previous, Totals
 from tallyhouse.schema import CANDIDATE_KEY
 from tallyhouse.session import checkpoint
 
@@ -28,19 +28,17 @@ _FIRST_CANDIDACY = [
 def link_candidate_identities(facts: DataFrame) -> DataFrame:
     """Each candidacy with its person, who is named by their first candidacy, and their number of runs."""
     linked = with_person(candidacies(facts, "prefecture_code", "age", "yomi"))
-    people = Groups(linked, ["person"])
-    return people.with_totals(
-        linked, first=F.min(F.struct(*CANDIDATE_KEY)), candidacies=F.count("*")
-    ).selectExpr(*CANDIDATE_KEY, *_FIRST_CANDIDACY, "candidacies")
+    totals = Totals(first=F.min(F.struct(*CANDIDATE_KEY)), candidacies=F.count("*"))
+    identified = Groups(linked, ["person"]).annotate(linked, totals)
+    return identified.selectExpr(*CANDIDATE_KEY, *_FIRST_CANDIDACY, "candidacies")
 
 
 def candidate_careers(facts: DataFrame) -> DataFrame:
     """One row per person: runs, wins, districts, changes of party, and comebacks after a defeat."""
     runs = candidacies(facts, "prefecture_code", "age", "yomi", "party_normalized", "win_smd", "win_pr")
     linked = with_person(runs).withColumn("won", elected())
-    steps = Groups(linked, ["person"]).with_previous(
-        linked, CANDIDATE_KEY, won_before="won", party_before="party_normalized"
-    )
+    before = Previous(CANDIDATE_KEY, won_before="won", party_before="party_normalized")
+    steps = Groups(linked, ["person"]).annotate(linked, before)
     candidacy, party = F.struct(*CANDIDATE_KEY), F.col("party_normalized")
     # Every spell in office but the first begins with a comeback.
     spells = F.count_if(F.expr("won AND won_before IS NOT TRUE"))
@@ -95,8 +93,5 @@ def _linked_cohorts(numbered: DataFrame) -> DataFrame:
         .withColumn("span_end", F.explode(F.array(birth_year, birth_year + 1)))
         .select(*key, "id", "election_year")
     )
-    return (
-        Groups(members, key)
-        .with_totals(members, head=F.min("id"), since=F.min("election_year"), until=F.max("election_year"))
-        .where("since < until")
-    )
+    totals = Totals(head=F.min("id"), since=F.min("election_year"), until=F.max("election_year"))
+    return Groups(members, key).annotate(members, totals).where("since < until")

@@ -20,11 +20,6 @@ def named_sql(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in expressions.items()]
 
 
-def quoted(name: str) -> str:
-    """``name`` as one SQL identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in names))

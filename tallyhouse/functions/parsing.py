@@ -6,14 +6,15 @@ A pattern guards every cast, because Spark's own casts also accept text such as
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ASCII_DIGITS, FULL_WIDTH_DIGITS
 
 # Spellings of the two flag values.
-TRUE_WORDS = ("1", "1.0", "true")
-FALSE_WORDS = ("0", "0.0", "false")
+_FLAG_VALUES = "map('1', true, '1.0', true, 'true', true, '0', false, '0.0', false, 'false', false)"
 
 _DIGITS = "[0-9]++(?:_[0-9]++)*+"
 _WHOLE_NUMBER = f"[+-]?{_DIGITS}"
@@ -42,18 +43,17 @@ def parse_whole(text: Column | str) -> Column:
 
 def parse_flag(value: Column) -> Column:
     """A boolean from a 1/0 flag that is held as text, as a number or as a boolean."""
-    text = value.cast("string")
-    return F.when(text.isin(*TRUE_WORDS), True).when(text.isin(*FALSE_WORDS), False)
+    return F.try_element_at(F.expr(_FLAG_VALUES), value.cast("string"))
 
 
-def is_infinite(number: Column | str) -> Column:
-    """Whether a double is infinite, with either sign."""
-    return F.abs(number) == float("inf")
+def any_infinite(numbers: Column | str) -> Column:
+    """Whether an array of doubles holds an infinity of either sign."""
+    return F.array_contains(numbers, math.inf) | F.array_contains(numbers, -math.inf)
 
 
 def finite_or_null(number: Column) -> Column:
     """A double, or null if it is infinite."""
-    return F.when(~is_infinite(number), number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def truncate(number: Column) -> Column:

@@ -21,6 +21,11 @@ _ASCII_FORMS = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH_FORMS = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def strip(text: Column | str) -> Column:
     """``text`` without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -31,9 +36,14 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def words_to_null(text: Column, words: Iterable[str]) -> Column:
-    """``text``, or null if it is exactly one of ``words``."""
-    return F.when(~text.isin(*words), text)
+def word_list(words: Iterable[str]) -> Column:
+    """``words`` as a constant array, sent to the JVM in one call rather than one per word."""
+    return F.expr(f"array({', '.join(map(sql_text, words))})")
+
+
+def words_to_null(text: Column, words: Column) -> Column:
+    """``text``, or null if it is exactly one of the :func:`word_list` ``words``."""
+    return F.when(~F.array_contains(words, text), text)
 
 
 def without_white_space(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, is_true, named, or_zero
 from tallyhouse.operators.candidacies import candidacies_by_contest
-from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.groups import Groups, Totals
 from tallyhouse.schema import CANDIDATE_KEY, FORMER_MEMBER, INCUMBENT
 from tallyhouse.session import broadcast_if_small, checkpoint
 
@@ -95,7 +95,7 @@ def _forecast(facts: DataFrame, year: int, target: _Target) -> Forecast:
     # Whole-number weights add up exactly, so the order of the rows cannot change a prediction.
     weight = (F.greatest(score, F.lit(_LEAST_SCORE)) * 1e9).cast("bigint")
     weighted = examples.where(F.col("election_year") == year).withColumn("weight", weight)
-    predicted = contests.with_totals(weighted, all_weights=F.sum("weight")).withColumn(
+    predicted = contests.annotate(weighted, Totals(all_weights=F.sum("weight"))).withColumn(
         target.prediction, F.col("weight") / F.col("all_weights") * target.total
     )
 
@@ -128,7 +128,8 @@ def _examples(facts: DataFrame, outcome: str, label: Column) -> tuple[DataFrame,
     )
     kept = [*CANDIDATE_KEY, "party_normalized", outcome]
     described = runners.join(broadcast_if_small(records), "party_normalized", "left").select(*kept, *named(traits))
-    compared = contests.with_totals(described, rivals=F.count("*"), **{f"mean_{n}": F.avg(n) for n in traits})
+    means = {f"mean_{name}": F.avg(name) for name in traits}
+    compared = contests.annotate(described, Totals(rivals=F.count("*"), **means))
     features = {
         "even_share": 1 / F.col("rivals"),
         "record_share": F.col("record") / (F.col("mean_record") * F.col("rivals")),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, named_sql
 from tallyhouse.operators.candidacies import candidacies_by_contest
+from tallyhouse.operators.groups import Totals
 from tallyhouse.schema import FORMER_MEMBER, INCUMBENT, NEWCOMER, PARTY_KEY
 
 _PREDICTORS = ("incumbent", "former", "field")
@@ -27,7 +28,7 @@ def incumbency_effect(facts: DataFrame) -> DataFrame:
     runners, contests = candidacies_by_contest(facts, "party_normalized", "status", "vshare")
     status = F.col("status")
     observations = (
-        contests.with_totals(runners, candidates=F.count("*"))
+        contests.annotate(runners, Totals(candidates=F.count("*")))
         .where(all_present("party_normalized", "vshare") & status.isin(NEWCOMER, INCUMBENT, FORMER_MEMBER))
         .withColumns(
             {

@@ -6,15 +6,14 @@ A step skips the columns that its input lacks, which lets all datasets share it.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.functions import parsing, text
+from tallyhouse.functions.columns import evaluated_once
 
 # Counts may be written with commas or a fraction; identifiers must be plain whole numbers.
 COUNTS = ("votes", "age", "previous", "pr_wins", "rank")
@@ -49,25 +48,29 @@ def parse_numbers(rows: DataFrame) -> DataFrame:
     Unreadable text only becomes null. A reason that a row already has is kept.
     """
     counts, percentages = _present(rows, COUNTS), _present(rows, PERCENTAGES)
+    # Reading the counts as one array also splits the generated code in two at this point. As a
+    # single method, a whole record's cleaning is too long for the JVM to compile, and runs at half speed.
+    parsed_counts = F.transform(F.array(*counts).cast("array<string>"), parsing.parse_decimal)
     numbers = rows.withColumns(
-        {name: parsing.parse_decimal(name) for name in counts + percentages}
+        {name: parsing.parse_decimal(name) for name in percentages}
         | {name: parsing.parse_whole(name) for name in _present(rows, IDENTIFIERS)}
-    )
-    infinite = reduce(operator.or_, map(parsing.is_infinite, counts), F.lit(False))
+    ).withColumn("_counts", evaluated_once(parsed_counts))
+    infinite = F.when(parsing.any_infinite("_counts"), INFINITE_NUMBER)
     return numbers.withColumns(
-        {name: parsing.truncate(F.col(name)) for name in counts}
+        {name: parsing.truncate(F.get("_counts", index)) for index, name in enumerate(counts)}
         | {name: parsing.finite_or_null(F.col(name)) for name in percentages}
-        | {REASON: F.coalesce(*_present(rows, [REASON]), F.when(infinite, INFINITE_NUMBER))}
-    )
+        | {REASON: F.coalesce(*_present(rows, [REASON]), infinite)}
+    ).drop("_counts")
 
 
 def null_missing_words(
     rows: DataFrame, fields: Iterable[str], words: Iterable[str] = MISSING_WORDS
 ) -> DataFrame:
     """Turn missing-value words into nulls in those of ``fields`` that hold text."""
+    missing = text.word_list(words)
     return rows.withColumns(
         {
-            name: text.words_to_null(F.col(name), words)
+            name: text.words_to_null(F.col(name), missing)
             for name in _present(rows, fields)
             if isinstance(rows.schema[name].dataType, StringType)
         }

@@ -4,11 +4,15 @@ A window sends each group to a single task. That is the cheapest plan for ordina
 placeholder district code or a national party can cover a third of all rows. :class:`Groups` finds
 such hot groups first and spreads only their rows over many tasks. Finding them chooses the plan
 and nothing else: every row gets the same, exact result on either path.
+
+    contests = Groups(rows, ["election_year", "district_code"])
+    contests.annotate(rows, Rank("place", by="votes"), Totals(top_votes=F.max("votes")))
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,102 +28,118 @@ MAX_HOT_GROUPS = 10_000
 _SAMPLED_ROWS_PER_HOT_GROUP = 20
 _GROUP, _SLICE = "_group", "_slice"
 
-_Step = Callable[[DataFrame], DataFrame]
+
+class Annotation(Protocol):
+    """Columns that depend on the other rows of a group, with a plan for each kind of group."""
+
+    def for_ordinary(self, rows: DataFrame, group: WindowSpec) -> DataFrame:
+        """Add the columns through a window over the whole ``group``."""
+
+    def for_hot(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """Add the columns without gathering a group. ``source`` is a cheap copy of the rows."""
 
 
 class Groups:
     """The groups that ``keys`` form, with the hot ones identified. Null is a key like any other.
 
-    Creating one runs a light job over the key columns of ``rows``. It then serves any DataFrame
-    whose groups are no larger, such as one made from ``rows`` by filtering or merging copies.
+    Creating one runs a light job over the key columns of ``rows``, which should be cheap to read.
+    It then serves any DataFrame whose groups are no larger, such as a filtered or merged one.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = list(keys)
-        self._window = Window.partitionBy(*keys)
+        self._rows, self._keys = rows, keys
         self._hot = _find_hot_groups(rows.select(*keys))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Partition by group if none is hot, so that finer aggregates and windows share a shuffle."""
+        """Partition by group if none is hot, so that later aggregates and windows share a shuffle."""
         return rows.repartition(*self._keys) if self._hot is None else rows
 
-    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add aggregates over each row's whole group."""
+    def annotate(self, rows: DataFrame, *annotations: Annotation) -> DataFrame:
+        """Add the columns of ``annotations``, each of which is computed from ``rows`` as given."""
+        if self._hot is None:
+            return self._annotate_ordinary(rows, annotations)
 
-        def ordinary(part: DataFrame) -> DataFrame:
-            return part.withColumns({name: a.over(self._window) for name, a in aggregates.items()})
+        stored = rows if rows is self._rows else checkpoint(rows)
+        keyed = stored.withColumn(_GROUP, F.struct(*self._keys))
+        ordinary = keyed.join(F.broadcast(self._hot), _GROUP, "left_anti")
+        hot = source = keyed.join(F.broadcast(self._hot), _GROUP, "left_semi")
+        for annotation in annotations:
+            hot = annotation.for_hot(hot, source)
+        return self._annotate_ordinary(ordinary, annotations).unionByName(hot).drop(_GROUP)
 
-        def hot(part: DataFrame) -> DataFrame:
-            return part.join(F.broadcast(part.groupBy(_GROUP).agg(*named(aggregates))), _GROUP)
+    def _annotate_ordinary(self, rows: DataFrame, annotations: Sequence[Annotation]) -> DataFrame:
+        for annotation in annotations:
+            rows = annotation.for_ordinary(rows, Window.partitionBy(*self._keys))
+        return rows
 
-        return self._apply(rows, ordinary, hot)
 
-    def with_rank(self, rows: DataFrame, name: str, by: str) -> DataFrame:
-        """Add 1 plus the number of the group's rows with a greater ``by``; null where ``by`` is."""
+class Totals:
+    """Aggregates over each row's whole group, by name."""
 
-        def ordinary(part: DataFrame) -> DataFrame:
-            rank = F.rank().over(self._window.orderBy(F.desc(by))).cast("bigint")
-            return part.withColumn(name, F.when(F.col(by).isNotNull(), rank))
+    def __init__(self, **aggregates: Column) -> None:
+        self._aggregates = aggregates
 
-        def hot(part: DataFrame) -> DataFrame:
-            ties = part.where(F.col(by).isNotNull()).groupBy(_GROUP, by).count()
-            ranks = _number_across_slices(ties, name, [F.desc(by)], F.col("count"))
-            return part.join(ranks.drop("count"), [_GROUP, by], "left")
+    def for_ordinary(self, rows: DataFrame, group: WindowSpec) -> DataFrame:
+        return rows.withColumns({name: a.over(group) for name, a in self._aggregates.items()})
 
-        return self._apply(rows, ordinary, hot)
+    def for_hot(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        totals = source.groupBy(_GROUP).agg(*named(self._aggregates))
+        return rows.join(F.broadcast(totals), _GROUP)
 
-    def with_position(self, rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-        """Number each group's rows from 1 by ``order``, which must leave no ties."""
 
-        def ordinary(part: DataFrame) -> DataFrame:
-            position = F.row_number().over(self._window.orderBy(*order))
-            return part.withColumn(name, position.cast("bigint"))
+class Rank:
+    """1 plus the number of the group's rows with a greater ``by``; null where ``by`` is null."""
 
-        def hot(part: DataFrame) -> DataFrame:
-            return _number_across_slices(part, name, order, F.lit(1))
+    def __init__(self, name: str, by: str) -> None:
+        self._name, self._by = name, by
 
-        return self._apply(rows, ordinary, hot)
+    def for_ordinary(self, rows: DataFrame, group: WindowSpec) -> DataFrame:
+        rank = F.rank().over(group.orderBy(F.desc(self._by))).cast("bigint")
+        return rows.withColumn(self._name, F.when(F.isnotnull(self._by), rank))
 
-    def with_previous(self, rows: DataFrame, order: Sequence[str], **sources: str) -> DataFrame:
-        """Add the last non-null value that each source column had earlier in the group."""
+    def for_hot(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        ties = source.where(F.isnotnull(self._by)).groupBy(_GROUP, self._by).count()
+        ranks = _number_across_slices(ties, self._name, [F.desc(self._by)], F.col("count"))
+        return rows.join(ranks.drop("count"), [_GROUP, self._by], "left")
 
-        def previous(source: str, window: WindowSpec) -> Column:
-            return F.last(source, ignorenulls=True).over(_earlier_rows(window))
 
-        def ordinary(part: DataFrame) -> DataFrame:
-            window = self._window.orderBy(*order)
-            return part.withColumns({name: previous(s, window) for name, s in sources.items()})
+class Position:
+    """Each row's number in its group, from 1, by ``order``, which must leave no ties."""
 
-        def hot(part: DataFrame) -> DataFrame:
-            sliced, inside, across = _slice_in_order(part, order)
-            final_values = {
-                name: F.max_by(source, F.when(F.col(source).isNotNull(), F.struct(*order)))
-                for name, source in sources.items()
-            }
-            carried = (
-                sliced.groupBy(_GROUP, _SLICE)
-                .agg(*named(final_values))
-                .withColumns({name: previous(name, across) for name in sources})
-            )
-            return (
-                sliced.join(F.broadcast(carried), [_GROUP, _SLICE])
-                .withColumns({n: F.coalesce(previous(s, inside), n) for n, s in sources.items()})
-                .drop(_SLICE)
-            )
+    def __init__(self, name: str, order: Sequence[str]) -> None:
+        self._name, self._order = name, order
 
-        return self._apply(rows, ordinary, hot)
+    def for_ordinary(self, rows: DataFrame, group: WindowSpec) -> DataFrame:
+        position = F.row_number().over(group.orderBy(*self._order))
+        return rows.withColumn(self._name, position.cast("bigint"))
 
-    def _apply(self, rows: DataFrame, ordinary: _Step, hot: _Step) -> DataFrame:
-        if self._hot is None:
-            return ordinary(rows)
-        keyed = checkpoint(rows).withColumn(_GROUP, F.struct(*self._keys))
-        hot_groups = F.broadcast(self._hot)
-        return (
-            ordinary(keyed.join(hot_groups, _GROUP, "left_anti"))
-            .unionByName(hot(keyed.join(hot_groups, _GROUP, "left_semi")))
-            .drop(_GROUP)
+    def for_hot(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        return _number_across_slices(rows, self._name, self._order, F.lit(1))
+
+
+class Previous:
+    """The last non-null value that a column had earlier in the group, as ``new_name="column"``."""
+
+    def __init__(self, order: Sequence[str], **columns: str) -> None:
+        self._order, self._columns = order, columns
+
+    def for_ordinary(self, rows: DataFrame, group: WindowSpec) -> DataFrame:
+        in_order = group.orderBy(*self._order)
+        return rows.withColumns(
+            {name: _last_before(column, in_order) for name, column in self._columns.items()}
         )
 
+    def for_hot(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        sliced, inside, across = _slice_in_order(rows, self._order)
+        final, carried, previous = {}, {}, {}
+        for name, column in self._columns.items():
+            final[name] = F.max_by(column, F.when(F.isnotnull(column), F.struct(*self._order)))
+            carried[name] = _last_before(name, across)
+            previous[name] = F.coalesce(_last_before(column, inside), name)
+        slice_starts = sliced.groupBy(_GROUP, _SLICE).agg(*named(final)).withColumns(carried)
+        started = sliced.join(F.broadcast(slice_starts), [_GROUP, _SLICE])
+        return started.withColumns(previous).drop(_SLICE)
+
 
 def _find_hot_groups(keys: DataFrame) -> DataFrame | None:
     """The most frequent rows of ``keys`` as structs, judged from a sample; None if none is hot."""
@@ -132,9 +152,8 @@ def _find_hot_groups(keys: DataFrame) -> DataFrame | None:
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_GROUPS)
         .drop("count")
-        .collect()
+        .take(MAX_HOT_GROUPS)
     )
     if not hot:
         return None
@@ -145,6 +164,10 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _last_before(column: str, window: WindowSpec) -> Column:
+    return F.last(column, ignorenulls=True).over(_earlier_rows(window))
+
+
 def _slice_in_order(
     rows: DataFrame, order: Sequence[Column | str]
 ) -> tuple[DataFrame, WindowSpec, WindowSpec]:

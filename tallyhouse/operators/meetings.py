@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, or_zero
 from tallyhouse.operators.candidacies import candidacies_by_contest
+from tallyhouse.operators.groups import Rank, Totals
 from tallyhouse.schema import CONTEST_KEY
 
 _BRACKET_BITS = 4
@@ -47,9 +48,8 @@ def _sides_by_bracket(facts: DataFrame) -> DataFrame:
     """Each bracket's sides. There are at most sixteen plus two per party, whatever its size."""
     runners, contests = candidacies_by_contest(facts, "party_normalized", "votes")
     runners = runners.where(all_present("party_normalized", "votes"))
-    runners = contests.with_rank(runners, "place", by="votes")
-    runners = contests.with_totals(runners, last_place=F.max("place"))
-    top_level = f"greatest(length(bin(last_place - 1)) - {_BRACKET_BITS}, 0)"
+    runners = contests.annotate(runners, Rank("place", by="votes"), Totals(places=F.count("*")))
+    top_level = f"greatest(length(bin(places - 1)) - {_BRACKET_BITS}, 0)"
     return (
         runners.withColumn("level", F.explode(F.expr(f"sequence(0, {top_level})")))
         .withColumns(

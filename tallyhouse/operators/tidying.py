@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from tallyhouse.functions.columns import evaluated_once, quoted
+from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.csv_fields import header_names, split_fields
-from tallyhouse.functions.text import WHITE_SPACE, strip, words_to_null
+from tallyhouse.functions.text import WHITE_SPACE, sql_text, strip, word_list, words_to_null
 from tallyhouse.schema import DISTRICTS, TAGS, Dataset
+from tallyhouse.session import broadcast_if_small
 
 # What spreadsheets and statistics packages write for a missing value.
 PUBLISHED_MISSING_WORDS = (
@@ -25,11 +23,17 @@ PUBLISHED_MISSING_WORDS = (
 
 def tidy(rows: DataFrame, tags: Mapping[str, str | int]) -> DataFrame:
     """Strip the column names and texts of any table, drop its all-null rows and set constant tags."""
-    rows = rows.toDF(*distinct_names([name.strip(WHITE_SPACE) for name in rows.columns], tags))
-    filled = reduce(operator.or_, (F.col(quoted(name)).isNotNull() for name in rows.columns))
-    texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-    return rows.where(filled).withColumns(
-        {name: strip(quoted(name)) for name in texts} | {tag: F.lit(value) for tag, value in tags.items()}
+    # Published names may be anything, so the columns are handled by position.
+    by_position = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
+    stripped = [
+        f"btrim({name}, {sql_text(WHITE_SPACE)})" if data_type == "string" else name
+        for name, data_type in by_position.dtypes
+    ]
+    return (
+        by_position.dropna(how="all")
+        .selectExpr(*stripped)
+        .toDF(*distinct_names([name.strip(WHITE_SPACE) for name in rows.columns], list(tags)))
+        .withColumns({tag: F.lit(value) for tag, value in tags.items()})
     )
 
 
@@ -53,34 +57,34 @@ def distinct_names(names: Sequence[str], reserved: Sequence[str] = ()) -> list[s
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by its ``fields``, which are null if it is not well-formed CSV."""
-    return lines.withColumn("fields", evaluated_once(split_fields(F.col("line")))).drop("line")
-
+    """Replace ``line`` by the array ``fields``, with null for each field that is marked as missing.
 
-def breaks_source(header_width: Column | int) -> Column:
-    """Whether a line's fields cannot be matched to its header, which fails the whole file."""
-    return F.col("fields").isNull() | (F.array_size("fields") > header_width)
+    The array itself is null if the line is not well-formed CSV.
+    """
+    missing = word_list(PUBLISHED_MISSING_WORDS)
+    fields = F.transform(split_fields(F.col("line")), lambda field: words_to_null(field, missing))
+    return lines.withColumn("fields", evaluated_once(fields)).drop("line")
 
 
-def field_value(index: Column | int) -> Column:
-    """A line's field, counting from 0; null if the line is shorter or marks the value as missing."""
-    return words_to_null(F.get("fields", index), PUBLISHED_MISSING_WORDS)
+def has_values() -> Column:
+    """Whether any of a line's ``fields`` is not missing."""
+    return F.expr("exists(fields, field -> field IS NOT NULL)")
 
 
-def has_values() -> Column:
-    """Whether a line has any field that is not missing."""
-    return F.array_size(F.array_except("fields", F.lit(list(PUBLISHED_MISSING_WORDS)))) > 0
+def line_widths(lines: DataFrame) -> DataFrame:
+    """The ``count`` of each source's lines per ``width``, which is null for lines that are not CSV."""
+    return lines.groupBy("source_id", F.array_size(split_fields(F.col("line"))).alias("width")).count()
 
 
 def readable_sources(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The sources that have a header and no line that breaks them, with their column ``names``."""
-    sources = headers.withColumn("names", header_names(F.col("header_line"))).where("names IS NOT NULL")
-    shapes = with_fields(lines).groupBy("source_id").agg(
-        F.bool_or(F.col("fields").isNull()).alias("broken"), F.max(F.array_size("fields")).alias("width")
+    """The sources whose lines are all CSV no wider than the header, with their column ``names``."""
+    shapes = line_widths(lines).groupBy("source_id").agg(
+        F.bool_or(F.isnull("width")).alias("broken"), F.max("width").alias("width")
     )
     return (
-        sources.join(shapes, "source_id", "left")
-        .where("(broken OR width > array_size(names)) IS NOT TRUE")
+        headers.withColumn("names", header_names(F.col("header_line")))
+        .join(shapes, "source_id", "left")
+        .where("names IS NOT NULL AND (broken OR width > array_size(names)) IS NOT TRUE")
         .select("source_id", *TAGS, "names")
     )
 
@@ -91,15 +95,15 @@ def unite_sources(headers: DataFrame, lines: DataFrame, dataset: Dataset = DISTR
     A column that a file lacks is null; of two with the same name, the first counts.
     """
     wanted = dataset.published_fields
-    positions = F.transform(F.lit(list(wanted)), lambda name: F.array_position("names", name).cast("int") - 1)
+    positions = F.transform(word_list(wanted), lambda name: F.array_position("names", name).cast("int") - 1)
     sources = readable_sources(headers.where(F.col("data_type") == dataset.name), lines)
     carried = [name for name in lines.columns if name not in ("source_id", "line")]
     return (
-        with_fields(lines.join(sources.withColumn("positions", positions), "source_id"))
+        with_fields(lines.join(broadcast_if_small(sources.withColumn("positions", positions)), "source_id"))
         .where(has_values())
         .select(
             *carried,
-            *(strip(field_value(F.col("positions")[i])).alias(name) for i, name in enumerate(wanted)),
+            *(strip(F.expr(f"get(fields, positions[{i}])")).alias(name) for i, name in enumerate(wanted)),
             *TAGS,
         )
     )

@@ -114,8 +114,8 @@ def _write_copy(spark: SparkSession, source: Source, path: str) -> tuple[int, in
     read, written = Observation(), Observation()
     table = (
         tidying.with_fields(published.source_lines(spark, source))
-        .observe(read, F.count_if(tidying.breaks_source(len(names))).alias("bad_lines"))
-        .select(*map(tidying.field_value, range(len(names))))
+        .observe(read, F.expr(f"count_if(fields IS NULL OR array_size(fields) > {len(names)}) AS bad_lines"))
+        .selectExpr(*(f"get(fields, {index})" for index in range(len(names))))
         .toDF(*names)
     )
     copy = tidying.tidy(table, {"data_type": source.data_type, "election_year": source.election_year})

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import accepted, rejected
+from tallyhouse.operators.cleaning import REASON
 from tallyhouse.operators.conform import bind_fields, conform
 from tallyhouse.schema import DISTRICTS, TEXT, Dataset, struct_of
 from tallyhouse.sources.lines import data_lines, read_lines, stream_lines
@@ -58,10 +58,15 @@ def load(
     table = StoredTable(spark, output_table, dataset.table_schema)
     rejects = rejected_lines_of(table)
 
+    def store(lines: DataFrame, load_id: LoadId | None = None) -> None:
+        rows = conform_lines(lines, lookups, dataset)
+        table.append_sorting_out(rows, F.isnotnull(REASON), rejects, load_id)
+
     if write_method == "stream":
-        _start_stream(input_pattern, table, rejects, dataset, lookups, stream).awaitTermination()
+        arriving = stream_lines(spark, input_pattern, **stream.source_options())
+        runner.start(arriving, store, stream).awaitTermination()
     else:
-        _store(conform_lines(read_lines(spark, input_pattern), lookups, dataset), table, rejects)
+        store(read_lines(spark, input_pattern))
 
     report = LoadReport(table, rejects, table.read().count(), rejects.read().count())
     log.info("%s holds %d rows; %d lines rejected", table.name, report.table_rows, report.rejected_lines)
@@ -76,22 +81,3 @@ def conform_lines(lines: DataFrame, lookups: Lookups, dataset: Dataset = DISTRIC
 def rejected_lines_of(table: StoredTable) -> StoredTable:
     """The table beside ``table`` that keeps the lines which its loads left out."""
     return StoredTable(table.spark, f"{table.name}_rejected_lines", _REJECTED_LINES)
-
-
-def _store(rows: DataFrame, table: StoredTable, rejects: StoredTable, load_id: LoadId | None = None) -> None:
-    rejects.append(rejected(rows), load_id)
-    table.append(accepted(rows), load_id)
-
-
-def _start_stream(
-    pattern: str,
-    table: StoredTable,
-    rejects: StoredTable,
-    dataset: Dataset,
-    lookups: Lookups,
-    options: StreamOptions,
-) -> StreamingQuery:
-    def write_batch(lines: DataFrame, load_id: LoadId) -> None:
-        _store(conform_lines(lines, lookups, dataset), table, rejects, load_id)
-
-    return runner.start(stream_lines(table.spark, pattern, **options.source_options()), write_batch, options)

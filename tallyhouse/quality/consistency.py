@@ -10,6 +10,7 @@ from tallyhouse.functions.text import without_white_space
 from tallyhouse.operators.apportionment import with_dhondt_seats
 from tallyhouse.operators.candidacies import candidacies, candidacies_by_contest, list_tallies
 from tallyhouse.operators.enrichment import resolve_alias, with_block
+from tallyhouse.operators.groups import Totals
 from tallyhouse.schema import BLOCK_KEY, CANDIDATE_KEY, CONTEST_KEY
 
 # Keeps a difference of exactly the tolerance from exceeding it by floating-point error.
@@ -19,7 +20,7 @@ _FLOAT_NOISE = 1e-12
 def contest_integrity_audit(facts: DataFrame, share_tolerance: float = 0.1) -> DataFrame:
     """One row per contest and way in which its winner flags, votes and reported shares conflict."""
     runners, contests = candidacies_by_contest(facts, "win_smd", "win_pr", "votes", "vshare")
-    runners = contests.with_totals(runners, contest_votes=F.sum("votes"))
+    runners = contests.annotate(runners, Totals(contest_votes=F.sum("votes")))
 
     won = F.col("win_smd")
     bad_votes = F.bool_or(F.expr("votes IS NULL OR votes < 0"))

@@ -51,7 +51,8 @@ def conflicting_results(facts: DataFrame) -> DataFrame:
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("variants"),
-            F.count_distinct("party_normalized").alias("parties"),
+            # A set of parties is small, and saves the extra shuffle of a distinct count.
+            F.size(F.collect_set("party_normalized")).cast("bigint").alias("parties"),
             F.min("votes").alias("min_votes"),
             F.max("votes").alias("max_votes"),
         )

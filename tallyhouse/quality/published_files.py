@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.functions.csv_fields import header_names
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import strip, word_list
 from tallyhouse.operators import tidying
 from tallyhouse.schema import DATASETS
 
@@ -24,14 +24,13 @@ _PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z
 def validate_sources(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file, how its header and line widths depart from the layout that a load binds by position."""
     expected = F.coalesce(
-        *(F.when(F.col("data_type") == name, F.lit(list(d.published_fields))) for name, d in DATASETS.items())
+        *(F.when(F.col("data_type") == name, word_list(d.published_fields)) for name, d in DATASETS.items())
     )
     sources = headers.where(F.col("data_type").isin(*DATASETS) & (F.col("header_line") != "")).select(
         "source_id",
         expected.alias("expected"),
         F.coalesce(header_names(F.col("header_line")), F.array("header_line")).alias("names"),
     )
-    widths = tidying.with_fields(lines).groupBy("source_id", F.array_size("fields").alias("width")).count()
 
     def absent(names: str, other_names: str) -> Column:
         return F.array_join(F.filter(names, lambda name: ~F.array_contains(other_names, name)), ",")
@@ -40,7 +39,7 @@ def validate_sources(headers: DataFrame, lines: DataFrame) -> DataFrame:
         return or_zero(F.sum(F.when(F.expr(condition), F.col("count"))))
 
     return (
-        sources.join(widths, "source_id", "left")
+        sources.join(tidying.line_widths(lines), "source_id", "left")
         .groupBy(*sources.columns)
         .agg(
             absent("expected", "names").alias("missing_columns"),
@@ -69,7 +68,7 @@ def infer_source_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
         tidying.with_fields(lines.join(widths, "source_id"))
         .where(tidying.has_values())
         .withColumn("index", F.explode(F.expr("sequence(0, width - 1)")))
-        .withColumn("value", strip(tidying.field_value(F.col("index"))))
+        .withColumn("value", strip(F.get("fields", "index")))
         .withColumn("type_no", type_no)
         .groupBy("source_id", "index")
         .agg(F.max("type_no").alias("type_no"), F.count("type_no").alias("values"), F.count("*").alias("lines"))
@@ -81,7 +80,7 @@ def infer_source_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
             "source_id",
             (F.col("index") + 1).cast("bigint").alias("column_no"),
             "column_name",
-            F.coalesce(F.get(F.lit(list(_TYPES)), "type_no"), F.lit("string")).alias("inferred_type"),
+            F.coalesce(F.get(word_list(_TYPES), "type_no"), F.lit("string")).alias("inferred_type"),
             or_zero("values").alias("value_count"),
             or_zero(F.col("lines") - F.col("values")).alias("missing_count"),
         )

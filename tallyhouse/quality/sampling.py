@@ -4,42 +4,58 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
-from tallyhouse.operators.groups import Groups
+from tallyhouse.operators.groups import Groups, Position, Totals
 from tallyhouse.schema import CONTEST_KEY
-from tallyhouse.session import checkpoint
+from tallyhouse.session import broadcast_if_small, checkpoint
 from tallyhouse.sources.results import ResultFolder
 
-_STRATUM_KEY = ["election_year", "prefecture_code"]
-
 
 def draw_contests(facts: DataFrame, fraction: float = 0.02, seed: int = 0) -> DataFrame:
     """Every contest, with ``fraction`` of each prefecture and election, rounded up, ``selected``.
 
-    A contest's lot is a hash of the seed and its own key, so neither the order of the rows nor
-    their repeats affect the draw.
+    The contests with the lowest lots are drawn. A lot depends only on the seed and the contest's
+    key, so neither the order of the rows nor their repeats affect the draw.
     """
     contests = checkpoint(
         facts.where(all_present(*CONTEST_KEY))
         .groupBy(*CONTEST_KEY)
         .agg(F.max("prefecture_code").alias("prefecture_code"), F.count("*").alias("row_count"))
     )
-    strata = Groups(contests, _STRATUM_KEY)
-    drawn = contests.withColumn("lot", F.xxhash64(F.lit(seed), *CONTEST_KEY))
-    drawn = strata.with_position(drawn, "turn", ["lot", "district_code"])
+    lots = contests.withColumn("lot", _lot(seed))
+    strata = Groups(lots, ["election_year", "prefecture_code"])
+    turn, size = Position("turn", ["lot", "district_code"]), Totals(stratum_size=F.count("*"))
     return (
-        strata.with_totals(drawn, stratum_size=F.count("*"))
+        strata.annotate(lots, turn, size)
         .withColumn("quota", F.ceil(F.col("stratum_size") * Decimal(str(fraction))).cast("bigint"))
-        .select(*contests.columns, "stratum_size", "quota", F.expr("turn <= quota").alias("selected"))
+        .selectExpr(*contests.columns, "stratum_size", "quota", "turn <= quota AS selected")
     )
 
 
-def sample_contests_for_review(facts: DataFrame, folder: str, fraction: float = 0.02, seed: int = 0) -> DataFrame:
+def sample_contests_for_review(
+    facts: DataFrame, folder: str, fraction: float = 0.02, seed: int = 0
+) -> DataFrame:
     """Save all stored rows of the drawn contests in ``folder`` as ``contests``; return the draw."""
     draw = checkpoint(draw_contests(facts, fraction, seed))
-    rows = facts.join(draw.where("selected"), CONTEST_KEY, "left_semi").select(*facts.columns)
-    ResultFolder(facts.sparkSession, folder).save({"contests": rows.sortWithinPartitions(*CONTEST_KEY, "name")})
+    drawn = draw.where("selected").select(*CONTEST_KEY)
+    # Only small strata draw a high lot. With those listed, a row's own lot rules out nearly all
+    # of the table before the exact join has to shuffle it.
+    low_lot = _lot(seed) < 2 * fraction
+    exceptions = broadcast_if_small(drawn.where(~low_lot).withColumn("exception", F.lit(True)))
+    rows = (
+        facts.join(exceptions, CONTEST_KEY, "left")
+        .where(low_lot | F.col("exception"))
+        .join(drawn, CONTEST_KEY)
+        .select(*facts.columns)
+        .sortWithinPartitions(*CONTEST_KEY, "name")
+    )
+    ResultFolder(facts.sparkSession, folder).save({"contests": rows})
     return draw
+
+
+def _lot(seed: int) -> Column:
+    """A contest's pseudo-random number between 0 and 1."""
+    return F.xxhash64(F.lit(seed), *CONTEST_KEY) / float(2**64) + 0.5

@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.functions.text import sql_text
+
 _IDENTIFIER = re.compile("[A-Za-z_][A-Za-z0-9_]*")
 
 
@@ -27,11 +29,6 @@ def split_name(name: str) -> tuple[str, str]:
     return checked_name(namespace, "namespace"), checked_name(table, "table name")
 
 
-def sql_text(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_namespace(spark: SparkSession, namespace: str, folder: str | None = None) -> str:
     """Create ``namespace`` when it is missing, by default in Spark's warehouse; return its folder."""
     location = f"LOCATION {sql_text(folder)}" if folder else ""

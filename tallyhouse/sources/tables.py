@@ -13,14 +13,17 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.text import sql_text
 from tallyhouse.schema import WHOLE
 from tallyhouse.sources import catalog
 from tallyhouse.sources.files import Location, NumberedFolders
 
 _YEAR = "election_year"
+_UNFIT = "unfit"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -81,6 +84,30 @@ class StoredTable:
         self._publish(load_no, contents, load_id)
         return load_no
 
+    def append_sorting_out(
+        self, rows: DataFrame, unfit: Column, rejects: StoredTable, load_id: LoadId | None = None
+    ) -> None:
+        """Append ``rows`` to this table of elections, but those that are ``unfit`` to ``rejects``.
+
+        The input is read only once. Unfit rows are written along with the rest, under a stand-in
+        for the year that never becomes a partition, and are copied from there.
+        """
+        if load_id and self.has_taken(load_id):
+            return
+        load_no = self._folders.next_number()
+        folder = self._folders.folder(load_no)
+        rows.select(
+            *(name for name in self.schema.names if name != _YEAR),
+            F.when(unfit, F.struct(*rejects.schema.names)).alias(_UNFIT),
+            F.when(unfit, _UNFIT).otherwise(F.col(_YEAR).cast("string")).alias(_YEAR),
+        ).write.parquet(folder.path, partitionBy=_YEAR)
+
+        sorted_out = folder / f"{_YEAR}={_UNFIT}"
+        if sorted_out.exists():
+            reader = self.spark.read.schema(StructType().add(_UNFIT, rejects.schema))
+            rejects.append(reader.parquet(sorted_out.path).select(f"{_UNFIT}.*"), load_id)
+        self._publish(load_no, self._contents(), load_id)
+
     def replace(self, rows: DataFrame, load_id: LoadId | None = None) -> None:
         """Make ``rows``, which may be computed from this table, its whole contents."""
         if load_id and self.has_taken(load_id):
@@ -118,7 +145,7 @@ class StoredTable:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._all_loads} ({self.schema.toDDL()}, load_no BIGINT)"
                 f" USING parquet PARTITIONED BY ({', '.join(['load_no', *self._partition_columns()])})"
-                f" LOCATION {catalog.sql_text(self._folders.root.path)}"
+                f" LOCATION {sql_text(self._folders.root.path)}"
             )
             self._add_partitions(contents.loads)
         catalog.publish_view(self.spark, self.name, self._query(contents.condition()))
@@ -137,14 +164,14 @@ class StoredTable:
         self._folders.finish(load_no, asdict(contents))
         catalog.publish_view(self.spark, self.name, self._query(contents.condition()))
 
-    def _add_partitions(self, loads: Iterable[int]) -> None:
+    def _add_partitions(self, loads: Sequence[int]) -> None:
         specs = [f"load_no = {load_no}" for load_no in loads]
         if self._by_year:
             specs = [
                 f"load_no = {load_no}, {name.replace(_NULL_PARTITION, 'NULL')}"
                 for load_no in loads
                 for name in self._folders.folder(load_no).names()
-                if name.startswith(f"{_YEAR}=")
+                if name.startswith(f"{_YEAR}=") and not name.endswith(_UNFIT)
             ]
         if specs:
             partitions = " ".join(f"PARTITION ({spec})" for spec in specs)

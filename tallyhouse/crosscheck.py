@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, which the tests run on DuckDB.
 
 Each package keeps them in its ``sql`` folder. They are written for clarity, not for scale, and
-share no code with the Spark jobs. ``${name}`` in a statement stands for another one as a subquery.
+share no code with the Spark jobs. ``${name}`` in a statement stands for another one in parentheses.
 """
 
 from __future__ import annotations
@@ -9,13 +9,16 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
+def names() -> set[str]:
+    """The names of all statements and of the parts that they share."""
+    return set(_FILES)
+
+
 def statement(name: str) -> str:
     """The self-contained SQL for ``name``, over a snapshot's tables under their own names."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise LookupError(f"there is no SQL statement named {name!r}")
-    text = path.read_text(encoding="utf-8").strip()
+    text = _FILES[name].read_text(encoding="utf-8").strip()
     return _INCLUDE.sub(lambda include: f"(\n{statement(include[1])}\n)", text)

@@ -1,4 +1,4 @@
-"""Third stage: publish the summary views, save the reports and keep the stored summary current."""
+"""Third stage: publish the summary views, save the reports and store derived tables."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics import reports
 from tallyhouse.analytics.summaries import PARTY_SUMMARY, PREFECTURE_SUMMARY
 from tallyhouse.functions.columns import named_sql
+from tallyhouse.operators.merging import revision_history
 from tallyhouse.schema import FACTS
 from tallyhouse.session import small_frame
 from tallyhouse.sources import catalog
@@ -20,6 +21,14 @@ from tallyhouse.sources.tables import LoadId, StoredTable
 log = logging.getLogger(__name__)
 
 
+def read_facts(spark: SparkSession, namespace: str) -> DataFrame:
+    """The table ``<namespace>.districts``, registered from storage if the catalog is a fresh one."""
+    name = catalog.qualified(namespace, "districts")
+    if not spark.catalog.tableExists(name):
+        StoredTable(spark, name, FACTS, create=False)
+    return spark.table(name)
+
+
 def export_reports(
     spark: SparkSession,
     namespace: str,
@@ -33,7 +42,7 @@ def export_reports(
     The run stops at the first failure, and replaces the earlier reports only when all four are
     saved. Returns the size and vote total of each of the six outputs, as read back.
     """
-    facts = spark.table(catalog.qualified(namespace, "districts"))
+    facts = read_facts(spark, namespace)
     views = {view.name: view.publish(spark, namespace) for view in (PARTY_SUMMARY, PREFECTURE_SUMMARY)}
     results = {
         "party_performance": reports.party_performance(facts),
@@ -60,14 +69,23 @@ def export_reports(
     return reduce(DataFrame.unionByName, sizes)
 
 
+def store_revision_history(records: DataFrame, table_name: str) -> DataFrame:
+    """Store, and return, every version of each candidate's result among conformed ``records``."""
+    history = revision_history(records)
+    table = StoredTable(records.sparkSession, table_name, history.schema.toNullable())
+    table.replace(history)
+    return table.read()
+
+
 class StoredPartySummary:
-    """The party summary as a table that absorbs each load without rereading the fact table.
+    """``<namespace>.stored_party_summary``, which absorbs each load without rereading the facts.
 
     The table keeps the unrounded totals beside the published measures, so its means and rates are
     always those of all underlying rows.
     """
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(self, spark: SparkSession, namespace: str) -> None:
+        name = catalog.qualified(namespace, "stored_party_summary")
         layout = _with_measures(PARTY_SUMMARY.totals_of(small_frame(spark, [], FACTS)))
         self._table = StoredTable(spark, name, layout.schema.toNullable())
 

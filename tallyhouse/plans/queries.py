@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import merging
 from tallyhouse.operators.queries import conform_candidates
 from tallyhouse.plans import landing, loading, publishing, stages, upkeep
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.schema import DISTRICTS, PR_CANDIDATES, PR_PARTIES, Dataset
 from tallyhouse.sources import raw_zone
 from tallyhouse.sources.results import ResultFolder
-from tallyhouse.sources.tables import StoredTable
 
 
 def _load(workspace: Workspace, dataset: Dataset, write_method: str = "batch") -> DataFrame:
@@ -116,16 +114,14 @@ def renormalize_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of each candidate's reported result."""
-    history = merging.revision_history(conform_candidates(spark, data_dir))
-    table = StoredTable(spark, Workspace(spark, data_dir).name("result_history"), history.schema.toNullable())
-    table.replace(history)
-    return table.read()
+    table_name = Workspace(spark, data_dir).name("result_history")
+    return publishing.store_revision_history(conform_candidates(spark, data_dir), table_name)
 
 
 def refresh_party_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the party summary of the fact table, then add the landed records to it as a new load."""
     workspace = Workspace(spark, data_dir)
-    summary = publishing.StoredPartySummary(spark, workspace.name("stored_party_summary"))
+    summary = publishing.StoredPartySummary(spark, workspace.namespace)
     summary.rebuild(workspace.read("districts"))
     summary.add_load(conform_candidates(spark, data_dir), "raw_candidates")
     return summary.read()

@@ -10,7 +10,6 @@ from tallyhouse.schema import DISTRICTS, FACTS, Dataset
 from tallyhouse.session import shared_folder
 from tallyhouse.sources import catalog, raw_zone, snapshot
 from tallyhouse.sources.files import escape_glob
-from tallyhouse.sources.lines import name_matches, restore_files
 from tallyhouse.sources.lookups import Lookups
 from tallyhouse.sources.published import Source, restore_sources
 from tallyhouse.sources.tables import StoredTable
@@ -25,7 +24,7 @@ class Workspace:
         self.snapshot_dir = snapshot_dir
         self.namespace = f"workspace_{uuid.uuid4().hex}"
         self.folder = f"{shared_folder(spark).rstrip('/')}/{self.namespace}"
-        self.raw_folder = f"{self.folder}/{snapshot.RAW_FOLDER}"
+        self.raw_folder = f"{self.folder}/{raw_zone.ARCHIVE_ROOT}"
         self.results_folder = f"{self.folder}/results"
         self.stream = StreamOptions(checkpoint=f"{self.folder}/stream")
         catalog.create_namespace(spark, self.namespace, f"{self.folder}/tables")
@@ -59,8 +58,7 @@ class Workspace:
 
     def restore_raw_zone(self, dataset: Dataset = DISTRICTS, year: int | None = None) -> str:
         """Write the snapshot's landed files of a dataset out again, and return their pattern."""
-        wanted = name_matches(raw_zone.file_pattern(snapshot.RAW_FOLDER, dataset, year))
-        restore_files(self.read("raw_lines").where(wanted), self.folder)
+        raw_zone.restore(self.read("raw_lines"), self.raw_folder, dataset, year)
         return raw_zone.file_pattern(self.raw_folder, dataset, year)
 
     def stream_records(self) -> DataFrame:

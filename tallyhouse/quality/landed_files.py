@@ -1,8 +1,4 @@
-"""Accounting for the lines of the raw zone.
-
-Both jobs take numbered lines, as ``sources.lines.read_numbered_lines`` returns them, and the
-``pattern`` of the file names that a load reads.
-"""
+"""Accounting for the ``lines`` of the raw zone, as ``sources.raw_zone.archive`` returns them."""
 
 from __future__ import annotations
 
@@ -13,25 +9,25 @@ from tallyhouse.functions.columns import or_zero
 from tallyhouse.operators.cleaning import INFINITE_NUMBER, MALFORMED, REASON, rejected
 from tallyhouse.operators.conform import check_lines
 from tallyhouse.schema import DISTRICTS, Dataset
-from tallyhouse.sources.lines import name_matches
+from tallyhouse.sources.raw_zone import is_archived_file_of
 from tallyhouse.sources.results import ResultFolder
 
 
-def quarantine_bad_lines(lines: DataFrame, pattern: str, folder: str, dataset: Dataset = DISTRICTS) -> DataFrame:
+def quarantine_bad_lines(lines: DataFrame, folder: str, dataset: Dataset = DISTRICTS) -> DataFrame:
     """Save the lines that a load rejects in ``folder``, with origin and reason, and return them."""
-    bad_lines = rejected(check_lines(lines.where(name_matches(pattern)).where("line_no != 1"), dataset))
+    bad_lines = rejected(check_lines(lines.where(is_archived_file_of(dataset)).where("line_no != 1"), dataset))
     quarantine = ResultFolder(lines.sparkSession, folder)
     quarantine.save({"bad_lines": bad_lines}, "parquet")
     return quarantine.read("bad_lines")
 
 
-def load_reconciliation(lines: DataFrame, pattern: str, dataset: Dataset = DISTRICTS) -> DataFrame:
+def load_reconciliation(lines: DataFrame, dataset: Dataset = DISTRICTS) -> DataFrame:
     """Per file, how many lines a load skips, rejects and takes, and how many an earlier file had.
 
     Lines are shuffled as SHA-256 digests. Instead of joining each line to its first file, the job
     counts per file the lines that it is first for; its other loaded lines were landed again.
     """
-    matched, reason = name_matches(pattern), F.col(REASON)
+    matched, reason = is_archived_file_of(dataset), F.col(REASON)
     is_data = F.col("line_no") != 1
     digest = F.when(matched & is_data & reason.isNull(), F.unhex(F.sha2("line", 256)))
     texts = (

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.quality import consistency, duplicates, landed_files, load_checks, published_files, sampling, spellings
-from tallyhouse.sources import raw_zone, snapshot
-
-_DISTRICT_FILES = raw_zone.file_pattern(snapshot.RAW_FOLDER)
+from tallyhouse.sources import snapshot
 
 
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +24,12 @@ def infer_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the landed district lines that a load rejects."""
     workspace = Workspace(spark, data_dir)
-    lines = workspace.read("raw_lines")
-    return landed_files.quarantine_bad_lines(lines, _DISTRICT_FILES, workspace.results_folder)
+    return landed_files.quarantine_bad_lines(workspace.read("raw_lines"), workspace.results_folder)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of the district files does with every line of every landed file."""
-    lines = snapshot.table(spark, data_dir, "raw_lines")
-    return landed_files.load_reconciliation(lines, _DISTRICT_FILES)
+    return landed_files.load_reconciliation(snapshot.table(spark, data_dir, "raw_lines"))
 
 
 def unmapped_parties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import accepted
 from tallyhouse.operators.conform import bind_fields
 from tallyhouse.schema import DISTRICTS, Dataset
-from tallyhouse.sources.lines import data_lines, read_lines
+from tallyhouse.sources.lines import data_lines, name_matches, read_lines, read_numbered_lines, restore_files
+
+# An archive is the raw zone as a table of numbered lines. Its file names begin with this folder.
+ARCHIVE_ROOT = "raw"
 
 
 def file_name(year: int, data_type: str, run_time: datetime, copy: int = 1) -> str:
@@ -37,3 +40,20 @@ def scan(spark: SparkSession, pattern: str, dataset: Dataset = DISTRICTS) -> Dat
     schema = dataset.landed_schema
     records = accepted(bind_fields(data_lines(read_lines(spark, pattern)), schema))
     return records.select("file_name", landing_time("file_name").alias("landed_at"), *schema.names)
+
+
+def archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of the raw zone ``folder`` as rows of ``file_name``, ``line_no`` and ``line``."""
+    name = F.concat(F.lit(f"{ARCHIVE_ROOT}/"), F.substring_index("file_name", "/", -1))
+    return read_numbered_lines(spark, f"{folder}/[^_.]*").withColumn("file_name", name)
+
+
+def is_archived_file_of(dataset: Dataset, year: int | None = None) -> Column:
+    """Whether an archived line is in a file that the dataset's :func:`file_pattern` matches."""
+    return name_matches(file_pattern(ARCHIVE_ROOT, dataset, year))
+
+
+def restore(lines: DataFrame, folder: str, dataset: Dataset = DISTRICTS, year: int | None = None) -> None:
+    """Write a dataset's files from an :func:`archive` back into the raw zone ``folder``."""
+    wanted = lines.where(is_archived_file_of(dataset, year))
+    restore_files(wanted.withColumn("file_name", F.substring_index("file_name", "/", -1)), folder)

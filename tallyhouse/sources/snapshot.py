@@ -17,9 +17,6 @@ from tallyhouse.schema import (
 )
 from tallyhouse.sources.lookups import ALIAS_SCHEMA, PREFECTURE_SCHEMA, Lookups
 
-# The folder that the file names in the raw_lines table begin with.
-RAW_FOLDER = "raw"
-
 
 def _as_published(dataset: Dataset) -> StructType:
     return StructType([dataset.table_schema[name] for name in dataset.landed_schema.names])
@@ -46,6 +43,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def write(folder: str, **tables_by_name: DataFrame) -> None:
+    """Export some of the :data:`TABLES` into a snapshot that does not hold them yet."""
+    for name, rows in tables_by_name.items():
+        rows.to(TABLES[name]).write.parquet(table_path(folder, name))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the snapshot's :data:`TABLES`."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))

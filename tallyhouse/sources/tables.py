@@ -50,18 +50,20 @@ class _Contents:
 
 
 class StoredTable:
-    """The table ``namespace.table``, created together with its namespace when missing.
+    """The table ``namespace.table``. A missing one is created, or without ``create`` is an error.
 
     A table with a numeric ``election_year`` is partitioned by it.
     """
 
-    def __init__(self, spark: SparkSession, name: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, name: str, schema: StructType, create: bool = True) -> None:
         namespace, table = catalog.split_name(name)
         self.spark, self.name, self.schema = spark, name, schema
         self._all_loads = f"{name}_loads"
         self._by_year = _YEAR in schema.names and schema[_YEAR].dataType == WHOLE
         root = Location(spark, catalog.create_namespace(spark, namespace)) / table.lower()
         self._folders = NumberedFolders(root, "load_no")
+        if not create and not self._contents().loads:
+            raise LookupError(f"nothing has been loaded into {name}; looked in {root.path}")
         self._register()
 
     def read(self) -> DataFrame:

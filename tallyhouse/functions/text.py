@@ -54,3 +54,8 @@ def without_white_space(text: Column | str) -> Column:
 def to_half_width(text: Column | str) -> Column:
     """``text`` with full-width letters, digits and signs written in ASCII."""
     return F.translate(text, _FULL_WIDTH_FORMS, _ASCII_FORMS)
+
+
+def percent_decoded(path: Column) -> Column:
+    """``path`` with its ``%xx`` escapes undone, if they are all valid. A plus sign stays one."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)

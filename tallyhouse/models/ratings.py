@@ -57,7 +57,7 @@ def _fit_by_regression(scores: DataFrame, numbers: dict[str, int]) -> np.ndarray
     """The log strengths as coefficients of a regression with +1 for one party and -1 for the other."""
     size = len(numbers)
 
-    @F.udf(VectorUDT())
+    @F.udf(returnType=VectorUDT(), useArrow=False)
     def contrast(a: int, b: int | None) -> SparseVector:
         return SparseVector(size, {a: 1.0} if b is None else {a: 1.0, b: -1.0})
 

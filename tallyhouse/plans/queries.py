@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.queries import conform_candidates
 from tallyhouse.plans import landing, loading, publishing, stages, upkeep
@@ -35,8 +34,8 @@ def land_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed district files as one table of text fields, with file and landing time."""
-    records = raw_zone.scan(spark, Workspace(spark, data_dir).restore_raw_zone())
-    return records.withColumn("file_name", F.substring_index("file_name", "/", -2))
+    pattern = Workspace(spark, data_dir).restore_raw_zone()
+    return raw_zone.with_archive_names(raw_zone.scan(spark, pattern))
 
 
 def load_districts(spark: SparkSession, data_dir: str) -> DataFrame:

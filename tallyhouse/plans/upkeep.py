@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +19,7 @@ from tallyhouse.session import checkpoint
 from tallyhouse.sources import raw_zone
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.lookups import Lookups
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.tables import StoredTable, in_years, years_of
 
 log = logging.getLogger(__name__)
 
@@ -53,8 +52,8 @@ def upsert_results(table: StoredTable, records: DataFrame, lookups: Lookups) ->
     current = checkpoint(merging.current_records(accepted(arrived)).select(*table.schema.names))
     candidates = current.select(*CANDIDATE_KEY)
 
-    years = _years_of(current)
-    stored = table.read().where(_in_years(years))
+    years = years_of(current)
+    stored = table.read().where(in_years(years))
     table.replace_years(stored.join(candidates, CANDIDATE_KEY, "left_anti").unionByName(current), years)
 
     known = stored.select(*CANDIDATE_KEY).distinct().withColumn("merge_action", F.lit("updated"))
@@ -96,22 +95,12 @@ def renormalize_parties(table: StoredTable, aliases: DataFrame) -> DataFrame:
         .groupBy("election_year", F.col("party_normalized").alias("old_party"), "new_party")
         .agg(F.count("*").alias("rows_changed"), F.sum("votes").alias("votes_moved"))
     )
-    if years := _years_of(moves):
-        renamed = stored.where(_in_years(years)).withColumn("party_normalized", F.col("new_party"))
+    if years := years_of(moves):
+        renamed = stored.where(in_years(years)).withColumn("party_normalized", F.col("new_party"))
         table.replace_years(renamed, years)
     return moves
 
 
-def _years_of(rows: DataFrame) -> list[int | None]:
-    """The table partitions that ``rows`` fall into: one value per election."""
-    return [year for (year,) in rows.select("election_year").distinct().collect()]
-
-
-def _in_years(years: Sequence[int | None]) -> Column:
-    year = F.col("election_year")
-    return year.isin(*years) | year.isNull() if None in years else year.isin(*years)
-
-
 def _totals_by_year(before: DataFrame, after: DataFrame) -> DataFrame:
     def totals(rows: DataFrame, moment: str) -> DataFrame:
         return rows.groupBy("election_year").agg(

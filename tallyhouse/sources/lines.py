@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero
+from tallyhouse.functions.text import percent_decoded
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.files import Location
 
@@ -71,10 +71,10 @@ def name_matches(pattern: str) -> Column:
 
 
 def restore_files(numbered_lines: DataFrame, folder: str) -> None:
-    """Write an archive of numbered lines back out as files, each at its name below ``folder``.
+    """Write an archive of numbered lines back out as files in ``folder``.
 
     The lines are cut into even ranges, so a large file is written by many tasks, as a folder of
-    parts in line order.
+    parts in line order. Characters that a path cannot hold, such as a slash, are percent-encoded.
     """
     headers = numbered_lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
     order = ["file_name", "is_data", "line_no"]
@@ -93,10 +93,7 @@ def restore_files(numbered_lines: DataFrame, folder: str) -> None:
         parts.write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(written.path)
         for partition in written.names():
             if partition.startswith("file_name="):
-                name = unquote(partition.removeprefix("file_name="))
-                if ".." in name.split("/"):
-                    raise ValueError(f"the archived name {name!r} leads out of {folder}")
-                (written / partition).move_to(root / name)
+                (written / partition).move_to(root / partition.removeprefix("file_name="))
 
 
 def _scan(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
@@ -116,11 +113,9 @@ def _with_header_flag(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     ).withColumn("position", _position_in_run(F.xxhash64("path", "block_start")))
-    # Spark gives the path as a URL, in which a plus sign stands for itself.
-    decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return located.withColumns(
         {
-            "file_name": F.regexp_replace(decoded, r"/part-[^/]*\z", ""),
+            "file_name": F.regexp_replace(percent_decoded(F.col("path")), r"/part-[^/]*\z", ""),
             "is_header": F.expr("block_start = 0 AND position = 1"),
         }
     )

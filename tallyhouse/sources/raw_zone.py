@@ -8,6 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import percent_decoded
 from tallyhouse.operators.cleaning import accepted
 from tallyhouse.operators.conform import bind_fields
 from tallyhouse.schema import DISTRICTS, Dataset
@@ -44,8 +45,13 @@ def scan(spark: SparkSession, pattern: str, dataset: Dataset = DISTRICTS) -> Dat
 
 def archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of the raw zone ``folder`` as rows of ``file_name``, ``line_no`` and ``line``."""
-    name = F.concat(F.lit(f"{ARCHIVE_ROOT}/"), F.substring_index("file_name", "/", -1))
-    return read_numbered_lines(spark, f"{folder}/[^_.]*").withColumn("file_name", name)
+    return with_archive_names(read_numbered_lines(spark, f"{folder}/[^_.]*"))
+
+
+def with_archive_names(rows: DataFrame) -> DataFrame:
+    """Shorten each full ``file_name`` to the form that an archive has, whichever folder it is in."""
+    name = percent_decoded(F.substring_index("file_name", "/", -1))
+    return rows.withColumn("file_name", F.concat(F.lit(f"{ARCHIVE_ROOT}/"), name))
 
 
 def is_archived_file_of(dataset: Dataset, year: int | None = None) -> Column:

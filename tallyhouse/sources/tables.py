@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import sql_text
+from tallyhouse.operators.merging import first_per_key
 from tallyhouse.schema import WHOLE
 from tallyhouse.sources import catalog
 from tallyhouse.sources.files import Location, NumberedFolders
@@ -27,6 +28,17 @@ _UNFIT = "unfit"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def years_of(rows: DataFrame) -> list[int | None]:
+    """The table partitions that ``rows`` fall into: one value per election."""
+    return [year for (year,) in rows.select(_YEAR).distinct().collect()]
+
+
+def in_years(years: Sequence[int | None]) -> Column:
+    """Whether a row is in one of the partitions ``years``."""
+    listed = F.col(_YEAR).isin([year for year in years if year is not None])
+    return listed | F.isnull(_YEAR) if None in years else listed
+
+
 class LoadId(NamedTuple):
     """Names a write so that a retry of it is ignored. A sender's sequence numbers only rise."""
 
@@ -198,17 +210,31 @@ class KeyedTable(StoredTable):
         shown: str = "true",
         max_loads: int = 32,
     ) -> None:
-        self._key, self._order, self._shown, self._max_loads = key, order, shown, max_loads
+        self._key, self._order = key, [*order, "load_no"]
+        self._shown, self._max_loads = shown, max_loads
         super().__init__(spark, name, schema)
 
-    def upsert(self, rows: DataFrame, load_id: LoadId | None = None) -> None:
-        """Store ``rows``, which hold each key at most once, as new versions of their keys."""
-        self.append(rows, load_id)
+    def append(self, rows: DataFrame, load_id: LoadId | None = None) -> int | None:
+        """Upsert ``rows``, which hold each key at most once."""
+        load_no = super().append(rows, load_id)
         if len(self._contents().loads) > self._max_loads:
             self.compact()
+        return load_no
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``keys``, whose columns are all or part of the key.
+
+        Only the elections among the keys are scanned, and only the matching versions are ranked.
+        """
+        versions = self.spark.table(self._all_loads).where(self._contents().condition())
+        if _YEAR in keys.columns:
+            versions = versions.where(in_years(years_of(keys)))
+        newest_first = [F.desc(name) for name in self._order]
+        newest = first_per_key(versions.join(keys, keys.columns, "left_semi"), self._key, newest_first)
+        return newest.where(self._shown).select(*self.schema.names)
 
     def _query(self, condition: str) -> str:
-        newest_first = ", ".join(f"{name} DESC" for name in (*self._order, "load_no"))
+        newest_first = ", ".join(f"{name} DESC" for name in self._order)
         return f"""
             SELECT {", ".join(self.schema.names)}
             FROM (

@@ -34,7 +34,7 @@ def start_deduplication(
     if spread > 1:
         salted = rows.withColumn("salt", F.pmod(F.xxhash64("record_id"), F.lit(spread)))
         rows = salted.dropDuplicates([*RESULT_KEY, "salt"])
-    return runner.start(rows.select(*FACTS.names).dropDuplicates(RESULT_KEY), table.append, options)
+    return runner.start_appending(rows.select(*FACTS.names).dropDuplicates(RESULT_KEY), table, options)
 
 
 def start_latest_results(
@@ -50,7 +50,7 @@ def start_latest_results(
     def write_batch(batch: DataFrame, load_id: LoadId) -> None:
         arrived = conform_keyed(batch, lookups)
         rejects.append(set_aside(arrived), load_id)
-        table.upsert(current_records(accepted(arrived)), load_id)
+        table.append(current_records(accepted(arrived)), load_id)
 
     return runner.start(records, write_batch, options)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schema import RAW_RECORDS
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.tables import LoadId
+from tallyhouse.sources.tables import LoadId, StoredTable
 
 # RocksDB keeps state on disk, so it can outgrow the heap; change logs make its commits incremental.
 _STATE_STORE_SETTINGS = {
@@ -71,6 +71,19 @@ def start(
         return writer.start(checkpointLocation=options.checkpoint)
 
 
+def start_appending(
+    rows: DataFrame, table: StoredTable, options: StreamOptions, output_mode: str = "append"
+) -> StreamingQuery:
+    """Append each micro-batch of a stateful stream to ``table`` exactly once."""
+
+    def write_batch(batch: DataFrame, load_id: LoadId) -> None:
+        if table.append(batch, load_id) is None:
+            # The rows are stored already, but only computing the batch brings the state up to date.
+            batch.write.format("noop").mode("append").save()
+
+    return start(rows, write_batch, options, output_mode)
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch in the cache while several outputs are written from it."""

@@ -61,12 +61,12 @@ def start_party_tally(
 
     def write_batch(batch: DataFrame, load_id: LoadId) -> None:
         with runner.cached(_newest_records(batch, lookups, candidates)) as arrived:
-            before = candidates.read().join(arrived, CANDIDATE_KEY, "left_semi")
+            before = candidates.read_matching(arrived.select(*CANDIDATE_KEY))
             after = current_records(before.unionByName(arrived))
             changes = _contributions(after, 1).unionByName(_contributions(before, -1))
             # The tally goes first: a retry of the batch must still find the records it replaces.
             tally.replace(_add_up(tally.read().unionByName(changes)), load_id)
-            candidates.upsert(arrived, load_id)
+            candidates.append(arrived, load_id)
 
     return runner.start(records, write_batch, options)
 
@@ -81,9 +81,9 @@ def start_contest_leaders(
 
     def write_batch(batch: DataFrame, load_id: LoadId) -> None:
         with runner.cached(_newest_records(batch, lookups, candidates)) as arrived:
-            candidates.upsert(arrived, load_id)
-            touched = arrived.select(*CONTEST_KEY).distinct()
-            leaders.upsert(_leaders(candidates.read().join(touched, CONTEST_KEY, "left_semi")), load_id)
+            candidates.append(arrived, load_id)
+            with runner.cached(candidates.read_matching(arrived.select(*CONTEST_KEY).distinct())) as touched:
+                leaders.append(_leaders(touched), load_id)
 
     return runner.start(records, write_batch, options)
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -140,3 +143,17 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def stop_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
+    """Expect the enclosed job to die, as if killed, when it reaches the given call of a function."""
+    original, calls = getattr(owner, function), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise RuntimeError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, function, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, percent
 from tallyhouse.operators.candidacies import candidacies_by_contest, seat_holders, voted_candidacies
-from tallyhouse.operators.groups import Groups, Rank, Totals
+from tallyhouse.operators.groups import Groups, Rank, Totals, clustered
 from tallyhouse.schema import CANDIDATE_KEY
 
 
@@ -34,7 +34,7 @@ def seat_flips(facts: DataFrame, earlier: int = 2021, later: int = 2024) -> Data
 
     The outcome is ``unknown`` if either election has no single winner of a known party there.
     """
-    holders = seat_holders(facts.where(F.col("election_year").isin(earlier, later)))
+    holders = seat_holders(_by_district(facts, earlier, later))
     sides = [
         F.max(_in_year(year, column)).alias(f"{label}_{year}")
         for year in (earlier, later)
@@ -50,7 +50,7 @@ def district_swing(facts: DataFrame, earlier: int = 2021, later: int = 2024) ->
     years = (earlier, later)
     district = Window.partitionBy("district_code")
     swings = (
-        voted_candidacies(facts, *years)
+        voted_candidacies(_by_district(facts, *years), *years)
         .groupBy("district_code", "party_normalized")
         .agg(*(F.sum(_in_year(year, "votes")).alias(f"votes_{year}") for year in years))
         .select(
@@ -67,7 +67,7 @@ def district_swing(facts: DataFrame, earlier: int = 2021, later: int = 2024) ->
 
 def stronghold_streaks(facts: DataFrame) -> DataFrame:
     """Runs of two or more consecutive elections in which one party held a district."""
-    elections = (
+    one_per_election = (
         facts.where(all_present(*CANDIDATE_KEY))
         .agg(F.sort_array(F.collect_set("election_year"), asc=False).alias("years"))
         .select(F.posexplode("years").alias("elections_ago", "election_year"))
@@ -75,9 +75,9 @@ def stronghold_streaks(facts: DataFrame) -> DataFrame:
     # Along an unbroken run, one number falls by one per election while the other rises by one.
     wins_so_far = F.row_number().over(Window.partitionBy("district_code", "holder").orderBy("election_year"))
     return (
-        seat_holders(facts)
+        seat_holders(clustered(facts, ["district_code"]))
         .where(all_present("holder"))
-        .join(elections, "election_year")
+        .join(F.broadcast(one_per_election), "election_year")
         .withColumn("streak", F.col("elections_ago") + wins_so_far)
         .groupBy("district_code", F.col("holder").alias("party_normalized"), "streak")
         .agg(
@@ -91,5 +91,9 @@ def stronghold_streaks(facts: DataFrame) -> DataFrame:
     )
 
 
+def _by_district(facts: DataFrame, *years: int) -> DataFrame:
+    return clustered(facts.where(F.col("election_year").isin(*years)), ["district_code"])
+
+
 def _in_year(year: int, column: str) -> Column:
     return F.when(F.col("election_year") == year, F.col(column))

@@ -63,10 +63,9 @@ def with_person(runs: DataFrame) -> DataFrame:
     disagreements are left for the search for connected components.
     """
     numbered = checkpoint(runs.withColumn("id", F.monotonically_increasing_id()))
+    heads = F.array(*(F.min(F.when(F.col("cohort") == cohort, F.col("head"))) for cohort in range(4)))
     memberships = checkpoint(
-        _linked_cohorts(numbered)
-        .groupBy("id")
-        .agg(F.min("head").alias("node"), F.collect_set("head").alias("heads"))
+        _linked_cohorts(numbered).groupBy("id").agg(F.min("head").alias("node"), heads.alias("heads"))
     )
     disagreements = memberships.select(F.col("node").alias("source"), F.explode("heads").alias("target"))
     persons = memberships.join(connected_components(disagreements), "node", "left")
@@ -78,20 +77,20 @@ def with_person(runs: DataFrame) -> DataFrame:
 
 
 def _linked_cohorts(numbered: DataFrame) -> DataFrame:
-    """Each candidacy's ``id`` with the smallest id, the ``head``, of every cohort that links it.
+    """Each candidacy's ``id`` with the smallest id, the ``head``, of every ``cohort`` that links it.
 
     A cohort shares prefecture, spelling and a span of two birth years. Any two of its members from
     different elections are linked, so all are connected as soon as it covers two elections.
     """
-    key = ["prefecture_code", "is_reading", "spelling", "span_end"]
+    key = ["spelling", "is_reading", "prefecture_code", "span_end"]
     birth_year = F.col("election_year") - F.col("age")
     spellings = F.array(without_white_space("name"), without_white_space("yomi"))
     members = (
         numbered.where(all_present("age") & (F.col("prefecture_code") != ""))
         .select("*", F.posexplode(spellings).alias("is_reading", "spelling"))
         .where("spelling != ''")
-        .withColumn("span_end", F.explode(F.array(birth_year, birth_year + 1)))
-        .select(*key, "id", "election_year")
+        .select("*", F.posexplode(F.array(birth_year, birth_year + 1)).alias("is_later", "span_end"))
+        .selectExpr(*key, "id", "election_year", "2 * is_reading + is_later AS cohort")
     )
     totals = Totals(head=F.min("id"), since=F.min("election_year"), until=F.max("election_year"))
     return Groups(members, key).annotate(members, totals).where("since < until")

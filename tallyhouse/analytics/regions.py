@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import is_true, or_zero, percent, valid_votes
-from tallyhouse.operators.candidacies import candidacies
+from tallyhouse.operators.candidacies import candidacies, contest_votes
+from tallyhouse.operators.groups import clustered
 from tallyhouse.schema import CONTEST_KEY, PARTY_KEY
+from tallyhouse.session import checkpoint
 
 
 def district_turnout(facts: DataFrame, electorates: DataFrame) -> DataFrame:
     """Each contest's votes as a percentage of its registered voters, beside the national figure."""
     voters = F.when(F.col("registered_voters") > 0, F.col("registered_voters"))
-    districts = (
-        candidacies(facts, "votes")
-        .groupBy(*CONTEST_KEY)
-        .agg(F.sum(valid_votes()).alias("votes_cast"))
-        .join(electorates.select(*CONTEST_KEY, "registered_voters"), CONTEST_KEY, "left")
-        .withColumn("turnout_pct", percent("votes_cast", voters))
+    districts = checkpoint(
+        contest_votes(facts, electorates).drop("least_votes").withColumn("turnout_pct", percent("votes_cast", voters))
     )
     known = F.col("turnout_pct").isNotNull()
     national = percent(F.sum(F.when(known, F.col("votes_cast"))), F.sum(F.when(known, voters)))
@@ -30,7 +28,7 @@ def urban_rural_support(facts: DataFrame, electorates: DataFrame) -> DataFrame:
     """Each party's candidates, seats and vote share in urban, mixed, rural and unknown districts."""
     area = ["election_year", "area_type"]
     return (
-        candidacies(facts, "party_normalized", "win_smd", "votes")
+        candidacies(clustered(facts, CONTEST_KEY), "party_normalized", "win_smd", "votes")
         .join(electorates.select(*CONTEST_KEY, "area_type"), CONTEST_KEY, "left")
         .fillna({"area_type": "unknown"})
         .groupBy(*area, "party_normalized")

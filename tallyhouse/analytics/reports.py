@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.summaries import PARTY_SUMMARY
 from tallyhouse.functions.columns import named_sql
 from tallyhouse.functions.rounding import rounded_mean, rounded_percent, rounded_ratio
-from tallyhouse.schema import CONTEST_KEY, PARTY_KEY
+from tallyhouse.schema import CONTEST_KEY, PARTY_KEY, year_last
 
 
 def party_performance(facts: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def closest_contests(facts: DataFrame, limit: int = 50, year: int | None = None)
     if year is not None:
         facts = facts.where(F.col("election_year") == year)
     label = ["prefecture", "district"]
-    by_votes = Window.partitionBy(*CONTEST_KEY).orderBy(F.desc("votes"), "name", "party_normalized", *label)
+    by_votes = Window.partitionBy(*year_last(CONTEST_KEY)).orderBy(F.desc("votes"), "name", "party_normalized", *label)
     # Spark applies this cut before the shuffle as well, so no task receives a whole large contest.
     top_two = facts.withColumn("place", F.row_number().over(by_votes)).where("place <= 2")
     runner_up = F.lead(F.struct(*label, "name", "party_normalized", "votes")).over(by_votes)

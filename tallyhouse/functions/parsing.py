@@ -1,7 +1,7 @@
 """Numbers and flags read from hand-edited text.
 
-Each function takes stripped text and gives null for what it cannot read, with ANSI mode on or off.
-A pattern guards every cast, because Spark's own casts also accept text such as ``1d``.
+Each function gives null for what it cannot read, with ANSI mode on or off. A pattern guards every
+cast, because Spark's own casts also accept text such as ``1d``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import ASCII_DIGITS, FULL_WIDTH_DIGITS
+from tallyhouse.functions.text import ASCII_DIGITS, FULL_WIDTH_DIGITS, strip
 
 # Spellings of the two flag values.
 _FLAG_VALUES = "map('1', true, '1.0', true, 'true', true, '0', false, '0.0', false, 'false', false)"
@@ -21,28 +21,32 @@ _WHOLE_NUMBER = f"[+-]?{_DIGITS}"
 _FINITE_NUMBER = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE]{_WHOLE_NUMBER})?"
 _DECIMAL_NUMBER = f"[+-]?(?:{_FINITE_NUMBER}|(?i:inf|infinity))"
 
-_BIGINT_LIMIT = float(2**63)
-
+# Nearly all numbers are written like this, and go straight to the cast.
+_PLAIN_WHOLE = r"\A[0-9]++\z"
+_PLAIN_DECIMAL = r"\A[0-9]++\.?[0-9]*+\z"
 
-def _cast_if_matching(text: Column, pattern: str, data_type: str) -> Column:
-    matched = F.regexp_extract(text, rf"\A{pattern}\z", 0)
-    return F.replace(matched, F.lit("_")).try_cast(data_type)
+_BIGINT_LIMIT = float(2**63)
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(text: Column) -> Column:
     """A double from text such as ``50,000``, ``１２``, ``1_000``, ``.5``, ``1e3`` or ``-inf``."""
-    without_commas = F.translate(text, FULL_WIDTH_DIGITS + ",", ASCII_DIGITS)
-    return _cast_if_matching(without_commas, _DECIMAL_NUMBER, "double")
+    respelled = _respelled(text, _DECIMAL_NUMBER, ignored=",")
+    return F.when(text.rlike(_PLAIN_DECIMAL), text).otherwise(respelled).try_cast("double")
 
 
-def parse_whole(text: Column | str) -> Column:
+def parse_whole(text: Column) -> Column:
     """A bigint from a signed run of digits; ``1.0``, ``1e1`` and ``1,000`` give null."""
-    in_ascii = F.translate(text, FULL_WIDTH_DIGITS, ASCII_DIGITS)
-    return _cast_if_matching(in_ascii, _WHOLE_NUMBER, "bigint")
+    return F.when(text.rlike(_PLAIN_WHOLE), text).otherwise(_respelled(text, _WHOLE_NUMBER)).try_cast("bigint")
+
+
+def _respelled(text: Column, pattern: str, ignored: str = "") -> Column:
+    """``text`` the way a cast expects it if it fits ``pattern``, and otherwise null."""
+    in_ascii = F.translate(strip(text), FULL_WIDTH_DIGITS + ignored, ASCII_DIGITS)
+    return F.replace(F.regexp_substr(in_ascii, F.lit(rf"\A{pattern}\z")), F.lit("_"))
 
 
 def parse_flag(value: Column) -> Column:
-    """A boolean from a 1/0 flag that is held as text, as a number or as a boolean."""
+    """A boolean from a 1/0 flag that is held as stripped text, as a number or as a boolean."""
     return F.try_element_at(F.expr(_FLAG_VALUES), value.cast("string"))
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import ASCII_DIGITS, FULL_WIDTH_DIGITS
+from tallyhouse.functions.text import ASCII_DIGITS, FULL_WIDTH_DIGITS, empty_to_null
 
-_DIGIT = f"[{ASCII_DIGITS}{FULL_WIDTH_DIGITS}]"
+_DIGIT = "[0-9０-９]"
 
 
 def full_prefecture_name(name: Column) -> Column:
@@ -25,5 +25,4 @@ def district_number(label: Column) -> Column:
     """The number before 区 in a label such as 東京１区, as two or more ASCII digits, else null."""
     written = F.regexp_extract(label, f"(?<!{_DIGIT})({_DIGIT}++)区", 1)
     digits = F.translate(written, FULL_WIDTH_DIGITS, ASCII_DIGITS)
-    length = F.length(digits)
-    return F.when(length == 1, F.concat(F.lit("0"), digits)).when(length > 1, digits)
+    return empty_to_null(F.regexp_replace(digits, r"\A(?=.\z)", "0"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The same characters as a pattern. Java would test a list of them one at a time.
+_WHITE_SPACE_PATTERN = r"[\p{Z}\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85]"
 
 ASCII_DIGITS = "0123456789"
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
@@ -41,14 +43,14 @@ def word_list(words: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(map(sql_text, words))})")
 
 
-def words_to_null(text: Column, words: Column) -> Column:
-    """``text``, or null if it is exactly one of the :func:`word_list` ``words``."""
-    return F.when(~F.array_contains(words, text), text)
+def words_to_null(text: Column, words: Sequence[Column | str]) -> Column:
+    """``text``, or null if it is exactly one of ``words``."""
+    return F.when(~text.isin(*words), text)
 
 
 def without_white_space(text: Column | str) -> Column:
     """``text`` with all white space removed, so that differently spaced names compare equal."""
-    return F.regexp_replace(text, f"[{WHITE_SPACE}]+", "")
+    return F.regexp_replace(text, _WHITE_SPACE_PATTERN, "")
 
 
 def to_half_width(text: Column | str) -> Column:
@@ -58,4 +60,5 @@ def to_half_width(text: Column | str) -> Column:
 
 def percent_decoded(path: Column) -> Column:
     """``path`` with its ``%xx`` escapes undone, if they are all valid. A plus sign stays one."""
-    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+    decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(path.contains("%"), decoded), path)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named, percent, valid_votes
-from tallyhouse.operators.candidacies import candidacies
+from tallyhouse.functions.columns import named, percent
+from tallyhouse.operators.candidacies import contest_votes
 from tallyhouse.schema import CONTEST_KEY
 from tallyhouse.session import checkpoint
 
@@ -28,13 +28,7 @@ def unusual_contests(facts: DataFrame, electorates: DataFrame, threshold: float
     A score is the departure from the expectation in robust standard deviations, and is reported
     beyond ``threshold``. Figures that are impossible by themselves are always reported.
     """
-    figures = (
-        candidacies(facts, "votes")
-        .groupBy(*CONTEST_KEY)
-        .agg(F.sum(valid_votes()).alias("votes_cast"), F.min("votes").alias("least_votes"))
-        .join(electorates.select(*CONTEST_KEY, "registered_voters"), CONTEST_KEY, "left")
-        .withColumn("turnout_pct", percent("votes_cast", "registered_voters"))
-    )
+    figures = contest_votes(facts, electorates).withColumn("turnout_pct", percent("votes_cast", "registered_voters"))
     scored = _with_scores(figures)
     reasons = {
         "negative_votes": F.col("least_votes") < 0,

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_present
+from tallyhouse.functions.columns import all_present, valid_votes
 from tallyhouse.operators.enrichment import resolve_alias
-from tallyhouse.operators.groups import Groups
-from tallyhouse.schema import BLOCK_KEY, CANDIDATE_KEY, CONTEST_KEY
+from tallyhouse.operators.groups import Groups, clustered
+from tallyhouse.schema import BLOCK_KEY, CANDIDATE_KEY, CONTEST_KEY, year_last
 
 
 def _merge_copies(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     greatest = [F.max(name).alias(name) for name in columns]
-    return rows.where(all_present(*key)).groupBy(*key).agg(*greatest)
+    return rows.where(all_present(*key)).groupBy(*year_last(key)).agg(*greatest).select(*key, *columns)
 
 
 def candidacies(facts: DataFrame, *columns: str) -> DataFrame:
@@ -50,11 +50,21 @@ def seat_holders(facts: DataFrame) -> DataFrame:
     settled = (F.count_if(won) == 1) & holder.isNotNull()
     return (
         candidacies(facts, "party_normalized", "win_smd")
-        .groupBy(*CONTEST_KEY)
+        .groupBy(*year_last(CONTEST_KEY))
         .agg(F.when(settled, winner).alias("winner"), F.when(settled, holder).alias("holder"))
     )
 
 
+def contest_votes(facts: DataFrame, electorates: DataFrame) -> DataFrame:
+    """One row per contest, with its valid ``votes_cast``, ``least_votes`` and ``registered_voters``."""
+    return (
+        candidacies(clustered(facts, CONTEST_KEY), "votes")
+        .groupBy(*CONTEST_KEY)
+        .agg(F.sum(valid_votes()).alias("votes_cast"), F.min("votes").alias("least_votes"))
+        .join(electorates.select(*CONTEST_KEY, "registered_voters"), CONTEST_KEY, "left")
+    )
+
+
 def list_tallies(pr_parties: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per year, block and canonical party, with its greatest stored votes and seats."""
     resolved = resolve_alias(pr_parties, aliases, "party", "party_normalized")

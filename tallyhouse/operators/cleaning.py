@@ -6,9 +6,9 @@ A step skips the columns that its input lacks, which lets all datasets share it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -19,6 +19,7 @@ from tallyhouse.functions.columns import evaluated_once
 COUNTS = ("votes", "age", "previous", "pr_wins", "rank")
 PERCENTAGES = ("vshare",)
 IDENTIFIERS = ("dist_no", "election_year")
+NUMBERS = (*COUNTS, *PERCENTAGES, *IDENTIFIERS)
 FLAGS = ("win_smd", "win_pr", "duplicate", "dup")
 # Words that stand for a missing value in a landed file. Case matters.
 MISSING_WORDS = ("", "NA", "nan", "None")
@@ -29,6 +30,8 @@ MALFORMED = "malformed"
 INFINITE_NUMBER = "infinite_number"
 MISSING_KEY = "missing_key"
 OTHER_YEAR = "other_year"
+# The struct that says what to keep of a rejected row. It too is null for a sound row.
+REJECT = "reject"
 
 
 def _present(rows: DataFrame, names: Iterable[str]) -> list[str]:
@@ -43,31 +46,37 @@ def strip_fields(rows: DataFrame, fields: Iterable[str]) -> DataFrame:
 
 
 def parse_numbers(rows: DataFrame) -> DataFrame:
-    """Turn the stripped numeric fields into numbers, and set ``reason`` where a count is infinite.
+    """Turn the numeric fields into numbers, and set ``reason`` where a count is infinite.
 
     Unreadable text only becomes null. A reason that a row already has is kept.
     """
-    counts, percentages = _present(rows, COUNTS), _present(rows, PERCENTAGES)
-    # Reading the counts as one array also splits the generated code in two at this point. As a
-    # single method, a whole record's cleaning is too long for the JVM to compile, and runs at half speed.
-    parsed_counts = F.transform(F.array(*counts).cast("array<string>"), parsing.parse_decimal)
-    numbers = rows.withColumns(
-        {name: parsing.parse_decimal(name) for name in percentages}
-        | {name: parsing.parse_whole(name) for name in _present(rows, IDENTIFIERS)}
-    ).withColumn("_counts", evaluated_once(parsed_counts))
-    infinite = F.when(parsing.any_infinite("_counts"), INFINITE_NUMBER)
-    return numbers.withColumns(
-        {name: parsing.truncate(F.get("_counts", index)) for index, name in enumerate(counts)}
-        | {name: parsing.finite_or_null(F.col(name)) for name in percentages}
+    counts, percentages, identifiers = (_present(rows, names) for names in (COUNTS, PERCENTAGES, IDENTIFIERS))
+
+    def each(names: list[str], parse: Callable[[Column], Column]) -> Column:
+        return F.transform(F.array(*names).cast("array<string>"), parse)
+
+    # A loop over each kind of field keeps the generated code short. With one copy of the parser per
+    # field, it grows too long for the JVM to compile and runs at half speed.
+    parsed = F.struct(
+        each(counts, parsing.parse_decimal).alias("counts"),
+        each(percentages, parsing.parse_decimal).alias("percentages"),
+        each(identifiers, parsing.parse_whole).alias("identifiers"),
+    )
+    infinite = F.when(parsing.any_infinite("_parsed.counts"), INFINITE_NUMBER)
+    numbers = (
+        {name: parsing.truncate(F.get("_parsed.counts", i)) for i, name in enumerate(counts)}
+        | {name: parsing.finite_or_null(F.get("_parsed.percentages", i)) for i, name in enumerate(percentages)}
+        | {name: F.get("_parsed.identifiers", i) for i, name in enumerate(identifiers)}
         | {REASON: F.coalesce(*_present(rows, [REASON]), infinite)}
-    ).drop("_counts")
+    )
+    return rows.withColumn("_parsed", evaluated_once(parsed)).withColumns(numbers).drop("_parsed")
 
 
 def null_missing_words(
     rows: DataFrame, fields: Iterable[str], words: Iterable[str] = MISSING_WORDS
 ) -> DataFrame:
     """Turn missing-value words into nulls in those of ``fields`` that hold text."""
-    missing = text.word_list(words)
+    missing = [F.lit(word) for word in words]
     return rows.withColumns(
         {
             name: text.words_to_null(F.col(name), missing)
@@ -90,3 +99,13 @@ def accepted(rows: DataFrame) -> DataFrame:
 def rejected(rows: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, with their reason."""
     return rows.where(F.col(REASON).isNotNull())
+
+
+def with_reject(rows: DataFrame, *origin: str) -> DataFrame:
+    """Add ``reject``, which holds a rejected row's ``origin`` columns and its reason."""
+    return rows.withColumn(REJECT, F.when(F.isnotnull(REASON), F.struct(*origin, REASON)))
+
+
+def set_aside(rows: DataFrame) -> DataFrame:
+    """What :func:`with_reject` kept of the rejected rows."""
+    return rejected(rows).select(f"{REJECT}.*")

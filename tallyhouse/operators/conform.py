@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import all_present, evaluated_once
 from tallyhouse.functions.csv_fields import split_fields
-from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators import cleaning, enrichment
 from tallyhouse.schema import CANDIDATE_KEY, DISTRICTS, Dataset
 from tallyhouse.sources.lookups import Lookups
@@ -17,21 +16,19 @@ from tallyhouse.sources.lookups import Lookups
 def bind_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the CSV fields of ``line`` as the text columns of ``schema``, matched by position.
 
-    An empty field is null. A line that is not well-formed CSV of exactly the schema's width gets
-    the reason ``malformed``.
+    A line that is not well-formed CSV of exactly the schema's width gets the reason ``malformed``.
     """
-    fields = F.col("_fields")
-    fits = F.array_size(fields).eqNullSafe(len(schema))
-    return lines.withColumn("_fields", evaluated_once(split_fields(F.col("line")))).select(
+    return lines.withColumn("_fields", evaluated_once(split_fields(F.col("line")))).selectExpr(
         *lines.columns,
-        *(empty_to_null(F.get(fields, index)).alias(name) for index, name in enumerate(schema.names)),
-        F.when(~fits, cleaning.MALFORMED).alias(cleaning.REASON),
+        *(f"get(_fields, {index}) AS {name}" for index, name in enumerate(schema.names)),
+        f"IF(array_size(_fields) <=> {len(schema)}, NULL, '{cleaning.MALFORMED}') AS {cleaning.REASON}",
     )
 
 
 def clean_fields(records: DataFrame, dataset: Dataset = DISTRICTS) -> DataFrame:
     """Strip every field and read the numeric ones; ``reason`` marks the records that fail."""
-    return cleaning.parse_numbers(cleaning.strip_fields(records, dataset.landed_schema.names))
+    texts = [name for name in dataset.landed_schema.names if name not in cleaning.NUMBERS]
+    return cleaning.parse_numbers(cleaning.strip_fields(records, texts))
 
 
 def check_lines(lines: DataFrame, dataset: Dataset = DISTRICTS) -> DataFrame:
@@ -62,13 +59,9 @@ def conform(records: DataFrame, lookups: Lookups, dataset: Dataset = DISTRICTS)
 def conform_keyed(records: DataFrame, lookups: Lookups) -> DataFrame:
     """Conform district records for a merge by candidate, which also rejects keyless ones.
 
-    ``record`` holds each record as it arrived, so that a rejected one can be fixed and sent again.
+    A rejected record is kept as it arrived, so that it can be fixed and sent again.
     """
-    rows = conform(records.withColumn("record", F.struct(*records.columns)), lookups)
+    rows = conform(records.withColumn("_record", F.struct(*records.columns)), lookups)
     keyless = F.when(~all_present(*CANDIDATE_KEY), cleaning.MISSING_KEY)
-    return rows.withColumn(cleaning.REASON, F.coalesce(cleaning.REASON, keyless))
-
-
-def set_aside(keyed: DataFrame) -> DataFrame:
-    """The records that :func:`conform_keyed` rejected, as they arrived, with their reason."""
-    return cleaning.rejected(keyed).select("record.*", cleaning.REASON)
+    rows = rows.withColumn(cleaning.REASON, F.coalesce(cleaning.REASON, keyless))
+    return cleaning.with_reject(rows, "_record.*").drop("_record")

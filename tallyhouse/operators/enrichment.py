@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import evaluated_once
 from tallyhouse.functions.places import district_number, full_prefecture_name
 from tallyhouse.schema import CONTEST_KEY
 
@@ -44,7 +45,8 @@ def with_place_codes(rows: DataFrame, prefectures: DataFrame) -> DataFrame:
     The district's number comes from its label. The code is null if either half is missing.
     """
     code = F.concat("prefecture_code", F.lit("-"), district_number(F.col("district")))
-    return with_prefecture_code(rows, prefectures).withColumn("district_code", code)
+    coded = with_prefecture_code(rows, prefectures).withColumn("district_code", code)
+    return coded.withColumn("district_code", evaluated_once(F.col("district_code")))
 
 
 def with_block(rows: DataFrame, electorates: DataFrame) -> DataFrame:

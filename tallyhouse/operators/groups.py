@@ -17,7 +17,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named, or_zero
+from tallyhouse.functions.columns import all_present, named, or_zero
+from tallyhouse.schema import year_last
 from tallyhouse.session import checkpoint, small_frame
 
 HOT_GROUP_ROWS_SETTING = "spark.tallyhouse.hotGroupRows"
@@ -47,8 +48,8 @@ class Groups:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._rows, self._keys = rows, keys
-        self._hot = _find_hot_groups(rows.select(*keys))
+        self._rows, self._keys = rows, year_last(keys)
+        self._hot = _find_hot_groups(rows.select(*self._keys))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Partition by group if none is hot, so that later aggregates and windows share a shuffle."""
@@ -73,6 +74,16 @@ class Groups:
         return rows
 
 
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have all of ``keys``, partitioned by them unless a group is hot.
+
+    Any number of later steps that group by at least these keys then share a single shuffle. With a
+    hot group, each step shuffles by its own, finer key and aggregates before it does.
+    """
+    keyed = rows.where(all_present(*keys))
+    return Groups(keyed, keys).cluster(keyed)
+
+
 class Totals:
     """Aggregates over each row's whole group, by name."""
 

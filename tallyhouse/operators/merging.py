@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
-from tallyhouse.schema import ARRIVAL_ORDER, CANDIDATE_KEY, RESULT_KEY
+from tallyhouse.operators.cleaning import REASON
+from tallyhouse.operators.groups import Groups, Position, Previous
+from tallyhouse.schema import ARRIVAL_ORDER, CANDIDATE_KEY, RESULT_KEY, year_last
+from tallyhouse.session import checkpoint
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -17,10 +22,27 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     Spark plans the filter as a group limit on both sides of the shuffle, so each task sends on one
     row per key however many copies it read.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*year_last(key)).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def thin_out_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop most rows that repeat a ``key``, without a shuffle or state; every key keeps a row.
+
+    Streaming deduplication has no step before its shuffle, so a flood of copies would all reach
+    one task. This leaves one copy per Arrow batch. Only the key columns travel to Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_copy(keys: pa.Array) -> pa.Array:
+        positions = np.arange(len(keys))
+        numbered = pa.Table.from_struct_array(keys).append_column("_position", [positions])
+        firsts = numbered.group_by(list(key), use_threads=False).aggregate([("_position", "min")])
+        return pa.array(np.isin(positions, firsts["_position_min"]))
+
+    return rows.where(is_first_copy.asNondeterministic()(F.struct(*key)))
+
+
 def without_duplicates(facts: DataFrame) -> DataFrame:
     """One row per result: the copy with the smallest prefecture, nulls first.
 
@@ -43,26 +65,34 @@ def current_records(records: DataFrame) -> DataFrame:
     return first_per_key(records, CANDIDATE_KEY, [F.desc(name) for name in ARRIVAL_ORDER])
 
 
+def current_or_rejected(keyed: DataFrame) -> DataFrame:
+    """The :func:`current_records` together with all rejected ones, so that one pass yields both."""
+    apart = keyed.withColumn("_rejected_id", F.when(F.isnotnull(REASON), F.col("record_id")))
+    newest_first = [F.desc(name) for name in ARRIVAL_ORDER]
+    return first_per_key(apart, [*CANDIDATE_KEY, "_rejected_id"], newest_first).drop("_rejected_id")
+
+
 def revision_history(records: DataFrame) -> DataFrame:
     """Each candidate's reported votes and win flags as numbered versions with validity times.
 
-    A record opens a version when it differs from the one landed before it. The windows see at
-    most one row per landing run, because a candidate's records of one run are reduced first.
+    A record opens a version when it differs from the one landed before it. Of the records that
+    landed at the same time, only the last counts.
     """
-    figures = ["votes", "win_smd", "win_pr"]
-    placed = records.where(all_present(*CANDIDATE_KEY)).select(*CANDIDATE_KEY, *ARRIVAL_ORDER, *figures)
-    per_run = first_per_key(placed, [*CANDIDATE_KEY, "landed_at"], [F.desc("record_id")])
-    in_time = Window.partitionBy(*CANDIDATE_KEY).orderBy("landed_at")
-    reported = F.struct(*figures)
-    return (
-        per_run.withColumn("repeated", reported.eqNullSafe(F.lag(reported).over(in_time)))
-        .where("NOT repeated")
-        .select(
-            *CANDIDATE_KEY,
-            F.row_number().over(in_time).cast("bigint").alias("version"),
-            *figures,
-            F.col("landed_at").alias("valid_from"),
-            F.lead("landed_at").over(in_time).alias("valid_to"),
-            (F.col("votes") - F.lag("votes").over(in_time)).alias("vote_change"),
-        )
+    figures = F.struct("votes", "win_smd", "win_pr").alias("figures")
+    counts = checkpoint(records.where(all_present(*CANDIDATE_KEY)).select(*CANDIDATE_KEY, *ARRIVAL_ORDER, figures))
+    candidates = Groups(counts, CANDIDATE_KEY)
+    per_run = first_per_key(candidates.cluster(counts), [*CANDIDATE_KEY, "landed_at"], [F.desc("record_id")])
+    changes = (
+        candidates.annotate(per_run, Previous(["landed_at"], before="figures"))
+        .where("figures IS DISTINCT FROM before")
+        .withColumn("time_reversed", -F.unix_micros("landed_at"))
+    )
+    version, valid_to = Position("version", ["landed_at"]), Previous(["time_reversed"], valid_to="landed_at")
+    return candidates.annotate(changes, version, valid_to).selectExpr(
+        *CANDIDATE_KEY,
+        "version",
+        "figures.*",
+        "landed_at AS valid_from",
+        "valid_to",
+        "figures.votes - before.votes AS vote_change",
     )

@@ -61,8 +61,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
     The array itself is null if the line is not well-formed CSV.
     """
-    missing = word_list(PUBLISHED_MISSING_WORDS)
-    fields = F.transform(split_fields(F.col("line")), lambda field: words_to_null(field, missing))
+    fields = F.transform(split_fields(F.col("line")), lambda field: words_to_null(field, PUBLISHED_MISSING_WORDS))
     return lines.withColumn("fields", evaluated_once(fields)).drop("line")
 
 

@@ -41,7 +41,7 @@ _REPORT_SCHEMA = struct_of(
 
 
 class UnreadableSource(Exception):
-    """A published file is not CSV that its own header describes."""
+    """A published file is missing, or is not CSV that its own header describes."""
 
 
 @dataclass(frozen=True)
@@ -106,6 +106,8 @@ def _unused_names(manifest: Sequence[Source], zone: Location, run_time: datetime
 
 def _write_copy(spark: SparkSession, source: Source, path: str) -> tuple[int, int]:
     """Write the tidied copy, checking the lines on the way; return its row and column counts."""
+    if not published.is_available(spark, source):
+        raise UnreadableSource("the file does not exist")
     header = published.first_line(spark, source).select(header_names(F.col("header_line"))).first()
     names = header and header[0]
     if not names:

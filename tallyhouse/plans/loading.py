@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import REASON
+from tallyhouse.operators.cleaning import REJECT, with_reject
 from tallyhouse.operators.conform import bind_fields, conform
 from tallyhouse.schema import DISTRICTS, TEXT, Dataset, struct_of
 from tallyhouse.sources.lines import data_lines, read_lines, stream_lines
@@ -59,8 +58,8 @@ def load(
     rejects = rejected_lines_of(table)
 
     def store(lines: DataFrame, load_id: LoadId | None = None) -> None:
-        rows = conform_lines(lines, lookups, dataset)
-        table.append_sorting_out(rows, F.isnotnull(REASON), rejects, load_id)
+        rows = with_reject(conform_lines(lines, lookups, dataset), "file_name", "line")
+        table.append_sorting_out(rows, REJECT, rejects, load_id)
 
     if write_method == "stream":
         arriving = stream_lines(spark, input_pattern, **stream.source_options())

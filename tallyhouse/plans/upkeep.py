@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.operators import merging
-from tallyhouse.operators.cleaning import OTHER_YEAR, REASON, accepted, rejected
-from tallyhouse.operators.conform import conform, conform_keyed, set_aside
+from tallyhouse.operators.cleaning import OTHER_YEAR, REASON, accepted, set_aside, with_reject
+from tallyhouse.operators.conform import conform, conform_keyed
 from tallyhouse.operators.enrichment import resolve_alias
 from tallyhouse.plans.loading import conform_lines, rejected_lines_of
 from tallyhouse.schema import CANDIDATE_KEY, RAW_RECORDS, TEXT, struct_of
-from tallyhouse.session import checkpoint
+from tallyhouse.session import broadcast_if_small, checkpoint
 from tallyhouse.sources import raw_zone
 from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.lookups import Lookups
@@ -47,17 +47,19 @@ def upsert_results(table: StoredTable, records: DataFrame, lookups: Lookups) ->
     Only the elections that have records are rewritten. Returns the whole table with a
     ``merge_action`` of ``updated``, ``inserted`` or ``kept`` for each row.
     """
-    arrived = conform_keyed(records, lookups)
+    arrived = checkpoint(merging.current_or_rejected(conform_keyed(records, lookups)))
     rejected_records_of(table).append(set_aside(arrived))
-    current = checkpoint(merging.current_records(accepted(arrived)).select(*table.schema.names))
-    candidates = current.select(*CANDIDATE_KEY)
+    current = accepted(arrived).select(*table.schema.names)
 
     years = years_of(current)
     stored = table.read().where(in_years(years))
-    table.replace_years(stored.join(candidates, CANDIDATE_KEY, "left_anti").unionByName(current), years)
-
     known = stored.select(*CANDIDATE_KEY).distinct().withColumn("merge_action", F.lit("updated"))
-    actions = candidates.join(known, CANDIDATE_KEY, "left").fillna({"merge_action": "inserted"})
+    # A batch of corrections is usually small, and then the table's wide rows are never shuffled.
+    actions = broadcast_if_small(
+        current.select(*CANDIDATE_KEY).join(known, CANDIDATE_KEY, "left").fillna({"merge_action": "inserted"})
+    )
+    table.replace_years(stored.join(actions, CANDIDATE_KEY, "left_anti").unionByName(current), years)
+
     merged = table.read().join(actions, CANDIDATE_KEY, "left").fillna({"merge_action": "kept"})
     return merged.select(*table.schema.names, "merge_action")
 
@@ -70,9 +72,9 @@ def reload_election_year(table: StoredTable, raw_folder: str, year: int, lookups
     """
     pattern = raw_zone.file_pattern(raw_folder, year=year)
     stray = F.when(~F.col("election_year").eqNullSafe(year), OTHER_YEAR)
-    lines = conform_lines(read_lines(table.spark, pattern), lookups)
-    lines = lines.withColumn(REASON, F.coalesce(REASON, stray))
-    rejected_lines_of(table).append(rejected(lines))
+    lines = conform_lines(read_lines(table.spark, pattern), lookups).withColumn(REASON, F.coalesce(REASON, stray))
+    lines = checkpoint(with_reject(lines, "file_name", "line").drop("file_name", "line"))
+    rejected_lines_of(table).append(set_aside(lines))
 
     before = table.read()
     fresh = accepted(lines).select(*table.schema.names)

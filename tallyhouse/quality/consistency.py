@@ -10,7 +10,7 @@ from tallyhouse.functions.text import without_white_space
 from tallyhouse.operators.apportionment import with_dhondt_seats
 from tallyhouse.operators.candidacies import candidacies, candidacies_by_contest, list_tallies
 from tallyhouse.operators.enrichment import resolve_alias, with_block
-from tallyhouse.operators.groups import Totals
+from tallyhouse.operators.groups import Totals, clustered
 from tallyhouse.schema import BLOCK_KEY, CANDIDATE_KEY, CONTEST_KEY
 
 # Keeps a difference of exactly the tolerance from exceeding it by floating-point error.
@@ -60,14 +60,14 @@ def dual_candidacy_audit(
         .groupBy(*entry_key)
         .agg(F.count("*").alias("list_rows"), F.bool_or(is_true("win_pr")).alias("won_on_list"))
     )
-    runners = with_block(candidacies(facts, "party_normalized", "duplicate", "win_pr"), electorates)
+    runners = candidacies(clustered(facts, CONTEST_KEY), "party_normalized", "duplicate", "win_pr")
     problem = (
         F.when(F.col("list_rows").isNull(), F.when(F.col("duplicate"), "not_listed"))
         .when(~is_true("duplicate"), "not_flagged")
         .when(is_true("win_pr") != F.col("won_on_list"), "win_mismatch")
     )
     return (
-        as_entries(runners, "party_normalized")
+        as_entries(with_block(runners, electorates), "party_normalized")
         .join(listed, entry_key, "left")
         .select(
             *CANDIDATE_KEY,

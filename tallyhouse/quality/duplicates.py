@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_present, percent
+from tallyhouse.functions.columns import percent
+from tallyhouse.operators.groups import clustered
 from tallyhouse.schema import CANDIDATE_KEY, PARTY_KEY, RESULT_KEY
 
 
@@ -46,13 +47,12 @@ def duplicate_impact(facts: DataFrame) -> DataFrame:
 def conflicting_results(facts: DataFrame) -> DataFrame:
     """Candidates stored with different votes or parties, which the duplicate repair leaves alone."""
     return (
-        _copies_per_result(facts.where(all_present(*CANDIDATE_KEY)))
+        _copies_per_result(clustered(facts, CANDIDATE_KEY))
         .groupBy(*CANDIDATE_KEY)
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("variants"),
-            # A set of parties is small, and saves the extra shuffle of a distinct count.
-            F.size(F.collect_set("party_normalized")).cast("bigint").alias("parties"),
+            F.count_distinct("party_normalized").alias("parties"),
             F.min("votes").alias("min_votes"),
             F.max("votes").alias("max_votes"),
         )

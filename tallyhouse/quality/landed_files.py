@@ -27,16 +27,17 @@ def load_reconciliation(lines: DataFrame, dataset: Dataset = DISTRICTS) -> DataF
     Lines are shuffled as SHA-256 digests. Instead of joining each line to its first file, the job
     counts per file the lines that it is first for; its other loaded lines were landed again.
     """
-    matched, reason = is_archived_file_of(dataset), F.col(REASON)
-    is_data = F.col("line_no") != 1
-    digest = F.when(matched & is_data & reason.isNull(), F.unhex(F.sha2("line", 256)))
+    matched, is_data = is_archived_file_of(dataset), F.col("line_no") != 1
+    offered = lines.withColumn("line", F.when(matched & is_data, F.col("line")))
+    reason = F.when(F.isnotnull("line"), F.col(REASON))
+    digest = F.when(F.isnull(REASON), F.unhex(F.sha2("line", 256)))
     texts = (
-        check_lines(lines, dataset)
+        check_lines(offered, dataset)
         .groupBy("file_name", digest.alias("digest"))
         .agg(
             F.count_if(is_data).alias("copies"),
-            F.count_if(matched & is_data & (reason == MALFORMED)).alias("malformed"),
-            F.count_if(matched & is_data & (reason == INFINITE_NUMBER)).alias("infinite"),
+            F.count_if(reason == MALFORMED).alias("malformed"),
+            F.count_if(reason == INFINITE_NUMBER).alias("infinite"),
         )
     )
 

@@ -58,7 +58,9 @@ def infer_source_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each column of each readable file."""
     value = F.col("value")
     type_no = (
-        F.when(value.rlike(_PLAIN_INTEGER) & value.try_cast("bigint").isNotNull(), _TYPES.index("bigint"))
+        # No number begins with a character beyond the digits, which spares most words the patterns.
+        F.when(value >= ":", _TYPES.index("string"))
+        .when(value.rlike(_PLAIN_INTEGER) & value.try_cast("bigint").isNotNull(), _TYPES.index("bigint"))
         .when(value.rlike(_PLAIN_DECIMAL), _TYPES.index("double"))
         .when(value != "", _TYPES.index("string"))
     )

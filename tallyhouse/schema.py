@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -38,6 +39,12 @@ BLOCK_KEY = ["election_year", "block"]
 # Of two records about one candidate, the greater in these columns is the newer.
 ARRIVAL_ORDER = ["landed_at", "record_id"]
 
+
+def year_last(key: Iterable[str]) -> list[str]:
+    """``key`` in the order that sorts fastest. Spark compares whole rows whenever the first column ties."""
+    return sorted(key, key=lambda name: name == "election_year")
+
+
 FACTS = struct_of(
     prefecture=TEXT,
     prefecture_code=TEXT,

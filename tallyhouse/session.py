@@ -49,14 +49,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Store and count narrow ``rows``, and mark them for a broadcast join only if they are few.
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000, max_bytes: int = 32 * 2**20) -> DataFrame:
+    """Store and measure ``rows``, and mark them for a broadcast join only if they are within both limits.
 
-    The optimizer cannot foresee the size of an aggregate. If it is large after all, it joins by a
-    plain shuffle, whose hot keys adaptive execution splits.
+    The optimizer cannot foresee the size of an aggregate or a filter, and by the time that adaptive
+    execution knows it, the other side has been shuffled. Rows beyond the limits join by a plain
+    shuffle, whose hot keys adaptive execution splits.
     """
     stored = checkpoint(rows)
-    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+    count, size = stored.selectExpr("count(*)", "nvl(sum(octet_length(string(struct(*)))), 0)").first()
+    return stored.hint("broadcast") if count <= max_rows and size <= max_bytes else stored
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

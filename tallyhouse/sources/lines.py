@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.functions.text import percent_decoded
-from tallyhouse.session import checkpoint
+from tallyhouse.session import broadcast_if_small, checkpoint
 from tallyhouse.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def read_numbered_lines(spark: SparkSession, patterns: str | Sequence[str]) -> D
     block = ["file_name", "path", "block_start"]
     earlier = Window.partitionBy("file_name").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
     data = lines.where("NOT is_header")
-    offsets = checkpoint(
+    offsets = broadcast_if_small(
         data.groupBy(*block)
         .agg(F.count("*").alias("size"), F.min("position").alias("first"))
         .select(*block, (or_zero(F.sum("size").over(earlier)) + 2 - F.col("first")).alias("offset"))
@@ -79,7 +79,7 @@ def restore_files(numbered_lines: DataFrame, folder: str) -> None:
     headers = numbered_lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
     order = ["file_name", "is_data", "line_no"]
     parts = (
-        numbered_lines.join(headers, "file_name", "left")
+        numbered_lines.join(broadcast_if_small(headers), "file_name", "left")
         .withColumn("is_data", F.col("line_no") != 1)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import TEXT, WHOLE, struct_of
 from tallyhouse.session import small_frame
-from tallyhouse.sources.files import escape_glob
+from tallyhouse.sources.files import Location, escape_glob
 from tallyhouse.sources.lines import data_lines, read_lines, restore_files
 
 MANIFEST_SCHEMA = struct_of(source_id=WHOLE, election_year=WHOLE, data_type=TEXT, path=TEXT)
@@ -42,6 +41,11 @@ def first_line(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.text(escape_glob(source.path)).limit(1).toDF("header_line")
 
 
+def is_available(spark: SparkSession, source: Source) -> bool:
+    """Whether the source's file exists."""
+    return Location(spark, source.path).exists()
+
+
 def source_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Each ``line`` of the source after its header."""
     return data_lines(read_lines(spark, [escape_glob(source.path)])).select("line")
@@ -55,13 +59,10 @@ def read_sources(spark: SparkSession, manifest: Sequence[Source]) -> tuple[DataF
     headers = []
     lines = [small_frame(spark, [], struct_of(source_id=WHOLE, line=TEXT))]
     for source in manifest:
-        try:
+        header = None
+        if is_available(spark, source):
             header = first_line(spark, source).first()
             lines.append(source_lines(spark, source).withColumn("source_id", F.lit(source.source_id)))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            header = None
         headers.append((source.source_id, source.election_year, source.data_type, header and header[0]))
     return small_frame(spark, headers, HEADERS_SCHEMA), reduce(DataFrame.unionByName, lines)
 

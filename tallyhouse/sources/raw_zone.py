@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import percent_decoded
+from tallyhouse.functions.text import empty_to_null, percent_decoded
 from tallyhouse.operators.cleaning import accepted
 from tallyhouse.operators.conform import bind_fields
 from tallyhouse.schema import DISTRICTS, Dataset
@@ -32,15 +32,19 @@ def file_pattern(folder: str, dataset: Dataset = DISTRICTS, year: int | None = N
 
 def landing_time(name: Column | str) -> Column:
     """The UTC time at the end of a landed file's name, or null if there is no valid one."""
-    stamp = F.regexp_extract(name, r"([0-9]{8}_[0-9]{6})\.csv\z", 1)
+    stamp = F.regexp_extract(F.substring_index(name, "_", -2), r"([0-9]{8}_[0-9]{6})\.csv\z", 1)
     return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
 
 
 def scan(spark: SparkSession, pattern: str, dataset: Dataset = DISTRICTS) -> DataFrame:
-    """The well-formed lines of all matching files as text fields, with file and landing time."""
+    """The well-formed lines of all matching files as text fields, with file and landing time.
+
+    An empty field is null; nothing else is cleaned.
+    """
     schema = dataset.landed_schema
     records = accepted(bind_fields(data_lines(read_lines(spark, pattern)), schema))
-    return records.select("file_name", landing_time("file_name").alias("landed_at"), *schema.names)
+    fields = [empty_to_null(name).alias(name) for name in schema.names]
+    return records.select("file_name", landing_time("file_name").alias("landed_at"), *fields)
 
 
 def archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,9 +99,9 @@ class StoredTable:
         return load_no
 
     def append_sorting_out(
-        self, rows: DataFrame, unfit: Column, rejects: StoredTable, load_id: LoadId | None = None
+        self, rows: DataFrame, reject: str, rejects: StoredTable, load_id: LoadId | None = None
     ) -> None:
-        """Append ``rows`` to this table of elections, but those that are ``unfit`` to ``rejects``.
+        """Append ``rows`` to this table of elections, but a non-null struct ``reject`` to ``rejects`` instead.
 
         The input is read only once. Unfit rows are written along with the rest, under a stand-in
         for the year that never becomes a partition, and are copied from there.
@@ -110,10 +110,10 @@ class StoredTable:
             return
         load_no = self._folders.next_number()
         folder = self._folders.folder(load_no)
-        rows.select(
+        rows.selectExpr(
             *(name for name in self.schema.names if name != _YEAR),
-            F.when(unfit, F.struct(*rejects.schema.names)).alias(_UNFIT),
-            F.when(unfit, _UNFIT).otherwise(F.col(_YEAR).cast("string")).alias(_YEAR),
+            f"{reject} AS {_UNFIT}",
+            f"IF({reject} IS NULL, string({_YEAR}), '{_UNFIT}') AS {_YEAR}",
         ).write.parquet(folder.path, partitionBy=_YEAR)
 
         sorted_out = folder / f"{_YEAR}={_UNFIT}"
@@ -195,9 +195,10 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per ``key``, for frequent small upserts.
 
-    An upsert stores only its own rows. The view shows the greatest row of each key by ``order``,
-    by default the one written last, provided that it meets the SQL condition ``shown``. After
-    ``max_loads`` upserts the table is compacted, which bounds the versions that a read passes over.
+    Appending rows that hold each key at most once upserts them, and stores only those rows. The view
+    shows the greatest row of each key by ``order``, by default the one written last, provided that
+    it meets the SQL condition ``shown``. After ``max_loads`` upserts the table is compacted, which
+    bounds the versions that a read passes over.
     """
 
     def __init__(
@@ -214,13 +215,6 @@ class KeyedTable(StoredTable):
         self._shown, self._max_loads = shown, max_loads
         super().__init__(spark, name, schema)
 
-    def append(self, rows: DataFrame, load_id: LoadId | None = None) -> int | None:
-        """Upsert ``rows``, which hold each key at most once."""
-        load_no = super().append(rows, load_id)
-        if len(self._contents().loads) > self._max_loads:
-            self.compact()
-        return load_no
-
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of ``keys``, whose columns are all or part of the key.
 
@@ -233,6 +227,11 @@ class KeyedTable(StoredTable):
         newest = first_per_key(versions.join(keys, keys.columns, "left_semi"), self._key, newest_first)
         return newest.where(self._shown).select(*self.schema.names)
 
+    def _publish(self, load_no: int, contents: _Contents, load_id: LoadId | None) -> None:
+        super()._publish(load_no, contents, load_id)
+        if len(contents.loads) > self._max_loads:
+            self.compact()
+
     def _query(self, condition: str) -> str:
         newest_first = ", ".join(f"{name} DESC" for name in self._order)
         return f"""

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.cleaning import accepted
-from tallyhouse.operators.conform import conform, conform_keyed, set_aside
-from tallyhouse.operators.merging import current_records
+from tallyhouse.operators.cleaning import REJECT, accepted
+from tallyhouse.operators.conform import conform, conform_keyed
+from tallyhouse.operators.merging import current_or_rejected, thin_out_copies
 from tallyhouse.plans.upkeep import rejected_records_of
 from tallyhouse.schema import ARRIVAL_ORDER, CANDIDATE_KEY, CONFORMED_RECORDS, FACTS, RESULT_KEY
 from tallyhouse.sources.lookups import Lookups
@@ -21,20 +21,15 @@ from tallyhouse.streaming.runner import StreamOptions
 
 
 def start_deduplication(
-    records: DataFrame, table_name: str, lookups: Lookups, options: StreamOptions, spread: int = 64
+    records: DataFrame, table_name: str, lookups: Lookups, options: StreamOptions
 ) -> StreamingQuery:
     """Append each result of a stream of landed records once, however far apart its copies arrive.
 
     The state store remembers the keys of all results; a watermark would let a late copy through.
-    Streaming deduplication has no step before its shuffle, so the copies of a result are first
-    thinned out in ``spread`` separate groups. Use 1 for a feed that never floods a single result.
     """
     table = StoredTable(records.sparkSession, table_name, FACTS)
-    rows = accepted(conform(records, lookups))
-    if spread > 1:
-        salted = rows.withColumn("salt", F.pmod(F.xxhash64("record_id"), F.lit(spread)))
-        rows = salted.dropDuplicates([*RESULT_KEY, "salt"])
-    return runner.start_appending(rows.select(*FACTS.names).dropDuplicates(RESULT_KEY), table, options)
+    rows = accepted(conform(records, lookups)).select(*FACTS.names)
+    return runner.start_appending(thin_out_copies(rows, RESULT_KEY).dropDuplicates(RESULT_KEY), table, options)
 
 
 def start_latest_results(
@@ -48,9 +43,7 @@ def start_latest_results(
     rejects = rejected_records_of(table)
 
     def write_batch(batch: DataFrame, load_id: LoadId) -> None:
-        arrived = conform_keyed(batch, lookups)
-        rejects.append(set_aside(arrived), load_id)
-        table.append(current_records(accepted(arrived)), load_id)
+        table.append_sorting_out(current_or_rejected(conform_keyed(batch, lookups)), REJECT, rejects, load_id)
 
     return runner.start(records, write_batch, options)
 

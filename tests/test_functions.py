@@ -38,6 +38,12 @@ def test_strip_removes_only_outer_white_space(spark):
     assert apply(spark, text.strip, inputs) == {value: value.strip() for value in inputs}
 
 
+def test_removing_white_space_removes_no_other_character(spark):
+    everything = "".join(chr(code) for code in range(sys.maxunicode) if not 0xD800 <= code < 0xE000)
+    (left,) = apply(spark, text.without_white_space, [everything]).values()
+    assert set(everything) - set(left) == set(text.WHITE_SPACE)
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_decimals_are_read_as_python_reads_them(spark, ansi):
     def by_python(value):
@@ -49,6 +55,7 @@ def test_decimals_are_read_as_python_reads_them(spark, ansi):
 
     inputs = ["".join(signs) for length in range(5) for signs in itertools.product("1２.,_e-d", repeat=length)]
     inputs += ["+45", "0x1F", "1f", "12 3", "nan", "NaN", "inf", "+INF", "-Infinity", "infinit", "1e999", "9" * 400]
+    inputs += [f"{WIDE_SPACE}7.5\t", "7\0"]
     with setting(spark, "spark.sql.ansi.enabled", ansi):
         assert apply(spark, parsing.parse_decimal, inputs) == {value: by_python(value) for value in inputs}
 

@@ -13,6 +13,7 @@ from tallyhouse.operators.apportionment import with_dhondt_seats
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.groups import HOT_GROUP_ROWS_SETTING, Groups, Position, Previous, Rank, Totals
 from tallyhouse.operators.meetings import party_meetings
+from tallyhouse.operators.merging import thin_out_copies
 from tests.support import assert_same_rows, column_of, fact, facts_frame, frame, rows_of, setting
 
 
@@ -54,6 +55,15 @@ def test_a_hot_group_is_found_unaided_and_numbered_by_many_tasks(spark):
     assert max(sizes) < 25_000
 
 
+def test_thinning_keeps_every_key_and_few_copies_of_a_flood(spark):
+    rows = [(None, None) if number % 3 == 0 else ("a", 2**60 + number) for number in range(3000)]
+    table = frame(spark, "name string, votes bigint", [*rows, ("", None)]).coalesce(1)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1000):
+        kept = Counter(rows_of(thin_out_copies(table, table.columns)))
+    assert set(kept) == {*rows, ("", None)}
+    assert kept[None, None] == 3
+
+
 def test_components_of_chains_stars_and_random_graphs(spark):
     chance = random.Random(5)
     edges = [(node, node + 1) for node in range(200)] + [(1000, 1000 + leaf) for leaf in range(100)]

@@ -19,6 +19,9 @@ WINDOWED = [
     "district_swing",
     "link_candidate_identities",
     "candidate_careers",
+    "result_revision_history",
+    "conflicting_results",
+    "stronghold_streaks",
 ]
 
 

@@ -31,6 +31,8 @@ def shuffles(plan):
         ("duplicate_audit", 1),
         ("contest_standings", 1),
         ("contest_integrity_audit", 1),
+        ("conflicting_results", 1),
+        ("seat_flips", 1),
         ("party_head_to_head", 2),
         ("pr_seat_audit", 2),
         ("column_profile", 2),
@@ -50,9 +52,11 @@ def test_a_load_reads_its_files_once_and_never_shuffles(spark, lookups, tmp_path
     assert plan.count("split(line") == 1
 
 
-def test_the_code_for_conforming_is_short_enough_to_be_compiled(spark, small_dir):
+def test_the_code_for_conforming_is_short_enough_to_be_compiled(spark, small_dir, lookups, tmp_path):
+    lines = read_lines(spark, write_lines(tmp_path / "a.csv", HEADER, landed_line()))
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         code = plan_of(QUERIES["conform_candidates"](spark, small_dir), "codegen")
+        code += plan_of(conform_lines(lines, lookups), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
 
 

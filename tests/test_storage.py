@@ -138,3 +138,5 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_only_a_counted_small_side_is_marked_for_broadcast(spark):
     assert "broadcast" in plan_of(broadcast_if_small(spark.range(5), max_rows=5), "extended")
     assert "broadcast" not in plan_of(broadcast_if_small(spark.range(6), max_rows=5), "extended")
+    few_but_long = spark.range(2).selectExpr("repeat('x', 600) AS text")
+    assert "broadcast" not in plan_of(broadcast_if_small(few_but_long, max_bytes=1000), "extended")

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import contests, estimates, parties, party_lists, people, regions, reports, summaries
+from tallyhouse.analytics import (
+    contests,
+    estimates,
+    parties,
+    party_lists,
+    people,
+    regions,
+    reports,
+    scenarios,
+    summaries,
+)
 from tallyhouse.analytics.summaries import PARTY_SUMMARY, PREFECTURE_SUMMARY, Summary
 from tallyhouse.operators import meetings
 from tallyhouse.plans.workspace import Workspace
@@ -140,6 +150,26 @@ def seat_vote_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.seat_vote_gap(snapshot.facts(spark, data_dir))
 
 
+def representation_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fragmentation and disproportionality of each election, nationally and per prefecture."""
+    return regions.representation_indices(snapshot.facts(spark, data_dir))
+
+
+def vote_weight_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered voters per seat in each prefecture, against the best-represented one."""
+    return regions.vote_weight_disparity(snapshot.table(spark, data_dir, "electorates"))
+
+
+def uniform_swing_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each party's district seats of 2024 under swings of up to five points."""
+    return scenarios.uniform_swing_projection(snapshot.facts(spark, data_dir))
+
+
+def split_vote_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seats that pairs of parties lost by splitting their votes."""
+    return scenarios.split_vote_losses(snapshot.facts(spark, data_dir))
+
+
 def pr_block_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's list support per block, and its change."""
     tables = snapshot.tables(spark, data_dir, "pr_parties", "party_aliases")

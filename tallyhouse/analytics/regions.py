@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import is_true, or_zero, percent, valid_votes
@@ -67,3 +67,50 @@ def seat_vote_gap(facts: DataFrame) -> DataFrame:
         percent("seats", F.sum("seats").over(parties_of_area)).alias("seat_share_pct"),
         percent("total_votes", F.sum("total_votes").over(parties_of_area)).alias("vote_share_pct"),
     ).withColumn("seat_bonus", F.col("seat_share_pct") - F.col("vote_share_pct"))
+
+
+def representation_indices(facts: DataFrame) -> DataFrame:
+    """How fragmented and how disproportional each election was, nationally and by prefecture.
+
+    The effective number of parties (Laakso and Taagepera, 1979) is the inverse sum of squared
+    shares. ``disproportionality`` is the least-squares index (Gallagher, 1991), in points.
+    Candidates without a party count as one group.
+    """
+
+    def sum_of_squares(name: str) -> Column:
+        return F.sum(F.col(name) * F.col(name))
+
+    return (
+        seat_vote_gap(facts)
+        .groupBy("election_year", "area_level", "prefecture_code")
+        .agg(
+            F.count("*").alias("parties"),
+            (100**2 / sum_of_squares("vote_share_pct")).alias("effective_parties_by_votes"),
+            (100**2 / sum_of_squares("seat_share_pct")).alias("effective_parties_by_seats"),
+            F.sqrt(sum_of_squares("seat_bonus") / 2).alias("disproportionality"),
+            percent(F.sum("losing_votes"), F.sum("total_votes")).alias("losing_votes_pct"),
+        )
+    )
+
+
+def vote_weight_disparity(electorates: DataFrame) -> DataFrame:
+    """How unequally district seats are spread over the prefectures' registered voters.
+
+    ``disparity`` is a prefecture's voters per seat over those of the best-represented one, and
+    ``fair_seats`` its proportional part of all seats. Districts without known voters are left out.
+    """
+    prefectures_of_election = Window.partitionBy("election_year")
+    voters, voters_per_seat = F.col("registered_voters"), F.col("voters_per_seat")
+    seats_per_voter = F.sum("seats").over(prefectures_of_election) / F.sum(voters).over(prefectures_of_election)
+    return (
+        electorates.where(voters > 0)
+        .groupBy("election_year", F.substring_index("district_code", "-", 1).alias("prefecture_code"))
+        .agg(F.count("*").alias("seats"), F.sum(voters).alias("registered_voters"))
+        .withColumn("voters_per_seat", voters / F.col("seats"))
+        .withColumns(
+            {
+                "disparity": voters_per_seat / F.min(voters_per_seat).over(prefectures_of_election),
+                "fair_seats": voters * seats_per_voter,
+            }
+        )
+    )

@@ -9,16 +9,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.live_reports import REPORTS, run_report
 from tallyhouse.named_queries import QUERIES
 from tallyhouse.operators.cleaning import accepted
 from tallyhouse.operators.conform import conform
 from tallyhouse.plans import landing, loading, publishing, stages, upkeep
-from tallyhouse.quality import landed_files, published_files
+from tallyhouse.quality import dry_runs, landed_files, published_files, sampling
 from tallyhouse.schema import DATASETS, FACTS, RAW_RECORDS
 from tallyhouse.session import build_session
 from tallyhouse.sources import published, raw_zone, results, snapshot
 from tallyhouse.sources.lookups import Lookups, read_aliases
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.tables import StoredTable, read_table
 from tallyhouse.streaming.monitor import start_ingest_monitor
 from tallyhouse.streaming.results import start_deduplication, start_latest_results
 from tallyhouse.streaming.runner import StreamOptions, stream_records
@@ -46,6 +47,12 @@ _ARGUMENTS = {
     "year": {"type": int, "help": "year of the election"},
     "job": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
+    "--year": {"type": int, "help": "election, for reports on a single one"},
+    "--earlier": {"type": int, "help": "first election, for reports that compare two"},
+    "--later": {"type": int, "help": "second election, for reports that compare two"},
+    "--limit": {"type": int, "help": "number of rows, for reports of the top few"},
+    "--seed": {"type": int, "default": 0, "help": "the same seed draws the same contests"},
     "--aliases": {"help": "CSV file with the header alias,canonical, in place of the built-in party aliases"},
     "--dataset": {"choices": DATASETS, "default": "districts"},
     "--write-method": {"choices": loading.WRITE_METHODS, "default": "batch"},
@@ -55,6 +62,7 @@ _ARGUMENTS = {
     "--save": {"metavar": "FOLDER", "help": "save the whole result there instead of showing its first rows"},
 }
 _RESULT_OPTIONS = ("--save", "--format")
+_REPORT_OPTIONS = ("year", "earlier", "later", "limit")
 _ROWS_SHOWN = 100
 
 _Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -136,6 +144,12 @@ def _append_new(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.append_new_results(_fact_table(spark, args), _records(spark, args), _lookups(spark, args))
 
 
+@_command("preview-upsert", "table", "records", "--aliases", *_RESULT_OPTIONS)
+def _preview_upsert(spark: SparkSession, args: Namespace) -> DataFrame:
+    """count the stored values that an upsert would change, fill and clear"""
+    return dry_runs.upsert_preview(_fact_table(spark, args).read(), _conformed_records(spark, args))
+
+
 @_command("upsert", "table", "records", "--aliases")
 def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """merge new and corrected results into a fact table"""
@@ -155,6 +169,20 @@ def _renormalize(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.renormalize_parties(_fact_table(spark, args), _lookups(spark, args).aliases)
 
 
+@_command("repair-codes", "table", *_RESULT_OPTIONS)
+def _repair_codes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """respell odd district codes and rebuild missing ones"""
+    return upkeep.repair_district_codes(_fact_table(spark, args), Lookups.built_in(spark).prefectures)
+
+
+@_command("replay", "table", "--dataset", "--aliases")
+def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """mend the lines that loads rejected, and append those that now load"""
+    dataset = DATASETS[args.dataset]
+    table = StoredTable(spark, args.table, dataset.table_schema, create=False)
+    return upkeep.replay_rejected_lines(table, _lookups(spark, args), dataset)
+
+
 @_command("compact", "table")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """rewrite a fact table as one load, and list the folders that it no longer needs"""
@@ -172,7 +200,7 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("store-summary", "namespace")
 def _store_summary(spark: SparkSession, args: Namespace) -> None:
     """store the party summary of the fact table as a table"""
-    publishing.StoredPartySummary(spark, args.namespace).rebuild(publishing.read_facts(spark, args.namespace))
+    publishing.StoredPartySummary(spark, args.namespace).rebuild(read_table(spark, args.namespace))
 
 
 @_command("refresh-summary", "namespace", "records", "load_name", "--aliases")
@@ -189,10 +217,24 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _STREAMS[args.job](records, args.table, _lookups(spark, args), options).awaitTermination()
 
 
+@_command("report", "report", "namespace", *(f"--{name}" for name in _REPORT_OPTIONS), "--aliases", *_RESULT_OPTIONS)
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """run a report, audit or model on the tables of a namespace"""
+    options = {name: getattr(args, name) for name in _REPORT_OPTIONS if getattr(args, name) is not None}
+    return run_report(spark, args.report, args.namespace, _lookups(spark, args), **options)
+
+
+@_command("sample", "namespace", "folder", "--seed")
+def _sample(spark: SparkSession, args: Namespace) -> DataFrame:
+    """save a random sample of whole contests for checking by hand"""
+    draw = sampling.sample_contests_for_review(read_table(spark, args.namespace), args.folder, seed=args.seed)
+    return draw.where("selected")
+
+
 @_command("snapshot", "namespace", "folder", "--aliases")
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """export the fact table and the lookups as a snapshot"""
-    facts, lookups = publishing.read_facts(spark, args.namespace), _lookups(spark, args)
+    facts, lookups = read_table(spark, args.namespace), _lookups(spark, args)
     snapshot.write(args.folder, districts=facts, party_aliases=lookups.aliases, prefecture_codes=lookups.prefectures)
 
 

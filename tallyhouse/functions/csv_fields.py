@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
 
-_QUOTED = '"((?:[^"]++|"")*+)"'
-_BARE = '([^",]*+)'
-_FIELD = f"(?:{_QUOTED}|{_BARE})"
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_BARE = '[^",]*+'
+# The pattern of one well-formed field.
+FIELD = f'(?:"{_IN_QUOTES}"|{_BARE})'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -23,10 +24,10 @@ def split_fields(line: Column) -> Column:
     In well-formed CSV, a field with a comma or a quote stands in quotes, inner quotes doubled.
     """
     # A line holds no line break, which makes one a safe stand-in for the separating commas.
-    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    separated = F.regexp_replace(F.concat(F.lit(","), line), f',(?:"({_IN_QUOTES})"|({_BARE}))', "\n$1$2")
     unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.split(unquoted, "\n")
+        line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), F.split(unquoted, "\n")
     )
 
 

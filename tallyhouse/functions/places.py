@@ -26,3 +26,15 @@ def district_number(label: Column) -> Column:
     written = F.regexp_extract(label, f"(?<!{_DIGIT})({_DIGIT}++)区", 1)
     digits = F.translate(written, FULL_WIDTH_DIGITS, ASCII_DIGITS)
     return empty_to_null(F.regexp_replace(digits, r"\A(?=.\z)", "0"))
+
+
+def labelled_prefecture(label: Column) -> Column:
+    """The name before the number in a label such as 東京１区, else null."""
+    return empty_to_null(F.regexp_extract(label, rf"\A([^0-9０-９]++){_DIGIT}++区", 1))
+
+
+def standard_code(code: Column) -> Column:
+    """A district code in ASCII digits, its number padded to two digits and no further."""
+    in_ascii = F.translate(code, FULL_WIDTH_DIGITS, ASCII_DIGITS)
+    padded = F.regexp_replace(in_ascii, r"-(?=[0-9]\z)", "-0")
+    return F.regexp_replace(padded, r"-(?=[0-9]++\z)0+(?=..)", "-")

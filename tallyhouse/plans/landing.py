@@ -71,7 +71,7 @@ def land_sources(
     one pass without a shuffle, spread over as many tasks as the file has blocks.
     """
     zone = Location(spark, raw_folder)
-    names = _unused_names(manifest, zone, run_time or datetime.now(timezone.utc))
+    names = _unused_names([(source.election_year, source.data_type) for source in manifest], zone, run_time)
 
     @inheritable_thread_target(spark)
     def land(source: Source, name: str) -> Landing:
@@ -90,15 +90,27 @@ def land_sources(
         return list(pool.map(land, manifest, names))
 
 
+def land_table(rows: DataFrame, year: int, data_type: str, raw_folder: str, run_time: datetime | None = None) -> str:
+    """Land a table from any other source that Spark can read as a new version; return its path."""
+    zone = Location(rows.sparkSession, raw_folder)
+    (name,) = _unused_names([(year, data_type)], zone, run_time)
+    with zone.drafts() as drafts:
+        copy = tidying.tidy(rows, {"data_type": data_type, "election_year": year})
+        copy.write.options(**CSV_WRITE_OPTIONS).csv((drafts / name).path)
+        (drafts / name).move_to(zone / name)
+    return (zone / name).path
+
+
 def landing_report(spark: SparkSession, landings: Sequence[Landing]) -> DataFrame:
     """The outcome of a landing run, one row per source."""
     return small_frame(spark, map(astuple, landings), _REPORT_SCHEMA)
 
 
-def _unused_names(manifest: Sequence[Source], zone: Location, run_time: datetime) -> list[str]:
+def _unused_names(tags: Sequence[tuple[int, str]], zone: Location, run_time: datetime | None) -> list[str]:
+    run_time = run_time or datetime.now(timezone.utc)
     taken, names = set(zone.names()), []
-    for source in manifest:
-        options = (raw_zone.file_name(source.election_year, source.data_type, run_time, n) for n in count(1))
+    for year, data_type in tags:
+        options = (raw_zone.file_name(year, data_type, run_time, copy) for copy in count(1))
         names.append(next(option for option in options if option not in taken))
         taken.add(names[-1])
     return names

@@ -58,7 +58,7 @@ def load(
     rejects = rejected_lines_of(table)
 
     def store(lines: DataFrame, load_id: LoadId | None = None) -> None:
-        rows = with_reject(conform_lines(lines, lookups, dataset), "file_name", "line")
+        rows = with_reject(conform_lines(data_lines(lines), lookups, dataset), "file_name", "line")
         table.append_sorting_out(rows, REJECT, rejects, load_id)
 
     if write_method == "stream":
@@ -73,8 +73,8 @@ def load(
 
 
 def conform_lines(lines: DataFrame, lookups: Lookups, dataset: Dataset = DISTRICTS) -> DataFrame:
-    """The data lines of landed files as table rows, each with its file, text and ``reason``."""
-    return conform(bind_fields(data_lines(lines), dataset.landed_schema), lookups, dataset)
+    """Data lines of landed files as table rows, each with its file, text and ``reason``."""
+    return conform(bind_fields(lines, dataset.landed_schema), lookups, dataset)
 
 
 def rejected_lines_of(table: StoredTable) -> StoredTable:

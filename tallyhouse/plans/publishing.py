@@ -16,19 +16,11 @@ from tallyhouse.schema import FACTS
 from tallyhouse.session import small_frame
 from tallyhouse.sources import catalog
 from tallyhouse.sources.results import ResultFolder
-from tallyhouse.sources.tables import LoadId, StoredTable
+from tallyhouse.sources.tables import LoadId, StoredTable, read_table
 
 log = logging.getLogger(__name__)
 
 
-def read_facts(spark: SparkSession, namespace: str) -> DataFrame:
-    """The table ``<namespace>.districts``, registered from storage if the catalog is a fresh one."""
-    name = catalog.qualified(namespace, "districts")
-    if not spark.catalog.tableExists(name):
-        StoredTable(spark, name, FACTS, create=False)
-    return spark.table(name)
-
-
 def export_reports(
     spark: SparkSession,
     namespace: str,
@@ -42,7 +34,7 @@ def export_reports(
     The run stops at the first failure, and replaces the earlier reports only when all four are
     saved. Returns the size and vote total of each of the six outputs, as read back.
     """
-    facts = read_facts(spark, namespace)
+    facts = read_table(spark, namespace)
     views = {view.name: view.publish(spark, namespace) for view in (PARTY_SUMMARY, PREFECTURE_SUMMARY)}
     results = {
         "party_performance": reports.party_performance(facts),

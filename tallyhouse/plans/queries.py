@@ -10,9 +10,10 @@ from tallyhouse.plans.workspace import Workspace
 from tallyhouse.schema import DISTRICTS, PR_CANDIDATES, PR_PARTIES, Dataset
 from tallyhouse.sources import raw_zone
 from tallyhouse.sources.results import ResultFolder
+from tallyhouse.sources.tables import StoredTable
 
 
-def _load(workspace: Workspace, dataset: Dataset, write_method: str = "batch") -> DataFrame:
+def _load(workspace: Workspace, dataset: Dataset, write_method: str = "batch") -> StoredTable:
     report = loading.load(
         workspace.spark,
         workspace.restore_raw_zone(dataset),
@@ -22,7 +23,7 @@ def _load(workspace: Workspace, dataset: Dataset, write_method: str = "batch") -
         workspace.lookups,
         workspace.stream,
     )
-    return report.table.read()
+    return report.table
 
 
 def land_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,22 +41,28 @@ def scan_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed district files into a new fact table in one batch."""
-    return _load(Workspace(spark, data_dir), DISTRICTS)
+    return _load(Workspace(spark, data_dir), DISTRICTS).read()
 
 
 def load_districts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed district files into a new fact table as a restartable stream."""
-    return _load(Workspace(spark, data_dir), DISTRICTS, "stream")
+    return _load(Workspace(spark, data_dir), DISTRICTS, "stream").read()
 
 
 def load_pr_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed party-list results into a new table."""
-    return _load(Workspace(spark, data_dir), PR_PARTIES)
+    return _load(Workspace(spark, data_dir), PR_PARTIES).read()
 
 
 def load_pr_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed party-list entries into a new table."""
-    return _load(Workspace(spark, data_dir), PR_CANDIDATES)
+    return _load(Workspace(spark, data_dir), PR_CANDIDATES).read()
+
+
+def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed district files, then mend the rejected lines; return the rows recovered."""
+    workspace = Workspace(spark, data_dir)
+    return upkeep.replay_rejected_lines(_load(workspace, DISTRICTS), workspace.lookups)
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +118,12 @@ def renormalize_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.renormalize_parties(workspace.copy_facts(), workspace.read("party_aliases"))
 
 
+def repair_district_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The district codes that are respelled or rebuilt in a copy of the fact table."""
+    workspace = Workspace(spark, data_dir)
+    return upkeep.repair_district_codes(workspace.copy_facts(), workspace.read("prefecture_codes"))
+
+
 def result_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of each candidate's reported result."""
     table_name = Workspace(spark, data_dir).name("result_history")

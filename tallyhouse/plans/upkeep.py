@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import or_zero
-from tallyhouse.operators import merging
-from tallyhouse.operators.cleaning import OTHER_YEAR, REASON, accepted, set_aside, with_reject
+from tallyhouse.operators import mending, merging
+from tallyhouse.operators.cleaning import MALFORMED, OTHER_YEAR, REASON, accepted, set_aside, with_reject
 from tallyhouse.operators.conform import conform, conform_keyed
 from tallyhouse.operators.enrichment import resolve_alias
 from tallyhouse.plans.loading import conform_lines, rejected_lines_of
-from tallyhouse.schema import CANDIDATE_KEY, RAW_RECORDS, TEXT, struct_of
+from tallyhouse.schema import CANDIDATE_KEY, DISTRICTS, RAW_RECORDS, TEXT, Dataset, struct_of
 from tallyhouse.session import broadcast_if_small, checkpoint
 from tallyhouse.sources import raw_zone
-from tallyhouse.sources.lines import read_lines
+from tallyhouse.sources.lines import data_lines, read_lines
 from tallyhouse.sources.lookups import Lookups
 from tallyhouse.sources.tables import StoredTable, in_years, years_of
 
@@ -72,7 +72,8 @@ def reload_election_year(table: StoredTable, raw_folder: str, year: int, lookups
     """
     pattern = raw_zone.file_pattern(raw_folder, year=year)
     stray = F.when(~F.col("election_year").eqNullSafe(year), OTHER_YEAR)
-    lines = conform_lines(read_lines(table.spark, pattern), lookups).withColumn(REASON, F.coalesce(REASON, stray))
+    lines = conform_lines(data_lines(read_lines(table.spark, pattern)), lookups)
+    lines = lines.withColumn(REASON, F.coalesce(REASON, stray))
     lines = checkpoint(with_reject(lines, "file_name", "line").drop("file_name", "line"))
     rejected_lines_of(table).append(set_aside(lines))
 
@@ -85,21 +86,42 @@ def reload_election_year(table: StoredTable, raw_folder: str, year: int, lookups
     return _totals_by_year(before, table.read())
 
 
-def renormalize_parties(table: StoredTable, aliases: DataFrame) -> DataFrame:
-    """Derive ``party_normalized`` anew after the alias list has changed, and report what moved.
+def replay_rejected_lines(table: StoredTable, lookups: Lookups, dataset: Dataset = DISTRICTS) -> DataFrame:
+    """Mend the malformed lines that loads have set aside, append those that now load, and return them.
 
-    Only the elections in which something moves are rewritten.
+    Each rejected line is tried once, however often this runs. It also stays on record as rejected.
     """
+    lines, load_id = rejected_lines_of(table).read_unseen_by(table)
+    mended = lines.where(F.col(REASON) == MALFORMED).select(mending.mended_line(F.col("line"), dataset).alias("line"))
+    load_no = table.append(accepted(conform_lines(mended, lookups, dataset)), load_id)
+    return table.read().limit(0) if load_no is None else table.read_load(load_no)
+
+
+def renormalize_parties(table: StoredTable, aliases: DataFrame) -> DataFrame:
+    """Derive ``party_normalized`` anew after the alias list has changed, and report what moved."""
     stored = resolve_alias(table.read(), aliases, "party_original", "new_party")
     stored = stored.withColumn("new_party", F.coalesce("new_party", "party_normalized"))
+    return _backfill(table, stored, "party_normalized", "party")
+
+
+def repair_district_codes(table: StoredTable, prefectures: DataFrame) -> DataFrame:
+    """Respell odd district codes and rebuild missing ones, and report what moved.
+
+    Until then, analyses by contest skip such rows or take them for a district of their own.
+    """
+    return _backfill(table, mending.with_repaired_codes(table.read(), prefectures), "district_code", "code")
+
+
+def _backfill(table: StoredTable, stored: DataFrame, column: str, label: str) -> DataFrame:
+    """Store ``new_<label>`` as ``column``, rewriting only the elections in which that changes a row."""
+    old, new = f"old_{label}", f"new_{label}"
     moves = checkpoint(
-        stored.where("new_party IS DISTINCT FROM party_normalized")
-        .groupBy("election_year", F.col("party_normalized").alias("old_party"), "new_party")
+        stored.where(~F.col(new).eqNullSafe(F.col(column)))
+        .groupBy("election_year", F.col(column).alias(old), new)
         .agg(F.count("*").alias("rows_changed"), F.sum("votes").alias("votes_moved"))
     )
     if years := years_of(moves):
-        renamed = stored.where(in_years(years)).withColumn("party_normalized", F.col("new_party"))
-        table.replace_years(renamed, years)
+        table.replace_years(stored.where(in_years(years)).withColumn(column, F.col(new)), years)
     return moves
 
 

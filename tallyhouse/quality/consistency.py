@@ -10,12 +10,16 @@ from tallyhouse.functions.text import without_white_space
 from tallyhouse.operators.apportionment import with_dhondt_seats
 from tallyhouse.operators.candidacies import candidacies, candidacies_by_contest, list_tallies
 from tallyhouse.operators.enrichment import resolve_alias, with_block
-from tallyhouse.operators.groups import Totals, clustered
+from tallyhouse.operators.groups import Groups, Position, Totals, clustered
 from tallyhouse.schema import BLOCK_KEY, CANDIDATE_KEY, CONTEST_KEY
+from tallyhouse.session import checkpoint
 
 # Keeps a difference of exactly the tolerance from exceeding it by floating-point error.
 _FLOAT_NOISE = 1e-12
 
+_LIST_KEY = [*BLOCK_KEY, "list_party"]
+_ENTRY_KEY = ["plain_name", *_LIST_KEY]
+
 
 def contest_integrity_audit(facts: DataFrame, share_tolerance: float = 0.1) -> DataFrame:
     """One row per contest and way in which its winner flags, votes and reported shares conflict."""
@@ -49,15 +53,9 @@ def dual_candidacy_audit(
     facts: DataFrame, pr_candidates: DataFrame, electorates: DataFrame, aliases: DataFrame
 ) -> DataFrame:
     """District candidates whose dual-candidacy or list-win flag disagrees with the party lists."""
-    entry_key = [*BLOCK_KEY, "list_party", "plain_name"]
-
-    def as_entries(rows: DataFrame, party: str) -> DataFrame:
-        resolved = resolve_alias(rows.where(all_present(party, "name")), aliases, party, "list_party")
-        return resolved.withColumn("plain_name", without_white_space("name"))
-
     listed = (
-        as_entries(pr_candidates, "party")
-        .groupBy(*entry_key)
+        _as_entries(pr_candidates, aliases, "party")
+        .groupBy(*_ENTRY_KEY)
         .agg(F.count("*").alias("list_rows"), F.bool_or(is_true("win_pr")).alias("won_on_list"))
     )
     runners = candidacies(clustered(facts, CONTEST_KEY), "party_normalized", "duplicate", "win_pr")
@@ -67,8 +65,8 @@ def dual_candidacy_audit(
         .when(is_true("win_pr") != F.col("won_on_list"), "win_mismatch")
     )
     return (
-        as_entries(with_block(runners, electorates), "party_normalized")
-        .join(listed, entry_key, "left")
+        _as_entries(with_block(runners, electorates), aliases, "party_normalized")
+        .join(listed, _ENTRY_KEY, "left")
         .select(
             *CANDIDATE_KEY,
             "block",
@@ -96,3 +94,53 @@ def pr_seat_audit(pr_parties: DataFrame, aliases: DataFrame) -> DataFrame:
         .withColumn("seat_gap", F.col("reported_seats") - F.col("due_seats"))
         .where("seat_gap != 0")
     )
+
+
+def list_winner_audit(
+    facts: DataFrame, pr_candidates: DataFrame, pr_parties: DataFrame, electorates: DataFrame, aliases: DataFrame
+) -> DataFrame:
+    """The list entries whose win flag is not the one due from their list's order and seats.
+
+    A list's seats go down its ranks, passing over district winners. Entries that share a rank take
+    their ``turn`` by how close they came to the leader in their district, then by name.
+    """
+    runners, contests = candidacies_by_contest(facts, "party_normalized", "win_smd", "votes")
+    runners = with_block(contests.annotate(runners, Totals(top_votes=F.max("votes"))), electorates)
+    ratio = F.when(F.col("votes") > 0, percent("votes", "top_votes"))
+    in_districts = (
+        _as_entries(runners, aliases, "party_normalized")
+        .groupBy(*_ENTRY_KEY)
+        .agg(F.max("win_smd").alias("win_smd"), F.max(ratio).alias("loser_ratio"))
+    )
+    entries = checkpoint(
+        _as_entries(pr_candidates.where(all_present(*BLOCK_KEY, "rank")), aliases, "party")
+        .groupBy(*_ENTRY_KEY)
+        .agg(F.min("rank").alias("rank"), F.bool_or(is_true("win_pr")).alias("reported_win"))
+        .join(in_districts, _ENTRY_KEY, "left")
+        .withColumns({"win_smd": is_true("win_smd"), "distance": -or_zero("loser_ratio")})
+    )
+    in_line = Position("turn", ["win_smd", "rank", "distance", "plain_name"])
+    seats = list_tallies(pr_parties, aliases).withColumnRenamed("party_normalized", "list_party")
+    return (
+        Groups(entries, _LIST_KEY)
+        .annotate(entries, in_line)
+        .join(seats, _LIST_KEY)
+        .selectExpr(
+            *BLOCK_KEY,
+            "list_party AS party_normalized",
+            "plain_name AS name",
+            "rank",
+            "loser_ratio",
+            "IF(win_smd, NULL, turn) AS turn",
+            "pr_wins AS list_seats",
+            "reported_win",
+            "NOT win_smd AND turn <= pr_wins AS due_win",
+        )
+        .where("reported_win != due_win")
+    )
+
+
+def _as_entries(rows: DataFrame, aliases: DataFrame, party: str) -> DataFrame:
+    """Add the forms of ``party`` and ``name`` in which district candidates and list entries compare."""
+    resolved = resolve_alias(rows.where(all_present(party, "name")), aliases, party, "list_party")
+    return resolved.withColumn("plain_name", without_white_space("name"))

@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.queries import conform_candidates
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.quality import consistency, duplicates, landed_files, load_checks, published_files, sampling, spellings
+from tallyhouse.quality import (
+    consistency,
+    dry_runs,
+    duplicates,
+    landed_files,
+    load_checks,
+    published_files,
+    sampling,
+    spellings,
+)
 from tallyhouse.sources import snapshot
 
 
@@ -100,6 +110,17 @@ def pr_seat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.pr_seat_audit(*tables)
 
 
+def list_winner_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List entries whose win flag does not follow from the list's order and seats."""
+    names = ("districts", "pr_candidates", "pr_parties", "electorates", "party_aliases")
+    return consistency.list_winner_audit(*snapshot.tables(spark, data_dir, *names))
+
+
+def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that merging the landed records would change, fill and clear."""
+    return dry_runs.upsert_preview(snapshot.facts(spark, data_dir), conform_candidates(spark, data_dir))
+
+
 def sample_contests_for_review(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw 2% of the contests of each prefecture and election, and save their rows."""
     workspace = Workspace(spark, data_dir)

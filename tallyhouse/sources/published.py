@@ -36,6 +36,14 @@ def read_manifest(spark: SparkSession, path: str) -> list[Source]:
     return _sources_of(spark.read.csv(path, MANIFEST_SCHEMA, **options))
 
 
+def read_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
+    """A published file as a table under its own header, for looking at it before it is landed.
+
+    Inferring types costs a second pass. Landing itself keeps all values as text.
+    """
+    return spark.read.csv(escape_glob(path), header=True, escape='"', nullValue="NA", inferSchema=infer_types)
+
+
 def first_line(spark: SparkSession, source: Source) -> DataFrame:
     """The source's ``header_line`` as one row, or no row for an empty file."""
     return spark.read.text(escape_glob(source.path)).limit(1).toDF("header_line")

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import sql_text
 from tallyhouse.operators.merging import first_per_key
-from tallyhouse.schema import WHOLE
+from tallyhouse.schema import DATASETS, WHOLE
 from tallyhouse.sources import catalog
 from tallyhouse.sources.files import Location, NumberedFolders
 
@@ -86,6 +86,12 @@ class StoredTable:
         """The rows that one write stored."""
         return self.spark.sql(self._query(f"load_no = {load_no:d}"))
 
+    def read_unseen_by(self, receiver: StoredTable) -> tuple[DataFrame, LoadId]:
+        """The rows written since ``receiver`` last took any, and the id under which it is to take these."""
+        contents, seen = self._contents(), receiver._contents().senders.get(self.name, 0)
+        rows = self.spark.sql(self._query(f"{contents.condition()} AND load_no > {seen:d}"))
+        return rows, LoadId(self.name, max(contents.loads, default=0))
+
     def has_taken(self, load_id: LoadId) -> bool:
         """Whether a write with this id has been published."""
         return self._contents().senders.get(load_id.sender, -1) >= load_id.sequence
@@ -245,3 +251,11 @@ class KeyedTable(StoredTable):
             )
             WHERE recency = 1 AND ({self._shown})
         """
+
+
+def read_table(spark: SparkSession, namespace: str, table: str = "districts") -> DataFrame:
+    """Any table of ``namespace``. A loaded dataset is registered from storage if the catalog is a fresh one."""
+    name = catalog.qualified(namespace, table)
+    if table in DATASETS and not spark.catalog.tableExists(name):
+        StoredTable(spark, name, DATASETS[table].table_schema, create=False)
+    return spark.table(name)

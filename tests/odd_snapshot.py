@@ -8,7 +8,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
-from tallyhouse.schema import DATASETS, DISTRICTS
+from tallyhouse.schema import DATASETS, DISTRICTS, Dataset
 from tallyhouse.sources import snapshot
 from tests.support import csv_line, hour, write_parquet
 
@@ -37,6 +37,11 @@ TEXTS = {
     **dict.fromkeys(("dist_no", "age", "previous", "votes", "vshare", "rank", "pr_wins"), NUMBERS),
     **dict.fromkeys(("duplicate", "win_smd", "win_pr"), FLAGS),
 }
+MISCODED = [
+    *({"district_code": code, "votes": 5} for code in ("13-0１", "13-003", "13-000", "13-7", "13-0x", "007", "")),
+    *({"district": label, "dist_no": 4} for label in ("京都０３区", "不明1区", "東京全県区", "1区", None)),
+    *({"prefecture_code": "13", "dist_no": number, "election_year": 2024} for number in (4, 123, 0, None)),
+]
 
 
 def write(folder: Path, seed: int = 0) -> str:
@@ -52,7 +57,7 @@ class _Tables:
     def all(self) -> dict[str, list[dict]]:
         source_files, source_lines = self.sources()
         return {
-            "districts": self.with_copies([self.fact() for _ in range(600)]),
+            "districts": self.with_copies([self.fact() for _ in range(600)]) + MISCODED,
             "pr_candidates": self.with_copies([self.list_entry() for _ in range(500)]),
             "pr_parties": self.with_copies([self.list_result() for _ in range(90)]),
             "electorates": [self.electorate(year, code) for year in (2009, 2017, 2021, 2024) for code in CODES[:-3]],
@@ -101,7 +106,8 @@ class _Tables:
         )
 
     def list_entry(self) -> dict:
-        return self.row(election_year=YEARS, block=["北", "南"], party=[*PARTIES, "森"], name=NAMES, win_pr=[True, False])
+        entry = self.row(election_year=YEARS, block=["北", "南"], party=[*PARTIES, "森"], name=NAMES, win_pr=[True, False])
+        return {**entry, "rank": len(entry["name"] or "") % 4 or None}
 
     def list_result(self) -> dict:
         return self.row(
@@ -137,6 +143,7 @@ class _Tables:
             columns = dataset.landed_schema.names
             header, sound = ",".join(columns), [self.line(columns) for _ in range(90)]
             broken = ["", "  ", header, sound[0] + ",", sound[1][:9], 'a"b' + "," * (len(columns) - 1), '"open,']
+            broken += self.too_wide(dataset)
             files[f"raw/election_2024_{dataset.name}_20250401_120000.csv"] = [header, *sound[:60], *broken, sound[2]]
             files[f"raw/election_2021_{dataset.name}_20250230_250000.csv"] = ["", *sound[40:], ""]
             files[f"raw/election_2024_{dataset.name}_写し 1+%41.csv"] = [sound[5], *sound[:9]]
@@ -149,6 +156,14 @@ class _Tables:
             for number, line in enumerate(lines, start=1)
         ]
 
+    def too_wide(self, dataset: Dataset) -> list[str]:
+        def line(votes: str, *remarks: str) -> str:
+            values = [votes if column == "votes" else "100" for column in dataset.published_fields[1:]]
+            return ",".join(['"a,""b"""', *values, dataset.name, "2024", *remarks])
+
+        split_votes = map(line, ("50,000", "150,000", "1,234,567", "5,00", "5000,000"))
+        return [*split_votes, line("50", "再送"), line("50", "", '"open'), line("inf", "再送"), line("50,000", "再送")]
+
     def sources(self) -> tuple[list[dict], list[dict]]:
         usual = list(DISTRICTS.published_fields)
         short = ["", " ", "NA,,null", f"{WIDE_SPACE}, NA ", "東京"]

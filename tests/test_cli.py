@@ -1,8 +1,11 @@
 """The command line, followed from published files to saved reports."""
 
+import inspect
+
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.live_reports import REPORTS
 from tallyhouse.schema import DISTRICTS, RAW_RECORDS
 from tallyhouse.sources.results import ResultFolder
 from tests.support import csv_line, fields, record, rows_of, write_lines, write_parquet
@@ -48,6 +51,7 @@ def test_a_whole_run_and_then_single_stages_from_its_stored_output(spark, tallyh
     assert spark.table(table).count() == 6
     assert tallyhouse("quarantine", raw, tmp_path / "quarantine").count("infinite_number") == 2
     assert "relanded_lines" in tallyhouse("reconcile", raw)
+    assert tallyhouse("report", "duplicate_audit", namespace, "--limit", 1).count("|3  ") == 1
     tallyhouse("repair", table)
     tallyhouse("renormalize", table, "--aliases", write_lines(tmp_path / "aliases.csv", "alias,canonical", "立民,R"))
 
@@ -71,8 +75,16 @@ def test_commands_that_take_landed_records(spark, tallyhouse, namespace, tmp_pat
     tallyhouse("refresh-summary", namespace, later, "later")
     assert rows_of(spark.table(f"{namespace}.stored_party_summary"), "total_votes") == [(18,)]
 
+    assert "|votes           |3            |2 " in tallyhouse("preview-upsert", table, later)
     assert "updated" in tallyhouse("upsert", table, later)
     assert "load_no=1" in tallyhouse("compact", table)
     assert rows_of(spark.table(table), "votes") == [(7,)]
     tallyhouse("history", later, f"{namespace}.history")
     assert sorted(rows_of(spark.table(f"{namespace}.history"), "version", "vote_change")) == [(1, None), (2, 1)]
+
+
+def test_every_report_is_given_the_tables_that_it_asks_for():
+    tables = {"facts": "districts", "aliases": "party_aliases", "prefectures": "prefecture_codes"}
+    for report, inputs in REPORTS.values():
+        required = [p.name for p in inspect.signature(report).parameters.values() if p.default is p.empty]
+        assert tuple(tables.get(name, name) for name in required) == inputs

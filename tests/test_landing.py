@@ -5,8 +5,8 @@ from pathlib import Path
 
 from tallyhouse import crosscheck
 from tallyhouse.plans import queries
-from tallyhouse.plans.landing import land_sources
-from tallyhouse.sources.published import Source
+from tallyhouse.plans.landing import land_sources, land_table
+from tallyhouse.sources.published import Source, read_csv
 from tests.odd_snapshot import BYTE_ORDER_MARK, WIDE_SPACE
 from tests.support import assert_same_rows, hour, rows_of, run_sql, setting, write_lines
 
@@ -31,6 +31,18 @@ def test_the_copy_is_tidied_tagged_and_named_after_the_run(spark, tmp_path):
     )
 
 
+def test_a_file_can_be_read_with_inferred_types_and_any_table_can_be_landed(spark, tmp_path):
+    table = read_csv(spark, write_lines(tmp_path / "a.csv", "name ,votes,vshare", '" 山田, ""太郎""",NA,1.5', "佐藤,7,2"))
+    assert table.dtypes == [("name ", "string"), ("votes", "int"), ("vshare", "double")]
+
+    path = land_table(table, 2024, "districts", str(tmp_path / "raw"), hour(1))
+    assert Path(path).name == "election_2024_districts_20250401_010000.csv"
+    assert landed_copy(path) == (
+        ["name", "votes", "vshare", "data_type", "election_year"],
+        [['山田, "太郎"', "", "1.5", "districts", "2024"], ["佐藤", "7", "2.0", "districts", "2024"]],
+    )
+
+
 def test_a_large_source_is_landed_by_many_tasks(spark, tmp_path):
     source = Source(1, 2024, "pr_parties", write_lines(tmp_path / "large.csv", "n", *map(str, range(1000))))
     with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):

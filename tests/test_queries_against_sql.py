@@ -22,6 +22,8 @@ WINDOWED = [
     "result_revision_history",
     "conflicting_results",
     "stronghold_streaks",
+    "list_winner_audit",
+    "split_vote_losses",
 ]
 
 

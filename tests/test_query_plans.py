@@ -8,7 +8,7 @@ from tallyhouse.named_queries import QUERIES
 from tallyhouse.operators.cleaning import accepted
 from tallyhouse.plans.loading import conform_lines
 from tallyhouse.schema import CANDIDATE_KEY, FACTS
-from tallyhouse.sources.lines import read_lines
+from tallyhouse.sources.lines import data_lines, read_lines
 from tallyhouse.sources.tables import StoredTable
 from tallyhouse.streaming.results import current_records_table
 from tests.support import HEADER, fact, facts_frame, frame, hour, landed_line, plan_of, setting, write_lines
@@ -46,7 +46,7 @@ def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, small_di
 
 def test_a_load_reads_its_files_once_and_never_shuffles(spark, lookups, tmp_path):
     lines = read_lines(spark, write_lines(tmp_path / "a.csv", HEADER, landed_line()))
-    plan = plan_of(accepted(conform_lines(lines, lookups)))
+    plan = plan_of(accepted(conform_lines(data_lines(lines), lookups)))
     assert shuffles(plan) == 0
     assert len(re.findall(r"^\(\d+\) Scan text", plan, re.MULTILINE)) == 1
     assert plan.count("split(line") == 1
@@ -56,7 +56,7 @@ def test_the_code_for_conforming_is_short_enough_to_be_compiled(spark, small_dir
     lines = read_lines(spark, write_lines(tmp_path / "a.csv", HEADER, landed_line()))
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         code = plan_of(QUERIES["conform_candidates"](spark, small_dir), "codegen")
-        code += plan_of(conform_lines(lines, lookups), "codegen")
+        code += plan_of(conform_lines(data_lines(lines), lookups), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
 
 

@@ -3,8 +3,9 @@
 import pytest
 
 from tallyhouse.plans import upkeep
+from tallyhouse.plans.loading import load
 from tallyhouse.quality.duplicates import duplicate_audit
-from tallyhouse.schema import FACTS
+from tallyhouse.schema import FACTS, PR_PARTIES
 from tallyhouse.sources.files import NumberedFolders
 from tallyhouse.sources.tables import StoredTable
 from tests.support import (
@@ -101,3 +102,43 @@ def test_renormalizing_rewrites_only_the_elections_that_change(table, lookups):
     assert upkeep.renormalize_parties(table, lookups.aliases).isEmpty()
     assert_same_rows(rows_of(table.read(), "party_normalized"), [("自由民主党",)] * 3 + [("立憲民主党",)] + [(None,)] * 2)
     assert years_written_by(table, 2) == {2021}
+
+
+def test_codes_are_respelled_or_rebuilt_from_what_the_row_still_holds(spark, table, lookups):
+    rows = [
+        fact(2017, "13-0１", "wide"),
+        fact(2017, "13-0123", "zeros"),
+        fact(2017, None, "labelled", prefecture="不明", district="京都３区", dist_no=9),
+        fact(2017, None, "numbered", prefecture_code="01", district="北海道全県区", dist_no=7),
+        fact(2017, None, "lost", district="不明1区"),
+    ]
+    table.append(facts_frame(spark, rows))
+    assert upkeep.repair_district_codes(table, lookups.prefectures).count() == 4
+    assert upkeep.repair_district_codes(table, lookups.prefectures).isEmpty()
+    assert sorted(rows_of(table.read_load(3), "name", "prefecture_code", "district_code")) == [
+        ("labelled", "26", "26-03"),
+        ("lost", None, None),
+        ("numbered", "01", "01-07"),
+        ("wide", "13", "13-01"),
+        ("zeros", "13", "13-123"),
+    ]
+    assert table.read().count() == 11
+
+
+def test_each_mendable_line_is_replayed_once(spark, namespace, lookups, tmp_path):
+    def load_lines(name, *lines):
+        path = write_lines(tmp_path / name, "header", *lines)
+        return load(spark, path, f"{namespace}.pr_parties", dataset=PR_PARTIES).table
+
+    def replay(table):
+        return sorted(rows_of(upkeep.replay_rejected_lines(table, lookups, PR_PARTIES), "party", "votes", "pr_wins"))
+
+    # Lines broken on purpose: a split number, a trailing remark that looks like one, and a cut.
+    broken = ["北,A,1,234,567,9.5,3,pr_parties,2024", "北,B,12,100,4,pr_parties,2024,再送", "北,C,5"]
+    table = load_lines("first.csv", *broken)
+    with stop_at(NumberedFolders, "finish"):
+        replay(table)
+    assert replay(table) == [("A", 1234567, 3), ("B", 12, 4)]
+    assert replay(table) == []
+    assert replay(load_lines("second.csv", "南,D,2,000,1,0,pr_parties,2021")) == [("D", 2000, 0)]
+    assert table.read().count() == 3

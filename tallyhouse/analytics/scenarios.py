@@ -27,14 +27,13 @@ def uniform_swing_projection(facts: DataFrame, year: int = 2024, swings: Sequenc
     first, second = (F.nth_value("best", place).over(parties_of_district) for place in (1, 2))
     rival = F.when(F.col("best") < first, first).otherwise(second)
 
-    def seats_at(swing: int) -> Column:
+    def seats_at(swing: int) -> str:
         # Every point that changes sides moves the lead by two.
-        return F.count_if(F.isnull("lead") | (100 * F.col("lead") + 2 * swing * F.col("all_votes") > 0))
+        return f"count_if(lead IS NULL OR 100 * lead + 2 * {swing:d} * all_votes > 0)"
 
     def outcome(swing: int) -> Column:
         seats = seats_at(swing)
-        change = seats - seats_at(0)
-        return F.struct(F.lit(swing).cast("bigint").alias("swing"), seats.alias("seats"), change.alias("seat_change"))
+        return F.expr(f"struct({swing:d}L AS swing, {seats} AS seats, {seats} - {seats_at(0)} AS seat_change)")
 
     return (
         voted_candidacies(in_year, year)

@@ -45,6 +45,7 @@ _ARGUMENTS = {
     "checkpoint": {"help": "shared folder in which the stream records its progress"},
     "load_name": {"help": "name of this load; a retry under the same name is ignored"},
     "year": {"type": int, "help": "year of the election"},
+    "statement": {"help": "Spark SQL, such as 'SELECT * FROM elections.party_summary'"},
     "job": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
@@ -224,6 +225,14 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_report(spark, args.report, args.namespace, _lookups(spark, args), **options)
 
 
+@_command("sql", "namespace", "statement", *_RESULT_OPTIONS)
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """run SQL on the fact table and the summary views"""
+    read_table(spark, args.namespace)
+    publishing.publish_views(spark, args.namespace)
+    return spark.sql(args.statement)
+
+
 @_command("sample", "namespace", "folder", "--seed")
 def _sample(spark: SparkSession, args: Namespace) -> DataFrame:
     """save a random sample of whole contests for checking by hand"""

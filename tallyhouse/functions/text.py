@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_sql(text: str) -> str:
+    """:func:`strip` of a SQL expression."""
+    return f"btrim({text}, {sql_text(WHITE_SPACE)})"
+
+
 def empty_to_null(text: Column | str) -> Column:
     """``text``, or null if it is the empty string."""
     return F.nullif(text, F.lit(""))
@@ -43,11 +48,6 @@ def word_list(words: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(map(sql_text, words))})")
 
 
-def words_to_null(text: Column, words: Sequence[Column | str]) -> Column:
-    """``text``, or null if it is exactly one of ``words``."""
-    return F.when(~text.isin(*words), text)
-
-
 def without_white_space(text: Column | str) -> Column:
     """``text`` with all white space removed, so that differently spaced names compare equal."""
     return F.regexp_replace(text, _WHITE_SPACE_PATTERN, "")

@@ -1,7 +1,8 @@
 """Steps that clean and type the fields of a record.
 
 Each step looks at one row at a time, so it runs on batches and streams alike and never shuffles.
-A step skips the columns that its input lacks, which lets all datasets share it.
+A step skips the columns that its input lacks, which lets all datasets share it. Expressions that
+are repeated for every field are SQL text, which reaches the JVM in one call rather than in dozens.
 """
 
 from __future__ import annotations
@@ -40,9 +41,7 @@ def _present(rows: DataFrame, names: Iterable[str]) -> list[str]:
 
 def strip_fields(rows: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Remove the white space around ``fields``; a field that is left empty becomes null."""
-    return rows.withColumns(
-        {name: text.empty_to_null(text.strip(name)) for name in _present(rows, fields)}
-    )
+    return rows.withColumns({name: F.expr(f"nullif({text.strip_sql(name)}, '')") for name in _present(rows, fields)})
 
 
 def parse_numbers(rows: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def parse_numbers(rows: DataFrame) -> DataFrame:
     counts, percentages, identifiers = (_present(rows, names) for names in (COUNTS, PERCENTAGES, IDENTIFIERS))
 
     def each(names: list[str], parse: Callable[[Column], Column]) -> Column:
-        return F.transform(F.array(*names).cast("array<string>"), parse)
+        return F.transform(F.array(*(F.col(name).cast("string") for name in names)), parse)
 
     # A loop over each kind of field keeps the generated code short. With one copy of the parser per
     # field, it grows too long for the JVM to compile and runs at half speed.
@@ -76,10 +75,10 @@ def null_missing_words(
     rows: DataFrame, fields: Iterable[str], words: Iterable[str] = MISSING_WORDS
 ) -> DataFrame:
     """Turn missing-value words into nulls in those of ``fields`` that hold text."""
-    missing = [F.lit(word) for word in words]
+    missing = ", ".join(map(text.sql_text, words))
     return rows.withColumns(
         {
-            name: text.words_to_null(F.col(name), missing)
+            name: F.expr(f"IF({name} IN ({missing}), NULL, {name})")
             for name in _present(rows, fields)
             if isinstance(rows.schema[name].dataType, StringType)
         }

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, shared_folder
+from tallyhouse.sources.files import Location, escape_glob
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,24 +18,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even for a long chain, and each pass sees only the edges that are still unresolved.
     """
     merges: list[DataFrame] = []
-    remaining = _distinct_edges(edges)
-    while not remaining.isEmpty():
-        merges.append(_merge_into_neighbours(remaining, seed=len(merges)))
-        for end in ("source", "target"):
-            remaining = _relabel(remaining, end, merges[-1])
-        remaining = _distinct_edges(remaining)
+    with Location(edges.sparkSession, shared_folder(edges.sparkSession)).drafts() as drafts:
+        remaining = _distinct_edges(edges, drafts / "0")
+        while not remaining.isEmpty():
+            merges.append(_merge_into_neighbours(remaining, seed=len(merges)))
+            for end in ("source", "target"):
+                remaining = _relabel(remaining, end, merges[-1])
+            remaining = _distinct_edges(remaining, drafts / str(len(merges)))
 
     if not merges:
-        return remaining.toDF("node", "component")
+        return edges.selectExpr("source AS node", "source AS component").limit(0)
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "component", labels)
     return labels
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
+def _distinct_edges(edges: DataFrame, folder: Location) -> DataFrame:
+    """Each unresolved edge once, as a written table.
+
+    A checkpoint would hand on the optimizer's size estimate, which the joins of every pass raise to
+    the third power. After a dozen passes, computing with that number takes longer than all the jobs.
+    """
     ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
-    return checkpoint(edges.where("source != target").select(*ends).distinct())
+    distinct = edges.where("source != target").select(*ends).distinct()
+    distinct.write.parquet(folder.path)
+    return edges.sparkSession.read.schema(distinct.schema).parquet(escape_glob(folder.path))
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -40,11 +40,12 @@ def check_lines(lines: DataFrame, dataset: Dataset = DISTRICTS) -> DataFrame:
 def conform(records: DataFrame, lookups: Lookups, dataset: Dataset = DISTRICTS) -> DataFrame:
     """Turn the text fields of ``dataset`` into its table's columns, followed by ``reason``.
 
-    Other columns, such as a record's id or file, stay in front. No row is lost or multiplied;
-    :func:`cleaning.accepted` and :func:`cleaning.rejected` divide the result.
+    Fields that the records lack are null. Other columns, such as a record's id or file, stay in front.
+    No row is lost or multiplied; :func:`cleaning.accepted` and :func:`cleaning.rejected` divide the result.
     """
     columns = dataset.table_schema.names
-    rows = cleaning.parse_flags(clean_fields(records, dataset))
+    lacking = {name: F.lit(None).cast("string") for name in dataset.landed_schema.names if name not in records.columns}
+    rows = cleaning.parse_flags(clean_fields(records.withColumns(lacking), dataset))
     if dataset == DISTRICTS:
         rows = enrichment.with_canonical_party(rows, lookups.aliases)
         rows = enrichment.with_place_codes(rows, lookups.prefectures)

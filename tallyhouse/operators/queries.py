@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning, conform, enrichment, tidying
+from tallyhouse.plans.workspace import Workspace
 from tallyhouse.schema import DISTRICTS
 from tallyhouse.sources import snapshot
+from tallyhouse.sources.results import ResultFolder
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +28,13 @@ def tidy_district_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_candidate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed records with stripped fields and typed numbers; rejected ones are logged."""
+    """Landed records with stripped fields and typed numbers. The ids of rejected ones are saved."""
     cleaned = conform.clean_fields(_records(spark, data_dir).drop("landed_at"))
-    rejects, first_id = cleaning.rejected(cleaned).agg(F.count("*"), F.min("record_id")).first()
-    if rejects:
-        log.warning("%d records rejected for an infinite count; the first is %d", rejects, first_id)
+    rejects = cleaning.rejected(cleaned).select("record_id", cleaning.REASON)
+    report = ResultFolder(spark, Workspace(spark, data_dir).results_folder)
+    folder = report.save({"rejected_records": rejects})
+    if count := report.read("rejected_records").count():
+        log.warning("%d records were rejected; they are listed in %s", count, folder)
     return cleaning.accepted(cleaned)
 
 

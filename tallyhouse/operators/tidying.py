@@ -8,9 +8,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import evaluated_once
+from tallyhouse.functions.columns import evaluated_once, named_sql
 from tallyhouse.functions.csv_fields import header_names, split_fields
-from tallyhouse.functions.text import WHITE_SPACE, sql_text, strip, word_list, words_to_null
+from tallyhouse.functions.text import WHITE_SPACE, sql_text, strip_sql, word_list
 from tallyhouse.schema import DISTRICTS, TAGS, Dataset
 from tallyhouse.session import broadcast_if_small
 
@@ -25,10 +25,7 @@ def tidy(rows: DataFrame, tags: Mapping[str, str | int]) -> DataFrame:
     """Strip the column names and texts of any table, drop its all-null rows and set constant tags."""
     # Published names may be anything, so the columns are handled by position.
     by_position = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
-    stripped = [
-        f"btrim({name}, {sql_text(WHITE_SPACE)})" if data_type == "string" else name
-        for name, data_type in by_position.dtypes
-    ]
+    stripped = [strip_sql(name) if data_type == "string" else name for name, data_type in by_position.dtypes]
     return (
         by_position.dropna(how="all")
         .selectExpr(*stripped)
@@ -61,8 +58,10 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
     The array itself is null if the line is not well-formed CSV.
     """
-    fields = F.transform(split_fields(F.col("line")), lambda field: words_to_null(field, PUBLISHED_MISSING_WORDS))
-    return lines.withColumn("fields", evaluated_once(fields)).drop("line")
+    missing = ", ".join(map(sql_text, PUBLISHED_MISSING_WORDS))
+    marked = F.expr(f"transform(fields, field -> IF(field IN ({missing}), NULL, field))")
+    split = lines.withColumn("fields", split_fields(F.col("line"))).drop("line")
+    return split.withColumn("fields", evaluated_once(marked))
 
 
 def has_values() -> Column:
@@ -96,13 +95,10 @@ def unite_sources(headers: DataFrame, lines: DataFrame, dataset: Dataset = DISTR
     wanted = dataset.published_fields
     positions = F.transform(word_list(wanted), lambda name: F.array_position("names", name).cast("int") - 1)
     sources = readable_sources(headers.where(F.col("data_type") == dataset.name), lines)
+    values = {name: strip_sql(f"get(fields, positions[{index}])") for index, name in enumerate(wanted)}
     carried = [name for name in lines.columns if name not in ("source_id", "line")]
     return (
         with_fields(lines.join(broadcast_if_small(sources.withColumn("positions", positions)), "source_id"))
         .where(has_values())
-        .select(
-            *carried,
-            *(strip(F.expr(f"get(fields, positions[{i}])")).alias(name) for i, name in enumerate(wanted)),
-            *TAGS,
-        )
+        .selectExpr(*carried, *named_sql(values), *TAGS)
     )

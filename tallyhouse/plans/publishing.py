@@ -21,6 +21,11 @@ from tallyhouse.sources.tables import LoadId, StoredTable, read_table
 log = logging.getLogger(__name__)
 
 
+def publish_views(spark: SparkSession, namespace: str) -> dict[str, str]:
+    """Create or replace both summary views over ``<namespace>.districts``; return their full names."""
+    return {view.name: view.publish(spark, namespace) for view in (PARTY_SUMMARY, PREFECTURE_SUMMARY)}
+
+
 def export_reports(
     spark: SparkSession,
     namespace: str,
@@ -35,7 +40,7 @@ def export_reports(
     saved. Returns the size and vote total of each of the six outputs, as read back.
     """
     facts = read_table(spark, namespace)
-    views = {view.name: view.publish(spark, namespace) for view in (PARTY_SUMMARY, PREFECTURE_SUMMARY)}
+    views = publish_views(spark, namespace)
     results = {
         "party_performance": reports.party_performance(facts),
         "prefecture_shares": reports.prefecture_shares(facts),

@@ -47,9 +47,9 @@ class Workspace:
         catalog.register_parquet(self.spark, self.name("districts"), path, FACTS.toDDL())
 
     def copy_facts(self) -> StoredTable:
-        """A writable copy of the snapshot's fact table, named ``districts``."""
+        """A writable copy of the snapshot's fact table, named ``districts``. The snapshot never changes."""
         table = StoredTable(self.spark, self.name("districts"), FACTS)
-        table.append(self.read("districts"))
+        table.adopt(snapshot.table_path(self.snapshot_dir, "districts"))
         return table
 
     def restore_sources(self) -> list[Source]:

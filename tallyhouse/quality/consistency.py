@@ -12,7 +12,7 @@ from tallyhouse.operators.candidacies import candidacies, candidacies_by_contest
 from tallyhouse.operators.enrichment import resolve_alias, with_block
 from tallyhouse.operators.groups import Groups, Position, Totals, clustered
 from tallyhouse.schema import BLOCK_KEY, CANDIDATE_KEY, CONTEST_KEY
-from tallyhouse.session import checkpoint
+from tallyhouse.session import broadcast_if_small, checkpoint
 
 # Keeps a difference of exactly the tolerance from exceeding it by floating-point error.
 _FLOAT_NOISE = 1e-12
@@ -66,7 +66,7 @@ def dual_candidacy_audit(
     )
     return (
         _as_entries(with_block(runners, electorates), aliases, "party_normalized")
-        .join(listed, _ENTRY_KEY, "left")
+        .join(broadcast_if_small(listed), _ENTRY_KEY, "left")
         .select(
             *CANDIDATE_KEY,
             "block",
@@ -124,7 +124,7 @@ def list_winner_audit(
     return (
         Groups(entries, _LIST_KEY)
         .annotate(entries, in_line)
-        .join(seats, _LIST_KEY)
+        .join(broadcast_if_small(seats), _LIST_KEY)
         .selectExpr(
             *BLOCK_KEY,
             "list_party AS party_normalized",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_present
 from tallyhouse.operators.merging import current_records
 from tallyhouse.schema import CANDIDATE_KEY
+from tallyhouse.session import broadcast_if_small
 
 
 def upsert_preview(facts: DataFrame, records: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def upsert_preview(facts: DataFrame, records: DataFrame) -> DataFrame:
         )"""
 
     columns = [F.expr(differences(name)) for name in facts.columns if name not in CANDIDATE_KEY]
-    arrived = current_records(records.where(all_present(*CANDIDATE_KEY)))
+    arrived = broadcast_if_small(current_records(records.where(all_present(*CANDIDATE_KEY))))
     return (
         facts.alias("stored")
         .join(arrived.alias("arrived"), CANDIDATE_KEY)

@@ -25,7 +25,9 @@ def unmapped_parties(records: DataFrame, aliases: DataFrame) -> DataFrame:
         .join(known, "party", "left_anti")
     )
     distance = F.levenshtein("written", "listed").cast("bigint")
-    near = distance * 3 <= F.greatest(F.length("written"), F.length("listed"))
+    written, listed = F.length("written"), F.length("listed")
+    # The difference in length is a cheap lower bound of the distance, and rules out very long texts.
+    near = (F.abs(written - listed) * 3 <= F.greatest(written, listed)) & (distance * 3 <= F.greatest(written, listed))
     match = F.when(near, F.struct(distance.alias("distance"), F.col("canonical").alias("suggestion")))
     return (
         _by_character(unknown, "written")

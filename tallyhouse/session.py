@@ -17,6 +17,10 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task writes to a few elections at most, so it need not sort its rows by election first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Noting the Python line behind every expression slows down building a load's many columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -54,7 +58,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000, max_bytes: in
 
     The optimizer cannot foresee the size of an aggregate or a filter, and by the time that adaptive
     execution knows it, the other side has been shuffled. Rows beyond the limits join by a plain
-    shuffle, whose hot keys adaptive execution splits.
+    shuffle, whose hot keys adaptive execution splits; it does not if one side is a live aggregate.
     """
     stored = checkpoint(rows)
     count, size = stored.selectExpr("count(*)", "nvl(sum(octet_length(string(struct(*)))), 0)").first()

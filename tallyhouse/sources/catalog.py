@@ -44,4 +44,4 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
 
 def register_parquet(spark: SparkSession, name: str, path: str, columns: str) -> None:
     """Make existing Parquet data readable under ``name`` without copying it."""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {sql_text(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {sql_text(path)}")

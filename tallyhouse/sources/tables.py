@@ -3,7 +3,7 @@
 Plain Parquet cannot be overwritten safely: a job that stops midway has already removed the old
 rows. So each write goes to a new ``load_no`` partition of the catalog table ``<name>_loads``, and
 ``<name>`` is a view of the loads that currently count. Redefining the view publishes the change.
-The same list of loads is saved beside the data, from which a session with a fresh catalog
+The same definition is saved beside the data, from which a session with a fresh catalog
 registers the table again. A table must have one writer at a time.
 """
 
@@ -48,18 +48,34 @@ class LoadId(NamedTuple):
 
 @dataclass
 class _Contents:
-    """The loads that count, the years that a load replaced, and each sender's last sequence."""
-
-    loads: list[int] = field(default_factory=list)
+    """What a table is made of. Its size does not grow with the number of appends."""
+
+    # The loads in this range count, except those whose job stopped before publishing them.
+    first_load: int = 1
+    last_load: int = 0
+    abandoned: list[int] = field(default_factory=list)
+    # The path of adopted rows, which count as older than every load.
+    adopted: str | None = None
+    # Each replaced year, with the load that replaced it.
     replaced_years: list[tuple[int | None, int]] = field(default_factory=list)
+    # Each sender's last sequence number.
     senders: dict[str, int] = field(default_factory=dict)
 
     def condition(self) -> str:
-        terms = [f"load_no IN ({', '.join(map(str, self.loads))})" if self.loads else "false"]
-        for year, load in dict(self.replaced_years).items():
-            terms.append(f"NOT ({_YEAR} <=> {'NULL' if year is None else year} AND load_no < {load})")
+        """Which rows of the loads count."""
+        terms = [f"load_no BETWEEN {self.first_load} AND {self.last_load}"]
+        terms += [f"load_no != {load}" for load in self.abandoned]
+        terms += [f"NOT ({_is_year(year)} AND load_no < {load})" for year, load in self.replaced_years]
         return " AND ".join(terms)
 
+    def adopted_condition(self) -> str:
+        """Which of the adopted rows still count."""
+        return " AND ".join(f"NOT {_is_year(year)}" for year, _ in self.replaced_years) or "true"
+
+
+def _is_year(year: int | None) -> str:
+    return f"{_YEAR} <=> {'NULL' if year is None else year}"
+
 
 class StoredTable:
     """The table ``namespace.table``. A missing one is created, or without ``create`` is an error.
@@ -70,17 +86,17 @@ class StoredTable:
     def __init__(self, spark: SparkSession, name: str, schema: StructType, create: bool = True) -> None:
         namespace, table = catalog.split_name(name)
         self.spark, self.name, self.schema = spark, name, schema
-        self._all_loads = f"{name}_loads"
+        self._all_loads, self._adopted = f"{name}_loads", f"{name}_adopted"
         self._by_year = _YEAR in schema.names and schema[_YEAR].dataType == WHOLE
         root = Location(spark, catalog.create_namespace(spark, namespace)) / table.lower()
         self._folders = NumberedFolders(root, "load_no")
-        if not create and not self._contents().loads:
+        if not create and not self._contents().last_load:
             raise LookupError(f"nothing has been loaded into {name}; looked in {root.path}")
         self._register()
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self.spark.sql(self._query(self._contents().condition()))
+        return self.spark.sql(self._view(self._contents()))
 
     def read_load(self, load_no: int) -> DataFrame:
         """The rows that one write stored."""
@@ -90,12 +106,22 @@ class StoredTable:
         """The rows written since ``receiver`` last took any, and the id under which it is to take these."""
         contents, seen = self._contents(), receiver._contents().senders.get(self.name, 0)
         rows = self.spark.sql(self._query(f"{contents.condition()} AND load_no > {seen:d}"))
-        return rows, LoadId(self.name, max(contents.loads, default=0))
+        return rows, LoadId(self.name, contents.last_load)
 
     def has_taken(self, load_id: LoadId) -> bool:
         """Whether a write with this id has been published."""
         return self._contents().senders.get(load_id.sender, -1) >= load_id.sequence
 
+    def adopt(self, path: str) -> None:
+        """Start a new table as a writable copy of existing Parquet data, without copying any of it.
+
+        Those files are only ever read. Every change is written to the table's own folder.
+        """
+        if self._contents().last_load:
+            raise ValueError(f"only a new table can adopt rows, but {self.name} has been written to")
+        catalog.register_parquet(self.spark, self._adopted, path, self.schema.toDDL())
+        self._publish(self._folders.next_number(), _Contents(adopted=path), None)
+
     def append(self, rows: DataFrame, load_id: LoadId | None = None) -> int | None:
         """Add ``rows`` and return their load number, or None if ``load_id`` was taken before."""
         if load_id and self.has_taken(load_id):
@@ -132,12 +158,13 @@ class StoredTable:
         """Make ``rows``, which may be computed from this table, its whole contents."""
         if load_id and self.has_taken(load_id):
             return
-        self._publish(self._write(rows), _Contents(senders=self._contents().senders), load_id)
+        load_no = self._write(rows)
+        self._publish(load_no, _Contents(load_no, load_no, senders=self._contents().senders), load_id)
 
     def replace_years(self, rows: DataFrame, years: Iterable[int | None]) -> None:
         """Put ``rows`` in place of the stored rows of ``years``; other years are not rewritten."""
         load_no, contents = self._write(rows), self._contents()
-        contents.replaced_years += [(year, load_no) for year in years]
+        contents.replaced_years = list((dict(contents.replaced_years) | dict.fromkeys(years, load_no)).items())
         self._publish(load_no, contents, None)
 
     def compact(self) -> None:
@@ -146,9 +173,14 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The load folders that no longer count, for whoever applies the retention policy."""
-        loads = self._contents().loads
-        older = (n for n in self._folders.numbers() if n < max(loads, default=0) and n not in loads)
-        return [self._folders.folder(number).path for number in older]
+        contents = self._contents()
+        unused = (n for n in self._folders.numbers() if n < contents.first_load or n in contents.abandoned)
+        return [self._folders.folder(number).path for number in unused]
+
+    def _view(self, contents: _Contents) -> str:
+        loaded = self._query(contents.condition())
+        adopted = f"SELECT * FROM {self._adopted} WHERE {contents.adopted_condition()}"
+        return f"{loaded} UNION ALL {adopted}" if contents.adopted else loaded
 
     def _query(self, condition: str) -> str:
         return f"SELECT {', '.join(self.schema.names)} FROM {self._all_loads} WHERE {condition}"
@@ -167,8 +199,10 @@ class StoredTable:
                 f" USING parquet PARTITIONED BY ({', '.join(['load_no', *self._partition_columns()])})"
                 f" LOCATION {sql_text(self._folders.root.path)}"
             )
-            self._add_partitions(contents.loads)
-        catalog.publish_view(self.spark, self.name, self._query(contents.condition()))
+            self._add_partitions(range(contents.first_load, contents.last_load + 1))
+            if contents.adopted:
+                catalog.register_parquet(self.spark, self._adopted, contents.adopted, self.schema.toDDL())
+        catalog.publish_view(self.spark, self.name, self._view(contents))
 
     def _write(self, rows: DataFrame) -> int:
         load_no = self._folders.next_number()
@@ -177,12 +211,13 @@ class StoredTable:
         return load_no
 
     def _publish(self, load_no: int, contents: _Contents, load_id: LoadId | None) -> None:
-        contents.loads.append(load_no)
+        contents.abandoned += range(contents.last_load + 1, load_no)
+        contents.last_load = load_no
         if load_id:
             contents.senders[load_id.sender] = load_id.sequence
         self._add_partitions([load_no])
         self._folders.finish(load_no, asdict(contents))
-        catalog.publish_view(self.spark, self.name, self._query(contents.condition()))
+        catalog.publish_view(self.spark, self.name, self._view(contents))
 
     def _add_partitions(self, loads: Sequence[int]) -> None:
         specs = [f"load_no = {load_no}" for load_no in loads]
@@ -226,16 +261,17 @@ class KeyedTable(StoredTable):
 
         Only the elections among the keys are scanned, and only the matching versions are ranked.
         """
-        versions = self.spark.table(self._all_loads).where(self._contents().condition())
+        versions = keys.sparkSession.table(self._all_loads).where(self._contents().condition())
         if _YEAR in keys.columns:
             versions = versions.where(in_years(years_of(keys)))
-        newest_first = [F.desc(name) for name in self._order]
-        newest = first_per_key(versions.join(keys, keys.columns, "left_semi"), self._key, newest_first)
+        # Spreading the matches by their whole key leaves Spark free to split a hot part of it in the join.
+        matching = versions.join(keys, keys.columns, "left_semi").repartition(*self._key)
+        newest = first_per_key(matching, self._key, [F.desc(name) for name in self._order])
         return newest.where(self._shown).select(*self.schema.names)
 
     def _publish(self, load_no: int, contents: _Contents, load_id: LoadId | None) -> None:
         super()._publish(load_no, contents, load_id)
-        if len(contents.loads) > self._max_loads:
+        if contents.last_load - contents.first_load >= self._max_loads:
             self.compact()
 
     def _query(self, condition: str) -> str:

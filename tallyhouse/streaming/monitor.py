@@ -45,4 +45,4 @@ def start_ingest_monitor(
     """
     counts = hourly_counts(records, lookups)
     table = KeyedTable(records.sparkSession, table_name, counts.schema.toNullable(), ["hour_start"])
-    return runner.start_appending(counts, table, options, output_mode="update")
+    return runner.start_stateful(counts, table, options, runner.SMALL_STATE, "update")

@@ -29,7 +29,8 @@ def start_deduplication(
     """
     table = StoredTable(records.sparkSession, table_name, FACTS)
     rows = accepted(conform(records, lookups)).select(*FACTS.names)
-    return runner.start_appending(thin_out_copies(rows, RESULT_KEY).dropDuplicates(RESULT_KEY), table, options)
+    unseen = thin_out_copies(rows, RESULT_KEY).dropDuplicates(RESULT_KEY)
+    return runner.start_stateful(unseen, table, options, runner.LARGE_STATE, "append")
 
 
 def start_latest_results(

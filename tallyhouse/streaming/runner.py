@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.schema import RAW_RECORDS
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import LoadId, StoredTable
 
 # RocksDB keeps state on disk, so it can outgrow the heap; change logs make its commits incremental.
-_STATE_STORE_SETTINGS = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every batch commits one store per shuffle partition, of which a cluster has thousands.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# Otherwise a small cached batch keeps all shuffle partitions, and is written as that many files.
+_NO_STATE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# A stateful batch has one partition per state store, however few rows it holds.
+_ROWS_PER_WRITING_TASK = 100_000
+
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -49,39 +58,33 @@ def stream_records(spark: SparkSession, path: str, options: StreamOptions) -> Da
 
 
 def start(
-    rows: DataFrame,
-    write_batch: Callable[[DataFrame, LoadId], object],
-    options: StreamOptions,
-    output_mode: str = "append",
+    rows: DataFrame, write_batch: Callable[[DataFrame, LoadId], object], options: StreamOptions
 ) -> StreamingQuery:
-    """Run ``write_batch`` on each micro-batch of ``rows``.
+    """Run ``write_batch`` on each micro-batch of a stream without state.
 
     After a failure Spark delivers the last batch again. It then comes with the same load id, by
     which a stored table recognises and ignores it.
     """
-    spark = rows.sparkSession
+    with _starting, _settings(rows.sparkSession, _NO_STATE):
+        return _writer(rows, write_batch, options).start()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stream_id = (Location(spark, options.checkpoint) / "metadata").read_json()["id"]
-        write_batch(batch, LoadId(stream_id, batch_id))
 
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(write).outputMode(output_mode).trigger(**trigger)
-    with _state_store_defaults(spark):
-        return writer.start(checkpointLocation=options.checkpoint)
-
-
-def start_appending(
-    rows: DataFrame, table: StoredTable, options: StreamOptions, output_mode: str = "append"
+def start_stateful(
+    rows: DataFrame, table: StoredTable, options: StreamOptions, state: Mapping[str, str], output_mode: str
 ) -> StreamingQuery:
-    """Append each micro-batch of a stateful stream to ``table`` exactly once."""
+    """Append each micro-batch of a stateful stream to ``table`` exactly once.
+
+    ``state`` is :data:`LARGE_STATE` or :data:`SMALL_STATE`.
+    """
 
     def write_batch(batch: DataFrame, load_id: LoadId) -> None:
-        if table.append(batch, load_id) is None:
-            # The rows are stored already, but only computing the batch brings the state up to date.
-            batch.write.format("noop").mode("append").save()
+        with cached(batch):
+            # Counting also brings the state up to date when the rows were stored before a restart.
+            tasks = batch.count() // _ROWS_PER_WRITING_TASK + 1
+            table.append(batch.coalesce(tasks), load_id)
 
-    return start(rows, write_batch, options, output_mode)
+    with _starting, _settings(rows.sparkSession, state):
+        return _writer(rows, write_batch, options).start(outputMode=output_mode)
 
 
 @contextmanager
@@ -93,14 +96,28 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _writer(
+    rows: DataFrame, write_batch: Callable[[DataFrame, LoadId], object], options: StreamOptions
+) -> DataStreamWriter:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stream_id = (Location(rows.sparkSession, options.checkpoint) / "metadata").read_json()["id"]
+        write_batch(batch, LoadId(stream_id, batch_id))
+
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    return rows.writeStream.foreachBatch(write).trigger(**trigger).option("checkpointLocation", options.checkpoint)
+
+
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the user left open, just while a starting stream copies them."""
-    unset = [name for name in _STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_STORE_SETTINGS[name])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session just while a starting stream takes its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

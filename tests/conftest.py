@@ -24,10 +24,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        # Thousands of tiny queries run faster without the optimising compiler and call tracing.
+        # Thousands of tiny queries run faster without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     with build_session("tallyhouse tests", settings) as session:
         session.sparkContext.setLogLevel("OFF")

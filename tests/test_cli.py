@@ -60,6 +60,7 @@ def test_a_whole_run_and_then_single_stages_from_its_stored_output(spark, tallyh
     tallyhouse("export", namespace, results)
     assert saved_votes() == [("自民", 60000), ("R", 40000)]
 
+    assert "|100000" in tallyhouse("sql", namespace, f"SELECT sum(total_votes) FROM {namespace}.prefecture_summary")
     tallyhouse("snapshot", namespace, tmp_path / "snapshot")
     assert "|20000 " in tallyhouse("query", "closest_contests", tmp_path / "snapshot")
 

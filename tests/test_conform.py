@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.operators import cleaning, conform, enrichment, tidying
-from tallyhouse.schema import CONFORMED_RECORDS
+from tallyhouse.schema import CONFORMED_RECORDS, FACTS
 from tallyhouse.sources import snapshot
 from tallyhouse.sources.lookups import read_aliases
 from tests.odd_snapshot import WIDE_SPACE
@@ -80,6 +80,15 @@ def test_conformed_records_have_the_layout_of_the_fact_table(spark, lookups):
     assert conformed.schema.toNullable() == CONFORMED_RECORDS
 
 
+def test_records_may_lack_fields_or_hold_numbers_already(spark, lookups):
+    records = frame(spark, "party string, votes string, age int, win_smd double", [("自民", "50,000", 0, 1.0)])
+    conformed = cleaning.accepted(conform.conform(records, lookups))
+    assert conformed.schema.toNullable() == FACTS
+    assert rows_of(conformed, "party_normalized", "votes", "age", "win_smd", "district_code") == [
+        ("自由民主党", 50000, 0, True, None)
+    ]
+
+
 def test_an_alias_list_may_repeat_itself_but_not_contradict_itself(spark, tmp_path):
     repeated = write_lines(tmp_path / "repeated.csv", "alias,canonical", "森,森の党", "森,森の党")
     assert rows_of(read_aliases(spark, repeated)) == [("森", "森の党")]

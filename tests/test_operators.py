@@ -1,6 +1,7 @@
 """The distributed algorithms against brute force in plain Python."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import permutations
@@ -14,7 +15,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.groups import HOT_GROUP_ROWS_SETTING, Groups, Position, Previous, Rank, Totals
 from tallyhouse.operators.meetings import party_meetings
 from tallyhouse.operators.merging import thin_out_copies
-from tests.support import assert_same_rows, column_of, fact, facts_frame, frame, rows_of, setting
+from tests.support import assert_same_rows, column_of, fact, facts_frame, frame, plan_of, rows_of, setting
 
 
 @pytest.mark.parametrize("hot_rows", [1, 20, 10**6], ids=["all hot", "some hot", "none hot"])
@@ -80,6 +81,12 @@ def test_components_of_chains_stars_and_random_graphs(spark):
     assert all(label in nodes for label, nodes in found.items())
 
 
+def test_a_long_chain_does_not_blow_up_the_optimizers_size_estimate(spark):
+    labels = connected_components(spark.range(5_000).selectExpr("id AS source", "id + 1 AS target"))
+    assert column_of(labels.groupBy("component").count(), "count") == [5_001]
+    assert not re.search(r"sizeInBytes=[\d.]+E\+\d{4}", plan_of(labels, "cost"))
+
+
 def test_meetings_in_a_huge_contest_equal_a_count_of_all_pairs(spark):
     chance = random.Random(6)
     runners = [(chance.choice("VWXYZ"), chance.choice([50, chance.randrange(-5, 400)])) for _ in range(600)]

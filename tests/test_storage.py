@@ -11,7 +11,7 @@ from tallyhouse.sources import catalog
 from tallyhouse.sources.files import NumberedFolders
 from tallyhouse.sources.results import FORMATS, ResultFolder
 from tallyhouse.sources.tables import KeyedTable, LoadId, StoredTable
-from tests.support import column_of, fact, facts_frame, failing, frame, plan_of, rows_of, stop_at
+from tests.support import column_of, fact, facts_frame, failing, frame, plan_of, rows_of, stop_at, write_parquet
 
 
 @pytest.fixture
@@ -98,6 +98,27 @@ def test_a_fresh_catalog_finds_the_table_again(spark, table):
     assert names_in(StoredTable(spark, table.name, FACTS, create=False)) == "acx"
 
 
+def test_adopted_rows_can_be_changed_while_their_files_stay_as_they_are(spark, namespace, tmp_path):
+    original = tmp_path / "original.parquet"
+    write_parquet(original, [fact(2021, "13-01", "a"), fact(2024, "13-01", "b"), fact(None, None, "c")], FACTS)
+    content = original.read_bytes()
+    table = StoredTable(spark, f"{namespace}.districts", FACTS)
+    table.adopt(str(original))
+    table.append(one(spark, 2021, "d"))
+    assert names_in(table) == "abcd"
+
+    table.replace_years(one(spark, 2024, "x"), [2024])
+    spark.sql(f"DROP VIEW {table.name}")
+    spark.sql(f"DROP TABLE {table.name}_adopted")
+    assert names_in(StoredTable(spark, table.name, FACTS, create=False)) == "acdx"
+
+    table.replace(table.read().where("name != 'a'"))
+    assert names_in(table) == "cdx"
+    assert original.read_bytes() == content
+    with pytest.raises(ValueError, match="only a new table"):
+        table.adopt(str(original))
+
+
 def test_a_keyed_table_shows_the_last_version_through_compactions(spark, namespace):
     schema = struct_of(name=TEXT, size=WHOLE)
     table = KeyedTable(spark, f"{namespace}.sizes", schema, ["name"], shown="size > 0", max_loads=2)

@@ -113,6 +113,11 @@ def test_a_downward_correction_can_cost_both_places_and_remove_a_contest(feed):
     assert leaders() == [("B", "C", 5, hour(2))]
 
 
+def test_a_small_batch_is_stored_as_one_file_however_many_state_stores_there_are(feed):
+    feed.send(*(record(number, 1, f"n{number}", 5) for number in range(50)))
+    assert len(feed.run(results.start_deduplication).inputFiles()) == 1
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed):
     before = spark.conf.getAll
     feed.send(record(1, 1, "A", 50))

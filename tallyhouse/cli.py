@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -55,6 +56,7 @@ _ARGUMENTS = {
     "--limit": {"type": int, "help": "number of rows, for reports of the top few"},
     "--seed": {"type": int, "default": 0, "help": "the same seed draws the same contests"},
     "--aliases": {"help": "CSV file with the header alias,canonical, in place of the built-in party aliases"},
+    "--align": {"action": "store_true", "help": "give each copy its dataset's columns, matched by name"},
     "--dataset": {"choices": DATASETS, "default": "districts"},
     "--write-method": {"choices": loading.WRITE_METHODS, "default": "batch"},
     "--checkpoint": {"help": "shared folder in which a streaming load records its progress"},
@@ -92,10 +94,11 @@ def _infer_schemas(spark: SparkSession, args: Namespace) -> DataFrame:
     return published_files.infer_source_schemas(*published.read_sources(spark, manifest))
 
 
-@_command("land", "manifest", "raw_folder", *_RESULT_OPTIONS)
+@_command("land", "manifest", "raw_folder", "--align", *_RESULT_OPTIONS)
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     """copy published files into the raw zone"""
-    landings = landing.land_sources(spark, published.read_manifest(spark, args.manifest), args.raw_folder)
+    manifest = published.read_manifest(spark, args.manifest)
+    landings = landing.land_sources(spark, manifest, args.raw_folder, align_columns=args.align)
     return landing.landing_report(spark, landings)
 
 
@@ -113,11 +116,12 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return publishing.export_reports(spark, args.namespace, args.folder, args.format)
 
 
-@_command("run-all", "manifest", "raw_folder", "namespace", "folder", "--aliases")
+@_command("run-all", "manifest", "raw_folder", "namespace", "folder", "--align", "--aliases")
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """land, load and export in one go"""
     manifest, lookups = published.read_manifest(spark, args.manifest), _lookups(spark, args)
-    return stages.run_all_stages(spark, manifest, args.raw_folder, args.namespace, args.folder, lookups).outputs
+    report = stages.run_all_stages(spark, manifest, args.raw_folder, args.namespace, args.folder, lookups, args.align)
+    return report.outputs
 
 
 @_command("quarantine", "raw_folder", "folder", "--dataset")
@@ -221,8 +225,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 @_command("report", "report", "namespace", *(f"--{name}" for name in _REPORT_OPTIONS), "--aliases", *_RESULT_OPTIONS)
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """run a report, audit or model on the tables of a namespace"""
-    options = {name: getattr(args, name) for name in _REPORT_OPTIONS if getattr(args, name) is not None}
-    return run_report(spark, args.report, args.namespace, _lookups(spark, args), **options)
+    return run_report(spark, args.report, args.namespace, _lookups(spark, args), **_report_options(args))
 
 
 @_command("sql", "namespace", "statement", *_RESULT_OPTIONS)
@@ -258,6 +261,10 @@ def _lookups(spark: SparkSession, args: Namespace) -> Lookups:
     return Lookups(read_aliases(spark, args.aliases), built_in.prefectures) if args.aliases else built_in
 
 
+def _report_options(args: Namespace) -> dict[str, int]:
+    return {name: getattr(args, name) for name in _REPORT_OPTIONS if getattr(args, name) is not None}
+
+
 def _fact_table(spark: SparkSession, args: Namespace) -> StoredTable:
     return StoredTable(spark, args.table, FACTS, create=False)
 
@@ -280,7 +287,12 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
         command.set_defaults(save=None)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if args.command == "report":
+        report, _ = REPORTS[args.report]
+        if unknown := _report_options(args).keys() - inspect.signature(report).parameters.keys():
+            parser.error(f"{args.report} does not take --{min(unknown)}")
+    return args
 
 
 def run(spark: SparkSession, args: Namespace) -> None:

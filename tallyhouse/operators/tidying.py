@@ -19,6 +19,8 @@ PUBLISHED_MISSING_WORDS = (
     *("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>"),
     *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )
+# Fields that some published files have under another name.
+OTHER_HEADER_NAMES = {"vshare": "votshare"}
 
 
 def tidy(rows: DataFrame, tags: Mapping[str, str | int]) -> DataFrame:
@@ -53,6 +55,12 @@ def distinct_names(names: Sequence[str], reserved: Sequence[str] = ()) -> list[s
     return result
 
 
+def positions_in_header(fields: Sequence[str], header: Sequence[str]) -> list[int]:
+    """Where each field first stands in ``header``, under its own name or else its other; -1 if nowhere."""
+    names = [field if field in header else OTHER_HEADER_NAMES.get(field) for field in fields]
+    return [header.index(name) if name in header else -1 for name in names]
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the array ``fields``, with null for each field that is marked as missing.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_fields import header_names
 from tallyhouse.operators import tidying
-from tallyhouse.schema import TEXT, WHOLE, struct_of
+from tallyhouse.schema import DATASETS, TEXT, WHOLE, struct_of
 from tallyhouse.session import small_frame
 from tallyhouse.sources import published, raw_zone
 from tallyhouse.sources.files import Location
@@ -63,12 +63,16 @@ def land_sources(
     manifest: Sequence[Source],
     raw_folder: str,
     run_time: datetime | None = None,
+    align_columns: bool = False,
     concurrent_sources: int = 8,
 ) -> list[Landing]:
     """Land every source of ``manifest`` as a new version in ``raw_folder``.
 
     A source that fails is logged and leaves no landed file; the others still land. Each source is
     one pass without a shuffle, spread over as many tasks as the file has blocks.
+
+    A copy keeps its source's columns. With ``align_columns``, that of a known dataset gets the
+    dataset's own columns instead, matched by name, so that it loads whatever the source's layout.
     """
     zone = Location(spark, raw_folder)
     names = _unused_names([(source.election_year, source.data_type) for source in manifest], zone, run_time)
@@ -78,7 +82,7 @@ def land_sources(
         identity = (source.source_id, source.election_year, source.data_type)
         try:
             with zone.drafts() as drafts:
-                rows, columns = _write_copy(spark, source, (drafts / name).path)
+                rows, columns = _write_copy(spark, source, (drafts / name).path, align_columns)
                 (drafts / name).move_to(zone / name)
         except (UnreadableSource, PySparkException, Py4JJavaError, OSError) as error:
             log.error("source %s failed: %s", source.path, error)
@@ -116,7 +120,7 @@ def _unused_names(tags: Sequence[tuple[int, str]], zone: Location, run_time: dat
     return names
 
 
-def _write_copy(spark: SparkSession, source: Source, path: str) -> tuple[int, int]:
+def _write_copy(spark: SparkSession, source: Source, path: str, align_columns: bool) -> tuple[int, int]:
     """Write the tidied copy, checking the lines on the way; return its row and column counts."""
     if not published.is_available(spark, source):
         raise UnreadableSource("the file does not exist")
@@ -124,13 +128,17 @@ def _write_copy(spark: SparkSession, source: Source, path: str) -> tuple[int, in
     names = header and header[0]
     if not names:
         raise UnreadableSource("the header is missing or is not well-formed CSV")
+    kept_names, positions = names, range(len(names))
+    if align_columns and source.data_type in DATASETS:
+        kept_names = DATASETS[source.data_type].published_fields
+        positions = tidying.positions_in_header(kept_names, names)
 
     read, written = Observation(), Observation()
     table = (
         tidying.with_fields(published.source_lines(spark, source))
         .observe(read, F.expr(f"count_if(fields IS NULL OR array_size(fields) > {len(names)}) AS bad_lines"))
-        .selectExpr(*(f"get(fields, {index})" for index in range(len(names))))
-        .toDF(*names)
+        .selectExpr(*(f"get(fields, {index})" for index in positions))
+        .toDF(*kept_names)
     )
     copy = tidying.tidy(table, {"data_type": source.data_type, "election_year": source.election_year})
     copy.observe(written, F.count("*").alias("rows")).write.options(**CSV_WRITE_OPTIONS).csv(path)

@@ -59,6 +59,15 @@ def load_pr_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(Workspace(spark, data_dir), PR_CANDIDATES).read()
 
 
+def load_aligned_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the published district files with their columns matched by name, and load them."""
+    workspace = Workspace(spark, data_dir)
+    manifest = [source for source in workspace.restore_sources() if source.data_type == DISTRICTS.name]
+    landing.land_sources(spark, manifest, workspace.raw_folder, align_columns=True)
+    pattern = raw_zone.file_pattern(workspace.raw_folder)
+    return loading.load(spark, pattern, workspace.name(DISTRICTS.name), lookups=workspace.lookups).table.read()
+
+
 def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed district files, then mend the rejected lines; return the rows recovered."""
     workspace = Workspace(spark, data_dir)

@@ -40,10 +40,11 @@ def run_all_stages(
     namespace: str,
     results_folder: str,
     lookups: Lookups | None = None,
+    align_columns: bool = False,
 ) -> RunReport:
     """Land the manifest, load the district files that this run landed, and export the reports."""
     fact_table = catalog.qualified(namespace, DISTRICTS.name)
-    landings = land_sources(spark, manifest, raw_folder)
+    landings = land_sources(spark, manifest, raw_folder, align_columns=align_columns)
     landed = [escape_glob(one.path) for one in landings if one.path and one.data_type == DISTRICTS.name]
     loaded = load(spark, landed, fact_table, lookups=lookups)
     outputs = export_reports(spark, namespace, results_folder)

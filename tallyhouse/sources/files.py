@@ -32,6 +32,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names inside this folder; none if it does not exist."""
         if not self.exists():
@@ -42,7 +45,7 @@ class Location:
     def drafts(self) -> Iterator[Location]:
         """A new hidden subfolder for unfinished output, removed with whatever is left in it."""
         folder = self / f"_drafts_{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
+        folder.create_folder()
         try:
             yield folder
         finally:

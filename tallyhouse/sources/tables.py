@@ -126,6 +126,7 @@ class StoredTable:
         """Add ``rows`` and return their load number, or None if ``load_id`` was taken before."""
         if load_id and self.has_taken(load_id):
             return None
+        self._prepare_append()
         load_no, contents = self._write(rows), self._contents()
         self._publish(load_no, contents, load_id)
         return load_no
@@ -140,6 +141,7 @@ class StoredTable:
         """
         if load_id and self.has_taken(load_id):
             return
+        self._prepare_append()
         load_no = self._folders.next_number()
         folder = self._folders.folder(load_no)
         rows.selectExpr(
@@ -177,6 +179,9 @@ class StoredTable:
         unused = (n for n in self._folders.numbers() if n < contents.first_load or n in contents.abandoned)
         return [self._folders.folder(number).path for number in unused]
 
+    def _prepare_append(self) -> None:
+        """Upkeep that is due before more rows are added. A plain table needs none."""
+
     def _view(self, contents: _Contents) -> str:
         loaded = self._query(contents.condition())
         adopted = f"SELECT * FROM {self._adopted} WHERE {contents.adopted_condition()}"
@@ -194,6 +199,7 @@ class StoredTable:
     def _register(self) -> None:
         contents = self._contents()
         if not self.spark.catalog.tableExists(self.name):
+            self._folders.root.create_folder()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._all_loads} ({self.schema.toDDL()}, load_no BIGINT)"
                 f" USING parquet PARTITIONED BY ({', '.join(['load_no', *self._partition_columns()])})"
@@ -256,12 +262,19 @@ class KeyedTable(StoredTable):
         self._shown, self._max_loads = shown, max_loads
         super().__init__(spark, name, schema)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
+    def read_last_upsert(self, spark: SparkSession) -> DataFrame:
+        """The rows of the latest write, in the session ``spark``; each stream has its own."""
+        return spark.table(self._all_loads).where(f"load_no = {self._contents().last_load}").select(*self.schema.names)
+
+    def read_matching(self, keys: DataFrame, before_last_upsert: bool = False) -> DataFrame:
         """The rows that agree with one of ``keys``, whose columns are all or part of the key.
 
         Only the elections among the keys are scanned, and only the matching versions are ranked.
         """
-        versions = keys.sparkSession.table(self._all_loads).where(self._contents().condition())
+        contents = self._contents()
+        versions = keys.sparkSession.table(self._all_loads).where(contents.condition())
+        if before_last_upsert:
+            versions = versions.where(f"load_no < {contents.last_load}")
         if _YEAR in keys.columns:
             versions = versions.where(in_years(years_of(keys)))
         # Spreading the matches by their whole key leaves Spark free to split a hot part of it in the join.
@@ -269,8 +282,8 @@ class KeyedTable(StoredTable):
         newest = first_per_key(matching, self._key, [F.desc(name) for name in self._order])
         return newest.where(self._shown).select(*self.schema.names)
 
-    def _publish(self, load_no: int, contents: _Contents, load_id: LoadId | None) -> None:
-        super()._publish(load_no, contents, load_id)
+    def _prepare_append(self) -> None:
+        contents = self._contents()
         if contents.last_load - contents.first_load >= self._max_loads:
             self.compact()
 

@@ -20,6 +20,8 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost an extra lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Every batch commits one store per shuffle partition, of which a cluster has thousands.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}

@@ -60,13 +60,11 @@ def start_party_tally(
     candidates = current_records_table(spark, f"{table_name}_candidates", figures)
 
     def write_batch(batch: DataFrame, load_id: LoadId) -> None:
-        with runner.cached(_newest_records(batch, lookups, candidates)) as arrived:
-            before = candidates.read_matching(arrived.select(*CANDIDATE_KEY))
-            after = current_records(before.unionByName(arrived))
-            changes = _contributions(after, 1).unionByName(_contributions(before, -1))
-            # The tally goes first: a retry of the batch must still find the records it replaces.
-            tally.replace(_add_up(tally.read().unionByName(changes)), load_id)
-            candidates.append(arrived, load_id)
+        arrived = _store_newest(batch, lookups, candidates, load_id)
+        before = candidates.read_matching(arrived.select(*CANDIDATE_KEY), before_last_upsert=True)
+        after = current_records(before.unionByName(arrived))
+        changes = _contributions(after, 1).unionByName(_contributions(before, -1))
+        tally.replace(_add_up(tally.read().unionByName(changes)), load_id)
 
     return runner.start(records, write_batch, options)
 
@@ -80,16 +78,17 @@ def start_contest_leaders(
     candidates = current_records_table(spark, f"{table_name}_candidates", ["party_normalized", "votes"])
 
     def write_batch(batch: DataFrame, load_id: LoadId) -> None:
-        with runner.cached(_newest_records(batch, lookups, candidates)) as arrived:
-            candidates.append(arrived, load_id)
-            with runner.cached(candidates.read_matching(arrived.select(*CONTEST_KEY).distinct())) as touched:
-                leaders.append(_leaders(touched), load_id)
+        contests = _store_newest(batch, lookups, candidates, load_id).select(*CONTEST_KEY).distinct()
+        with runner.cached(contests), runner.cached(candidates.read_matching(contests)) as touched:
+            leaders.append(_leaders(touched), load_id)
 
     return runner.start(records, write_batch, options)
 
 
-def _newest_records(batch: DataFrame, lookups: Lookups, table: KeyedTable) -> DataFrame:
-    return current_records(accepted(conform_keyed(batch, lookups))).select(*table.schema.names)
+def _store_newest(batch: DataFrame, lookups: Lookups, candidates: KeyedTable, load_id: LoadId) -> DataFrame:
+    """Upsert each candidate's newest record of the batch, unless an earlier attempt did; return those records."""
+    candidates.append(current_records(accepted(conform_keyed(batch, lookups))), load_id)
+    return candidates.read_last_upsert(batch.sparkSession)
 
 
 def _contributions(current: DataFrame, sign: int) -> DataFrame:

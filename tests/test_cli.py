@@ -89,3 +89,10 @@ def test_every_report_is_given_the_tables_that_it_asks_for():
     for report, inputs in REPORTS.values():
         required = [p.name for p in inspect.signature(report).parameters.values() if p.default is p.empty]
         assert tuple(tables.get(name, name) for name in required) == inputs
+
+
+def test_an_option_that_a_report_lacks_is_refused_before_spark_starts(capsys):
+    assert cli.parse(["report", "closest_contests", "elections", "--year", "2021"]).year == 2021
+    with pytest.raises(SystemExit):
+        cli.parse(["report", "winner_ages", "elections", "--year", "2021"])
+    assert "winner_ages does not take --year" in capsys.readouterr().err

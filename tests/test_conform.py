@@ -47,7 +47,8 @@ def test_flags_may_be_numbers_or_text(spark):
 
 
 def test_missing_words_are_matched_exactly(spark):
-    table = frame(spark, "a string, b string, c string, d string, e string, f int", [("NA", "nan", "", "None", "na", 0)])
+    words = ("NA", "nan", "", "None", "na", 0)
+    table = frame(spark, "a string, b string, c string, d string, e string, f int", [words])
     assert rows_of(cleaning.null_missing_words(table, table.columns)) == [(None, None, None, None, "na", 0)]
 
 

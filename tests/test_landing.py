@@ -43,6 +43,17 @@ def test_a_file_can_be_read_with_inferred_types_and_any_table_can_be_landed(spar
     )
 
 
+def test_aligning_reorders_renames_adds_and_drops_columns(spark, tmp_path):
+    path = write_lines(tmp_path / "a.csv", "votes,remark,votshare,party,votes", "7,x,1.5,森,8", ",only a remark")
+    manifest = [Source(1, 2024, "pr_parties", path), Source(2, 2024, "unknown", path)]
+    aligned, unknown = land_sources(spark, manifest, str(tmp_path / "raw"), align_columns=True)
+    assert landed_copy(aligned.path) == (
+        ["block", "party", "votes", "vshare", "pr_wins", "data_type", "election_year"],
+        [["", "森", "7", "1.5", "", "pr_parties", "2024"]],
+    )
+    assert (unknown.rows_landed, unknown.columns_landed) == (2, 7)
+
+
 def test_a_large_source_is_landed_by_many_tasks(spark, tmp_path):
     source = Source(1, 2024, "pr_parties", write_lines(tmp_path / "large.csv", "n", *map(str, range(1000))))
     with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):

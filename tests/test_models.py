@@ -162,19 +162,27 @@ def test_forecasts_beat_equal_chances_without_seeing_the_results(spark, medium_d
     assert contests.sum().to_numpy() == pytest.approx(total)
     assert table.predicted.between(0, total).all()
     assert forecast.error == pytest.approx(((table.predicted - actual).abs() ** power).mean())
-    assert forecast.baseline_error == pytest.approx(((total / contests.transform("size") - actual).abs() ** power).mean())
+    even = total / contests.transform("size")
+    assert forecast.baseline_error == pytest.approx(((even - actual).abs() ** power).mean())
     assert forecast.error <= bar * forecast.baseline_error
 
-    hidden = {name: F.expr(f"IF(election_year < 2024, {name}, NULL)") for name in ("votes", "vshare", "win_smd", "win_pr")}
+    results = ("votes", "vshare", "win_smd", "win_pr")
+    hidden = {name: F.expr(f"IF(election_year < 2024, {name}, NULL)") for name in results}
     blind = predict(facts.withColumns(hidden).repartition(3))
     assert blind.error is None
-    assert {row[:2]: row[4] for row in rows_of(blind.candidates)} == table.set_index(["code", "name"]).predicted.to_dict()
+    with_results = table.set_index(["code", "name"]).predicted.to_dict()
+    assert {row[:2]: row[4] for row in rows_of(blind.candidates)} == with_results
 
 
 @pytest.mark.parametrize("past", [0, 1, 2])
-@pytest.mark.parametrize(("predict", "total"), [(forecasts.predict_district_winners, 1), (forecasts.predict_vote_share, 100)])
+@pytest.mark.parametrize(
+    ("predict", "total"), [(forecasts.predict_district_winners, 1), (forecasts.predict_vote_share, 100)]
+)
 def test_forecasts_cope_with_next_to_no_history(spark, predict, total, past):
-    history = [fact(2021, "13-01", "a", "X", win_smd=True, vshare=70.0), fact(2021, "13-01", "b", win_smd=False, vshare=1e9)]
+    history = [
+        fact(2021, "13-01", "a", "X", win_smd=True, vshare=70.0),
+        fact(2021, "13-01", "b", win_smd=False, vshare=1e9),
+    ]
     rows = [*history[:past], fact(2024, "13-01", "c", "new"), fact(2024, "13-01", "d"), fact(2024, "13-02", "e", "X")]
     predicted = {row[1]: row[4] for row in rows_of(predict(facts_frame(spark, rows)).candidates)}
     assert predicted == {"c": total / 2, "d": total / 2, "e": total}
@@ -188,7 +196,8 @@ def test_planted_errors_are_flagged_and_a_national_swing_is_not(spark):
         voters = chance.randrange(100_000, 500_000)
         for year, turnout in {2012: 0.06, 2014: 0.05, 2017: 0.05, 2021: 0.06, 2024: 0.02}.items():
             vote_slip, voter_slip = slips.get((year, number), (1, 1))
-            rows.append(fact(year, f"13-{number}", "a", votes=int(voters * turnout * chance.gauss(1, 0.04) * vote_slip)))
+            votes = int(voters * turnout * chance.gauss(1, 0.04) * vote_slip)
+            rows.append(fact(year, f"13-{number}", "a", votes=votes))
             register.append((year, f"13-{number}", voters * voter_slip))
     rows.append(fact(2024, "13-new", "a", votes=11))
     register.append((2024, "13-new", 10))

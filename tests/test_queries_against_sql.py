@@ -7,7 +7,8 @@ import pytest
 from tallyhouse import crosscheck
 from tallyhouse.named_queries import QUERIES
 from tallyhouse.operators.groups import HOT_GROUP_ROWS_SETTING
-from tests.support import assert_same_rows, rows_of, run_sql, setting
+from tallyhouse.sources import snapshot
+from tests.support import assert_same_rows, rows_of, run_sql, setting, write_parquet
 
 CHECKED = [name for name in QUERIES if name in crosscheck.names()]
 
@@ -75,3 +76,11 @@ def test_on_odd_rows(on_odd_rows, odd_dir, name):
 @pytest.mark.parametrize("name", WINDOWED)
 def test_with_many_groups_treated_as_hot(with_hot_groups, odd_dir, name):
     assert_matches_sql(with_hot_groups[name], odd_dir, name)
+
+
+def test_every_query_copes_with_empty_tables(spark, tmp_path):
+    for table, schema in snapshot.TABLES.items():
+        write_parquet(tmp_path / f"{table}.parquet", [], schema)
+    results = run_together(spark, str(tmp_path), QUERIES)
+    sizes = {name: len(result.result()[1]) for name, result in results.items()}
+    assert {name: size for name, size in sizes.items() if size} == {"export_reports": 6, "load_row_count": 1}

@@ -69,7 +69,8 @@ def test_the_comparison_never_matches_rows_without_a_party(facts):
     assert column_of(compared, "winners_2024") == [2, 1, 1, 0, 0, 0]
     assert_same_rows(
         rows_of(compared, "party_normalized", "seat_change_pct", "vote_change_pct"),
-        [("X", 0.0, 37.5), ("W", -100.0, -100.0), (None, None, -100.0), *((new, None, None) for new in ("Y", "Z", None))],
+        [("X", 0.0, 37.5), ("W", -100.0, -100.0), (None, None, -100.0)]
+        + [(new, None, None) for new in ("Y", "Z", None)],
     )
     assert "votes_2017" in reports.election_comparison(facts, 2017, 2021).columns
 

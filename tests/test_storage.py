@@ -128,6 +128,17 @@ def test_a_keyed_table_shows_the_last_version_through_compactions(spark, namespa
     assert len(table.superseded_folders()) == 3
 
 
+def test_the_last_upsert_and_what_it_replaced_stay_readable_when_a_compaction_is_due(spark, namespace):
+    schema = struct_of(name=TEXT, size=WHOLE)
+    table = KeyedTable(spark, f"{namespace}.sizes", schema, ["name"], max_loads=1)
+    for rows in ([("a", 1), ("b", 1)], [("a", 2)], [("a", 3)]):
+        table.append(frame(spark, schema.toDDL(), rows))
+    last = table.read_last_upsert(spark)
+    assert table.superseded_folders()
+    assert rows_of(last) == [("a", 3)]
+    assert rows_of(table.read_matching(last.select("name"), before_last_upsert=True)) == [("a", 2)]
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_saved_results_are_read_back_exactly(spark, tmp_path, file_format):
     rows = [(" 𠮷田, \"x\"\\ ", 0.1), ("", None), (None, -1e30), ("two\nlines", 2.0), ("#null", 3.0)]

@@ -51,7 +51,8 @@ def test_repair_keeps_one_whole_row_per_result(table):
 
 def test_only_unseen_results_are_appended_even_after_a_stop(spark, table, lookups):
     nulls = {"record_id": 4, "landed_at": None}
-    records = records_frame(spark, [record(1, 0, "A", 100), record(3, 0, "A", 5, age=2), record(2, 9, "A", 5, age=1), nulls])
+    counts = [record(1, 0, "A", 100), record(3, 0, "A", 5, age=2), record(2, 9, "A", 5, age=1)]
+    records = records_frame(spark, [*counts, nulls])
     with stop_at(NumberedFolders, "finish"):
         upkeep.append_new_results(table, records, lookups)
     assert rows_of(upkeep.append_new_results(table, records, lookups), "votes", "age") == [(5, 1)]

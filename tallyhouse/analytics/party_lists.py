@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, is_true, percent
-from tallyhouse.operators.candidacies import candidacies, candidacies_by_contest, list_tallies
+from tallyhouse.operators.candidacies import candidacies, candidacies_by_contest, list_tallies, list_tallies_by_block
 from tallyhouse.operators.enrichment import resolve_alias, with_block
 from tallyhouse.operators.groups import Groups, Rank, Totals
 from tallyhouse.schema import BLOCK_KEY, CANDIDATE_KEY, PARTY_KEY
@@ -15,13 +15,11 @@ from tallyhouse.session import checkpoint
 
 def pr_block_support(pr_parties: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each party's share of a block's list votes, and its change since it last stood there."""
-    parties_of_block = Window.partitionBy(*BLOCK_KEY)
+    tallies, blocks = list_tallies_by_block(pr_parties, aliases)
     over_time = Window.partitionBy("block", "party_normalized").orderBy("election_year")
     return (
-        list_tallies(pr_parties, aliases)
-        # A block has one tally per party and election, and this one shuffle serves both windows.
-        .repartition("block")
-        .withColumn("support_pct", percent("votes", F.sum("votes").over(parties_of_block)))
+        blocks.annotate(tallies, Totals(block_votes=F.sum("votes")))
+        .select(*tallies.columns, percent("votes", "block_votes").alias("support_pct"))
         .withColumns(
             {
                 "previous_year": F.lag("election_year").over(over_time),

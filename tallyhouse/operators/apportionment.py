@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.groups import Groups, Position, Totals
+
 
-def with_dhondt_seats(tallies: DataFrame, area: Sequence[str], party: str, seats: str) -> DataFrame:
+def with_dhondt_seats(tallies: DataFrame, areas: Groups, party: str, seats: str) -> DataFrame:
     """Add ``due_seats`` to a table with one row per area and party.
 
     ``seats`` names the column that holds the area's number of seats. The largest quotients
@@ -19,25 +19,19 @@ def with_dhondt_seats(tallies: DataFrame, area: Sequence[str], party: str, seats
     least ``floor(f * S)`` and at most ``floor(f * (S + P))``. Only the quotients between those
     bounds are ranked, which makes at most two per party on average, however many seats there are.
     """
-    in_area = Window.partitionBy(*area)
     votes = F.when(F.col("votes") > 0, F.col("votes"))
     share_of = "IF(votes > 0, CAST(votes AS DECIMAL(19, 0)) * ({}) DIV area_votes, 0)".format
-    bounded = (
-        tallies.withColumns(
-            {"area_votes": F.sum(votes).over(in_area), "parties": F.count(votes).over(in_area)}
-        )
-        .withColumns(
-            {"sure": F.expr(share_of(seats)), "most": F.expr(share_of(f"{seats} + parties"))}
-        )
-        .withColumn("open_seats", F.col(seats) - F.sum("sure").over(in_area))
+    bounded = areas.annotate(tallies, Totals(area_votes=F.sum(votes), parties=F.count(votes))).withColumns(
+        {"sure": F.expr(share_of(seats)), "most": F.expr(share_of(f"{seats} + parties"))}
+    )
+    quotients = (
+        areas.annotate(bounded, Totals(sure_seats=F.sum("sure")))
+        .withColumn("divisor", F.explode_outer(F.expr("IF(most > sure, sequence(sure + 1, most), NULL)")))
+        .withColumn("quotient", F.col("votes").cast("decimal(38, 19)") / F.col("divisor"))
     )
-    quotient = F.col("votes").cast("decimal(38, 19)") / F.col("divisor")
-    turn = F.row_number().over(in_area.orderBy(quotient.desc_nulls_last(), F.desc("votes"), party))
+    taken = F.isnotnull("divisor") & (F.col("turn") <= F.col(seats) - F.col("sure_seats"))
     return (
-        bounded.withColumn(
-            "divisor", F.explode_outer(F.expr("IF(most > sure, sequence(sure + 1, most), NULL)"))
-        )
-        .withColumn("taken", F.col("divisor").isNotNull() & (turn <= F.col("open_seats")))
+        areas.annotate(quotients, Position("turn", [F.desc("quotient"), F.desc("votes"), party]))
         .groupBy(*tallies.columns)
-        .agg((F.max("sure") + F.count_if("taken")).alias("due_seats"))
+        .agg((F.max("sure") + F.count_if(taken)).alias("due_seats"))
     )

@@ -69,3 +69,10 @@ def list_tallies(pr_parties: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per year, block and canonical party, with its greatest stored votes and seats."""
     resolved = resolve_alias(pr_parties, aliases, "party", "party_normalized")
     return _merge_copies(resolved, [*BLOCK_KEY, "party_normalized"], ["votes", "pr_wins"])
+
+
+def list_tallies_by_block(pr_parties: DataFrame, aliases: DataFrame) -> tuple[DataFrame, Groups]:
+    """The :func:`list_tallies`, and their blocks for comparing each with the other lists."""
+    placed = pr_parties.where(all_present(*BLOCK_KEY))
+    blocks = Groups(placed, BLOCK_KEY)
+    return list_tallies(blocks.cluster(placed), aliases), blocks

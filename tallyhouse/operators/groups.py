@@ -14,15 +14,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, named, or_zero
 from tallyhouse.schema import year_last
 from tallyhouse.session import checkpoint, small_frame
 
+# A group is hot from the number of rows that this setting gives. Without it, a group must reach both
+# a least size and a part of one shuffle task's rows, because spreading costs more than a small excess.
 HOT_GROUP_ROWS_SETTING = "spark.tallyhouse.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 20_000
+LEAST_HOT_GROUP_ROWS = 20_000
+_HOT_TASK_SHARE = 0.5
 # Bounds every broadcast below. A group outside this many largest ones has under 0.01% of the rows.
 MAX_HOT_GROUPS = 10_000
 
@@ -117,7 +120,7 @@ class Rank:
 class Position:
     """Each row's number in its group, from 1, by ``order``, which must leave no ties."""
 
-    def __init__(self, name: str, order: Sequence[str]) -> None:
+    def __init__(self, name: str, order: Sequence[Column | str]) -> None:
         self._name, self._order = name, order
 
     def for_ordinary(self, rows: DataFrame, group: WindowSpec) -> DataFrame:
@@ -155,22 +158,24 @@ class Previous:
 def _find_hot_groups(keys: DataFrame) -> DataFrame | None:
     """The most frequent rows of ``keys`` as structs, judged from a sample; None if none is hot."""
     spark = keys.sparkSession
-    hot_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    chosen_rows = spark.conf.get(HOT_GROUP_ROWS_SETTING, None)
+    hot_rows = int(chosen_rows or LEAST_HOT_GROUP_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
-    hot = (
-        keys.sample(fraction=fraction, seed=0)
-        .groupBy(*keys.columns)
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .drop("count")
-        .take(MAX_HOT_GROUPS)
-    )
+    sample = keys.sample(fraction=fraction, seed=0).select(F.struct(*keys.columns).alias(_GROUP))
+    # The rollup puts the size of the whole sample first, under a null group.
+    sizes = sample.rollup(_GROUP).count().where(F.col("count") >= hot_rows * fraction)
+    largest = sizes.orderBy(F.desc("count"), F.isnotnull(_GROUP)).take(1 + MAX_HOT_GROUPS)
+    least = 0 if chosen_rows or not largest else _HOT_TASK_SHARE * largest[0]["count"] / _shuffle_partitions(spark)
+    hot = [group for group, size in largest[1:] if size >= least]
     if not hot:
         return None
     return small_frame(spark, hot, keys.schema).select(F.struct(*keys.columns).alias(_GROUP))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -187,8 +192,7 @@ def _slice_in_order(
     Also returns the window inside a slice and the window across a group's slices. The checkpoint
     fixes the sampled cut points, so that all later readers see the same slices.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = rows.repartitionByRange(slices, _GROUP, *order)
+    in_order = rows.repartitionByRange(_shuffle_partitions(rows.sparkSession), _GROUP, *order)
     return (
         checkpoint(in_order.withColumn(_SLICE, F.spark_partition_id())),
         Window.partitionBy(_GROUP, _SLICE).orderBy(*order),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, is_true, or_zero, percent
 from tallyhouse.functions.text import without_white_space
 from tallyhouse.operators.apportionment import with_dhondt_seats
-from tallyhouse.operators.candidacies import candidacies, candidacies_by_contest, list_tallies
+from tallyhouse.operators.candidacies import candidacies, candidacies_by_contest, list_tallies, list_tallies_by_block
 from tallyhouse.operators.enrichment import resolve_alias, with_block
 from tallyhouse.operators.groups import Groups, Position, Totals, clustered
 from tallyhouse.schema import BLOCK_KEY, CANDIDATE_KEY, CONTEST_KEY
@@ -83,13 +83,11 @@ def pr_seat_audit(pr_parties: DataFrame, aliases: DataFrame) -> DataFrame:
 
     A gap is either a faulty record or a list that ran out of candidates and passed seats on.
     """
-    tallies = (
-        list_tallies(pr_parties, aliases)
-        .withColumn("reported_seats", F.greatest("pr_wins", F.lit(0)))
-        .withColumn("block_seats", F.sum("reported_seats").over(Window.partitionBy(*BLOCK_KEY)))
-    )
+    tallies, blocks = list_tallies_by_block(pr_parties, aliases)
+    tallies = tallies.withColumn("reported_seats", F.greatest("pr_wins", F.lit(0)))
+    tallies = blocks.annotate(tallies, Totals(block_seats=F.sum("reported_seats")))
     return (
-        with_dhondt_seats(tallies, BLOCK_KEY, "party_normalized", "block_seats")
+        with_dhondt_seats(tallies, blocks, "party_normalized", "block_seats")
         .select(*BLOCK_KEY, "party_normalized", "votes", "reported_seats", "due_seats")
         .withColumn("seat_gap", F.col("reported_seats") - F.col("due_seats"))
         .where("seat_gap != 0")

@@ -28,14 +28,15 @@ def unmapped_parties(records: DataFrame, aliases: DataFrame) -> DataFrame:
     written, listed = F.length("written"), F.length("listed")
     # The difference in length is a cheap lower bound of the distance, and rules out very long texts.
     near = (F.abs(written - listed) * 3 <= F.greatest(written, listed)) & (distance * 3 <= F.greatest(written, listed))
-    match = F.when(near, F.struct(distance.alias("distance"), F.col("canonical").alias("suggestion")))
-    return (
+    suggestions = (
         _by_character(unknown, "written")
-        .join(_by_character(known, "listed").drop("party"), "character", "left")
+        .join(_by_character(known, "listed").drop("party"), "character")
+        .where(near)
         .groupBy("party", "records")
-        .agg(F.min(match).alias("best"))
-        .select("party", "records", "best.suggestion", "best.distance")
+        .agg(F.min(F.struct(distance.alias("distance"), F.col("canonical").alias("suggestion"))).alias("best"))
     )
+    suggested = unknown.join(suggestions, ["party", "records"], "left")
+    return suggested.select("party", "records", "best.suggestion", "best.distance")
 
 
 def _by_character(parties: DataFrame, name: str) -> DataFrame:

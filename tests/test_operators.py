@@ -56,6 +56,11 @@ def test_a_hot_group_is_found_unaided_and_numbered_by_many_tasks(spark):
     assert max(sizes) < 25_000
 
 
+def test_large_groups_of_even_size_keep_the_plain_window(spark):
+    table = spark.range(4_000_000).withColumn("key", F.col("id") % 100)
+    assert "Union" not in plan_of(Groups(table, ["key"]).annotate(table, Position("position", ["id"])))
+
+
 def test_thinning_keeps_every_key_and_few_copies_of_a_flood(spark):
     rows = [(None, None) if number % 3 == 0 else ("a", 2**60 + number) for number in range(3000)]
     table = frame(spark, "name string, votes bigint", [*rows, ("", None)]).coalesce(1)
@@ -101,7 +106,7 @@ def test_meetings_in_a_huge_contest_equal_a_count_of_all_pairs(spark):
 
 def seats_of(spark, tallies):
     table = frame(spark, "area int, party string, votes bigint, seats bigint", tallies)
-    seated = with_dhondt_seats(table, ["area"], "party", "seats")
+    seated = with_dhondt_seats(table, Groups(table, ["area"]), "party", "seats")
     return {(area, party): due for area, party, due in rows_of(seated, "area", "party", "due_seats")}
 
 

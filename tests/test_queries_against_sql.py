@@ -25,6 +25,8 @@ WINDOWED = [
     "stronghold_streaks",
     "list_winner_audit",
     "split_vote_losses",
+    "pr_seat_audit",
+    "pr_block_support",
 ]
 
 

@@ -33,8 +33,8 @@ def shuffles(plan):
         ("contest_integrity_audit", 1),
         ("conflicting_results", 1),
         ("seat_flips", 1),
+        ("pr_seat_audit", 1),
         ("party_head_to_head", 2),
-        ("pr_seat_audit", 2),
         ("column_profile", 2),
     ],
 )

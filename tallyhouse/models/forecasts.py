@@ -29,6 +29,7 @@ _UNKNOWN_RECORD, _UNKNOWN_WEIGHT = 0.05, 2
 # No candidate is written off entirely.
 _LEAST_SCORE = 0.002
 _RIDGE = 1e-4
+_GRID = 2.0**20
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,9 @@ def _forecast(facts: DataFrame, year: int, target: _Target) -> Forecast:
 
 def _examples(facts: DataFrame, outcome: str, label: Column) -> tuple[DataFrame, Groups, list[str]]:
     """Each candidacy with its ``label`` and features; also its contests and the features' names."""
-    mean_label = (or_zero(F.sum(label)) + _UNKNOWN_RECORD * _UNKNOWN_WEIGHT) / (F.count(label) + _UNKNOWN_WEIGHT)
-    records = facts.groupBy("party_normalized").agg(F.round(mean_label, 6).alias("record"))
+    labels = or_zero(F.sum(_summable(label)))
+    mean_label = (labels + _UNKNOWN_RECORD * _UNKNOWN_WEIGHT) / (F.count(label) + _UNKNOWN_WEIGHT)
+    records = facts.groupBy("party_normalized").agg(mean_label.alias("record"))
     record = F.greatest(F.coalesce("record", F.lit(_UNKNOWN_RECORD)), F.lit(_LEAST_SCORE))
     traits = {
         "record": record,
@@ -127,7 +129,9 @@ def _examples(facts: DataFrame, outcome: str, label: Column) -> tuple[DataFrame,
         *("party_normalized", "status", "previous", "duplicate", "endorsed", outcome),
     )
     kept = [*CANDIDATE_KEY, "party_normalized", outcome]
-    described = runners.join(broadcast_if_small(records), "party_normalized", "left").select(*kept, *named(traits))
+    described = runners.join(broadcast_if_small(records), "party_normalized", "left").select(
+        *kept, *(_summable(trait).alias(name) for name, trait in traits.items())
+    )
     means = {f"mean_{name}": F.avg(name) for name in traits}
     compared = contests.annotate(described, Totals(rivals=F.count("*"), **means))
     features = {
@@ -138,6 +142,11 @@ def _examples(facts: DataFrame, outcome: str, label: Column) -> tuple[DataFrame,
     return checkpoint(compared.select(*kept, label.alias("label"), *named(features))), contests, list(features)
 
 
+def _summable(value: Column) -> Column:
+    """``value`` on a fine binary grid, where sums are exact and so do not depend on the order of the rows."""
+    return F.rint(value * _GRID) / _GRID
+
+
 def _fit(estimator: Estimator, training: DataFrame, features: list[str]) -> Column:
     """The fitted linear predictor as an expression; a constant if there is nothing to learn from."""
     if not training.agg(F.min("label") < F.max("label")).first()[0]:

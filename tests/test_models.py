@@ -174,6 +174,17 @@ def test_forecasts_beat_equal_chances_without_seeing_the_results(spark, medium_d
     assert {row[:2]: row[4] for row in rows_of(blind.candidates)} == with_results
 
 
+def test_forecasts_for_many_small_parties_do_not_depend_on_row_order(spark):
+    chance = random.Random(9)
+    rows = [
+        fact(year, f"13-{number // 3}", f"n{number}", f"P{number % 200}", vshare=chance.randrange(10_000) / 100)
+        for year in (2017, 2021, 2024)
+        for number in range(600)
+    ]
+    forward, backward = (forecasts.predict_vote_share(facts_frame(spark, rows[::step])) for step in (1, -1))
+    assert sorted(rows_of(forward.candidates)) == sorted(rows_of(backward.candidates))
+
+
 @pytest.mark.parametrize("past", [0, 1, 2])
 @pytest.mark.parametrize(
     ("predict", "total"), [(forecasts.predict_district_winners, 1), (forecasts.predict_vote_share, 100)]

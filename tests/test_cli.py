@@ -8,7 +8,9 @@ from tallyhouse import cli
 from tallyhouse.live_reports import REPORTS
 from tallyhouse.schema import DISTRICTS, RAW_RECORDS
 from tallyhouse.sources.results import ResultFolder
-from tests.support import csv_line, fields, record, rows_of, write_lines, write_parquet
+from tests.support import HEADER, csv_line, fields, landed_line, record, rows_of, write_lines, write_parquet
+
+MANIFEST_HEADER = "source_id,election_year,data_type,path"
 
 
 @pytest.fixture
@@ -27,7 +29,7 @@ def manifest(tmp_path):
     lines = [csv_line(map(candidate.get, columns)) for candidate in candidates]
     published = write_lines(tmp_path / "districts.csv", ",".join(columns), *lines)
     entries = [f"1,2024,districts,{published}", f"2,2021,districts,{tmp_path}/missing.csv"]
-    return write_lines(tmp_path / "manifest.csv", "source_id,election_year,data_type,path", *entries)
+    return write_lines(tmp_path / "manifest.csv", MANIFEST_HEADER, *entries)
 
 
 def test_checks_before_landing(spark, tallyhouse, manifest, tmp_path):
@@ -84,6 +86,27 @@ def test_commands_that_take_landed_records(spark, tallyhouse, namespace, tmp_pat
     assert sorted(rows_of(spark.table(f"{namespace}.history"), "version", "vote_change")) == [(1, None), (2, 1)]
 
 
+def test_commands_that_recover_lines_and_codes(spark, tallyhouse, namespace, tmp_path):
+    raw, table = tmp_path / "raw", f"{namespace}.districts"
+    reordered = write_lines(tmp_path / "reordered.csv", "votes,name,district", "7,A,東京1区")
+    manifest = write_lines(tmp_path / "manifest.csv", MANIFEST_HEADER, f"1,2024,districts,{reordered}")
+    write_lines(raw / "election_2024_districts_resent.csv", HEADER, landed_line("B", 5, data_type="districts") + ",再送")
+
+    tallyhouse("run-all", manifest, raw, namespace, tmp_path / "results", "--align")
+    tallyhouse("reload-year", table, raw, 2024)
+    tallyhouse("replay", table)
+    tallyhouse("repair-codes", table)
+    tallyhouse("sample", namespace, tmp_path / "review")
+    sampled = ResultFolder(spark, str(tmp_path / "review")).read("contests")
+    assert sorted(rows_of(sampled, "name", "votes", "district_code")) == [("A", 7, "13-01"), ("B", 5, "13-01")]
+
+
+def test_a_report_on_loaded_party_lists(tallyhouse, namespace, tmp_path):
+    landed = write_lines(tmp_path / "lists.csv", "header", "北,自民,30,,1,pr_parties,2024", "北,森,10,,0,pr_parties,2024")
+    tallyhouse("load", landed, f"{namespace}.pr_parties", "--dataset", "pr_parties")
+    assert "|75.0 " in tallyhouse("report", "pr_block_support", namespace)
+
+
 def test_every_report_is_given_the_tables_that_it_asks_for():
     tables = {"facts": "districts", "aliases": "party_aliases", "prefectures": "prefecture_codes"}
     for report, inputs in REPORTS.values():

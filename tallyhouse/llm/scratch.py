@@ -1,0 +1,60 @@
+"""Intermediate tables and helper columns of jobs with many steps."""
+
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.session import shared_folder
+from tallyhouse.sources.files import Location, escape_glob
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Scratch:
+    """Named tables in the shared folder, which survive the loss of executors and last until the job ends.
+
+    Use it in a ``with`` block, and checkpoint the job's result before leaving the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._root = Location(spark, shared_folder(spark))
+        self._tables: dict[str, ExitStack] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._tables:
+            self._tables.popitem()[1].close()
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. They replace the table stored under ``name`` before."""
+        with ExitStack() as cleanup:
+            path = (cleanup.enter_context(self._root.drafts()) / name).path
+            with _shuffles_released(self.spark):
+                rows.write.parquet(path)
+            if name in self._tables:
+                self._tables[name].close()
+            self._tables[name] = cleanup.pop_all()
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files as it ends; otherwise those of all steps add up on disk."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while (name := f"_{name}") in taken:
+        pass
+    return name

@@ -61,15 +61,15 @@ def with_text_columns(
 
 
 def map_texts(
-    docs: DataFrame, compute: Callable[[pa.RecordBatch], Columns], fields: str, max_bytes: int = SLICE_BYTES
+    docs: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Columns]], fields: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """The rows, any number of them, that ``compute`` makes of each slice of ``docs``."""
+    """The rows, any number of them, that ``compute`` yields for each slice of ``docs``."""
     schema = arrow_schema(fields)
 
     def from_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], max_bytes):
-                yield pa.RecordBatch.from_pydict(compute(batch[rows]), schema)
+                yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in compute(batch[rows]))
 
     return docs.withColumn("text", whole_text()).mapInArrow(from_documents, fields)
 

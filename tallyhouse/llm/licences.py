@@ -58,7 +58,7 @@ class LicenceIndex:
     def scan(self, texts: pa.Array) -> Columns:
         """The number of words and the notices of each text."""
         found = split(texts, ALPHANUMERIC)
-        words = self._vocabulary.get_indexer(found.hashes)
+        words = self._vocabulary.get_indexer(found.hashes())
         notices: list[dict] = [{} for _ in range(len(texts))]
         for number, anchored in self._candidates(words):
             owners = np.searchsorted(found.bounds, anchored, side="right") - 1

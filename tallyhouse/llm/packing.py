@@ -68,14 +68,14 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, window: int =
     """
     encoder = Encoder(tokenizer_json)
 
-    def cut(batch: pa.RecordBatch) -> Columns:
+    def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
         ids, bounds = encoder.encode(batch["text"])
         tokens = np.diff(bounds) + 1
         counts = -(-tokens // window)
         owners = np.repeat(np.arange(len(tokens)), counts)
         starts = ranges(np.zeros_like(counts), counts) * window
         ids = np.insert(ids, bounds[1:], end_id)
-        return {
+        yield {
             "doc_id": batch["doc_id"].take(owners),
             "start": starts,
             "length": np.minimum(tokens[owners] - starts, window),

@@ -3,13 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import licences, packing, personal_data, sharding
+from tallyhouse.llm import (
+    decontamination,
+    language_model,
+    languages,
+    licences,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    sharding,
+)
 from tallyhouse.llm.licence_templates import BASE_PHRASES, TEMPLATES
 from tallyhouse.llm.tokenizing import read_tokenizer
 from tallyhouse.sources.snapshot import table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+MIN_QUALITY = 0.3
 SHARDS = 16
 
 
@@ -18,6 +30,17 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _fold(folds: int) -> Column:
+    """A stable split of documents, so that a model can be judged on rows that it has not seen."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by sets of two-word shingles that are at least 80% alike."""
+    docs = corpus_table(spark, folder, "documents")
+    return near_duplicates.group_near_duplicates(docs, near_duplicates.Similarity(shingle_words=2))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     docs = corpus_table(spark, folder, "documents")
@@ -26,6 +49,26 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_pieces(digests, packing.lanes_for(docs))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability and perplexity under a model that has learned from nine tenths of them."""
+    return language_model.score_texts(corpus_table(spark, folder, "documents"), held_out=_fold(10) == 0)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good text, learned from the labels of four fifths of them."""
+    docs, labels = (corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = _fold(5) == 0
+    scored = quality.score_quality(docs, quality.train_quality_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licences, and where the three base phrases stand in it."""
 
@@ -46,6 +89,21 @@ def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and how often it switches, learned from two thirds of them."""
+    docs, held_out = corpus_table(spark, folder, "documents"), _fold(3) == 1
+    tagged = languages.identify_languages(docs, languages.train_language_tagger(docs.where(~held_out)))
+    switches = F.greatest(F.size("stretches") - 1, F.lit(0))
+    return tagged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", switches.alias("n_switches"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the one that it covers best."""
+    docs, benchmark = (corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_contamination(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's plain identifiers, counted and digested, and all its spans, disguised ones included."""
 

@@ -32,17 +32,21 @@ ALPHABETIC = _alphabet(string.ascii_letters)
 class Words(NamedTuple):
     """The words of several texts; those of text ``i`` have the numbers ``bounds[i]:bounds[i + 1]``.
 
-    ``starts`` and ``ends`` point into ``written``, the bytes of all texts, and equally into ``folded``,
-    where A-Z are lower-cased and separators are blanks. ``hashes`` are 64-bit hashes of the folded words.
+    ``written`` holds the bytes of all texts, each from its ``offset`` and followed by a line break. In
+    ``folded``, A-Z are lower-cased and separators are blanks. The words' ``starts`` point into both.
     """
 
     written: np.ndarray
     folded: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
-    ends: np.ndarray
-    hashes: np.ndarray
+    lengths: np.ndarray
     bounds: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each folded word."""
+        return _hash_runs(self.folded, self.starts, self.lengths)
+
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.bounds)
@@ -54,20 +58,24 @@ class Words(NamedTuple):
 
 def split(texts: pa.Array, alphabet: bytes = NON_BLANK) -> Words:
     """The longest runs of ``alphabet`` in ``texts``, which hold no nulls."""
-    spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
-    offsets = np.frombuffer(spaced.buffers()[1], np.int32, len(spaced) + 1)
-    # The blanks at the end let eight bytes be read from the start of any word.
-    written = spaced.buffers()[2][: offsets[-1]].to_pybytes() + b" " * 8
+    ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")
+    offsets = np.frombuffer(ended.buffers()[1], np.int32, len(ended) + 1)
+    # The line breaks at the end let eight bytes be read from the start of any word.
+    written = ended.buffers()[2][: offsets[-1]].to_pybytes() + b"\n" * 8
     folded = np.frombuffer(written.translate(alphabet), np.uint8)
     edges = np.flatnonzero(np.diff(folded != _SPACE, prepend=False))
-    starts, ends = edges[0::2].copy(), edges[1::2].copy()
-    hashes = _hash_runs(folded, starts, ends - starts)
-    return Words(np.frombuffer(written, np.uint8), folded, starts, ends, hashes, np.searchsorted(starts, offsets))
+    starts, lengths = edges[0::2].copy(), edges[1::2] - edges[0::2]
+    return Words(np.frombuffer(written, np.uint8), folded, offsets, starts, lengths, np.searchsorted(starts, offsets))
+
+
+def blank_foreign_signs(texts: pa.Array) -> pa.Array:
+    """Replace punctuation, symbols and spaces beyond ASCII by blanks, so that they separate words too."""
+    return pc.replace_substring_regex(texts, r"[^\p{L}\p{M}\p{N}\x00-\x7f]", " ")
 
 
 def hash_words(text: str, alphabet: bytes = NON_BLANK) -> np.ndarray:
     """The hashes that :func:`split` gives the words of one text."""
-    return split(pa.array([text]), alphabet).hashes
+    return split(pa.array([text]), alphabet).hashes()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -92,12 +92,12 @@ class _Trainer:
     def _grow(self, sums: np.ndarray, step: np.ndarray, depth: int) -> None:
         """Fill ``step`` with the damped Newton steps of a tree over the cells of ``sums``."""
         whole = sums.reshape(2, -1).sum(axis=1)
-        best_gain, best_cut = self.boosting.min_gain, None
+        best_gain, best_cut = self._gain(whole) + self.boosting.min_gain, None
         for axis in range(step.ndim if depth else 0):
-            left = np.moveaxis(sums, axis + 1, 1).reshape(2, step.shape[axis], -1).sum(axis=2).cumsum(axis=1)
-            gains = self._gain(left) + self._gain(whole[:, None] - left) - self._gain(whole)
-            if gains.max() > best_gain:
-                best_gain, best_cut = gains.max(), (axis, [gains.argmax() + 1])
+            left = np.moveaxis(sums, axis + 1, 1).reshape(2, step.shape[axis], -1).cumsum(axis=1).cumsum(axis=2)
+            gains = self._side_gains(left, depth) + self._side_gains(left[:, -1:] - left, depth)
+            if gains[:-1].max(initial=0) > best_gain:
+                best_gain, best_cut = gains[:-1].max(), (axis, [gains[:-1].argmax() + 1])
         if best_cut is None:
             step[...] = self.boosting.learning_rate * whole[0] / (whole[1] + self.boosting.ridge)
             return
@@ -105,6 +105,14 @@ class _Trainer:
         for side_sums, side_step in zip(np.split(sums, place, axis + 1), np.split(step, place, axis), strict=True):
             self._grow(side_sums, side_step, depth - 1)
 
+    def _side_gains(self, side: np.ndarray, depth: int) -> np.ndarray:
+        """What one side of each cut gains, counting a next cut along the other feature; an interaction needs both."""
+        uncut = self._gain(side[:, :, -1])
+        if depth < 2:
+            return uncut
+        cut = (self._gain(side) + self._gain(side[:, :, -1:] - side)).max(axis=1)
+        return np.maximum(uncut, cut - self.boosting.min_gain)
+
 
 def _cells(bins: np.ndarray, term: Term) -> np.ndarray:
     return bins[list(term)] // _PAIR_COARSENING ** (len(term) - 1)

@@ -13,7 +13,7 @@ from tallyhouse.llm.scratch import unused_name
 from tallyhouse.llm.tokenizing import Encoder
 
 WINDOW = 2048
-DOCUMENTS_PER_LANE = 50_000
+DOCUMENTS_PER_LANE = 20_000
 
 _SEQUENCES_PER_LANE = 2**32
 _TOKENIZED_BYTES = 24 * 2**20
@@ -95,14 +95,13 @@ def lanes_for(docs: DataFrame) -> int:
 def pack_pieces(pieces: DataFrame, lanes: int, window: int = WINDOW) -> DataFrame:
     """The ``pieces`` of :func:`cut_pieces` with their ``sequence_id`` and their gapless ``offset`` there.
 
-    Pieces are dealt by hash to ``lanes`` independent packers and arrive there in a pseudo-random
-    order. The layout thus depends neither on the input's partitions nor on retried tasks, and long
-    documents, hot sources and copies of a text are spread out. Rows stream through a packer, which
-    holds only its open windows.
+    Pieces are dealt by hash to ``lanes`` independent packers, which spreads out long documents, hot
+    sources and copies of a text. They arrive there longest first, so the short ones close the gaps,
+    and the layout depends neither on the input's partitions nor on retried tasks. Rows stream
+    through a packer, which places each for good and holds only its open windows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     lane = unused_name(pieces, "lane")
-    arrival = F.xxhash64("doc_id", "start", "length")
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +116,9 @@ def pack_pieces(pieces: DataFrame, lanes: int, window: int = WINDOW) -> DataFram
             yield pa.record_batch([*batch.drop_columns(lane).columns, *map(pa.array, places)], schema.names)
 
     return (
-        pieces.withColumn(lane, F.pmod(arrival, lanes))
+        pieces.withColumn(lane, F.pmod(F.xxhash64("doc_id", "start", "length"), lanes))
         .repartitionById(lanes, F.col(lane).cast("int"))
-        .sortWithinPartitions(lane, arrival, F.xxhash64(*pieces.columns))
+        .sortWithinPartitions(lane, F.desc("length"), F.xxhash64(*pieces.columns))
         .mapInArrow(pack, schema)
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, map_texts
 from tallyhouse.llm.question_templates import Canonicaliser, Kind
-from tallyhouse.llm.scratch import unused_name
+from tallyhouse.llm.steps import unused_name
 from tallyhouse.session import broadcast_if_small
 
 _ITEM_WINDOWS = (

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, map_texts, slices
 from tallyhouse.llm.parts import CONTENT_FIELDS, Arrays, add_totals, content, gather, reply_places, send, update
-from tallyhouse.llm.scratch import Scratch
 from tallyhouse.llm.seating import draw_tables
+from tallyhouse.llm.steps import CorpusScratch
 from tallyhouse.llm.words import extend, split
 from tallyhouse.session import checkpoint
 
@@ -70,7 +70,7 @@ def score_texts(
     both scores are 0. The result does not depend on how the input is partitioned.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    with Scratch(docs.sparkSession) as scratch:
+    with CorpusScratch(docs.sparkSession) as scratch:
         encoded = map_texts(rows, _encode, CONTENT_FIELDS, block_bytes)
         blocks = scratch.store("blocks", encoded.withColumn("part", F.monotonically_increasing_id()))
         all_tokens, train_tokens = add_totals(blocks, "all_tokens", "train_tokens")
@@ -99,7 +99,7 @@ def score_texts(
 
 
 def _run_chain(
-    steps: "_Steps", scratch: Scratch, words: DataFrame, pairs: DataFrame, known_words: int
+    steps: "_Steps", scratch: CorpusScratch, words: DataFrame, pairs: DataFrame, known_words: int
 ) -> tuple[DataFrame, DataFrame, list[list[int]]]:
     """Alternate between the context restaurants and their parent, starting from one table per dish.
 
@@ -297,7 +297,7 @@ class _Steps:
         return send(pairs, lambda _, part: _reply(part, {"discounted": part["discounted"]}), discounted="float")
 
     def word_predictions(self, words: DataFrame, parents: list[list[int]], known_words: int) -> DataFrame:
-        """Each word's count and, per sample, its restaurant's weight of a new table and its probability in the parent."""
+        """Each word's count and, per sample, the weight of a new table after it and its chance in the parent."""
 
         def write(_: int, part: Arrays) -> tuple[np.ndarray, Arrays]:
             values = {"counts": part["counts"]}

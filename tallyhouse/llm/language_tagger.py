@@ -1,6 +1,6 @@
 """A linear-chain conditional random field that gives every word of a text its language."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -75,9 +75,10 @@ class LanguageTagger:
             yield each, _feature_numbers(10 + size, leading_bytes(data, starts + lengths - taken, taken))
         for size in _NGRAM_BYTES:
             counts = np.maximum(lengths - size + 1, 0)
-            yield np.repeat(each, counts), _feature_numbers(20 + size, leading_bytes(data, ranges(starts, counts), size))
+            ngrams = leading_bytes(data, ranges(starts, counts), size)
+            yield np.repeat(each, counts), _feature_numbers(20 + size, ngrams)
 
-    def _scores(self, features: Iterator[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    def _scores(self, features: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
         scores = np.zeros((len(self.languages), size), np.float32)
         for owners, numbers in features:
             for total, weights in zip(scores, self.weights, strict=True):
@@ -92,14 +93,14 @@ class LanguageTagger:
             truth, bounds = labels[drawn][words.owners()], words.bounds[::_PASSAGES_PER_CHAIN]
             distinct = _Distinct.of(words)
             owners, numbers = map(np.concatenate, zip(*self._features(distinct), strict=True))
-            scores = self._scores(iter([(owners, numbers)]), len(distinct.hashes))
+            scores = self._scores([(owners, numbers)], len(distinct.hashes))
             marginals, expected = forward_backward(scores[distinct.of_word], bounds, self.transitions)
 
             of_feature, used = pd.factorize(numbers)
             for label, (weights, history) in enumerate(zip(self.weights, weight_history, strict=True)):
                 errors = np.bincount(distinct.of_word, (truth == label) - marginals[:, label])
                 _ascend(weights, history, used, np.bincount(of_feature, errors[owners]), rate=0.1)
-            inner = np.setdiff1d(np.arange(len(truth)), bounds, assume_unique=False)
+            inner = np.setdiff1d(np.arange(len(truth)), bounds)
             np.subtract.at(expected, (truth[inner - 1], truth[inner]), 1)
             _ascend(self.transitions, transition_history, slice(None), -expected, rate=1.0)
 
@@ -138,6 +139,6 @@ def _feature_numbers(kind: int, values: np.ndarray) -> np.ndarray:
     return ((values + np.uint64(kind << 40)) * STEP >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
 
 
-def _ascend(weights: np.ndarray, history: np.ndarray, where: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
-    history[where] += slope**2
-    weights[where] += rate * slope / np.sqrt(history[where])
+def _ascend(weights: np.ndarray, history: np.ndarray, at: np.ndarray | slice, slope: np.ndarray, rate: float) -> None:
+    history[at] += slope**2
+    weights[at] += rate * slope / np.sqrt(history[at])

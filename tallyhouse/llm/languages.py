@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, run_bounds, whole_text, with_text_columns
 from tallyhouse.llm.language_tagger import LanguageTagger
-from tallyhouse.llm.scratch import unused_name
+from tallyhouse.llm.steps import unused_name
 from tallyhouse.session import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -54,7 +54,7 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, tagger: LanguageTagger, min_score: float = 0.35) -> DataFrame:
-    """The rows whose score reaches ``min_score``. A tagger that has learned nothing rejects only texts without letters."""
+    """The rows whose score reaches ``min_score``. An untrained tagger rejects only texts without letters."""
     if not tagger.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     accepted = unused_name(docs, "accepted")
@@ -78,6 +78,7 @@ def _identify(texts: pa.Array, tagger: LanguageTagger) -> Columns:
     shares = np.stack([np.bincount(owners, votes * chances, len(texts)) for chances in marginals.T])
     shares = shares / np.maximum(np.bincount(owners, words.lengths, len(texts)), 1)
     has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    best = np.where(has_letter, shares.argmax(axis=0), len(shares))
 
     labels = marginals.argmax(axis=1)
     stretches: list[list] = [[] for _ in range(len(texts))]
@@ -85,7 +86,7 @@ def _identify(texts: pa.Array, tagger: LanguageTagger) -> Columns:
         first = words.bounds[owners[start]]
         stretches[owners[start]].append((tagger.languages[labels[start]], start - first, end - first))
     return {
-        "lang_pred": pa.array([*tagger.languages, UNDETERMINED]).take(np.where(has_letter, shares.argmax(axis=0), len(shares))),
+        "lang_pred": pa.array([*tagger.languages, UNDETERMINED]).take(best),
         "score": np.minimum(shares.max(axis=0), 1) * has_letter,
         "stretches": stretches,
     }

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import run_bounds
-from tallyhouse.llm.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch
 
 # Given the contents of a tile, a test of one of its rows against several others.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
@@ -95,7 +95,7 @@ def _span_tiles(tiles: DataFrame, contents: DataFrame, comparer: Comparer, all_p
                 is_similar = comparer(batch["content"][start:end])
                 _unite(roots[start:end], is_similar, probes, first_target=0 if all_pairs else probes)
             linked = np.flatnonzero(roots != np.arange(len(batch)))
-            yield batch.select(["group", "member"]).take(linked).append_column("root", batch["member"].take(roots[linked]))
+            yield batch.select(["group", "member"]).append_column("root", batch["member"].take(roots)).take(linked)
 
     return (
         tiles.join(contents, "member")

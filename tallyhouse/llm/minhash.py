@@ -24,7 +24,7 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """Each text's distinct runs of ``width`` words, as 64-bit hashes. Fewer words are one shingle, and none are none."""
+    """Each text's distinct runs of ``width`` words, as 64-bit hashes. Fewer words, if any, are one shingle."""
     sets = [_shingle_slice(texts[rows], width) for rows in slices(texts)]
     return ShingleSets(
         np.concatenate([own.hashes for own in sets]), bounds_of(np.concatenate([own.sizes() for own in sets]))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import Columns, binary_column, bounds_of, map_texts, ranges, whole_text
 from tallyhouse.llm.linking import link_within_groups
 from tallyhouse.llm.minhash import shingle_sets, super_minhash
-from tallyhouse.llm.scratch import Scratch, unused_name
+from tallyhouse.llm.steps import CorpusScratch, unused_name
 from tallyhouse.llm.union_find import union_find
 from tallyhouse.session import broadcast_if_small, checkpoint
+from tallyhouse.sources.scratch import Scratch
 
 _SKETCHED_BYTES = 2**19
 _SKETCHES = "doc_id long, n_shingles long, bytes long, digest binary, sketch binary"
@@ -99,7 +100,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     neighbourhoods, and only their texts are shuffled, to verify every link on the full sets.
     """
     docs = docs.select(F.col("doc_id").cast("long"), whole_text())
-    with Scratch(docs.sparkSession) as scratch:
+    with CorpusScratch(docs.sparkSession) as scratch:
         sketches = scratch.store("sketches", map_texts(docs, similarity.sketch, _SKETCHES, _SKETCHED_BYTES))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         firsts = linkable.groupBy("digest").agg(
@@ -109,10 +110,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
             F.first("sketch").alias("content"),
         )
         distinct = scratch.store("distinct", firsts)
-        copies = linkable.join(distinct.where("copies > 1"), "digest").selectExpr("doc_id AS source", "member AS target")
+        copies = linkable.join(distinct.where("copies > 1"), "digest").select("doc_id", "member")
 
         verified = _verify(docs, distinct, _neighbourhoods(distinct, similarity, scratch), similarity, scratch)
-        roots = union_find(scratch.store("all_links", copies.union(verified)), scratch, "components")
+        roots = union_find(scratch.store("all_links", verified.union(copies)), scratch, "components")
         result = sketches.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.llm.batches import Columns, binary_column, map_texts, ranges
-from tallyhouse.llm.scratch import unused_name
+from tallyhouse.llm.steps import unused_name
 from tallyhouse.llm.tokenizing import Encoder
 
 WINDOW = 2048

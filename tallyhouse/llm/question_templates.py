@@ -113,7 +113,8 @@ class Canonicaliser:
         merged = alike[runs_on & (words.starts[alike + 1] == ends + 1) & (owners[alike] == owners[alike + 1])]
         lasts = np.delete(np.arange(len(kinds)), merged)
         symbols = np.where(kinds == Kind.WORD, hashes, mix(np.arange(len(Kind), dtype=np.uint64))[kinds])
+        first_words = np.delete(places, merged + 1)
         return (
             View(hashes, np.zeros_like(kinds), hashes, owners, places, places),
-            View(symbols[lasts], kinds[lasts], values[lasts], owners[lasts], np.delete(places, merged + 1), places[lasts]),
+            View(symbols[lasts], kinds[lasts], values[lasts], owners[lasts], first_words, places[lasts]),
         )

@@ -46,7 +46,7 @@ def draw_tables(
 def _further_tables(
     customers: np.ndarray, log_weights: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """A binomial draw with the mean and variance at the saddle point ``weight z (1 - z)^(discount - 1) = customers``."""
+    """A binomial draw with the two moments at the saddle point ``weight z (1 - z)^(discount - 1) = customers``."""
     low, high = np.full(len(customers), -60.0), np.full(len(customers), 60.0)
     for _ in range(40):
         log_odds = (low + high) / 2

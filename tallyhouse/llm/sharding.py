@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.scratch import unused_name
+from tallyhouse.llm.steps import unused_name
 from tallyhouse.session import broadcast_if_small, checkpoint
 
 _ROWS_PER_KEY_AND_SECTION = 100
@@ -56,11 +56,12 @@ def assign_shards(
     salt = F.floor(F.rand(seed) * F.col(spread))
     placed = checkpoint(
         rows.join(broadcast_if_small(hot_keys), order == F.col(hot_key), "left")
-        .withColumns({section: F.pmod(F.xxhash64(order, salt), sections), "shard": rendezvous_shard(key, weights, seed)})
+        .withColumn("shard", rendezvous_shard(key, weights, seed))
+        .withColumn(section, F.pmod(F.xxhash64(order, salt), sections))
         .drop(hot_key, spread)
     )
-    rows_so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(section))
-    offsets = placed.groupBy("shard", section).count().select("shard", section, (rows_so_far - F.col("count")).alias(before))
+    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy(section)) - F.col("count")
+    offsets = placed.groupBy("shard", section).count().select("shard", section, rows_before.alias(before))
     place = F.row_number().over(Window.partitionBy("shard", section).orderBy(order, key))
     return (
         placed.withColumn("slot", place - 1)

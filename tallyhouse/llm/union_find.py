@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch
 
 
 def union_find(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.models.profiles import largest_parties, vote_profiles
 from tallyhouse.operators.candidacies import voted_candidacies
-from tallyhouse.session import checkpoint
+from tallyhouse.schema import REAL, WHOLE, struct_of
+from tallyhouse.session import checkpoint, small_frame
 
 log = logging.getLogger(__name__)
 
-_SEEDING_SAMPLE = 2_000
-_SEEDING_ATTEMPTS = 10
-_MAX_PASSES = 100
-# The passes end once at most this fraction of the districts would change cluster.
+# A run ends once at most this fraction of the districts would change cluster.
 _SETTLED = 0.002
+_RUNS = struct_of(run=WHOLE, centres=ArrayType(ArrayType(REAL)), former=ArrayType(ArrayType(REAL)))
+
+_Points = list[list[float]]
 
 
 @dataclass(frozen=True)
@@ -38,94 +40,122 @@ class DistrictTypes:
     districts: DataFrame
 
 
+@dataclass(frozen=True, order=True)
+class _Fit:
+    """The districts nearest to each of the ``centres`` form a cluster, with its size and mean."""
+
+    squared_error: float
+    run: int
+    centres: _Points
+    sizes: list[int]
+    means: _Points
+
+
 def cluster_districts(
-    facts: DataFrame, year: int = 2024, clusters: int = 5, parties: int = 8, seed: int = 0
+    facts: DataFrame,
+    year: int = 2024,
+    clusters: int = 5,
+    parties: int = 8,
+    seed: int = 0,
+    runs: int = 6,
+    max_passes: int = 300,
 ) -> DistrictTypes:
     """Group one election's districts by the vote fractions of the largest parties.
 
-    Each pass of Lloyd's algorithm is one Spark aggregation over all districts. MLlib's k-means is
-    not used because its starting points, and so its groups, depend on how rows are partitioned.
+    The best of several ``runs`` of k-means++ is kept. All runs share the same aggregations over all
+    districts, and only centres are collected. A run that has not settled after ``max_passes`` raises
+    ``ArithmeticError``. MLlib's k-means is not used because its groups depend on the partitioning.
     """
     voted = checkpoint(voted_candidacies(facts, year))
     names = largest_parties(voted, parties)
-    profiles = checkpoint(vote_profiles(voted, names))
-
-    centres = _starting_centres(profiles, clusters, seed)
-    sizes, means, _ = _assign(profiles, centres, centres)
-    for _ in range(_MAX_PASSES):
-        next_sizes, next_means, moved = _assign(profiles, means, centres)
-        if moved <= _SETTLED * sum(sizes) or len(next_sizes) < len(sizes):
-            break
-        centres, sizes, means = means, next_sizes, next_means
+    k_means = KMeans(checkpoint(vote_profiles(voted, names)), clusters, len(names))
+    best = min(k_means.refine(k_means.starting_centres(runs, seed), max_passes))
 
-    found = [Cluster(size, dict(zip(names, mean, strict=True))) for size, mean in zip(sizes, means, strict=True)]
+    found = [Cluster(n, dict(zip(names, mean, strict=True))) for n, mean in zip(best.sizes, best.means, strict=True)]
     for number, cluster in enumerate(found):
         log.info("cluster %d: %d districts, mean profile %s", number, cluster.size, cluster.mean_profile)
-    districts = profiles.withColumn("cluster", _nearest(centres)).select(
-        "district_code",
-        "total_votes",
-        "cluster",
-        F.sqrt(F.get(_squared_distances(means), F.col("cluster").cast("int"))).alias("distance"),
+    districts = k_means.assign([(best.run, best.means, best.centres)]).selectExpr(
+        "district_code", "total_votes", "former_cluster AS cluster", "sqrt(get(gaps, int(former_cluster))) AS distance"
     )
     return DistrictTypes(found, districts)
 
 
-def _squared_distances(centres: list[list[float]]) -> Column:
-    def to(centre: list[float]) -> str:
-        return " + ".join(f"power(profile[{i}] - {value!r}D, 2)" for i, value in enumerate(centre)) or "0"
-
-    return F.expr(f"array({', '.join(map(to, centres))})").cast("array<double>")
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)) - 1
-
+@dataclass(frozen=True)
+class KMeans:
+    """k-means over the ``profile`` of each district, with one Spark aggregation per pass."""
+
+    profiles: DataFrame
+    clusters: int
+    dimensions: int
+
+    def assign(self, runs: list[tuple[int, _Points, _Points]]) -> DataFrame:
+        """Each district once per run, with its nearest among the run's centres and among its former ones."""
+        centres = small_frame(self.profiles.sparkSession, runs, _RUNS)
+        return (
+            self.profiles.withColumn("run", F.explode(F.lit([run for run, *_ in runs])))
+            .join(F.broadcast(centres), "run")
+            .withColumns({"gaps": self._squared_distances("centres"), "former_gaps": self._squared_distances("former")})
+            .selectExpr(
+                "*",
+                "array_min(gaps) AS gap",
+                "array_position(gaps, gap) - 1 AS cluster",
+                "array_position(former_gaps, array_min(former_gaps)) - 1 AS former_cluster",
+            )
+        )
 
-def _assign(
-    profiles: DataFrame, centres: list[list[float]], former: list[list[float]]
-) -> tuple[list[int], list[list[float]], int]:
-    """The sizes and means of the clusters around ``centres``, and how many left a ``former`` one."""
-    dimensions = range(len(centres[0]) if centres else 0)
-    rows = sorted(
-        profiles.select("profile", _nearest(centres).alias("cluster"), _nearest(former).alias("former"))
-        .groupBy("cluster")
-        .agg(
-            F.count("*").alias("size"),
-            # Rounding hides the last bits, which vary with the order of summation.
-            F.array(*(F.expr(f"round(avg(profile[{i}]), 9)") for i in dimensions)).alias("mean"),
-            F.count_if(F.expr("cluster != former")).alias("moved"),
+    def _squared_distances(self, centres: str) -> Column:
+        terms = [f"power(profile[{i}] - centre[{i}], 2)" for i in range(self.dimensions)]
+        return F.expr(f"transform({centres}, centre -> {' + '.join(terms) or '0D'})")
+
+    def starting_centres(self, runs: int, seed: int) -> list[_Points]:
+        """Draw each next centre with a chance proportional to its squared distance from the earlier ones.
+
+        Every district draws an exponential waiting time at that rate from a hash, and the earliest wins.
+        """
+        centres: list[_Points] = [[] for _ in range(runs)]
+        for number in range(self.clusters):
+            bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(number), "run", "district_code"), 12)
+            wait = -F.log((bits + 0.5) / 2**52) / F.coalesce("gap", F.lit(1.0))
+            apart = self.assign([(run, own, []) for run, own in enumerate(centres)]).where("gap IS NULL OR gap > 0")
+            for run, profile in apart.groupBy("run").agg(F.min_by("profile", wait)).collect():
+                centres[run].append(profile)
+        return centres
+
+    def refine(self, starts: list[_Points], max_passes: int) -> list[_Fit]:
+        """Lloyd's algorithm for all runs at once. An emptied cluster starts anew from the worst-placed district."""
+        moving, settled = [_Fit(0.0, run, [], [], centres) for run, centres in enumerate(starts)], []
+        for _ in range(max_passes):
+            totals, fits, moving = self._cluster_totals(moving), moving, []
+            for fit in fits:
+                rows = totals[fit.run]
+                emptied = len(fit.means) - len(rows)
+                # Rounding hides the last bits, which vary with the order of summation.
+                error = float(f"{sum(row['error'] for row in rows):.8g}")
+                means = [[round(value, 9) for value in row["mean"]] for row in rows]
+                if emptied:
+                    _, farthest = max(row["farthest"] for row in rows)
+                    moving.append(_Fit(error, fit.run, [], [], means + [farthest] * emptied))
+                elif sum(row["moved"] for row in rows) <= _SETTLED * sum(fit.sizes):
+                    settled.append(_Fit(error, fit.run, fit.centres, fit.sizes, fit.means))
+                else:
+                    moving.append(_Fit(error, fit.run, fit.means, [row["size"] for row in rows], means))
+            if not moving:
+                return settled
+        raise ArithmeticError(f"the clusters did not settle in {max_passes} passes")
+
+    def _cluster_totals(self, fits: list[_Fit]) -> dict[int, list[Row]]:
+        totals = (
+            self.assign([(fit.run, fit.means, fit.centres) for fit in fits])
+            .groupBy("run", "cluster")
+            .agg(
+                F.count("*").alias("size"),
+                F.array(*(F.avg(F.col("profile")[i]) for i in range(self.dimensions))).alias("mean"),
+                F.count_if(F.expr("cluster IS DISTINCT FROM former_cluster")).alias("moved"),
+                F.sum("gap").alias("error"),
+                F.max(F.struct("gap", "profile")).alias("farthest"),
+            )
         )
-        .collect()
-    )
-    return [row["size"] for row in rows], [row["mean"] for row in rows], sum(row["moved"] for row in rows)
-
-
-def _starting_centres(profiles: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """The best of several k-means++ runs on a fixed-size sample of the distinct profiles."""
-    drawn = profiles.select("profile").distinct().orderBy(F.xxhash64(F.lit(seed), "profile"), "profile")
-    sample = [profile for (profile,) in drawn.take(_SEEDING_SAMPLE)]
-    if len(sample) <= clusters:
-        return sample
-    points, random = np.array(sample), np.random.default_rng(seed)
-    attempts = [_seed_once(points, clusters, random) for _ in range(_SEEDING_ATTEMPTS)]
-    return min(attempts, key=lambda centres: _gaps(points, centres).min(axis=1).sum()).tolist()
-
-
-def _seed_once(points: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    centres = random.choice(points, 1)
-    while len(centres) < clusters:
-        gaps = _gaps(points, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-    labels = _gaps(points, centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        means = np.array([points[labels == number].mean(axis=0) for number in range(clusters)])
-        next_labels = _gaps(points, means).argmin(axis=1)
-        if np.array_equal(next_labels, labels) or len(set(next_labels)) < clusters:
-            break
-        centres, labels = means, next_labels
-    return centres
-
-
-def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        by_run = defaultdict(list)
+        for row in sorted(totals.collect()):
+            by_run[row["run"]].append(row)
+        return by_run

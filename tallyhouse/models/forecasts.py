@@ -113,7 +113,6 @@ def _examples(facts: DataFrame, outcome: str, label: Column) -> tuple[DataFrame,
     """Each candidacy with its ``label`` and features; also its contests and the features' names."""
     labels = or_zero(F.sum(_summable(label)))
     mean_label = (labels + _UNKNOWN_RECORD * _UNKNOWN_WEIGHT) / (F.count(label) + _UNKNOWN_WEIGHT)
-    records = facts.groupBy("party_normalized").agg(mean_label.alias("record"))
     record = F.greatest(F.coalesce("record", F.lit(_UNKNOWN_RECORD)), F.lit(_LEAST_SCORE))
     traits = {
         "record": record,
@@ -128,6 +127,7 @@ def _examples(facts: DataFrame, outcome: str, label: Column) -> tuple[DataFrame,
         facts.withColumn("endorsed", all_present("recommended")),
         *("party_normalized", "status", "previous", "duplicate", "endorsed", outcome),
     )
+    records = runners.groupBy("party_normalized").agg(mean_label.alias("record"))
     kept = [*CANDIDATE_KEY, "party_normalized", outcome]
     described = runners.join(broadcast_if_small(records), "party_normalized", "left").select(
         *kept, *(_summable(trait).alias(name) for name, trait in traits.items())

@@ -2,129 +2,136 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.meetings import party_meetings
-from tallyhouse.schema import REAL, TEXT, WHOLE, struct_of
-from tallyhouse.session import checkpoint, small_frame
+from tallyhouse.session import checkpoint
+from tallyhouse.sources.scratch import Scratch
 
-# The model has one coefficient per party, which MLlib too keeps in the application's memory.
-MAX_PARTIES = 2_000_000
+log = logging.getLogger(__name__)
 
-_SCHEMA = struct_of(party_normalized=TEXT, duels=WHOLE, duels_won=WHOLE, strength=REAL)
-_MAX_NEWTON_STEPS = 200
+_REMEMBERED_STEPS = 5
+_LONGEST_STEP = 2.0
+_SETTLED = 1e-5
 
 
-def party_strength_ratings(facts: DataFrame, max_local_pairs: int = 1_000_000) -> DataFrame:
+def party_strength_ratings(facts: DataFrame, max_passes: int = 500) -> DataFrame:
     """Each party's strength on one scale, on which the party with most duels has 1.
 
     A party beats another with probability ``s / (s + s')``. Every party is also given one win and
-    one loss against a dummy of fixed strength, so that an unbeaten party's rating stays finite.
+    one loss against a dummy, so that an unbeaten party's rating stays finite.
 
-    Spark reduces all duels to one score per pair of parties. Up to ``max_local_pairs`` scores are
-    fitted directly by Newton's method; more are fitted by MLlib's logistic regression.
+    Scores and ratings stay in tables at every size. The likelihood is maximised by L-BFGS in its
+    vector-free form (Chen, Wang and Zhou, 2014), for which a pass collects only a few dozen inner
+    products. A fit that has not settled after ``max_passes`` raises ``ArithmeticError``.
     """
-    scores = checkpoint(
+    with Scratch(facts.sparkSession) as scratch:
+        scores = scratch.store("scores", _scores(facts))
+        parties = scores.groupBy("party").agg(F.expr("sum(won + lost) AS duels"), F.expr("sum(won) AS duels_won"))
+        rated = checkpoint(parties.join(_fit(_with_dummy(scores), scratch, max_passes), "party"))
+    anchor = rated.orderBy(F.desc("duels"), "party").first()
+    strength = F.exp(F.col("rating") - (anchor["rating"] if anchor else 0.0)).alias("strength")
+    return rated.select(F.expr("substr(party, 2) AS party_normalized"), "duels", "duels_won", strength)
+
+
+def _scores(facts: DataFrame) -> DataFrame:
+    """The duels that each party has won and lost against each rival. A prefix keeps the empty name for the dummy."""
+    return (
         party_meetings(facts)
-        .groupBy("party_a", "party_b")
+        .groupBy(F.expr("'+' || party_a AS a"), F.expr("'+' || party_b AS b"))
         .agg(F.sum("a_ahead").alias("a_won"), F.sum("b_ahead").alias("b_won"))
         .where("a_won + b_won > 0")
+        .selectExpr("stack(2, a, b, a_won, b_won, b, a, b_won, a_won) AS (party, rival, won, lost)")
     )
-    parties = (
-        scores.selectExpr("a_won + b_won AS duels", "stack(2, party_a, a_won, party_b, b_won) AS (party, won)")
+
+
+def _with_dummy(scores: DataFrame) -> DataFrame:
+    """The dummy is rated like a party. Only differences matter, and holding it still would slow the fit."""
+    parties = scores.select("party").distinct()
+    return scores.union(parties.selectExpr("stack(2, party, '', 1L, 1L, '', party, 1L, 1L)"))
+
+
+def _fit(scores: DataFrame, scratch: Scratch, max_passes: int) -> DataFrame:
+    """Each party's log strength as ``rating``."""
+    scores = scratch.store("games", scores)
+    start = scores.select("party").distinct().withColumn("rating", F.lit(0.0))
+    history = dict.fromkeys(("steps", "changes"), F.array_repeat(F.lit(0.0), _REMEMBERED_STEPS))
+    state = scratch.store("state_0", _with_derivatives(start, scores).withColumns(history))
+    sums, accepted, length = _inner_products(state), 0, 1.0
+    for passes in range(max_passes):
+        if (sums["largest_push"] or 0) < _SETTLED:
+            log.info("the ratings settled in %d passes", passes)
+            return state.select("party", "rating")
+        trial = scratch.store(f"state_{(accepted + 1) % 2}", _step(state, scores, sums, length))
+        trial_sums = _inner_products(trial)
+        if trial_sums["likelihood"] >= sums["likelihood"] * (1 + 1e-12):
+            state, sums, accepted, length = trial, trial_sums, accepted + 1, 1.0
+        else:
+            length /= 2
+    raise ArithmeticError(f"the ratings did not settle in {max_passes} passes")
+
+
+def _with_derivatives(ratings: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add each party's part of the log ``likelihood``, and the ``slope`` and ``curvature`` along its rating."""
+    own = ratings.select("party", "rating")
+    derivatives = (
+        scores.join(own.toDF("rival", "rival_rating"), "rival")
+        .join(own, "party")
+        .withColumn("edge", F.expr("rating - rival_rating"))
+        .selectExpr("*", "1 / (1 + exp(-edge)) AS wins", "1 / (1 + exp(edge)) AS loses")
         .groupBy("party")
-        .agg(F.sum("duels").alias("duels"), F.sum("won").alias("won"))
-        .orderBy(F.desc("duels"), "party")
-        .take(MAX_PARTIES + 1)
+        .agg(
+            F.expr("sum(won * ln(wins)) AS likelihood"),
+            F.expr("sum(won * loses - lost * wins) AS slope"),
+            F.expr("sum((won + lost) * wins * loses) AS curvature"),
+        )
     )
-    if len(parties) > MAX_PARTIES:
-        raise ValueError(f"cannot rate more than {MAX_PARTIES} parties")
-
-    numbers = {row["party"]: number for number, row in enumerate(parties)}
-    fit = _fit_by_newton if scores.count() <= max_local_pairs else _fit_by_regression
-    log_strengths = fit(scores, numbers) if parties else np.zeros(1)
-    strengths = np.exp(log_strengths - log_strengths[0]).tolist()
-    return small_frame(facts.sparkSession, [(*row, strengths[i]) for i, row in enumerate(parties)], _SCHEMA)
-
-
-def _fit_by_regression(scores: DataFrame, numbers: dict[str, int]) -> np.ndarray:
-    """The log strengths as coefficients of a regression with +1 for one party and -1 for the other."""
-    size = len(numbers)
-
-    @F.udf(returnType=VectorUDT(), useArrow=False)
-    def contrast(a: int, b: int | None) -> SparseVector:
-        return SparseVector(size, {a: 1.0} if b is None else {a: 1.0, b: -1.0})
-
-    numbered = small_frame(scores.sparkSession, numbers.items(), struct_of(party_a=TEXT, a=WHOLE))
-    against_dummy = numbered.selectExpr("a", "NULL AS b", "1 AS a_won", "1 AS b_won")
-    outcomes = (
-        scores.join(numbered, "party_a")
-        .join(numbered.toDF("party_b", "b"), "party_b")
-        .select(*against_dummy.columns)
-        .union(against_dummy)
-        .select(contrast("a", "b").alias("features"), F.expr("stack(2, 1D, a_won, 0D, b_won) AS (label, weight)"))
+    return ratings.join(derivatives, "party")
+
+
+def _inner_products(state: DataFrame) -> Row:
+    def per_step(term: str) -> str:
+        return f"array({', '.join(term.format(i=i) for i in range(_REMEMBERED_STEPS))})"
+
+    return state.selectExpr(
+        "sum(likelihood) AS likelihood",
+        "max(abs(slope / curvature)) AS largest_push",
+        per_step("sum(steps[{i}] * slope)") + " AS step_slope",
+        per_step("sum(changes[{i}] * slope / curvature)") + " AS change_push",
+        per_step(per_step("sum(steps[{{i}}] * changes[{i}])")) + " AS step_change",
+        per_step(per_step("sum(changes[{{i}}] * changes[{i}] / curvature)")) + " AS change_change",
+    ).first()
+
+
+def _step(state: DataFrame, scores: DataFrame, sums: Row, length: float) -> DataFrame:
+    """Move by the two-loop recursion, and remember the step and the change of slope, newest first."""
+    step_change, change_change = np.array(sums["step_change"]), np.array(sums["change_change"])
+    usable = np.flatnonzero(step_change.diagonal() > 0)
+    of_changes, of_steps = np.zeros((2, _REMEMBERED_STEPS))
+    for i in usable:
+        of_changes[i] = (sums["step_slope"][i] - step_change[i] @ of_changes) / step_change[i, i]
+    for i in usable[::-1]:
+        along = sums["change_push"][i] - change_change[i] @ of_changes + step_change[:, i] @ of_steps
+        of_steps[i] = of_changes[i] - along / step_change[i, i]
+
+    def combined(column: str, weights: np.ndarray) -> str:
+        return " + ".join(f"{column}[{i}] * {weight!r}D" for i, weight in enumerate(weights.tolist()))
+
+    direction = f"(slope - ({combined('changes', of_changes)})) / curvature + {combined('steps', of_steps)}"
+    moved = state.selectExpr(
+        "party",
+        f"greatest(least(({direction}) * {length!r}D, {_LONGEST_STEP}D), -{_LONGEST_STEP}D) AS step",
+        "rating + step AS rating",
+        "slope AS former_slope",
+        "steps",
+        "changes",
     )
-    regression = LogisticRegression(weightCol="weight", fitIntercept=False, maxIter=5_000, tol=1e-14)
-    return regression.fit(checkpoint(outcomes)).coefficients.toArray()
-
-
-def _fit_by_newton(scores: DataFrame, numbers: dict[str, int]) -> np.ndarray:
-    table = scores.toArrow().sort_by([("party_a", "ascending"), ("party_b", "ascending")])
-    a, b = (np.array([numbers[party] for party in table[side].to_pylist()]) for side in ("party_a", "party_b"))
-    a_won, b_won = table["a_won"].to_numpy(), table["b_won"].to_numpy()
-
-    def per_party(for_a: np.ndarray, for_b: np.ndarray) -> np.ndarray:
-        return np.bincount(a, for_a, len(numbers)) + np.bincount(b, for_b, len(numbers))
-
-    def slope(rating: np.ndarray) -> np.ndarray:
-        lead = rating[a] - rating[b]
-        surprise = a_won * _logistic(-lead) - b_won * _logistic(lead)
-        return per_party(surprise, -surprise) - np.tanh(rating / 2)
-
-    def newton_step(rating: np.ndarray) -> np.ndarray:
-        lead = rating[a] - rating[b]
-        between = (a_won + b_won) * _logistic(lead) * _logistic(-lead)
-        with_dummy = 2 * _logistic(rating) * _logistic(-rating)
-
-        def curvature(direction: np.ndarray) -> np.ndarray:
-            pull = between * (direction[a] - direction[b])
-            return per_party(pull, -pull) + with_dummy * direction
-
-        return _conjugate_gradient(curvature, per_party(between, between) + with_dummy, slope(rating))
-
-    rating = np.zeros(len(numbers))
-    for _ in range(_MAX_NEWTON_STEPS):
-        step = newton_step(rating)
-        length = np.abs(step).max()
-        # Damping by log(1 + length) / length keeps Newton's method convergent on a logistic loss.
-        rating += step * (np.log1p(2 * length) / (2 * length) if length else 1)
-        if length < 1e-6:
-            return rating
-    raise ArithmeticError(f"the ratings did not settle in {_MAX_NEWTON_STEPS} steps")
-
-
-def _logistic(x: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -x))
-
-
-def _conjugate_gradient(
-    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    """Solve ``multiply(x) = target`` for a positive definite matrix with the given diagonal."""
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = residual / diagonal
-    size = start = residual @ direction
-    while size > 1e-16 * start:
-        image = multiply(direction)
-        length = size / (direction @ image)
-        solution += length * direction
-        residual -= length * image
-        size, former = residual @ (residual / diagonal), size
-        direction = residual / diagonal + size / former * direction
-    return solution
+    history = {
+        "steps": F.slice(F.array_prepend("steps", F.col("step")), 1, _REMEMBERED_STEPS),
+        "changes": F.slice(F.array_prepend("changes", F.expr("former_slope - slope")), 1, _REMEMBERED_STEPS),
+    }
+    return _with_derivatives(moved, scores).withColumns(history).drop("step", "former_slope")

@@ -17,7 +17,6 @@ from tallyhouse.session import checkpoint, small_frame
 OTHER = "(other)"
 
 _SCHEMA = struct_of(from_party=TEXT, to_party=TEXT, rate=REAL, districts_used=WHOLE)
-_MAX_STEPS = 200_000
 
 
 def vote_transfer_estimates(facts: DataFrame, earlier: int = 2021, later: int = 2024, parties: int = 6) -> DataFrame:
@@ -57,27 +56,28 @@ def vote_transfer_estimates(facts: DataFrame, earlier: int = 2021, later: int =
     return small_frame(facts.sparkSession, [(*pair, rate, moments[0]["districts"]) for pair, rate in pairs], _SCHEMA)
 
 
-def least_squares_rates(moments: np.ndarray) -> np.ndarray:
+def least_squares_rates(moments: np.ndarray, max_steps: int = 200_000) -> np.ndarray:
     """The row-stochastic ``R`` that minimises ``|X R - Y|²``, given the Gram matrix of ``[X Y]``.
 
     Uses accelerated projected gradient steps, each row with its own step size, until the duality
-    gap shows that the error is within a millionth of the least possible.
+    gap shows that the error is within a millionth of the least possible. If ``max_steps`` are too
+    few for that, it raises ``ArithmeticError``.
     """
     size = len(moments) // 2
     xx, xy, yy = moments[:size, :size], moments[:size, size:], moments[size:, size:]
     step = 1 / np.maximum(xx.sum(axis=1, keepdims=True), np.finfo(float).tiny)
     rates = ahead = np.eye(size)
     momentum = 0
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         slope = xx @ rates - xy
         error = np.trace(yy) + np.sum(rates * (slope - xy))
         if 2 * (np.sum(slope * rates) - slope.min(axis=1).sum()) <= 1e-6 * error + 1e-9:
-            break
+            return rates
         following = _onto_simplex(ahead - step * (xx @ ahead - xy))
         overshot = np.sum((ahead - following) * (following - rates) / step) > 0
         momentum = 0 if overshot else momentum + 1
         rates, ahead = following, following + momentum / (momentum + 3) * (following - rates)
-    return rates
+    raise ArithmeticError(f"the transfer rates did not settle in {max_steps} steps")
 
 
 def _onto_simplex(rows: np.ndarray) -> np.ndarray:

@@ -16,8 +16,6 @@ from tallyhouse.sources.lines import data_lines, read_lines, restore_files
 
 MANIFEST_SCHEMA = struct_of(source_id=WHOLE, election_year=WHOLE, data_type=TEXT, path=TEXT)
 HEADERS_SCHEMA = struct_of(source_id=WHOLE, election_year=WHOLE, data_type=TEXT, header_line=TEXT)
-# A manifest has one entry per election and dataset, so anything near this size is a wrong file.
-MAX_SOURCES = 100_000
 
 
 @dataclass(frozen=True)
@@ -87,9 +85,8 @@ def restore_sources(headers: DataFrame, lines: DataFrame, folder: str) -> list[S
 
 
 def _sources_of(manifest: DataFrame) -> list[Source]:
-    entries = manifest.select(*MANIFEST_SCHEMA.names).orderBy("source_id").take(MAX_SOURCES + 1)
-    if len(entries) > MAX_SOURCES:
-        raise ValueError(f"a manifest lists at most {MAX_SOURCES} sources")
+    """One entry per file, like the list of files that Spark itself keeps for a scan."""
+    entries = manifest.select(*MANIFEST_SCHEMA.names).orderBy("source_id").collect()
     incomplete = [entry for entry in entries if None in tuple(entry)]
     if incomplete:
         raise ValueError(f"incomplete manifest entry: {incomplete[0]}")

@@ -47,8 +47,7 @@ def fractions(voted, year, parties):
     return votes.div(votes.sum(axis=1), axis=0).reindex(columns=[*parties, transfers.OTHER], fill_value=0)
 
 
-@pytest.mark.parametrize("max_local_pairs", [10**6, 0], ids=["newton", "mllib"])
-def test_ratings_maximise_the_likelihood_of_all_duels(facts, runners, max_local_pairs):
+def test_ratings_maximise_the_likelihood_of_all_duels(facts, runners):
     wins = Counter()
     for _, contest in runners.dropna(subset=["party_normalized", "votes"]).groupby(["election_year", "district_code"]):
         pairs = permutations(zip(contest.party_normalized, contest.votes, strict=True), 2)
@@ -65,7 +64,7 @@ def test_ratings_maximise_the_likelihood_of_all_duels(facts, runners, max_local_
         rating += np.linalg.solve(curvature, (won - met * chance).sum(axis=1) + 1 - 2 * against_dummy) / 4
     strengths = np.exp(rating - rating[met.sum(axis=1).argmax()])
 
-    rated = sorted(rows_of(ratings.party_strength_ratings(facts, max_local_pairs)))
+    rated = sorted(rows_of(ratings.party_strength_ratings(facts)))
     assert [row[:3] for row in rated] == list(zip(parties, met.sum(axis=1), won.sum(axis=1), strict=True))
     assert [row[3] for row in rated] == pytest.approx(strengths, rel=1e-3)
 
@@ -142,6 +141,41 @@ def test_clusters_are_settled_tight_and_independent_of_row_order(facts, runners)
     assert dict(rows_of(again.districts, "district_code", "cluster")) == districts.cluster.to_dict()
 
 
+def test_a_rare_and_distant_type_of_district_is_found_under_any_partitioning(spark):
+    chance = random.Random(4)
+    rows = [fact(2024, f"01-{n}", "a", "Z", 100) for n in range(2)]
+    for n in range(6000):
+        votes = 200 * (1 + n % 4) + chance.randrange(5)
+        rows += [fact(2024, f"13-{n}", "a", "X", votes), fact(2024, f"13-{n}", "b", "Y", 1000 - votes)]
+    for partitions in (1, 7):
+        types = clustering.cluster_districts(facts_frame(spark, rows).repartition(partitions))
+        assert sorted(cluster.size for cluster in types.clusters) == [2, 1500, 1500, 1500, 1500]
+
+
+def test_an_emptied_cluster_starts_anew(spark):
+    profiles = frame(spark, "profile array<double>", [([value],) for value in (0.0, 0.1, 0.5, 1.0)])
+    (fit,) = clustering.KMeans(profiles, clusters=3, dimensions=1).refine([[[0.4], [8.0], [9.0]]], max_passes=9)
+    assert sorted(fit.sizes) == [1, 1, 2]
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark, small_dir):
+    facts = snapshot.facts(spark, small_dir)
+    with pytest.raises(ArithmeticError):
+        ratings.party_strength_ratings(facts, max_passes=1)
+    with pytest.raises(ArithmeticError):
+        clustering.cluster_districts(facts, max_passes=1)
+    with pytest.raises(ArithmeticError):
+        transfers.least_squares_rates(np.eye(4), max_steps=1)
+
+
+@pytest.mark.parametrize("predict", [forecasts.predict_district_winners, forecasts.predict_vote_share])
+def test_repeated_and_keyless_rows_change_no_forecast(spark, small_dir, predict):
+    facts = snapshot.facts(spark, small_dir)
+    keyless = facts.where("win_smd").withColumn("name", F.lit(None).cast("string"))
+    noisy = facts.union(facts.where("election_year = 2021")).union(keyless)
+    assert set(rows_of(predict(noisy).candidates)) == set(rows_of(predict(facts).candidates))
+
+
 @pytest.mark.parametrize("kinds", [0, 2, 5])
 def test_few_distinct_profiles_each_get_their_own_cluster(spark, kinds):
     rows = [fact(2024, f"13-{n}", "a", f"P{min(n, kinds - 1)}", 10) for n in range(40 if kinds else 0)]

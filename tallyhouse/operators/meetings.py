@@ -5,11 +5,12 @@ bulk, the way a merge sort counts inversions. A contest's places are cut into br
 inside which parties are compared place by place; an ordinary contest is a single bracket. Each
 higher level joins two neighbouring brackets. Everyone in the upper one beat everyone in the lower
 one, so a party's candidates in either are compared as a single side, by count and vote sum.
+A bracket of many parties is cut into blocks, and the pairs of blocks are spread over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present, or_zero
@@ -17,6 +18,8 @@ from tallyhouse.operators.candidacies import candidacies_by_contest
 from tallyhouse.operators.groups import Rank, Totals
 from tallyhouse.schema import CONTEST_KEY
 
+SIDES_PER_BLOCK = 128
+
 _BRACKET_BITS = 4
 _BRACKET_KEY = [*CONTEST_KEY, "level", "bracket"]
 
@@ -27,11 +30,11 @@ def party_meetings(facts: DataFrame) -> DataFrame:
     ``party_a`` sorts before ``party_b``. ``net_votes`` sums the first's lead over all meetings.
     """
     pairs = (
-        _sides_by_bracket(facts)
+        side_tiles(facts)
         .withColumn("a", F.explode("sides"))
-        .select("election_year", "level", "a", F.explode("sides").alias("b"))
+        .select("election_year", "level", "within_block", "a", F.explode("sides").alias("b"))
         # Sides in the same half of a higher bracket have been compared at a lower level.
-        .where("a.party < b.party AND (level = 0 OR a.tier != b.tier)")
+        .where("a.party < b.party AND (level = 0 OR a.tier != b.tier) AND (within_block OR a.block != b.block)")
     )
     a, b = F.col("a"), F.col("b")
     meetings = a["runners"] * b["runners"]
@@ -44,7 +47,27 @@ def party_meetings(facts: DataFrame) -> DataFrame:
     )
 
 
-def _sides_by_bracket(facts: DataFrame) -> DataFrame:
+def side_tiles(facts: DataFrame) -> DataFrame:
+    """One row per bracket and pair of its blocks, with the ``sides`` of both."""
+    bracket = Window.partitionBy(*_BRACKET_KEY)
+    position = F.row_number().over(bracket.orderBy("tier", "party")) - 1
+    last_block = F.floor((F.count("*").over(bracket) - 1) / SIDES_PER_BLOCK)
+    tile = [*_BRACKET_KEY, "low", "high"]
+    # The count is given because adaptive execution would merge tiles by their size, which says little about their work.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        _sides(facts)
+        .withColumns({"block": F.floor(position / SIDES_PER_BLOCK), "last_block": last_block})
+        .withColumn("other", F.explode(F.expr("sequence(0, last_block)")))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .agg(F.collect_list(F.struct("party", "tier", "block", "runners", "votes")).alias("sides"))
+        .withColumn("within_block", F.expr("low = high"))
+    )
+
+
+def _sides(facts: DataFrame) -> DataFrame:
     """Each bracket's sides. There are at most sixteen plus two per party, whatever its size."""
     runners, contests = candidacies_by_contest(facts, "party_normalized", "votes")
     runners = runners.where(all_present("party_normalized", "votes"))
@@ -60,6 +83,4 @@ def _sides_by_bracket(facts: DataFrame) -> DataFrame:
         )
         .groupBy(*_BRACKET_KEY, "tier", F.col("party_normalized").alias("party"))
         .agg(F.count("*").alias("runners"), F.sum("votes").alias("votes"))
-        .groupBy(*_BRACKET_KEY)
-        .agg(F.collect_list(F.struct("party", "tier", "runners", "votes")).alias("sides"))
     )

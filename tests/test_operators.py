@@ -13,7 +13,7 @@ from tallyhouse.analytics.people import candidate_careers
 from tallyhouse.operators.apportionment import with_dhondt_seats
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.groups import HOT_GROUP_ROWS_SETTING, Groups, Position, Previous, Rank, Totals
-from tallyhouse.operators.meetings import party_meetings
+from tallyhouse.operators.meetings import SIDES_PER_BLOCK, party_meetings, side_tiles
 from tallyhouse.operators.merging import thin_out_copies
 from tests.support import assert_same_rows, column_of, fact, facts_frame, frame, plan_of, rows_of, setting
 
@@ -104,6 +104,15 @@ def test_meetings_in_a_huge_contest_equal_a_count_of_all_pairs(spark):
     assert_same_rows(rows_of(party_meetings(facts)), [(2024, *pair, *sums.values()) for pair, sums in expected.items()])
 
 
+def test_the_pairs_of_a_contest_of_very_many_parties_are_spread_in_bounded_tiles(spark):
+    facts = facts_frame(spark, [fact(2024, "13-01", f"n{n}", f"P{n:04}", n // 300) for n in range(1500)])
+    tiles = side_tiles(facts).selectExpr("size(sides) AS size", "spark_partition_id() AS task").toPandas()
+    assert tiles["size"].max() <= 2 * SIDES_PER_BLOCK
+    assert (tiles["size"] ** 2).groupby(tiles.task).sum().max() < 0.25 * (tiles["size"] ** 2).sum()
+    totals = party_meetings(facts).selectExpr("count(*)", "max(meetings)", "sum(ties)", "sum(a_ahead)")
+    assert rows_of(totals) == [(1500 * 1499 // 2, 1, 5 * 300 * 299 // 2, 0)]
+
+
 def seats_of(spark, tallies):
     table = frame(spark, "area int, party string, votes bigint, seats bigint", tallies)
     seated = with_dhondt_seats(table, Groups(table, ["area"]), "party", "seats")

@@ -152,6 +152,9 @@ PR_PARTIES = Dataset(
 
 DATASETS = {dataset.name: dataset for dataset in (DISTRICTS, PR_CANDIDATES, PR_PARTIES)}
 
+# The voter register, with at most one entry per contest.
+ELECTORATES = struct_of(district_code=TEXT, election_year=WHOLE, block=TEXT, registered_voters=WHOLE, area_type=TEXT)
+
 # A record is a landed district line that is split into fields and stamped with its arrival.
 _ARRIVAL = struct_of(record_id=WHOLE, landed_at=TIME)
 RAW_RECORDS = StructType([*_ARRIVAL, *DISTRICTS.landed_schema])

@@ -61,8 +61,10 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000, max_bytes: in
     shuffle, whose hot keys adaptive execution splits; it does not if one side is a live aggregate.
     """
     stored = checkpoint(rows)
-    count, size = stored.selectExpr("count(*)", "nvl(sum(octet_length(string(struct(*)))), 0)").first()
-    return stored.hint("broadcast") if count <= max_rows and size <= max_bytes else stored
+    if stored.count() > max_rows:
+        return stored
+    (size,) = stored.selectExpr("nvl(sum(octet_length(string(struct(*)))), 0)").first()
+    return stored.hint("broadcast") if size <= max_bytes else stored
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

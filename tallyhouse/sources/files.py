@@ -6,9 +6,10 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +33,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether the path, read as a pattern, names any file or folder."""
+        return bool(self._system.globStatus(self._path))
+
     def create_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -67,22 +72,28 @@ class Location:
     def write_json(self, value: Any) -> None:
         """Create this file, so that readers see either all of it or nothing."""
         draft = Location(self.spark, f"{self.path}.draft")
-        stream = self._system.create(draft._path, False)
+        draft.put_json(value)
+        draft.move_to(self)
+
+    def put_json(self, value: Any) -> None:
+        """Write this file in place; a reader may find it incomplete."""
+        stream = self._system.create(self._path, True)
         try:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        draft.move_to(self)
 
 
 class NumberedFolders:
     """Successive outputs in the folders ``<root>/<label>=1``, ``<root>/<label>=2`` and so on.
 
     An output counts only once its receipt has been written beside it. A stopped job therefore
-    leaves the previous output in force, and nothing is ever overwritten or removed.
+    leaves the previous output in force, and no output is ever overwritten or removed. A pointer
+    names the newest folder, so that finding it costs the same however many there are.
     """
 
     _RECEIPT = "_receipt.json"
+    _POINTER = "_newest.json"
 
     def __init__(self, root: Location, label: str) -> None:
         self.root = root
@@ -97,15 +108,28 @@ class NumberedFolders:
         return sorted(int(name.removeprefix(self._prefix)) for name in names)
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=0) + 1
+        return self._newest_number() + 1
 
     def finish(self, number: int, receipt: dict[str, Any]) -> None:
+        (self.root / self._POINTER).put_json(number)
         (self.folder(number) / self._RECEIPT).write_json(receipt)
 
     def latest_receipt(self) -> dict[str, Any] | None:
         """The receipt of the last finished output, if there is one."""
-        for number in reversed(self.numbers()):
+        for number in range(self._newest_number(), 0, -1):
             receipt = self.folder(number) / self._RECEIPT
             if receipt.exists():
                 return receipt.read_json()
         return None
+
+    def _newest_number(self) -> int:
+        """Unfinished folders may follow the one pointed to. Without a readable pointer, all are listed."""
+        pointer = self.root / self._POINTER
+        number = None
+        if pointer.exists():
+            with suppress(ValueError, Py4JJavaError):
+                number = pointer.read_json()
+        number = number or max(self.numbers(), default=0)
+        while self.folder(number + 1).exists():
+            number += 1
+        return number

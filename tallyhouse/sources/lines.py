@@ -9,30 +9,35 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.functions.text import percent_decoded
-from tallyhouse.session import broadcast_if_small, checkpoint
+from tallyhouse.session import broadcast_if_small, checkpoint, small_frame
 from tallyhouse.sources.files import Location
 
 log = logging.getLogger(__name__)
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+# Spark's rising ids count a task's rows in their lower 33 bits.
+_ROWS_PER_TASK = 2**33
+
 
 def read_lines(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
     """``file_name``, ``is_header`` and ``line`` for all lines of the matching files; no shuffle."""
-    return _with_header_flag(_scan(spark, patterns)).select("file_name", "is_header", "line")
+    return _scan(spark, patterns).select("file_name", "is_header", "line")
 
 
 def stream_lines(spark: SparkSession, pattern: str, **options: str) -> DataFrame:
-    """:func:`read_lines` as a stream that picks up files as they appear."""
+    """:func:`read_lines` as a stream that picks up files as they appear. Spark numbers no rows of a stream."""
     text = spark.readStream.options(**options).text(pattern)
-    return _with_header_flag(text).select("file_name", "is_header", "line")
+    position = _position_in_run(F.xxhash64("path", "block_start"))
+    return _with_header_flag(text, position).select("file_name", "is_header", "line")
 
 
 def read_numbered_lines(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
@@ -41,7 +46,7 @@ def read_numbered_lines(spark: SparkSession, patterns: str | Sequence[str]) -> D
     The parts of a folder are numbered as one file. Exact numbers need the line count of every
     earlier block, so this stores the lines once; loads use :func:`read_lines` instead.
     """
-    lines = checkpoint(_with_header_flag(_scan(spark, patterns)))
+    lines = checkpoint(_scan(spark, patterns))
     block = ["file_name", "path", "block_start"]
     earlier = Window.partitionBy("file_name").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
     data = lines.where("NOT is_header")
@@ -97,22 +102,40 @@ def restore_files(numbered_lines: DataFrame, folder: str) -> None:
 
 
 def _scan(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
-    try:
-        return spark.read.text([patterns] if isinstance(patterns, str) else list(patterns))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND" or "*" not in patterns:
-            raise
-        log.warning("no file matches %s", patterns)
-        return spark.read.text([])
+    """The lines with their positions. Each task reads one block of one file, so Spark's row count gives them."""
+    paths = []
+    for pattern in [patterns] if isinstance(patterns, str) else patterns:
+        if "*" in pattern and not Location(spark, pattern).matches_anything():
+            log.warning("no file matches %s", pattern)
+        else:
+            paths.append(pattern)
+    text = _one_block_per_task(spark, frozenset(spark.conf.getAll.items())).read.text(paths)
+    lines = _with_header_flag(text, F.monotonically_increasing_id() % _ROWS_PER_TASK + 1)
+    # The union hands the lines over to the caller's session; the optimizer removes its empty side.
+    return small_frame(spark, [], lines.schema).union(lines)
+
+
+@lru_cache(maxsize=4)
+def _one_block_per_task(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """A twin of the session in which opening a file costs a task's whole share, so that no task gets two.
+
+    A scan is planned with the settings of the session that made it, whenever and wherever it runs.
+    """
+    twin = spark.newSession()
+    for name, value in settings - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    twin.conf.set("spark.sql.files.openCostInBytes", twin.conf.get(_SPLIT_BYTES))
+    twin.conf.unset("spark.sql.files.maxPartitionNum")
+    return twin
 
 
-def _with_header_flag(text: DataFrame) -> DataFrame:
-    """Add each scanned line's position in its file block, which tells the headers apart."""
+def _with_header_flag(text: DataFrame, position: Column) -> DataFrame:
+    """Add each scanned line's ``position`` in its file block, which tells the headers apart."""
     located = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
-    ).withColumn("position", _position_in_run(F.xxhash64("path", "block_start")))
+    ).withColumn("position", position)
     return located.withColumns(
         {
             "file_name": F.regexp_replace(percent_decoded(F.col("path")), r"/part-[^/]*\z", ""),

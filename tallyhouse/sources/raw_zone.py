@@ -36,6 +36,11 @@ def landing_time(name: Column | str) -> Column:
     return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))
 
 
+def landing_year(name: Column | str) -> Column:
+    """The election that a landed file is named after, or null if it has another kind of name."""
+    return F.regexp_extract(name, r"/election_([0-9]+)_[^/]*\z", 1).try_cast("bigint")
+
+
 def scan(spark: SparkSession, pattern: str, dataset: Dataset = DISTRICTS) -> DataFrame:
     """The well-formed lines of all matching files as text fields, with file and landing time.
 

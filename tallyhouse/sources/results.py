@@ -26,35 +26,51 @@ FORMATS = ("csv", "json", "parquet")
 class ResultFolder:
     """A folder of results in which each finished run replaces the one before.
 
-    A run writes ``run=<n>/<name>/``; the part files there follow the order of the rows. Earlier
-    runs stay on storage, so a run that fails leaves the last good results in force.
+    A result always lies in ``<folder>/<name>/``, whose part files follow the order of the rows, so
+    any reader finds only its latest rows there. A run is written under ``_runs`` and moved into
+    place once all of it is complete. What it replaces is kept under ``_runs`` too.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._runs = NumberedFolders(Location(spark, path), "run")
+        self._root = Location(spark, path)
+        self._runs = NumberedFolders(self._root / "_runs", "run")
 
     def save(self, results: Mapping[str, DataFrame], file_format: str = "csv") -> str:
-        """Write the results in turn, stopping at the first failure; return the run's folder."""
+        """Write the results in turn, stopping at the first failure; return the folder."""
         if file_format not in FORMATS:
             raise ValueError(f"the format must be one of {FORMATS}, got {file_format!r}")
+        saved = self._settle()
+        if foreign := [name for name in results if name not in saved and (self._root / name).exists()]:
+            raise FileExistsError(f"{(self._root / foreign[0]).path} exists and is no saved result")
         run = self._runs.next_number()
-        folder = self._runs.folder(run).path
         options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
         for name, rows in results.items():
-            rows.write.save(f"{folder}/{name}", file_format, **options)
-        schemas = {name: rows.schema.jsonValue() for name, rows in results.items()}
-        self._runs.finish(run, {"run": run, "format": file_format, "schemas": schemas})
-        return folder
+            rows.write.save((self._runs.folder(run) / "new" / name).path, file_format, **options)
+            saved[name] = {"format": file_format, "schema": rows.schema.jsonValue()}
+        self._runs.finish(run, {"run": run, "results": saved})
+        self._settle()
+        return self._root.path
 
     def read(self, name: str) -> DataFrame:
-        """One result of the latest finished run."""
-        receipt = self._runs.latest_receipt()
-        if receipt is None or name not in receipt["schemas"]:
-            raise FileNotFoundError(f"no result named {name!r} in {self._runs.root.path}")
-        return self._spark.read.load(
-            escape_glob(f"{self._runs.folder(receipt['run']).path}/{name}"),
-            receipt["format"],
-            StructType.fromJson(receipt["schemas"][name]),
-            **(_CSV_READ_OPTIONS if receipt["format"] == "csv" else {}),
+        """The latest rows of one result."""
+        saved = self._settle().get(name)
+        if saved is None:
+            raise FileNotFoundError(f"no result named {name!r} in {self._root.path}")
+        return self._root.spark.read.load(
+            escape_glob((self._root / name).path),
+            saved["format"],
+            StructType.fromJson(saved["schema"]),
+            **(_CSV_READ_OPTIONS if saved["format"] == "csv" else {}),
         )
+
+    def _settle(self) -> dict[str, dict]:
+        """Move into place what the last finished run has not moved yet; return each result's format and schema."""
+        receipt = self._runs.latest_receipt()
+        if receipt is None:
+            return {}
+        run = self._runs.folder(receipt["run"])
+        for name in (run / "new").names():
+            if (self._root / name).exists():
+                (self._root / name).move_to(run / "replaced" / name)
+            (run / "new" / name).move_to(self._root / name)
+        return receipt["results"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.schema import (
+    ELECTORATES,
     FACTS,
     PR_CANDIDATES,
     PR_PARTIES,
@@ -26,9 +27,7 @@ TABLES = {
     "districts": FACTS,
     "pr_candidates": _as_published(PR_CANDIDATES),
     "pr_parties": _as_published(PR_PARTIES),
-    "electorates": struct_of(
-        district_code=TEXT, election_year=WHOLE, block=TEXT, registered_voters=WHOLE, area_type=TEXT
-    ),
+    "electorates": ELECTORATES,
     "raw_candidates": RAW_RECORDS,
     "raw_lines": struct_of(file_name=TEXT, line_no=WHOLE, line=TEXT),
     "source_files": struct_of(source_id=WHOLE, election_year=WHOLE, data_type=TEXT, header_line=TEXT),

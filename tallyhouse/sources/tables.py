@@ -9,7 +9,8 @@ registers the table again. A table must have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -19,24 +20,33 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import sql_text
 from tallyhouse.operators.merging import first_per_key
-from tallyhouse.schema import DATASETS, WHOLE
+from tallyhouse.schema import CONTEST_KEY, DATASETS, ELECTORATES, WHOLE
 from tallyhouse.sources import catalog
-from tallyhouse.sources.files import Location, NumberedFolders
+from tallyhouse.sources.files import Location, NumberedFolders, escape_glob
 
 _YEAR = "election_year"
+# Only a year in which an election can fall has a partition. All others share that of the null year.
+_PARTITION_YEAR = f"IF({_YEAR} BETWEEN 1890 AND 2100, {_YEAR}, NULL)"
+_ODD_YEAR = "odd_year"
+_BUCKET = "bucket"
 _UNFIT = "unfit"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SCHEMAS = {"electorates": ELECTORATES} | {name: dataset.table_schema for name, dataset in DATASETS.items()}
+
+# Is given a write's load number once its rows are stored, and before they count.
+BeforePublishing = Callable[[int], None]
+
 
 def years_of(rows: DataFrame) -> list[int | None]:
-    """The table partitions that ``rows`` fall into: one value per election."""
-    return [year for (year,) in rows.select(_YEAR).distinct().collect()]
+    """The table partitions that ``rows`` fall into: one per election, and None for missing and impossible years."""
+    return [year for (year,) in rows.selectExpr(_PARTITION_YEAR).distinct().collect()]
 
 
 def in_years(years: Sequence[int | None]) -> Column:
     """Whether a row is in one of the partitions ``years``."""
     listed = F.col(_YEAR).isin([year for year in years if year is not None])
-    return listed | F.isnull(_YEAR) if None in years else listed
+    return listed | F.expr(_PARTITION_YEAR).isNull() if None in years else listed
 
 
 class LoadId(NamedTuple):
@@ -60,21 +70,36 @@ class _Contents:
     replaced_years: list[tuple[int | None, int]] = field(default_factory=list)
     # Each sender's last sequence number.
     senders: dict[str, int] = field(default_factory=dict)
+    # In a keyed table, the loads that count for each bucket.
+    bucket_loads: dict[str, list[int]] | None = None
+
+    def loads(self) -> Sequence[int]:
+        """The loads of which some rows may count."""
+        if self.bucket_loads is not None:
+            return sorted({load for loads in self.bucket_loads.values() for load in loads})
+        return [load for load in range(self.first_load, self.last_load + 1) if load not in self.abandoned]
 
     def condition(self) -> str:
         """Which rows of the loads count."""
         terms = [f"load_no BETWEEN {self.first_load} AND {self.last_load}"]
-        terms += [f"load_no != {load}" for load in self.abandoned]
-        terms += [f"NOT ({_is_year(year)} AND load_no < {load})" for year, load in self.replaced_years]
+        terms += [f"load_no != {load}" for load in self.abandoned if load >= self.first_load]
+        terms += [f"NOT ({_is_year(_YEAR, year)} AND load_no < {load})" for year, load in self.replaced_years]
+        if self.bucket_loads:
+            buckets_since = defaultdict(list)
+            for bucket, loads in self.bucket_loads.items():
+                buckets_since[loads[0]].append(bucket)
+            terms += [f"load_no IN ({', '.join(map(str, self.loads()))})"]
+            terms += [f"NOT ({_BUCKET} IN ({', '.join(own)}) AND load_no < {n})" for n, own in buckets_since.items()]
         return " AND ".join(terms)
 
     def adopted_condition(self) -> str:
         """Which of the adopted rows still count."""
-        return " AND ".join(f"NOT {_is_year(year)}" for year, _ in self.replaced_years) or "true"
+        replaced = (_is_year(_YEAR if year else _PARTITION_YEAR, year) for year, _ in self.replaced_years)
+        return " AND ".join(f"NOT {is_replaced}" for is_replaced in replaced) or "true"
 
 
-def _is_year(year: int | None) -> str:
-    return f"{_YEAR} <=> {'NULL' if year is None else year}"
+def _is_year(column: str, year: int | None) -> str:
+    return f"{column} <=> {'NULL' if year is None else year}"
 
 
 class StoredTable:
@@ -112,6 +137,17 @@ class StoredTable:
         """Whether a write with this id has been published."""
         return self._contents().senders.get(load_id.sender, -1) >= load_id.sequence
 
+    def is_published(self, load_no: Column) -> Column:
+        """Whether the write with this number has taken effect, even if it was replaced since."""
+        contents = self._contents()
+        return (load_no <= contents.last_load) & ~load_no.isin(contents.abandoned)
+
+    def read_hidden(self, load_no: int, columns: StructType) -> DataFrame:
+        """The ``hidden`` columns that :meth:`append_sorting_out` stored with the accepted rows of a load."""
+        folder = self._folders.folder(load_no)
+        paths = [escape_glob((folder / name).path) for name in self._partitions_of(load_no)]
+        return self.spark.read.schema(columns).parquet(*paths)
+
     def adopt(self, path: str) -> None:
         """Start a new table as a writable copy of existing Parquet data, without copying any of it.
 
@@ -132,52 +168,62 @@ class StoredTable:
         return load_no
 
     def append_sorting_out(
-        self, rows: DataFrame, reject: str, rejects: StoredTable, load_id: LoadId | None = None
+        self,
+        rows: DataFrame,
+        reject: str,
+        rejects: StoredTable,
+        load_id: LoadId | None = None,
+        hidden: Sequence[str] = (),
+        before_publishing: BeforePublishing | None = None,
     ) -> None:
         """Append ``rows`` to this table of elections, but a non-null struct ``reject`` to ``rejects`` instead.
 
-        The input is read only once. Unfit rows are written along with the rest, under a stand-in
-        for the year that never becomes a partition, and are copied from there.
+        The input is read only once. Unfit rows are written along with the rest, in a folder that
+        never becomes a partition, and are copied from there.
         """
         if load_id and self.has_taken(load_id):
             return
         self._prepare_append()
         load_no = self._folders.next_number()
-        folder = self._folders.folder(load_no)
-        rows.selectExpr(
-            *(name for name in self.schema.names if name != _YEAR),
-            f"{reject} AS {_UNFIT}",
-            f"IF({reject} IS NULL, string({_YEAR}), '{_UNFIT}') AS {_YEAR}",
-        ).write.parquet(folder.path, partitionBy=_YEAR)
+        folder, (partition,) = self._folders.folder(load_no), self._partition_columns()
+        laid_out = self._laid_out(rows.select(*self.schema.names, *hidden, F.col(reject).alias(_UNFIT)))
+        destination = F.expr(f"IF({_UNFIT} IS NULL, string({partition}), '{_UNFIT}')")
+        laid_out.withColumn(partition, destination).write.parquet(folder.path, partitionBy=partition)
 
-        sorted_out = folder / f"{_YEAR}={_UNFIT}"
+        sorted_out = folder / f"{partition}={_UNFIT}"
         if sorted_out.exists():
             reader = self.spark.read.schema(StructType().add(_UNFIT, rejects.schema))
             rejects.append(reader.parquet(sorted_out.path).select(f"{_UNFIT}.*"), load_id)
-        self._publish(load_no, self._contents(), load_id)
+        self._publish(load_no, self._contents(), load_id, before_publishing)
 
     def replace(self, rows: DataFrame, load_id: LoadId | None = None) -> None:
         """Make ``rows``, which may be computed from this table, its whole contents."""
         if load_id and self.has_taken(load_id):
             return
-        load_no = self._write(rows)
-        self._publish(load_no, _Contents(load_no, load_no, senders=self._contents().senders), load_id)
+        load_no, before = self._write(rows), self._contents()
+        self._publish(load_no, _Contents(load_no, before.last_load, before.abandoned, senders=before.senders), load_id)
 
-    def replace_years(self, rows: DataFrame, years: Iterable[int | None]) -> None:
-        """Put ``rows`` in place of the stored rows of ``years``; other years are not rewritten."""
+    def replace_years(
+        self,
+        rows: DataFrame,
+        years: Iterable[int | None],
+        load_id: LoadId | None = None,
+        before_publishing: BeforePublishing | None = None,
+    ) -> None:
+        """Put ``rows`` in place of the partitions ``years``, and note ``load_id``; other years are not rewritten."""
         load_no, contents = self._write(rows), self._contents()
         contents.replaced_years = list((dict(contents.replaced_years) | dict.fromkeys(years, load_no)).items())
-        self._publish(load_no, contents, None)
+        self._publish(load_no, contents, load_id, before_publishing)
 
     def compact(self) -> None:
         """Rewrite many small loads as one with evenly sized files."""
-        self.replace(self.read().hint("rebalance", *self._partition_columns()))
+        self.replace(self.read().hint("rebalance", *([_YEAR] if self._by_year else [])))
 
     def superseded_folders(self) -> list[str]:
         """The load folders that no longer count, for whoever applies the retention policy."""
         contents = self._contents()
-        unused = (n for n in self._folders.numbers() if n < contents.first_load or n in contents.abandoned)
-        return [self._folders.folder(number).path for number in unused]
+        unused = sorted(set(self._folders.numbers()) - set(contents.loads()))
+        return [self._folders.folder(number).path for number in unused if number < contents.last_load]
 
     def _prepare_append(self) -> None:
         """Upkeep that is due before more rows are added. A plain table needs none."""
@@ -188,7 +234,21 @@ class StoredTable:
         return f"{loaded} UNION ALL {adopted}" if contents.adopted else loaded
 
     def _query(self, condition: str) -> str:
-        return f"SELECT {', '.join(self.schema.names)} FROM {self._all_loads} WHERE {condition}"
+        def select(year: str, partitions: str) -> str:
+            columns = ", ".join(f"{year} AS {name}" if name == _YEAR else name for name in self.schema.names)
+            return f"SELECT {columns} FROM {self._all_loads} WHERE {condition} AND {partitions}"
+
+        if not self._by_year:
+            return select(_YEAR, "true")
+        # Two branches, unlike one expression, let a filter on the year prune partitions.
+        return f"{select(_YEAR, f'{_YEAR} IS NOT NULL')} UNION ALL {select(_ODD_YEAR, f'{_YEAR} IS NULL')}"
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns that they are stored and partitioned by."""
+        return rows.withColumns({name: F.expr(value) for name, value in self._storage_columns().items()})
+
+    def _storage_columns(self) -> dict[str, str]:
+        return {_YEAR: _PARTITION_YEAR, _ODD_YEAR: f"nullif({_YEAR}, {_PARTITION_YEAR})"} if self._by_year else {}
 
     def _partition_columns(self) -> list[str]:
         return [_YEAR] if self._by_year else []
@@ -200,39 +260,49 @@ class StoredTable:
         contents = self._contents()
         if not self.spark.catalog.tableExists(self.name):
             self._folders.root.create_folder()
+            added = [f"{name} BIGINT" for name in (*self._storage_columns(), "load_no") if name != _YEAR]
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._all_loads} ({self.schema.toDDL()}, load_no BIGINT)"
+                f"CREATE TABLE IF NOT EXISTS {self._all_loads} ({', '.join([self.schema.toDDL(), *added])})"
                 f" USING parquet PARTITIONED BY ({', '.join(['load_no', *self._partition_columns()])})"
                 f" LOCATION {sql_text(self._folders.root.path)}"
             )
-            self._add_partitions(range(contents.first_load, contents.last_load + 1))
+            self._add_partitions(contents.loads())
             if contents.adopted:
                 catalog.register_parquet(self.spark, self._adopted, contents.adopted, self.schema.toDDL())
         catalog.publish_view(self.spark, self.name, self._view(contents))
 
     def _write(self, rows: DataFrame) -> int:
         load_no = self._folders.next_number()
-        writer = rows.select(*self.schema.names).to(self.schema).write
+        writer = self._laid_out(rows.select(*self.schema.names).to(self.schema)).write
         writer.parquet(self._folders.folder(load_no).path, partitionBy=self._partition_columns())
         return load_no
 
-    def _publish(self, load_no: int, contents: _Contents, load_id: LoadId | None) -> None:
+    def _count_in(self, load_no: int, contents: _Contents) -> None:
         contents.abandoned += range(contents.last_load + 1, load_no)
         contents.last_load = load_no
+
+    def _publish(
+        self, load_no: int, contents: _Contents, load_id: LoadId | None, before: BeforePublishing | None = None
+    ) -> None:
+        if before:
+            before(load_no)
+        self._count_in(load_no, contents)
         if load_id:
             contents.senders[load_id.sender] = load_id.sequence
         self._add_partitions([load_no])
         self._folders.finish(load_no, asdict(contents))
         catalog.publish_view(self.spark, self.name, self._view(contents))
 
+    def _partitions_of(self, load_no: int) -> list[str]:
+        return [name for name in self._folders.folder(load_no).names() if "=" in name and not name.endswith(_UNFIT)]
+
     def _add_partitions(self, loads: Sequence[int]) -> None:
         specs = [f"load_no = {load_no}" for load_no in loads]
-        if self._by_year:
+        if self._partition_columns():
             specs = [
                 f"load_no = {load_no}, {name.replace(_NULL_PARTITION, 'NULL')}"
                 for load_no in loads
-                for name in self._folders.folder(load_no).names()
-                if name.startswith(f"{_YEAR}=") and not name.endswith(_UNFIT)
+                for name in self._partitions_of(load_no)
             ]
         if specs:
             partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
@@ -244,8 +314,12 @@ class KeyedTable(StoredTable):
 
     Appending rows that hold each key at most once upserts them, and stores only those rows. The view
     shows the greatest row of each key by ``order``, by default the one written last, provided that
-    it meets the SQL condition ``shown``. After ``max_loads`` upserts the table is compacted, which
-    bounds the versions that a read passes over.
+    it meets the SQL condition ``shown``.
+
+    If the key names a contest, each election is partitioned into ``buckets`` by a hash of the
+    district. Lookups read only the buckets of their keys. A bucket is compacted on its own after
+    ``max_loads`` upserts have touched it, which bounds the versions that a read passes over.
+    ``buckets`` must stay the same for the life of a table.
     """
 
     def __init__(
@@ -257,7 +331,11 @@ class KeyedTable(StoredTable):
         order: Sequence[str] = (),
         shown: str = "true",
         max_loads: int = 32,
+        buckets: int = 16,
     ) -> None:
+        self._bucket = "0L"
+        if set(CONTEST_KEY) <= set(key):
+            self._bucket = f"nvl({_PARTITION_YEAR}, 0) * {buckets:d} + pmod(xxhash64(district_code), {buckets:d})"
         self._key, self._order = key, [*order, "load_no"]
         self._shown, self._max_loads = shown, max_loads
         super().__init__(spark, name, schema)
@@ -267,16 +345,16 @@ class KeyedTable(StoredTable):
         return spark.table(self._all_loads).where(f"load_no = {self._contents().last_load}").select(*self.schema.names)
 
     def read_matching(self, keys: DataFrame, before_last_upsert: bool = False) -> DataFrame:
-        """The rows that agree with one of ``keys``, whose columns are all or part of the key.
+        """The rows that agree with one of ``keys``, whose columns are the key or its contest.
 
-        Only the elections among the keys are scanned, and only the matching versions are ranked.
+        Only the buckets of the keys are scanned, and only the matching versions are ranked.
         """
         contents = self._contents()
         versions = keys.sparkSession.table(self._all_loads).where(contents.condition())
         if before_last_upsert:
             versions = versions.where(f"load_no < {contents.last_load}")
-        if _YEAR in keys.columns:
-            versions = versions.where(in_years(years_of(keys)))
+        touched = [bucket for (bucket,) in keys.selectExpr(self._bucket).distinct().collect()]
+        versions = versions.where(F.col(_BUCKET).isin(touched))
         # Spreading the matches by their whole key leaves Spark free to split a hot part of it in the join.
         matching = versions.join(keys, keys.columns, "left_semi").repartition(*self._key)
         newest = first_per_key(matching, self._key, [F.desc(name) for name in self._order])
@@ -284,8 +362,26 @@ class KeyedTable(StoredTable):
 
     def _prepare_append(self) -> None:
         contents = self._contents()
-        if contents.last_load - contents.first_load >= self._max_loads:
-            self.compact()
+        due = [bucket for bucket, loads in (contents.bucket_loads or {}).items() if len(loads) > self._max_loads]
+        if due:
+            newest = self.spark.sql(self._query(f"{contents.condition()} AND {_BUCKET} IN ({', '.join(due)})"))
+            contents.bucket_loads = {bucket: own for bucket, own in contents.bucket_loads.items() if bucket not in due}
+            self._publish(self._write(newest), contents, None)
+
+    def _count_in(self, load_no: int, contents: _Contents) -> None:
+        super()._count_in(load_no, contents)
+        contents.bucket_loads = contents.bucket_loads or {}
+        for name in self._partitions_of(load_no):
+            contents.bucket_loads.setdefault(name.removeprefix(f"{_BUCKET}="), []).append(load_no)
+
+    def _storage_columns(self) -> dict[str, str]:
+        return {_BUCKET: self._bucket}
+
+    def _partition_columns(self) -> list[str]:
+        return [_BUCKET]
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return super()._laid_out(rows).hint("rebalance", _BUCKET)
 
     def _query(self, condition: str) -> str:
         newest_first = ", ".join(f"{name} DESC" for name in self._order)
@@ -303,8 +399,8 @@ class KeyedTable(StoredTable):
 
 
 def read_table(spark: SparkSession, namespace: str, table: str = "districts") -> DataFrame:
-    """Any table of ``namespace``. A loaded dataset is registered from storage if the catalog is a fresh one."""
+    """Any table of ``namespace``. A loaded one is registered from storage if the catalog is a fresh one."""
     name = catalog.qualified(namespace, table)
-    if table in DATASETS and not spark.catalog.tableExists(name):
-        StoredTable(spark, name, DATASETS[table].table_schema, create=False)
+    if table in _SCHEMAS and not spark.catalog.tableExists(name):
+        StoredTable(spark, name, _SCHEMAS[table], create=False)
     return spark.table(name)

@@ -54,6 +54,7 @@ def test_an_archived_name_cannot_lead_out_of_the_folder(spark, tmp_path):
 def test_a_pattern_may_match_nothing_but_a_named_file_must_exist(spark, tmp_path, caplog):
     assert read_lines(spark, f"{tmp_path}/*.csv").count() == 0
     assert "no file matches" in caplog.text
+    assert read_lines(spark, [f"{tmp_path}/*.tsv", write_lines(tmp_path / "a.csv", "header")]).count() == 1
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_lines(spark, f"{tmp_path}/missing.csv")
 

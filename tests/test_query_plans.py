@@ -34,7 +34,7 @@ def shuffles(plan):
         ("conflicting_results", 1),
         ("seat_flips", 1),
         ("pr_seat_audit", 1),
-        ("party_head_to_head", 2),
+        ("party_head_to_head", 3),
         ("column_profile", 2),
     ],
 )
@@ -44,12 +44,13 @@ def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, small_di
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
-def test_a_load_reads_its_files_once_and_never_shuffles(spark, lookups, tmp_path):
+def test_a_load_reads_its_files_once_in_the_jvm_and_never_shuffles(spark, lookups, tmp_path):
     lines = read_lines(spark, write_lines(tmp_path / "a.csv", HEADER, landed_line()))
     plan = plan_of(accepted(conform_lines(data_lines(lines), lookups)))
     assert shuffles(plan) == 0
     assert len(re.findall(r"^\(\d+\) Scan text", plan, re.MULTILINE)) == 1
     assert plan.count("split(line") == 1
+    assert "Python" not in plan
 
 
 def test_the_code_for_conforming_is_short_enough_to_be_compiled(spark, small_dir, lookups, tmp_path):

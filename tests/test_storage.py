@@ -2,15 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
-from tallyhouse.schema import FACTS, TEXT, WHOLE, struct_of
+from tallyhouse.schema import CANDIDATE_KEY, FACTS, TEXT, WHOLE, struct_of
 from tallyhouse.session import SHARED_FOLDER_SETTING, broadcast_if_small, shared_folder
 from tallyhouse.sources import catalog
-from tallyhouse.sources.files import NumberedFolders
+from tallyhouse.sources.files import Location, NumberedFolders
 from tallyhouse.sources.results import FORMATS, ResultFolder
-from tallyhouse.sources.tables import KeyedTable, LoadId, StoredTable
+from tallyhouse.sources.tables import KeyedTable, LoadId, StoredTable, years_of
 from tests.support import column_of, fact, facts_frame, failing, frame, plan_of, rows_of, stop_at, write_parquet
 
 
@@ -139,6 +140,72 @@ def test_the_last_upsert_and_what_it_replaced_stay_readable_when_a_compaction_is
     assert rows_of(table.read_matching(last.select("name"), before_last_upsert=True)) == [("a", 2)]
 
 
+def test_a_keyed_table_reads_and_compacts_only_the_buckets_that_are_touched(spark, namespace):
+    def open_table():
+        return KeyedTable(spark, f"{namespace}.current", FACTS, CANDIDATE_KEY, max_loads=2, buckets=8)
+
+    table = open_table()
+    table.append(facts_frame(spark, [fact(2024, f"13-{number:02}", "a", votes=0) for number in range(80)]))
+    for votes in (1, 2, 3):
+        table.append(facts_frame(spark, [fact(2024, "13-01", "a", votes=votes)]))
+    assert 0 < table.read_load(4).count() < 25
+    matching = table.read_matching(one(spark, 2024, "a").select(*CANDIDATE_KEY))
+    assert column_of(matching, "votes") == [3]
+    assert len({Path(path).parent.name for path in matching.inputFiles()}) == 1
+
+    spark.sql(f"DROP VIEW {table.name}")
+    spark.sql(f"DROP TABLE {table.name}_loads")
+    assert sorted(column_of(open_table().read(), "votes")) == [0] * 79 + [3]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["load_no=2", "load_no=3"]
+
+
+def test_an_append_touches_no_more_paths_after_a_thousand_loads_than_after_ten(spark, namespace, tmp_path):
+    def paths_touched(earlier_loads):
+        table = StoredTable(spark, f"{namespace}.after_{earlier_loads}", FACTS)
+        for number in range(earlier_loads):
+            (tmp_path / f"after_{earlier_loads}" / f"load_no={number + 1}").mkdir()
+        table.replace(one(spark, 2024, "a"))
+        with (
+            mock.patch.object(NumberedFolders, "numbers", side_effect=AssertionError("listed all loads")),
+            mock.patch.object(Location, "__init__", autospec=True, side_effect=Location.__init__) as touched,
+        ):
+            table.append(one(spark, 2024, "b"), LoadId("feed", 0))
+        return touched.call_count
+
+    catalog.create_namespace(spark, namespace, str(tmp_path))
+    assert paths_touched(1000) == paths_touched(10)
+
+
+def test_a_damaged_pointer_hides_no_output(spark, tmp_path):
+    folders = NumberedFolders(Location(spark, str(tmp_path)), "run")
+    folders.finish(5, {"run": 5})
+    (tmp_path / "_newest.json").write_text("")
+    assert (folders.latest_receipt(), folders.next_number()) == ({"run": 5}, 6)
+
+
+def test_impossible_years_share_one_partition_and_keep_their_values(spark, table):
+    odd = facts_frame(spark, [fact(year, "13-01", "x") for year in range(-300, 300)])
+    stored = table.read_load(table.append(odd))
+    assert years_of(odd) == [None]
+    assert len({Path(path).parent for path in stored.inputFiles()}) == 1
+    assert sorted(column_of(stored, "election_year")) == list(range(-300, 300))
+    assert spark.table(table.name).where("election_year IN (7, 2024)").count() == 2
+
+
+def test_a_result_keeps_one_path_that_holds_only_its_latest_rows(spark, tmp_path):
+    folder = ResultFolder(spark, str(tmp_path))
+    folder.save({"report": one(spark, 2024, "old")})
+    with stop_at(Location, "move_to", call=3):
+        folder.save({"report": one(spark, 2024, "half moved")})
+    assert column_of(folder.read("report"), "name") == ["half moved"]
+    folder.save({"report": one(spark, 2024, "new")})
+    assert column_of(spark.read.csv(str(tmp_path / "report"), header=True), "name") == ["new"]
+
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(FileExistsError):
+        folder.save({"notes": one(spark, 2024, "x")})
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_saved_results_are_read_back_exactly(spark, tmp_path, file_format):
     rows = [(" 𠮷田, \"x\"\\ ", 0.1), ("", None), (None, -1e30), ("two\nlines", 2.0), ("#null", 3.0)]

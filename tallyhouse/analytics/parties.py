@@ -28,11 +28,12 @@ def winners_by_party(facts: DataFrame) -> DataFrame:
 
 def winner_ages(facts: DataFrame) -> DataFrame:
     """Each election's winners in ten-year age bands, with the mean age of the band and of all."""
-    band = F.col("age") - F.pmod("age", F.lit(10))
+    band = F.try_subtract("age", F.pmod("age", F.lit(10)))
+    age_sum = F.sum(F.col("age").cast("decimal(19, 0)")).cast("double")
     bands = (
         facts.where(elected())
         .groupBy("election_year", band.alias("age_band"))
-        .agg(F.count("*").alias("winners"), F.sum("age").alias("age_sum"), F.count("age").alias("ages"))
+        .agg(F.count("*").alias("winners"), age_sum.alias("age_sum"), F.count("age").alias("ages"))
     )
     election = Window.partitionBy("election_year")
     return bands.select(

@@ -157,7 +157,7 @@ def representation_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_weight_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered voters per seat in each prefecture, against the best-represented one."""
-    return regions.vote_weight_disparity(snapshot.table(spark, data_dir, "electorates"))
+    return regions.vote_weight_disparity(*snapshot.tables(spark, data_dir, "districts", "electorates"))
 
 
 def uniform_swing_projection(spark: SparkSession, data_dir: str) -> DataFrame:

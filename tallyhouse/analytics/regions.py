@@ -93,17 +93,19 @@ def representation_indices(facts: DataFrame) -> DataFrame:
     )
 
 
-def vote_weight_disparity(electorates: DataFrame) -> DataFrame:
+def vote_weight_disparity(facts: DataFrame, electorates: DataFrame) -> DataFrame:
     """How unequally district seats are spread over the prefectures' registered voters.
 
     ``disparity`` is a prefecture's voters per seat over those of the best-represented one, and
-    ``fair_seats`` its proportional part of all seats. Districts without known voters are left out.
+    ``fair_seats`` its proportional part of all seats. A seat is a contest of the fact table; those
+    without known voters are left out, and so are register entries without a contest.
     """
     prefectures_of_election = Window.partitionBy("election_year")
     voters, voters_per_seat = F.col("registered_voters"), F.col("voters_per_seat")
     seats_per_voter = F.sum("seats").over(prefectures_of_election) / F.sum(voters).over(prefectures_of_election)
     return (
         electorates.where(voters > 0)
+        .join(facts.select(*CONTEST_KEY).distinct(), CONTEST_KEY, "left_semi")
         .groupBy("election_year", F.substring_index("district_code", "-", 1).alias("prefecture_code"))
         .agg(F.count("*").alias("seats"), F.sum(voters).alias("registered_voters"))
         .withColumn("voters_per_seat", voters / F.col("seats"))

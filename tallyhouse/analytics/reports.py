@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,31 @@ from tallyhouse.analytics.summaries import PARTY_SUMMARY
 from tallyhouse.functions.columns import named_sql
 from tallyhouse.functions.rounding import rounded_mean, rounded_percent, rounded_ratio
 from tallyhouse.schema import CONTEST_KEY, PARTY_KEY, year_last
+from tallyhouse.session import checkpoint
+
+_AREA = ["election_year", "prefecture", "prefecture_code"]
+
+# The totals of the party summary, grouped by the given columns.
+_TotalsBy = Callable[..., DataFrame]
+
+
+def standard_reports(facts: DataFrame, earlier: int = 2021, later: int = 2024) -> dict[str, DataFrame]:
+    """All four reports by name. Their party totals are rolled up from one small aggregate, which is made once."""
+    finest = checkpoint(_totals_from(facts)(*_AREA, "party_normalized"))
+
+    def totals_by(*key: str) -> DataFrame:
+        return finest.groupBy(*key).agg(*(F.sum(name).alias(name) for name in PARTY_SUMMARY.totals))
+
+    return {
+        "party_performance": _party_performance(totals_by),
+        "prefecture_shares": _prefecture_shares(totals_by, facts),
+        "election_comparison": _election_comparison(totals_by, earlier, later),
+        "closest_contests": closest_contests(facts),
+    }
+
+
+def _totals_from(facts: DataFrame) -> _TotalsBy:
+    return lambda *key: replace(PARTY_SUMMARY, key=key).totals_of(facts)
 
 
 def party_performance(facts: DataFrame) -> DataFrame:
@@ -17,6 +45,10 @@ def party_performance(facts: DataFrame) -> DataFrame:
     ``total_winners`` adds district and list wins, so unlike in the party summary a row with both
     flags counts twice.
     """
+    return _party_performance(_totals_from(facts))
+
+
+def _party_performance(totals_by: _TotalsBy) -> DataFrame:
     measures = {
         "total_candidates": "candidates",
         "smd_winners": "district_wins",
@@ -24,12 +56,12 @@ def party_performance(facts: DataFrame) -> DataFrame:
         "total_winners": "district_wins + list_wins",
         "total_votes": "votes_sum",
         "avg_vote_share": rounded_mean("vshare"),
-        "avg_age": rounded_ratio("age_sum", "age_count", 1),
+        "avg_age": rounded_mean("age", 1),
         "smd_win_rate": rounded_percent("district_wins", "candidates"),
         "votes_per_candidate": rounded_ratio("votes_sum", "candidates", 0),
     }
     return (
-        PARTY_SUMMARY.totals_of(facts)
+        totals_by(*PARTY_KEY)
         .selectExpr(*PARTY_KEY, *named_sql(measures))
         .orderBy(F.desc("election_year"), F.desc("total_votes"), "party_normalized")
     )
@@ -41,13 +73,13 @@ def prefecture_shares(facts: DataFrame) -> DataFrame:
     Totals are taken per spelling of a prefecture but matched by its code, so a prefecture that is
     spelled two ways within one election shows each party against both totals.
     """
-    area = ["election_year", "prefecture", "prefecture_code"]
-    parties = facts.groupBy(*area, "party_normalized").agg(
-        F.count("*").alias("candidates"),
-        F.count_if("win_smd").alias("winners"),
-        F.sum("votes").alias("total_votes"),
-    )
-    totals = facts.groupBy(*area).agg(
+    return _prefecture_shares(_totals_from(facts), facts)
+
+
+def _prefecture_shares(totals_by: _TotalsBy, facts: DataFrame) -> DataFrame:
+    key = [*_AREA, "party_normalized"]
+    parties = totals_by(*key).selectExpr(*key, "candidates", "district_wins AS winners", "votes_sum AS total_votes")
+    totals = facts.groupBy(*_AREA).agg(
         F.count_distinct("district_code").alias("total_districts"),
         F.sum("votes").alias("area_votes"),
     )
@@ -68,17 +100,14 @@ def election_comparison(facts: DataFrame, earlier: int = 2021, later: int = 2024
 
     Rows without a party are not one party, so they are listed per election and never compared.
     """
+    return _election_comparison(_totals_from(facts), earlier, later)
+
 
+def _election_comparison(totals_by: _TotalsBy, earlier: int, later: int) -> DataFrame:
     def results(year: int) -> DataFrame:
-        return (
-            facts.where(F.col("election_year") == year)
-            .groupBy("party_normalized")
-            .agg(
-                F.count("*").alias(f"candidates_{year}"),
-                F.count_if("win_smd").alias(f"winners_{year}"),
-                F.sum("votes").alias(f"votes_{year}"),
-            )
-        )
+        figures = {f"candidates_{year}": "candidates", f"winners_{year}": "district_wins", f"votes_{year}": "votes_sum"}
+        parties = totals_by(*PARTY_KEY).where(F.col("election_year") == year)
+        return parties.selectExpr("party_normalized", *named_sql(figures))
 
     changes = {
         "seat_change": f"winners_{later} - winners_{earlier}",

@@ -2,7 +2,7 @@ WITH prefectures AS (
     SELECT
         election_year, split_part(district_code, '-', 1) AS prefecture_code, count(*) AS seats,
         sum(registered_voters)::BIGINT AS registered_voters, avg(registered_voters) AS voters_per_seat
-    FROM electorates
+    FROM electorates SEMI JOIN districts USING (election_year, district_code)
     WHERE registered_voters > 0
     GROUP BY ALL
 ),

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named_sql
 from tallyhouse.functions.places import full_prefecture_name
-from tallyhouse.functions.rounding import percentage_sums, rounded_mean, rounded_percent, rounded_ratio
+from tallyhouse.functions.rounding import mean_sums, rounded_mean, rounded_percent
+from tallyhouse.functions.text import strip
 from tallyhouse.schema import PARTY_KEY
 from tallyhouse.sources import catalog
+from tallyhouse.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,12 @@ class Summary:
         return view
 
     def published(self, spark: SparkSession, namespace: str) -> DataFrame:
-        """The rows of the published view."""
-        return spark.table(catalog.qualified(namespace, self.name))
+        """The rows of the published view. A fresh catalog is first given the fact table and the view again."""
+        view = catalog.qualified(namespace, self.name)
+        if not spark.catalog.tableExists(view):
+            read_table(spark, namespace)
+            self.publish(spark, namespace)
+        return spark.table(view)
 
 
 PARTY_SUMMARY = Summary(
@@ -61,11 +67,9 @@ PARTY_SUMMARY = Summary(
         "elected": "count_if(win_smd OR win_pr)",
         "dual_candidates": "count_if(duplicate)",
         "votes_sum": "sum(votes)",
-        "age_sum": "sum(age)",
-        "age_count": "count(age)",
-        "previous_sum": "sum(previous)",
-        "previous_count": "count(previous)",
-        **percentage_sums("vshare"),
+        **mean_sums("age"),
+        **mean_sums("previous"),
+        **mean_sums("vshare"),
     },
     measures={
         "total_candidates": "candidates",
@@ -74,8 +78,8 @@ PARTY_SUMMARY = Summary(
         "total_winners": "elected",
         "total_votes": "votes_sum",
         "avg_vote_share": rounded_mean("vshare"),
-        "avg_candidate_age": rounded_ratio("age_sum", "age_count", 1),
-        "avg_previous_wins": rounded_ratio("previous_sum", "previous_count", 1),
+        "avg_candidate_age": rounded_mean("age", 1),
+        "avg_previous_wins": rounded_mean("previous", 1),
         "duplicate_rate": rounded_percent("dual_candidates", "candidates"),
         "smd_win_rate": rounded_percent("district_wins", "candidates"),
     },
@@ -89,7 +93,7 @@ PREFECTURE_SUMMARY = Summary(
         "district_wins": "count_if(win_smd)",
         "votes_sum": "sum(votes)",
         "districts": "count(DISTINCT district_code)",
-        **percentage_sums("vshare"),
+        **mean_sums("vshare"),
     },
     measures={
         "candidates": "candidates",
@@ -116,10 +120,10 @@ def prefecture_drilldown(
 ) -> DataFrame:
     """One prefecture's parties in one election from the published prefecture view.
 
-    The prefecture may be given with or without its suffix. Its code is looked up first, so that
+    The prefecture may be given padded or without its suffix. Its code is looked up first, so that
     the filter reaches the scan below the view. An unknown prefecture gives no rows.
     """
-    listed = prefectures.where(F.col("prefecture_name") == full_prefecture_name(F.lit(prefecture))).first()
+    listed = prefectures.where(F.col("prefecture_name") == full_prefecture_name(strip(F.lit(prefecture)))).first()
     code = F.lit(listed and listed["prefecture_code"])
     return (
         PREFECTURE_SUMMARY.published(spark, namespace)

@@ -14,7 +14,7 @@ from tallyhouse.live_reports import REPORTS, run_report
 from tallyhouse.named_queries import QUERIES
 from tallyhouse.operators.cleaning import accepted
 from tallyhouse.operators.conform import conform
-from tallyhouse.plans import landing, loading, publishing, stages, upkeep
+from tallyhouse.plans import dashboard, landing, loading, publishing, register, stages, upkeep
 from tallyhouse.quality import dry_runs, landed_files, published_files, sampling
 from tallyhouse.schema import DATASETS, FACTS, RAW_RECORDS
 from tallyhouse.session import build_session
@@ -39,6 +39,9 @@ _ARGUMENTS = {
     "raw_folder": {"help": "folder of the raw zone"},
     "pattern": {"help": "pattern of landed files, such as 'raw/election_*_districts_*.csv'"},
     "records": {"help": "Parquet folder of landed records with record_id and landed_at"},
+    "files": {"nargs": "+", "help": "paths of landed files"},
+    "register": {"help": "Parquet file or folder of the voter register"},
+    "results": {"help": "folder that the reports were exported to"},
     "namespace": {"help": "catalog namespace that holds the table districts"},
     "table": {"help": "table name, as namespace.table"},
     "folder": {"help": "folder to write to"},
@@ -51,6 +54,7 @@ _ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "--year": {"type": int, "help": "election, for reports on a single one"},
+    "--prefecture": {"help": "name of a prefecture, with or without its suffix"},
     "--earlier": {"type": int, "help": "first election, for reports that compare two"},
     "--later": {"type": int, "help": "second election, for reports that compare two"},
     "--limit": {"type": int, "help": "number of rows, for reports of the top few"},
@@ -65,7 +69,7 @@ _ARGUMENTS = {
     "--save": {"metavar": "FOLDER", "help": "save the whole result there instead of showing its first rows"},
 }
 _RESULT_OPTIONS = ("--save", "--format")
-_REPORT_OPTIONS = ("year", "earlier", "later", "limit")
+_REPORT_OPTIONS = ("year", "prefecture", "earlier", "later", "limit")
 _ROWS_SHOWN = 100
 
 _Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -110,6 +114,34 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     loading.load(spark, args.pattern, args.table, args.write_method, dataset, _lookups(spark, args), stream)
 
 
+@_command("load-electorates", "register", "namespace", *_RESULT_OPTIONS)
+def _load_electorates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """merge entries into the voter register, and match it with the stored contests"""
+    return register.load_electorates(spark, args.register, args.namespace)
+
+
+@_command("retract", "table", "files", "--dataset", "--aliases")
+def _retract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """remove the rows that loading some landed files added"""
+    dataset = DATASETS[args.dataset]
+    table = StoredTable(spark, args.table, dataset.table_schema, create=False)
+    return upkeep.retract_load(table, args.files, _lookups(spark, args), dataset)
+
+
+@_command("dashboard", "namespace", "results", "--year", "--prefecture", *_RESULT_OPTIONS)
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """read the dashboard's panels from the views and the saved reports"""
+    prefectures = Lookups.built_in(spark).prefectures
+    return dashboard.dashboard_panels(spark, args.namespace, args.results, prefectures, **_report_options(args))
+
+
+@_command("chamber", "namespace", "table", "--aliases", *_RESULT_OPTIONS)
+def _chamber(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store the roster of elected members as a table, and count each party's seats"""
+    tables = [read_table(spark, args.namespace, name) for name in ("districts", "pr_candidates", "electorates")]
+    return publishing.store_chamber(args.table, *tables, _lookups(spark, args).aliases)
+
+
 @_command("export", "namespace", "folder", "--format")
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """publish the summary views and save the four reports"""
@@ -152,7 +184,9 @@ def _append_new(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("preview-upsert", "table", "records", "--aliases", *_RESULT_OPTIONS)
 def _preview_upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """count the stored values that an upsert would change, fill and clear"""
-    return dry_runs.upsert_preview(_fact_table(spark, args).read(), _conformed_records(spark, args))
+    table = _fact_table(spark, args)
+    records = loading.spelled_like(table, _conformed_records(spark, args), _lookups(spark, args))
+    return dry_runs.upsert_preview(table.read(), records)
 
 
 @_command("upsert", "table", "records", "--aliases")
@@ -261,8 +295,8 @@ def _lookups(spark: SparkSession, args: Namespace) -> Lookups:
     return Lookups(read_aliases(spark, args.aliases), built_in.prefectures) if args.aliases else built_in
 
 
-def _report_options(args: Namespace) -> dict[str, int]:
-    return {name: getattr(args, name) for name in _REPORT_OPTIONS if getattr(args, name) is not None}
+def _report_options(args: Namespace) -> dict[str, int | str]:
+    return {name: getattr(args, name) for name in _REPORT_OPTIONS if getattr(args, name, None) is not None}
 
 
 def _fact_table(spark: SparkSession, args: Namespace) -> StoredTable:

@@ -7,7 +7,7 @@ functions here take and return SQL text, so that catalog views and DataFrames sh
 from __future__ import annotations
 
 _TICKS_PER_POINT = 10_000
-# Percentages beyond this size are typing errors, and would overflow a sum of ticks.
+# Percentages and ages beyond this size are typing errors, and would overflow a sum of ticks.
 _LARGEST_IN_TICKS = 10_000
 
 
@@ -22,25 +22,26 @@ def rounded_percent(part: str, whole: str) -> str:
     return rounded_ratio(f"CAST({part} AS DECIMAL(19, 0)) * 100", whole, 2)
 
 
-def percentage_sums(column: str) -> dict[str, str]:
-    """The additive aggregates, by name, that :func:`rounded_mean` needs for a percentage column.
+def mean_sums(column: str) -> dict[str, str]:
+    """The additive aggregates, by name, that :func:`rounded_mean` needs for a column of small numbers.
 
     Values are summed as whole ten-thousandths, which is exact and much cheaper than a decimal per
-    row. What that leaves of a value, normally nothing, is summed as a double.
+    row. What that leaves of a value, normally nothing, is summed as a double, so no value overflows.
     """
-    scaled = f"CAST(rint({column} * {_TICKS_PER_POINT}) AS BIGINT)"
-    ticks = f"IF(abs({column}) < {_LARGEST_IN_TICKS}, {scaled}, 0)"
+    value = f"CAST({column} AS DOUBLE)"
+    scaled = f"CAST(rint({value} * {_TICKS_PER_POINT}) AS BIGINT)"
+    ticks = f"IF(abs({value}) < {_LARGEST_IN_TICKS}, {scaled}, 0)"
     return {
         f"{column}_ticks": f"sum({ticks})",
-        f"{column}_rest": f"sum({column} - {ticks} / {_TICKS_PER_POINT})",
+        f"{column}_rest": f"sum({value} - {ticks} / {_TICKS_PER_POINT})",
         f"{column}_count": f"count({column})",
     }
 
 
-def rounded_mean(column: str) -> str:
-    """The mean of a percentage column to two places, from its :func:`percentage_sums`."""
-    ticks, rest, count = percentage_sums(column)
+def rounded_mean(column: str, places: int = 2) -> str:
+    """The rounded mean of a column, from its :func:`mean_sums`."""
+    ticks, rest, count = mean_sums(column)
     total = f"CAST({ticks} AS DECIMAL(19, 0)) / {_TICKS_PER_POINT}"
     total += f" + try_cast({rest} AS DECIMAL(30, 12))"
-    beyond_decimals = f"round(try_divide({ticks} / {_TICKS_PER_POINT} + {rest}, {count}), 2)"
-    return f"coalesce({rounded_ratio(total, count, 2)}, {beyond_decimals})"
+    beyond_decimals = f"round(try_divide({ticks} / {_TICKS_PER_POINT} + {rest}, {count}), {places})"
+    return f"coalesce({rounded_ratio(total, count, places)}, {beyond_decimals})"

@@ -7,13 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import contests, estimates, parties, party_lists, people, regions, reports, scenarios
+from tallyhouse.analytics.summaries import party_ranking, prefecture_drilldown
 from tallyhouse.models import anomalies, incumbency, ratings, transfers
 from tallyhouse.operators.meetings import party_meetings
 from tallyhouse.quality import consistency, duplicates, load_checks
 from tallyhouse.sources.lookups import Lookups
 from tallyhouse.sources.tables import read_table
 
-# The reports, under the tables that they take as arguments.
+# The reports, under the tables that they take as arguments. Those that read a view take its namespace.
 _BY_INPUT: dict[tuple[str, ...], list[Callable[..., DataFrame]]] = {
     ("districts",): [
         reports.party_performance,
@@ -59,8 +60,10 @@ _BY_INPUT: dict[tuple[str, ...], list[Callable[..., DataFrame]]] = {
         regions.urban_rural_support,
         party_lists.best_loser_ranking,
         anomalies.unusual_contests,
+        regions.vote_weight_disparity,
     ],
-    ("electorates",): [regions.vote_weight_disparity],
+    ("spark", "namespace"): [party_ranking],
+    ("spark", "namespace", "prefecture_codes"): [prefecture_drilldown],
     ("pr_parties", "party_aliases"): [party_lists.pr_block_support, consistency.pr_seat_audit],
     ("districts", "pr_parties", "party_aliases"): [party_lists.smd_vs_pr_votes],
     ("districts", "pr_candidates", "electorates", "party_aliases"): [consistency.dual_candidacy_audit],
@@ -74,4 +77,5 @@ def run_report(spark: SparkSession, name: str, namespace: str, lookups: Lookups,
     """The report ``name`` over the tables of ``namespace``. ``options`` are its own, such as ``year``."""
     report, inputs = REPORTS[name]
     given = {"party_aliases": lookups.aliases, "prefecture_codes": lookups.prefectures}
+    given |= {"spark": spark, "namespace": namespace}
     return report(*(given[t] if t in given else read_table(spark, namespace, t) for t in inputs), **options)

@@ -100,7 +100,7 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(REASON).isNotNull())
 
 
-def with_reject(rows: DataFrame, *origin: str) -> DataFrame:
+def with_reject(rows: DataFrame, *origin: Column | str) -> DataFrame:
     """Add ``reject``, which holds a rejected row's ``origin`` columns and its reason."""
     return rows.withColumn(REJECT, F.when(F.isnotnull(REASON), F.struct(*origin, REASON)))
 

@@ -2,32 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_fields import FIELD
 from tallyhouse.functions.places import district_number, full_prefecture_name, labelled_prefecture, standard_code
-from tallyhouse.schema import Dataset
+from tallyhouse.schema import FORMER_MEMBER, INCUMBENT, NEWCOMER, Dataset
 
 _GROUPED_NUMBER = "[0-9]{1,3}(?:,[0-9]{3}){1,6}"
+_PADDING = r"[\s\p{Z}]*+"
+
+
+def _missing_or(value: str) -> str:
+    return f"{_PADDING}(?:{value}|NA|nan|None)?{_PADDING}"
+
+
+# What the fields around the votes look like as long as no stray comma has shifted them.
+_IN_PLACE = {
+    **dict.fromkeys(("age", "previous", "vshare", "pr_wins"), _missing_or('[-+.]?[0-9０-９][^",]*+')),
+    **dict.fromkeys(("duplicate", "win_smd", "win_pr"), _missing_or(r"[01](?:\.0)?|true|false")),
+    "status": _missing_or(f"{NEWCOMER}|{INCUMBENT}|{FORMER_MEMBER}"),
+    "party": f"(?![0-9]++,){FIELD}",
+}
 
 
 def mended_line(line: Column, dataset: Dataset) -> Column:
     """A landed line with too many fields brought to the right width if possible, else unchanged.
 
     Votes that an unquoted thousands separator has split are quoted, and whatever follows the two
-    tags is cut off. The position of the dataset's own tag shows which of the two happened.
+    tags is cut off. The position of the dataset's own tag shows which of the two happened. An
+    unquoted comma in a name also adds a field and can bring two numbers together, so votes are
+    joined only if the numbers, flags, status and party around them then read properly.
     """
     names = dataset.published_fields
     tags = f"{dataset.name},{FIELD}"
 
-    def fields(count: int) -> str:
-        return f"(?:{FIELD},){{{count}}}"
+    def in_place(fields: Sequence[str]) -> str:
+        return "".join(f"{_IN_PLACE.get(name, FIELD)}," for name in fields)
 
     if "votes" in names:
-        before, after = fields(names.index("votes")), fields(len(names) - names.index("votes") - 1)
+        before, after = in_place(names[: names.index("votes")]), in_place(names[names.index("votes") + 1 :])
         line = F.regexp_replace(line, rf"\A({before})({_GROUPED_NUMBER}),({after}{tags})\z", '$1"$2",$3')
-    return F.regexp_replace(line, rf"(?s)\A({fields(len(names))}{tags}),.*", "$1")
+    return F.regexp_replace(line, rf"(?s)\A((?:{FIELD},){{{len(names)}}}{tags}),.*", "$1")
 
 
 def with_repaired_codes(facts: DataFrame, prefectures: DataFrame) -> DataFrame:

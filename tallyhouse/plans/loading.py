@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import REJECT, with_reject
 from tallyhouse.operators.conform import bind_fields, conform
-from tallyhouse.schema import DISTRICTS, TEXT, Dataset, struct_of
+from tallyhouse.operators.mending import with_repaired_codes
+from tallyhouse.plans.ledger import FileLedger
+from tallyhouse.schema import DISTRICTS, TEXT, WHOLE, Dataset, struct_of
+from tallyhouse.sources import raw_zone
 from tallyhouse.sources.lines import data_lines, read_lines, stream_lines
 from tallyhouse.sources.lookups import Lookups
 from tallyhouse.sources.tables import LoadId, StoredTable
@@ -21,7 +24,11 @@ log = logging.getLogger(__name__)
 
 WRITE_METHODS = ("batch", "stream")
 
-_REJECTED_LINES = struct_of(file_name=TEXT, line=TEXT, reason=TEXT)
+# A table that has taken this id keeps its district codes in standard spelling.
+CODE_REPAIR = LoadId("district code repair")
+
+# The year is that of the line's file, so that reloading an election can replace its rejected lines too.
+_REJECTED_LINES = struct_of(file_name=TEXT, election_year=WHOLE, line=TEXT, reason=TEXT)
 
 
 @dataclass(frozen=True)
@@ -55,11 +62,11 @@ def load(
         raise ValueError("a streaming load needs one input pattern and a checkpoint folder")
     lookups = lookups or Lookups.built_in(spark)
     table = StoredTable(spark, output_table, dataset.table_schema)
-    rejects = rejected_lines_of(table)
+    rejects, ledger = rejected_lines_of(table), FileLedger(table)
 
     def store(lines: DataFrame, load_id: LoadId | None = None) -> None:
-        rows = with_reject(conform_lines(data_lines(lines), lookups, dataset), "file_name", "line")
-        table.append_sorting_out(rows, REJECT, rejects, load_id)
+        rows = with_rejected_line(spelled_like(table, conform_lines(data_lines(lines), lookups, dataset), lookups))
+        table.append_sorting_out(rows, REJECT, rejects, load_id, ["file_name"], ledger.note_load)
 
     if write_method == "stream":
         arriving = stream_lines(spark, input_pattern, **stream.source_options())
@@ -77,6 +84,19 @@ def conform_lines(lines: DataFrame, lookups: Lookups, dataset: Dataset = DISTRIC
     return conform(bind_fields(lines, dataset.landed_schema), lookups, dataset)
 
 
+def with_rejected_line(lines: DataFrame) -> DataFrame:
+    """Add to conformed lines what :func:`rejected_lines_of` keeps of the rejected ones."""
+    return with_reject(lines, "file_name", raw_zone.landing_year("file_name").alias("election_year"), "line")
+
+
+def spelled_like(table: StoredTable, rows: DataFrame, lookups: Lookups) -> DataFrame:
+    """Conformed ``rows`` with their district codes repaired if those of ``table`` have been, so that they match."""
+    if not table.has_taken(CODE_REPAIR):
+        return rows
+    repaired = with_repaired_codes(rows, lookups.prefectures)
+    return repaired.withColumn("district_code", repaired["new_code"]).drop("new_code")
+
+
 def rejected_lines_of(table: StoredTable) -> StoredTable:
     """The table beside ``table`` that keeps the lines which its loads left out."""
     return StoredTable(table.spark, f"{table.name}_rejected_lines", _REJECTED_LINES)

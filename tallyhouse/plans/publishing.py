@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import reports
+from tallyhouse.analytics import chamber, reports
 from tallyhouse.analytics.summaries import PARTY_SUMMARY, PREFECTURE_SUMMARY
 from tallyhouse.functions.columns import named_sql
 from tallyhouse.operators.merging import revision_history
@@ -41,12 +41,7 @@ def export_reports(
     """
     facts = read_table(spark, namespace)
     views = publish_views(spark, namespace)
-    results = {
-        "party_performance": reports.party_performance(facts),
-        "prefecture_shares": reports.prefecture_shares(facts),
-        "election_comparison": reports.election_comparison(facts, earlier, later),
-        "closest_contests": reports.closest_contests(facts),
-    }
+    results = reports.standard_reports(facts, earlier, later)
     saved = ResultFolder(spark, results_folder)
     log.info("saved the reports in %s", saved.save(results, file_format))
 
@@ -68,9 +63,20 @@ def export_reports(
 
 def store_revision_history(records: DataFrame, table_name: str) -> DataFrame:
     """Store, and return, every version of each candidate's result among conformed ``records``."""
-    history = revision_history(records)
-    table = StoredTable(records.sparkSession, table_name, history.schema.toNullable())
-    table.replace(history)
+    return _stored(revision_history(records), table_name)
+
+
+def store_chamber(
+    table_name: str, facts: DataFrame, pr_candidates: DataFrame, electorates: DataFrame, aliases: DataFrame
+) -> DataFrame:
+    """Store the roster of elected members, and return each party's seats in the whole chamber."""
+    members = chamber.elected_members(facts, pr_candidates, electorates, aliases)
+    return chamber.chamber_composition(_stored(members, table_name))
+
+
+def _stored(rows: DataFrame, table_name: str) -> DataFrame:
+    table = StoredTable(rows.sparkSession, table_name, rows.schema.toNullable())
+    table.replace(rows)
     return table.read()
 
 

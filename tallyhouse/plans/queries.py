@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.queries import conform_candidates
-from tallyhouse.plans import landing, loading, publishing, stages, upkeep
+from tallyhouse.plans import dashboard, landing, loading, publishing, register, stages, upkeep
+from tallyhouse.plans.ledger import FileLedger
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.schema import DISTRICTS, PR_CANDIDATES, PR_PARTIES, Dataset
-from tallyhouse.sources import raw_zone
+from tallyhouse.sources import raw_zone, snapshot
 from tallyhouse.sources.results import ResultFolder
 from tallyhouse.sources.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def _load(workspace: Workspace, dataset: Dataset, write_method: str = "batch") -> StoredTable:
     report = loading.load(
@@ -81,6 +88,43 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.export_reports(spark, workspace.namespace, workspace.results_folder)
 
 
+def refresh_dashboard(spark: SparkSession, data_dir: str, year: int = 2024, prefecture: str = "東京都") -> DataFrame:
+    """The dashboard's panels after an export, a new load into a copy of the fact table, and another export."""
+    workspace = Workspace(spark, data_dir)
+    places = (spark, workspace.namespace, workspace.results_folder)
+    workspace.copy_facts()
+    publishing.export_reports(*places)
+    _load(workspace, DISTRICTS)
+    publishing.export_reports(*places)
+    return dashboard.dashboard_panels(*places, workspace.read("prefecture_codes"), year, prefecture)
+
+
+def load_electorates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the voter register beside the fact table, and show how its entries match the contests."""
+    workspace = Workspace(spark, data_dir)
+    workspace.attach_facts()
+    return register.load_electorates(spark, snapshot.table_path(data_dir, "electorates"), workspace.namespace)
+
+
+def chamber_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the roster of elected members, and return each party's seats in the whole chamber."""
+    tables = snapshot.tables(spark, data_dir, "districts", "pr_candidates", "electorates", "party_aliases")
+    return publishing.store_chamber(Workspace(spark, data_dir).name("members"), *tables)
+
+
+def retract_load(spark: SparkSession, data_dir: str, years: Sequence[int] = (2021, 2024)) -> DataFrame:
+    """A copy of the fact table after all landed files are loaded and the last one of each of ``years`` taken back."""
+    workspace = Workspace(spark, data_dir)
+    workspace.copy_facts()
+    table = _load(workspace, DISTRICTS)
+    loaded = raw_zone.with_archive_names(FileLedger(table).loaded().withColumn("path", F.col("file_name")))
+    last = [F.max_by("path", F.when(raw_zone.is_archived_file_of(DISTRICTS, year), loaded.file_name)) for year in years]
+    files = [path for path in loaded.agg(*last).first() if path]
+    for file_name, rows_removed in upkeep.retract_load(table, files, workspace.lookups).collect():
+        log.info("removed %d rows of %s", rows_removed, file_name)
+    return table.read()
+
+
 def sources_to_party_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three stages from the published files, and return the saved party report."""
     workspace = Workspace(spark, data_dir)

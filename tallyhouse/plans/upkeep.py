@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.operators import mending, merging
-from tallyhouse.operators.cleaning import MALFORMED, OTHER_YEAR, REASON, accepted, set_aside, with_reject
+from tallyhouse.operators.cleaning import MALFORMED, OTHER_YEAR, REASON, accepted, set_aside
 from tallyhouse.operators.conform import conform, conform_keyed
 from tallyhouse.operators.enrichment import resolve_alias
-from tallyhouse.plans.loading import conform_lines, rejected_lines_of
+from tallyhouse.plans.ledger import FileLedger
+from tallyhouse.plans.loading import CODE_REPAIR, conform_lines, rejected_lines_of, spelled_like, with_rejected_line
 from tallyhouse.schema import CANDIDATE_KEY, DISTRICTS, RAW_RECORDS, TEXT, Dataset, struct_of
 from tallyhouse.session import broadcast_if_small, checkpoint
 from tallyhouse.sources import raw_zone
+from tallyhouse.sources.files import Location, escape_glob
 from tallyhouse.sources.lines import data_lines, read_lines
 from tallyhouse.sources.lookups import Lookups
-from tallyhouse.sources.tables import StoredTable, in_years, years_of
+from tallyhouse.sources.tables import LoadId, StoredTable, in_years, years_of
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +41,8 @@ def repair_duplicates(table: StoredTable) -> None:
 
 def append_new_results(table: StoredTable, records: DataFrame, lookups: Lookups) -> DataFrame:
     """Append the results among landed ``records`` that the table lacks, and return them."""
-    unseen = merging.new_results(accepted(conform(records, lookups)), table.read())
+    arrived = spelled_like(table, accepted(conform(records, lookups)), lookups)
+    unseen = merging.new_results(arrived, table.read())
     return table.read_load(table.append(unseen))
 
 
@@ -47,8 +52,8 @@ def upsert_results(table: StoredTable, records: DataFrame, lookups: Lookups) ->
     Only the elections that have records are rewritten. Returns the whole table with a
     ``merge_action`` of ``updated``, ``inserted`` or ``kept`` for each row.
     """
-    arrived = checkpoint(merging.current_or_rejected(conform_keyed(records, lookups)))
-    rejected_records_of(table).append(set_aside(arrived))
+    arrived = checkpoint(merging.current_or_rejected(spelled_like(table, conform_keyed(records, lookups), lookups)))
+    _keep_once(rejected_records_of(table), set_aside(arrived))
     current = accepted(arrived).select(*table.schema.names)
 
     years = years_of(current)
@@ -68,21 +73,25 @@ def reload_election_year(table: StoredTable, raw_folder: str, year: int, lookups
     """Replace one election by a duplicate-free load of its landed files.
 
     Nothing changes if those files give no row of that year, so a wrong folder cannot empty an
-    election. Returns each year's rows and votes before and after.
+    election. Otherwise the lines rejected now supersede the earlier rejects of that year's files.
+    Returns each year's rows and votes before and after.
     """
     pattern = raw_zone.file_pattern(raw_folder, year=year)
     stray = F.when(~F.col("election_year").eqNullSafe(year), OTHER_YEAR)
-    lines = conform_lines(data_lines(read_lines(table.spark, pattern)), lookups)
+    lines = spelled_like(table, conform_lines(data_lines(read_lines(table.spark, pattern)), lookups), lookups)
     lines = lines.withColumn(REASON, F.coalesce(REASON, stray))
-    lines = checkpoint(with_reject(lines, "file_name", "line").drop("file_name", "line"))
-    rejected_lines_of(table).append(set_aside(lines))
+    lines = checkpoint(with_rejected_line(lines).drop("file_name", "line"))
 
     before = table.read()
     fresh = accepted(lines).select(*table.schema.names)
     if fresh.isEmpty():
         log.warning("%s gives no row of %d; %s is unchanged", pattern, year, table.name)
+        _keep_once(rejected_lines_of(table), set_aside(lines))
     else:
-        table.replace_years(merging.without_duplicates(fresh), [year])
+        partition = years_of(fresh)
+        others = before.where(in_years(partition) & ~F.col("election_year").eqNullSafe(year))
+        table.replace_years(merging.without_duplicates(fresh).union(others), partition)
+        rejected_lines_of(table).replace_years(set_aside(lines), [year])
     return _totals_by_year(before, table.read())
 
 
@@ -92,11 +101,46 @@ def replay_rejected_lines(table: StoredTable, lookups: Lookups, dataset: Dataset
     Each rejected line is tried once, however often this runs. It also stays on record as rejected.
     """
     lines, load_id = rejected_lines_of(table).read_unseen_by(table)
-    mended = lines.where(F.col(REASON) == MALFORMED).select(mending.mended_line(F.col("line"), dataset).alias("line"))
-    load_no = table.append(accepted(conform_lines(mended, lookups, dataset)), load_id)
+    mended = lines.where(F.col(REASON) == MALFORMED).select(
+        F.col("election_year").alias("file_year"), mending.mended_line(F.col("line"), dataset).alias("line")
+    )
+    rows = accepted(conform_lines(mended, lookups, dataset)).where("file_year IS NULL OR file_year = election_year")
+    load_no = table.append(spelled_like(table, rows, lookups), load_id)
     return table.read().limit(0) if load_no is None else table.read_load(load_no)
 
 
+def retract_load(table: StoredTable, files: Sequence[str], lookups: Lookups, dataset: Dataset = DISTRICTS) -> DataFrame:
+    """Take back the rows that loading the landed ``files`` added; return the ``rows_removed`` for each.
+
+    Each accepted line removes one equal stored row for every time that its file was loaded. Further
+    copies stay, so retracting a rerun leaves the original. A file that was never loaded or has been
+    retracted already changes nothing. Only the elections that lose rows are rewritten.
+    """
+    spark, ledger, row = table.spark, FileLedger(table), F.struct(*table.schema.names).alias("row")
+    paths = [escape_glob(path) for path in dict.fromkeys(files) if Location(spark, path).exists()]
+    conformed = conform_lines(data_lines(read_lines(spark, paths)), lookups, dataset)
+    lines = spelled_like(table, accepted(conformed), lookups)
+    claims = checkpoint(lines.select("file_name", row).join(broadcast_if_small(ledger.loaded()), "file_name"))
+
+    years = years_of(claims.select("row.*"))
+    stored = table.read().where(in_years(years))
+    claimed = F.col("claimed")
+    left = F.col("stored") - (F.sum(claimed).over(Window.partitionBy("row").orderBy("file_name")) - claimed)
+    report = checkpoint(
+        claims.groupBy("row", "file_name")
+        .agg(F.sum("copies").alias("claimed"))
+        .join(stored.groupBy(row).agg(F.count("*").alias("stored")), "row", "left")
+        .select("file_name", F.least(claimed, F.greatest(left, F.lit(0))).alias("removed"))
+        .groupBy("file_name")
+        .agg(F.sum("removed").alias("rows_removed"))
+    )
+    if years:
+        removals = claims.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        retracted = partial(ledger.note_retraction, claims.select("file_name", "copies").distinct())
+        table.replace_years(stored.exceptAll(removals), years, before_publishing=retracted)
+    return report
+
+
 def renormalize_parties(table: StoredTable, aliases: DataFrame) -> DataFrame:
     """Derive ``party_normalized`` anew after the alias list has changed, and report what moved."""
     stored = resolve_alias(table.read(), aliases, "party_original", "new_party")
@@ -107,12 +151,19 @@ def renormalize_parties(table: StoredTable, aliases: DataFrame) -> DataFrame:
 def repair_district_codes(table: StoredTable, prefectures: DataFrame) -> DataFrame:
     """Respell odd district codes and rebuild missing ones, and report what moved.
 
-    Until then, analyses by contest skip such rows or take them for a district of their own.
+    Until then, analyses by contest skip such rows or take them for a district of their own. The table
+    remembers the repair, and later loads and merges give their rows the same spelling.
     """
-    return _backfill(table, mending.with_repaired_codes(table.read(), prefectures), "district_code", "code")
+    repaired = mending.with_repaired_codes(table.read(), prefectures)
+    return _backfill(table, repaired, "district_code", "code", CODE_REPAIR)
+
+
+def _keep_once(rejects: StoredTable, rows: DataFrame) -> None:
+    """Append the rejected ``rows`` that an earlier run has not put on record."""
+    rejects.append(rows.to(rejects.schema).exceptAll(rejects.read()))
 
 
-def _backfill(table: StoredTable, stored: DataFrame, column: str, label: str) -> DataFrame:
+def _backfill(table: StoredTable, stored: DataFrame, column: str, label: str, mark: LoadId | None = None) -> DataFrame:
     """Store ``new_<label>`` as ``column``, rewriting only the elections in which that changes a row."""
     old, new = f"old_{label}", f"new_{label}"
     moves = checkpoint(
@@ -120,8 +171,8 @@ def _backfill(table: StoredTable, stored: DataFrame, column: str, label: str) ->
         .groupBy("election_year", F.col(column).alias(old), new)
         .agg(F.count("*").alias("rows_changed"), F.sum("votes").alias("votes_moved"))
     )
-    if years := years_of(moves):
-        table.replace_years(stored.where(in_years(years)).withColumn(column, F.col(new)), years)
+    if (years := years_of(moves)) or (mark and not table.has_taken(mark)):
+        table.replace_years(stored.where(in_years(years)).withColumn(column, F.col(new)), years, mark)
     return moves
 
 

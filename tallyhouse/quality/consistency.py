@@ -100,7 +100,12 @@ def list_winner_audit(
     """The list entries whose win flag is not the one due from their list's order and seats.
 
     A list's seats go down its ranks, passing over district winners. Entries that share a rank take
-    their ``turn`` by how close they came to the leader in their district, then by name.
+    their ``turn`` by how close they came to the leader in their district, then by name. A
+    reported winner without a rank holds a seat and goes first.
+
+    The ``problem`` is ``not_due`` or ``passed_over``. Reported winners whose right cannot be checked
+    are listed too, with a null ``due_win``: ``no_key`` if year, block, party or name is missing,
+    else ``no_tally``, ``no_seat_count`` or ``no_rank``.
     """
     runners, contests = candidacies_by_contest(facts, "party_normalized", "win_smd", "votes")
     runners = with_block(contests.annotate(runners, Totals(top_votes=F.max("votes"))), electorates)
@@ -111,18 +116,30 @@ def list_winner_audit(
         .agg(F.max("win_smd").alias("win_smd"), F.max(ratio).alias("loser_ratio"))
     )
     entries = checkpoint(
-        _as_entries(pr_candidates.where(all_present(*BLOCK_KEY, "rank")), aliases, "party")
+        resolve_alias(pr_candidates, aliases, "party", "list_party")
+        .withColumn("plain_name", without_white_space("name"))
         .groupBy(*_ENTRY_KEY)
         .agg(F.min("rank").alias("rank"), F.bool_or(is_true("win_pr")).alias("reported_win"))
         .join(in_districts, _ENTRY_KEY, "left")
-        .withColumns({"win_smd": is_true("win_smd"), "distance": -or_zero("loser_ratio")})
+        .withColumns(
+            {
+                "win_smd": is_true("win_smd"),
+                "distance": -or_zero("loser_ratio"),
+                "queue": F.expr("CASE WHEN rank IS NOT NULL THEN 1 WHEN reported_win THEN 0 ELSE 2 END"),
+                "keyed": all_present(*_ENTRY_KEY),
+            }
+        )
+    )
+    keyed = entries.where("keyed")
+    in_line = Position("turn", ["win_smd", "queue", "rank", "distance", "plain_name"])
+    seats = list_tallies(pr_parties, aliases).selectExpr(
+        *BLOCK_KEY, "party_normalized AS list_party", "pr_wins", "true AS tallied"
     )
-    in_line = Position("turn", ["win_smd", "rank", "distance", "plain_name"])
-    seats = list_tallies(pr_parties, aliases).withColumnRenamed("party_normalized", "list_party")
     return (
-        Groups(entries, _LIST_KEY)
-        .annotate(entries, in_line)
-        .join(broadcast_if_small(seats), _LIST_KEY)
+        Groups(keyed, _LIST_KEY)
+        .annotate(keyed, in_line)
+        .join(broadcast_if_small(seats), _LIST_KEY, "left")
+        .unionByName(entries.where("NOT keyed"), allowMissingColumns=True)
         .selectExpr(
             *BLOCK_KEY,
             "list_party AS party_normalized",
@@ -132,9 +149,13 @@ def list_winner_audit(
             "IF(win_smd, NULL, turn) AS turn",
             "pr_wins AS list_seats",
             "reported_win",
-            "NOT win_smd AND turn <= pr_wins AS due_win",
+            "NOT win_smd AND IF(rank IS NULL, NULL, turn <= pr_wins) AS due_win",
+            """CASE
+                WHEN due_win THEN 'passed_over' WHEN NOT due_win THEN 'not_due' WHEN NOT keyed THEN 'no_key'
+                WHEN tallied IS NULL THEN 'no_tally' WHEN pr_wins IS NULL THEN 'no_seat_count' ELSE 'no_rank'
+            END AS problem""",
         )
-        .where("reported_win != due_win")
+        .where("reported_win != (due_win IS TRUE)")
     )
 
 

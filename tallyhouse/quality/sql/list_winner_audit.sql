@@ -19,20 +19,28 @@ entries AS (
         regexp_replace(name, ${white_space}, '', 'g') AS plain_name,
         min(rank) AS rank, bool_or(win_pr IS TRUE) AS reported_win
     FROM pr_candidates LEFT JOIN party_aliases ON alias = party
-    WHERE name IS NOT NULL AND rank IS NOT NULL
     GROUP BY ALL
 ),
 in_line AS (
     SELECT
         *,
-        CASE WHEN win_smd IS NOT TRUE THEN row_number() OVER (
+        election_year IS NOT NULL AND block || party_normalized || plain_name IS NOT NULL AS keyed,
+        CASE WHEN keyed AND win_smd IS NOT TRUE THEN row_number() OVER (
             PARTITION BY election_year, block, party_normalized, win_smd IS TRUE
-            ORDER BY rank, loser_ratio DESC NULLS LAST, plain_name
+            ORDER BY rank IS NULL AND reported_win DESC, rank NULLS LAST, loser_ratio DESC NULLS LAST, plain_name
         ) END AS turn
     FROM entries LEFT JOIN in_districts USING (election_year, block, party_normalized, plain_name)
 )
 SELECT
     election_year, block, party_normalized, plain_name AS name, rank, loser_ratio, turn,
-    pr_wins AS list_seats, reported_win, turn IS NOT NULL AND turn <= pr_wins AS due_win
-FROM in_line JOIN ${list_tallies} USING (election_year, block, party_normalized)
-WHERE reported_win <> due_win
+    pr_wins AS list_seats, reported_win,
+    CASE WHEN win_smd THEN false WHEN rank IS NOT NULL THEN turn <= pr_wins END AS due_win,
+    CASE
+        WHEN due_win IS NOT NULL THEN if(due_win, 'passed_over', 'not_due')
+        WHEN NOT keyed THEN 'no_key'
+        WHEN tally.block IS NULL THEN 'no_tally'
+        WHEN pr_wins IS NULL THEN 'no_seat_count'
+        ELSE 'no_rank'
+    END AS problem
+FROM in_line LEFT JOIN ${list_tallies} AS tally USING (election_year, block, party_normalized)
+WHERE reported_win <> coalesce(due_win, false)

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.live_reports import REPORTS
-from tallyhouse.schema import DISTRICTS, RAW_RECORDS
+from tallyhouse.schema import DISTRICTS, ELECTORATES, RAW_RECORDS
 from tallyhouse.sources.results import ResultFolder
 from tests.support import HEADER, csv_line, fields, landed_line, record, rows_of, write_lines, write_parquet
 
@@ -107,6 +107,33 @@ def test_a_report_on_loaded_party_lists(tallyhouse, namespace, tmp_path):
     assert "|75.0 " in tallyhouse("report", "pr_block_support", namespace)
 
 
+def test_the_register_and_the_dashboard_serve_a_fresh_catalog(spark, tallyhouse, manifest, namespace, tmp_path):
+    def in_fresh_catalog(*argv):
+        for table in spark.catalog.listTables(namespace):
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {namespace}.{table.name}")
+        return tallyhouse(*argv)
+
+    tallyhouse("run-all", manifest, tmp_path / "raw", namespace, tmp_path / "results")
+    for name, voters in {"first": {"13-01": 1, "13-02": 9}, "corrected": {"13-01": 400_000}}.items():
+        entries = [{"election_year": 2024, "district_code": code, "registered_voters": n} for code, n in voters.items()]
+        write_parquet(tmp_path / name, entries * 2, ELECTORATES)
+        reconciled = tallyhouse("load-electorates", tmp_path / name, namespace)
+        assert (reconciled.count("matched"), reconciled.count("no_contest")) == (1, 1)
+
+    assert "|25.0 " in in_fresh_catalog("report", "district_turnout", namespace)
+    assert "|60000 " in in_fresh_catalog("report", "party_ranking", namespace, "--year", 2024)
+    assert "|40000 " in in_fresh_catalog("report", "prefecture_drilldown", namespace, "--prefecture", "東京")
+    tallyhouse("load", write_lines(tmp_path / "late.csv", HEADER, landed_line("D", 7)), f"{namespace}.districts")
+    panels = in_fresh_catalog("dashboard", namespace, tmp_path / "results")
+    assert (panels.count("|60007|"), panels.count("|60000|"), panels.count("|20000|")) == (3, 1, 1)
+
+    lists = write_lines(tmp_path / "lists.csv", "header", "北,自民,E,1,1,pr_candidates,2024")
+    tallyhouse("load", lists, f"{namespace}.pr_candidates", "--dataset", "pr_candidates")
+    assert "|true " in tallyhouse("chamber", namespace, f"{namespace}.members")
+    assert dict(rows_of(spark.table(f"{namespace}.members"), "name", "route")) == {"A": "district", "E": "list_only"}
+    assert "late.csv|1 " in in_fresh_catalog("retract", f"{namespace}.districts", tmp_path / "late.csv")
+
+
 def test_every_report_is_given_the_tables_that_it_asks_for():
     tables = {"facts": "districts", "aliases": "party_aliases", "prefectures": "prefecture_codes"}
     for report, inputs in REPORTS.values():

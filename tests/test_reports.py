@@ -102,15 +102,15 @@ def test_a_prefecture_is_found_with_or_without_its_suffix(spark, namespace, tabl
     PREFECTURE_SUMMARY.publish(spark, namespace)
     found = [
         column_of(summaries.prefecture_drilldown(spark, namespace, lookups.prefectures, 2024, name), "party_normalized")
-        for name in ("大阪", "大阪府", "不明")
+        for name in ("大阪", "大阪府", " 大阪\u3000", "不明")
     ]
-    assert found == [["Z", None], ["Z", None], []]
+    assert found == [["Z", None], ["Z", None], ["Z", None], []]
 
 
 def test_reports_are_saved_in_order_as_readable_text_and_replaced_on_a_rerun(spark, namespace, table, tmp_path):
     sizes = export_reports(spark, namespace, str(tmp_path))
     assert rows_of(sizes, "row_count", "column_count") == [(7, 12), (7, 9), (7, 11), (5, 10), (6, 11), (3, 12)]
-    (saved,) = Path(tmp_path).glob("run=1/closest_contests/part-*.csv")
+    (saved,) = Path(tmp_path).glob("closest_contests/part-*.csv")
     header, *lines = saved.read_text("utf-8").splitlines()
     assert header.startswith("election_year,prefecture,district,district_code,")
     assert [line[:14] for line in lines] == ["2024,東京,,13-02", "2024,東京,,13-01", "2021,大阪,,27-01"]

@@ -76,6 +76,7 @@ def test_a_recount_replaces_all_rows_of_its_candidate(spark, table, lookups):
     upkeep.upsert_results(table, records, lookups)
     upkeep.upsert_results(table, records.limit(0), lookups)
     assert_same_rows(rows_of(table.read()), rows_of(merged, *FACTS.names))
+    assert spark.table(f"{table.name}_rejected_records").count() == 2
 
 
 def test_reloading_a_year_replaces_just_that_year(spark, table, lookups, tmp_path):
@@ -143,3 +144,62 @@ def test_each_mendable_line_is_replayed_once(spark, namespace, lookups, tmp_path
     assert replay(table) == []
     assert replay(load_lines("second.csv", "南,D,2,000,1,0,pr_parties,2021")) == [("D", 2000, 0)]
     assert table.read().count() == 3
+
+
+def unquoted(name, votes, **others):
+    """A landed line that has lost its quotes on purpose."""
+    return landed_line(name, votes, data_type="districts", **others).replace('"', "")
+
+
+def test_a_comma_in_a_name_is_not_taken_for_a_thousands_separator(spark, namespace, lookups, tmp_path):
+    loser = {"age": 45, "duplicate": 1, "win_smd": 0, "win_pr": 1}
+    lines = [unquoted("Smith, John", 812, **loser), unquoted("B", 812, recommended="X, Y", status="新", **loser)]
+    landed = write_lines(tmp_path / "a.csv", HEADER, *lines, unquoted("C", "50,000", status="新", **loser))
+    table = load(spark, landed, f"{namespace}.districts").table
+    assert rows_of(upkeep.replay_rejected_lines(table, lookups), "name", "votes") == [("C", 50000)]
+
+
+def test_a_mended_line_is_stored_once_however_often_its_election_is_reloaded(spark, namespace, lookups, tmp_path):
+    for year in (2021, 2024):
+        lines = [landed_line("sound", election_year=year), unquoted(f"split {year}", "50,000", election_year=year)]
+        write_lines(tmp_path / f"election_{year}_districts_1.csv", HEADER, *lines)
+    table = load(spark, f"{tmp_path}/*.csv", f"{namespace}.districts").table
+    for reloads in (2, 1):
+        for _ in range(reloads):
+            upkeep.reload_election_year(table, str(tmp_path), 2024, lookups)
+        upkeep.replay_rejected_lines(table, lookups)
+        assert sorted(column_of(table.read(), "name")) == ["sound", "sound", "split 2021", "split 2024"]
+
+
+def test_a_recount_replaces_a_row_whose_code_was_repaired(spark, namespace, lookups):
+    table = StoredTable(spark, f"{namespace}.districts", FACTS)
+    count, recount = (records_frame(spark, [record(n, n, "A", n, district="東京003区")]) for n in (1, 2))
+    upkeep.upsert_results(table, count, lookups)
+    upkeep.repair_district_codes(table, lookups.prefectures)
+    table.compact()
+    merged = upkeep.upsert_results(table, recount, lookups)
+    assert rows_of(merged, "district_code", "votes", "merge_action") == [("13-03", 2, "updated")]
+    assert upkeep.append_new_results(table, recount, lookups).isEmpty()
+
+
+def test_a_retraction_removes_just_what_the_file_added_and_only_once(spark, table, lookups, tmp_path):
+    def retract(*files):
+        return column_of(upkeep.retract_load(table, files, lookups), "rows_removed")
+
+    lines = [landed_line("N", 4), landed_line("N", 4), landed_line("odd", election_year=7), "broken"]
+    original, rerun, unloaded = (write_lines(tmp_path / f"{name} [1].csv", HEADER, *lines) for name in "abc")
+    load(spark, f"{tmp_path}/a*", table.name)
+    expected = rows_of(table.read())
+    load(spark, f"{tmp_path}/b*", table.name)
+    with stop_at(NumberedFolders, "finish", call=3):
+        load(spark, f"{tmp_path}/c*", table.name)
+    with stop_at(NumberedFolders, "finish", call=2):
+        retract(rerun)
+    table.compact()
+    assert table.read().count() == 12
+
+    assert retract(rerun, unloaded) == [3]
+    assert retract(rerun, f"{tmp_path}/missing.csv") == []
+    assert_same_rows(rows_of(table.read()), expected)
+    upkeep.repair_duplicates(table)
+    assert retract(original) == [2]

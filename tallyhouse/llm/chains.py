@@ -17,13 +17,13 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.nda
     running = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
     chains = np.argsort(-lengths, kind="stable")[ranges(np.zeros_like(running), running)]
     layout = bounds[chains] + np.repeat(np.arange(len(running)), running)
-    steps = list(pairwise(bounds_of(running).tolist()))
+    steps = memoryview(bounds_of(running))
 
     moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
     adder = np.ones_like(moves)
     evidence = np.exp(scores - scores.max(axis=1, keepdims=True))[layout]
     forward, before = evidence.copy(), None
-    for start, end in steps:
+    for start, end in pairwise(steps):
         here = forward[start:end]
         if before is not None:
             here *= before[: end - start] @ moves
@@ -32,7 +32,7 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, transitions: np.nda
 
     # Going back, each filtered distribution is corrected by what the later words have shown.
     expected, after = np.zeros_like(moves), None
-    for start, end in reversed(steps):
+    for end, start in pairwise(steps[::-1]):
         if after is not None:
             here = forward[start : start + len(after)]
             surprise = after / (here @ moves)

@@ -15,7 +15,7 @@ from tallyhouse.llm import packing, queries
 from tallyhouse.llm.tokenizing import Encoder, read_tokenizer
 from tests.llm.support import ODD_ROWS, documents, odd_documents, table
 
-FRAGMENTS = st.sampled_from(["Word", "J", "\u030c", ".", ",", "'s", " ", "\n", "\x1c", "\xa0", "<|endoftext|>", "é", "7"])
+FRAGMENTS = ["Word", "J", "\u030c", ".", ",", "'s", " ", "\n", "\x1c", "\xa0", "<|endoftext|>", "é", "7"]
 
 
 @pytest.fixture(scope="module", params=[queries.TOKENIZER, "byte_bpe_50k.json"])
@@ -24,7 +24,7 @@ def encoders(request):
     return Encoder(definition), Tokenizer.from_str(definition)
 
 
-@given(texts=st.lists(st.lists(FRAGMENTS | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
 @settings(deadline=None, database=None, max_examples=300)
 def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, texts):
     encoder, tokenizer = encoders

@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import all_present, percent
 from tallyhouse.operators.candidacies import candidacies_by_contest, seat_holders, voted_candidacies
 from tallyhouse.operators.groups import Groups, Rank, Totals, clustered
 from tallyhouse.schema import CANDIDATE_KEY
+from tallyhouse.session import broadcast_if_small
 
 
 def contest_standings(facts: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def stronghold_streaks(facts: DataFrame) -> DataFrame:
     return (
         seat_holders(clustered(facts, ["district_code"]))
         .where(all_present("holder"))
-        .join(F.broadcast(one_per_election), "election_year")
+        .join(broadcast_if_small(one_per_election), "election_year")
         .withColumn("streak", F.col("elections_ago") + wins_so_far)
         .groupBy("district_code", F.col("holder").alias("party_normalized"), "streak")
         .agg(

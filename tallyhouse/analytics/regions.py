@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import is_true, or_zero, percent, valid_votes
 from tallyhouse.operators.candidacies import candidacies, contest_votes
 from tallyhouse.operators.groups import clustered
 from tallyhouse.schema import CONTEST_KEY, PARTY_KEY
-from tallyhouse.session import checkpoint
+from tallyhouse.session import broadcast_if_small, checkpoint
 
 
 def district_turnout(facts: DataFrame, electorates: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def district_turnout(facts: DataFrame, electorates: DataFrame) -> DataFrame:
     known = F.col("turnout_pct").isNotNull()
     national = percent(F.sum(F.when(known, F.col("votes_cast"))), F.sum(F.when(known, voters)))
     one_per_election = districts.groupBy("election_year").agg(national.alias("national_turnout_pct"))
-    return districts.join(F.broadcast(one_per_election), "election_year")
+    return districts.join(broadcast_if_small(one_per_election), "election_year")
 
 
 def urban_rural_support(facts: DataFrame, electorates: DataFrame) -> DataFrame:

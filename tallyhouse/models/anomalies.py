@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named, percent
 from tallyhouse.operators.candidacies import contest_votes
 from tallyhouse.schema import CONTEST_KEY
-from tallyhouse.session import checkpoint
+from tallyhouse.session import broadcast_if_small, checkpoint
 
 # Each watched measure, and the column that holds it.
 _MEASURES = {"votes": "votes_cast", "turnout": "turnout_pct"}
@@ -59,7 +59,7 @@ def _with_scores(figures: DataFrame) -> DataFrame:
     def with_election_medians(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
         medians = {name: F.percentile_approx(value, 0.5) for name, value in values.items()}
         stored = checkpoint(rows)
-        return stored.join(F.broadcast(stored.groupBy("election_year").agg(*named(medians))), "election_year")
+        return stored.join(broadcast_if_small(stored.groupBy("election_year").agg(*named(medians))), "election_year")
 
     rows = figures.withColumns({m: from_usual(F.log(column)) for m, column in _MEASURES.items()})
     rows = with_election_medians(rows, {f"{m}_swing": F.col(m) for m in _MEASURES})

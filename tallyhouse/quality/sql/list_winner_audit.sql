@@ -26,7 +26,7 @@ in_line AS (
         *,
         election_year IS NOT NULL AND block || party_normalized || plain_name IS NOT NULL AS keyed,
         CASE WHEN keyed AND win_smd IS NOT TRUE THEN row_number() OVER (
-            PARTITION BY election_year, block, party_normalized, win_smd IS TRUE
+            PARTITION BY election_year, block, party_normalized, win_smd IS TRUE, plain_name IS NULL
             ORDER BY rank IS NULL AND reported_win DESC, rank NULLS LAST, loser_ratio DESC NULLS LAST, plain_name
         ) END AS turn
     FROM entries LEFT JOIN in_districts USING (election_year, block, party_normalized, plain_name)

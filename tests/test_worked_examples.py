@@ -244,8 +244,11 @@ def test_dual_candidacy_audit(run):
     lists = [listed("X", "a", "S"), listed("X", "b"), listed("x", "b")]
     lists += [listed("X", "c\u3000c", win_pr=True), listed("X", "d")]
     found = run("dual_candidacy_audit", rows, pr_candidates=lists, electorates=[entry(2024, "01", block="N")])
-    expected = [("a", "N", "x", "not_listed", 0), ("b", "N", "x", "not_flagged", 2), ("c c", "N", "x", "win_mismatch", 1)]
-    assert sorted(row[2:] for row in found) == expected
+    assert sorted(row[2:] for row in found) == [
+        ("a", "N", "x", "not_listed", 0),
+        ("b", "N", "x", "not_flagged", 2),
+        ("c c", "N", "x", "win_mismatch", 1),
+    ]
 
 
 def test_list_winner_audit_accounts_for_every_reported_winner(run):

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.llm.batches import Columns, binary_column, map_texts, ranges
 from tallyhouse.llm.steps import unused_name
@@ -16,7 +15,7 @@ WINDOW = 2048
 DOCUMENTS_PER_LANE = 20_000
 
 _SEQUENCES_PER_LANE = 2**32
-_TOKENIZED_BYTES = 24 * 2**20
+_TOKENIZED_BYTES = 2 * 2**20
 
 
 class SumOfSquares:
@@ -97,29 +96,33 @@ def pack_pieces(pieces: DataFrame, lanes: int, window: int = WINDOW) -> DataFram
 
     Pieces are dealt by hash to ``lanes`` independent packers, which spreads out long documents, hot
     sources and copies of a text. They arrive there longest first, so the short ones close the gaps,
-    and the layout depends neither on the input's partitions nor on retried tasks. Rows stream
-    through a packer, which places each for good and holds only its open windows.
+    and the layout depends neither on the input's partitions nor on retried tasks. Only lengths
+    stream through a packer, which places each for good and holds only its open windows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     lane = unused_name(pieces, "lane")
-    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id long, offset long")
+    def pack(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, packer = None, None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            for row, (number, length) in enumerate(zip(batch[lane].to_pylist(), batch["length"].to_pylist())):
+        for numbers, lengths in batches:
+            places = np.empty((2, len(lengths)), np.int64)
+            for row, (number, length) in enumerate(zip(numbers.to_pylist(), lengths.to_pylist(), strict=True)):
                 if number != current:
                     current, packer = number, SumOfSquares(window)
                 places[:, row] = packer.place(length)
-            places[0] += batch[lane].to_numpy() * _SEQUENCES_PER_LANE
-            yield pa.record_batch([*batch.drop_columns(lane).columns, *map(pa.array, places)], schema.names)
+            places[0] += numbers.to_numpy() * _SEQUENCES_PER_LANE
+            yield pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
+    # A place depends on the rows before it. The mark keeps the optimizer from reordering or filtering those.
+    place = pack.asNondeterministic()(lane, "length")
     return (
         pieces.withColumn(lane, F.pmod(F.xxhash64("doc_id", "start", "length"), lanes))
         .repartitionById(lanes, F.col(lane).cast("int"))
-        .sortWithinPartitions(lane, F.desc("length"), F.xxhash64(*pieces.columns))
-        .mapInArrow(pack, schema)
+        .sortWithinPartitions(lane, F.desc("length"), "doc_id", "start", F.xxhash64(*pieces.columns))
+        .withColumn(lane, place)
+        .select("*", f"{lane}.*")
+        .drop(lane)
     )
 
 

@@ -1,7 +1,7 @@
 """Turning texts into token ids with a published vocabulary of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import bounds_of, ranges, slices
+from tallyhouse.llm.batches import bounds_of, ranges
 
-_ENCODED_BYTES = 2**18
-_PROBE = "Don't  stop,\tÉlan 12.5 km... (x+y)!\nΟΔΟΣ 東京; it's $3, a.b done?! "
+_REMEMBERED_WORDS = 340_000
+_PROBE = "Don't  STOP,\tÉlan 12.5 km... (x+y)!\nΟΔΟΣ 東京; it's $3, a.b Unbelievable words done?! "
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -26,14 +26,15 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives a whole text, without added special tokens.
 
-    Most of a text repeats earlier words. A vocabulary that marks word ends and drops white space
-    encodes a word alike wherever it stands, so each distinct word of a batch is encoded only once.
+    Most of a text repeats earlier words. A vocabulary that marks word ends and drops case and white
+    space encodes a word alike wherever it stands, so its ids are worked out once and remembered.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._remembered: dict[str, bytes] = {}
         probe = pa.array([_PROBE])
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_word_ends and np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
@@ -43,24 +44,33 @@ class Encoder:
         return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, "<u4")], []
-        for rows in slices(texts, _ENCODED_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4"))
-            lengths += map(len, encodings)
-        return np.concatenate(ids), bounds_of(lengths)
+        return _in_a_row([self._ids(text) for text in texts.to_pylist()])
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = [_words_and_marks(texts[rows]) for rows in slices(texts)]
-        coded = pa.chunked_array([part.flatten() for part in parts]).dictionary_encode()
-        word_ids, word_bounds = self._encode_whole(coded.chunks[-1].dictionary)
-        word_lengths = np.diff(word_bounds)
-        ids, lengths = [], []
-        for part, chunk in zip(parts, coded.chunks, strict=True):
-            words = chunk.indices.to_numpy()
-            ids.append(word_ids[ranges(word_bounds[words], word_lengths[words])])
-            lengths.append(np.diff(bounds_of(word_lengths[words])[part.offsets.to_numpy()]))
-        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+        parts = _words_and_marks(texts)
+        coded = parts.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids, bounds = _in_a_row([self._remembered.get(word) or self._learn(word) for word in distinct])
+        words = coded.indices.to_numpy()
+        lengths = np.diff(bounds)[words]
+        return ids[ranges(bounds[words], lengths)], bounds_of(lengths)[parts.offsets.to_numpy()]
+
+    def _learn(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            # Normalising and splitting take most of the time, and would only lower-case such a word.
+            ids = array("I", [token.id for token in self._tokenizer.model.tokenize(word.lower())]).tobytes()
+        else:
+            ids = self._ids(word)
+        if len(self._remembered) < _REMEMBERED_WORDS and len(word) < 32:
+            self._remembered[word] = ids
+        return ids
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _in_a_row(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(encoded), np.uint32).astype("<u4"), bounds_of([len(ids) for ids in encoded]) // 4
 
 
 def _words_and_marks(texts: pa.Array) -> pa.ListArray:

@@ -4,11 +4,13 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.batches import Columns, with_text_columns
-from tallyhouse.llm.transducers import Rewritten
+from tallyhouse.llm.batches import Columns, bounds_of, with_text_columns
+from tallyhouse.llm.transducers import TELLTALE, Rewritten
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -39,7 +41,7 @@ def find_personal_data(docs: DataFrame, mistyped_cards: bool = False) -> DataFra
     """
 
     def find(texts: pa.Array) -> Columns:
-        return {"spans": [find_spans(text, mistyped_cards) for text in texts.to_pylist()]}
+        return {"spans": spans_by_line(texts, mistyped_cards)}
 
     return with_text_columns(docs, find, "spans array<struct<kind: string, start: long, end: long, plain: boolean>>")
 
@@ -51,7 +53,7 @@ def mask_personal_data(docs: DataFrame, mistyped_cards: bool = True) -> DataFram
     """
 
     def mask(texts: pa.Array) -> Columns:
-        return {"text": [_masked(text, find_spans(text, mistyped_cards)) for text in texts.to_pylist()]}
+        return {"text": list(map(_masked, texts.to_pylist(), spans_by_line(texts, mistyped_cards)))}
 
     return with_text_columns(docs, mask, "text string", keep_nulls=True)
 
@@ -72,12 +74,28 @@ def find_spans(text: str, mistyped_cards: bool = False) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def spans_by_line(texts: pa.Array, mistyped_cards: bool = False) -> list[list[Span]]:
+    """No identifier spans lines, so one vectorised search can rule out most lines before Python sees any."""
+    by_text = pc.split_pattern(texts, "\n")
+    lines, first_lines = by_text.flatten(), by_text.offsets.to_numpy()
+    starts = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
+    suspects = np.flatnonzero(pc.match_substring_regex(lines, TELLTALE).to_numpy(zero_copy_only=False))
+    owners = np.searchsorted(first_lines, suspects, side="right") - 1
+    shifts = starts[suspects] - starts[first_lines[owners]]
+    spans: list[list[Span]] = [[] for _ in range(len(texts))]
+    for owner, shift, line in zip(owners, shifts.tolist(), lines.take(suspects).to_pylist(), strict=True):
+        for kind, start, end, plain in find_spans(line, mistyped_cards):
+            spans[owner].append(Span(kind, start + shift, end + shift, plain))
+    return spans
+
+
 def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
     """Per kind, the leftmost matches that do not overlap, less those that fail the kind's test."""
     yield from _emails(text)
     for stretch in _NUMERIC_STRETCH.finditer(text):
         for kind, pattern, is_valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-            yield from ((kind, *match.span()) for match in pattern.finditer(text, *stretch.span()) if is_valid(match[0]))
+            matches = pattern.finditer(text, *stretch.span())
+            yield from ((kind, *match.span()) for match in matches if is_valid(match[0]))
 
 
 def _emails(text: str) -> Iterator[tuple[str, int, int]]:

@@ -28,13 +28,13 @@ _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumera
 
 # Accented Latin letters are ordinary text and need no look.
 _FOREIGN_CHARACTER = re.compile(r"[^\x00-\x7fÀ-ÿ]")
-_DIGIT_NAME = re.compile(rf"\b(?:{'|'.join(_DIGITS)})\b", re.IGNORECASE)
+_ANY_DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
+_DIGIT_NAME = re.compile(rf"\b{_ANY_DIGIT_NAME}\b", re.IGNORECASE)
 _BETWEEN_DIGITS = re.compile(r"[ ,-]{1,2}")
 
 _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punkt|punto)"
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 _HIDDEN_DOT = rf"(?: ?{_OPEN}(?:{_DOT}|point|\.){_CLOSE} ?|[ _-]{_DOT}[ _-]|&#46;)"
-_MAY_HIDE_SIGN = re.compile(r"[\[({<@]|&#|%40|dot|punkt|punto|plus")
 _HIDDEN_SIGN = re.compile(
     # A bare "at" is an everyday word, so it counts only before a name whose dot is hidden too.
     rf"(?P<at> ?{_OPEN}(?:{_AT}|@){_CLOSE} ?| @ |&#64;|%40|[ _-]{_AT}[ _-](?=[a-z0-9.-]{{1,253}}{_HIDDEN_DOT}[a-z]))"
@@ -43,6 +43,9 @@ _HIDDEN_SIGN = re.compile(
 )
 _SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 
+# A text without a match of this has, even when rewritten, neither an at sign nor a number of several digits.
+TELLTALE = rf"[0-9@\[({{<]|{_FOREIGN_CHARACTER.pattern}|(?i:[ _-]{_DOT}[ _-]|{_ANY_DIGIT_NAME}[^a-z]*{_ANY_DIGIT_NAME})"
+
 
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Look-alike letters, full-width and styled forms and foreign digits become ASCII; invisible marks go."""
@@ -73,8 +76,7 @@ def spelled_digits(text: str) -> Iterator[Edit]:
 
 def hidden_signs(text: str) -> Iterator[Edit]:
     """``[at]``, ``(dot)``, ``plus`` before a digit and their kin become the signs that they stand for."""
-    if _MAY_HIDE_SIGN.search(text.lower()):
-        yield from ((*match.span(), _SIGNS[match.lastgroup]) for match in _HIDDEN_SIGN.finditer(text))
+    return ((*match.span(), _SIGNS[match.lastgroup]) for match in _HIDDEN_SIGN.finditer(text))
 
 
 DEOBFUSCATION: tuple[Transducer, ...] = (homoglyphs, spelled_digits, hidden_signs)

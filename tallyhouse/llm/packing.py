@@ -15,7 +15,7 @@ WINDOW = 2048
 DOCUMENTS_PER_LANE = 20_000
 
 _SEQUENCES_PER_LANE = 2**32
-_TOKENIZED_BYTES = 2 * 2**20
+_TOKENIZED_BYTES = 4 * 2**20
 
 
 class SumOfSquares:
@@ -65,10 +65,13 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, window: int =
     ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is its ``end_id`` alone.
     Every row is a document of its own, even if its ``doc_id`` is null or repeated.
     """
-    encoder = Encoder(tokenizer_json)
+    # A Python worker keeps a broadcast value between tasks, and with it the words that its encoder has seen.
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json})
 
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
-        ids, bounds = encoder.encode(batch["text"])
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["tokenizer"])
+        ids, bounds = shared.value["encoder"].encode(batch["text"])
         tokens = np.diff(bounds) + 1
         counts = -(-tokens // window)
         owners = np.repeat(np.arange(len(tokens)), counts)

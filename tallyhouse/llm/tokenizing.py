@@ -1,18 +1,24 @@
 """Turning texts into token ids with a published vocabulary of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import bounds_of, ranges
+from tallyhouse.llm.batches import binary_column, bounds_of, ranges
+from tallyhouse.llm.words import Words, split
 
-_REMEMBERED_WORDS = 340_000
-_PROBE = "Don't  STOP,\tÉlan 12.5 km... (x+y)!\nΟΔΟΣ 東京; it's $3, a.b Unbelievable words done?! "
+_AS_WRITTEN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_IS_MARK = bytes(byte in b"!#$%&)*,.:;?" for byte in range(256))
+# In UTF-8, all characters with this first byte are letters, except the signs for times and divided by.
+_LATIN_1_LEAD, _TIMES_OR_DIVIDED = "÷".encode()
+_PROBE = "Don't  STOP,\tÉté, 12.5 km... (x+y)!\nΟΔΟΣ 東京; it's $3, a.b Unbelievable words done?! "
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -26,61 +32,93 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives a whole text, without added special tokens.
 
-    Most of a text repeats earlier words. A vocabulary that marks word ends and drops case and white
-    space encodes a word alike wherever it stands, so its ids are worked out once and remembered.
+    Most of a text repeats earlier words. A vocabulary that marks word ends and drops white space
+    encodes a word alike wherever it stands, so up to ``remembered_ids`` are kept for the next time.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, remembered_ids: int = 4_000_000) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        probe = pa.array([_PROBE])
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_word_ends and np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        self._model, self._remembered_ids = self._tokenizer.model, remembered_ids
+        self._known = pd.Index([], np.uint64)
+        self._known_ids, self._known_bounds = _in_a_row([])
+        prepares_text = self._tokenizer.normalizer is not None and self._tokenizer.pre_tokenizer is not None
+        self._by_word = prepares_text and bool(getattr(self._model, "end_of_word_suffix", None))
+        if self._by_word:
+            self._spellings = _letter_spellings(self._tokenizer)
+            self._is_plain = re.compile(f"[{''.join(map(chr, self._spellings))}]+").fullmatch
+            probe = pa.array([_PROBE])
+            self._by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _in_a_row([self._ids(text) for text in texts.to_pylist()])
+        return _in_a_row(map(self._text_ids, texts.to_pylist()))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts = _words_and_marks(texts)
-        coded = parts.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids, bounds = _in_a_row([self._remembered.get(word) or self._learn(word) for word in distinct])
-        words = coded.indices.to_numpy()
-        lengths = np.diff(bounds)[words]
-        return ids[ranges(bounds[words], lengths)], bounds_of(lengths)[parts.offsets.to_numpy()]
-
-    def _learn(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            # Normalising and splitting take most of the time, and would only lower-case such a word.
-            ids = array("I", [token.id for token in self._tokenizer.model.tokenize(word.lower())]).tobytes()
-        else:
-            ids = self._ids(word)
-        if len(self._remembered) < _REMEMBERED_WORDS and len(word) < 32:
-            self._remembered[word] = ids
-        return ids
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-
-def _in_a_row(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(encoded), np.uint32).astype("<u4"), bounds_of([len(ids) for ids in encoded]) // 4
-
-
-def _words_and_marks(texts: pa.Array) -> pa.ListArray:
-    """Split at white space, and between an ASCII letter and a full stop or comma, so that fewer words differ."""
-    texts = pa.concat_arrays([texts.cast(pa.string()), pa.array([" "])])
-    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts))
-    data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    before = data[marks - 1] | 32
-    cuts = marks[(before >= ord("a")) & (before <= ord("z"))]
-    moved = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
-    spaced = pa.StringArray.from_buffers(len(moved) - 1, pa.py_buffer(moved), pa.py_buffer(np.insert(data, cuts, 32)))
-    return pc.ascii_split_whitespace(spaced)
+        words = _words_and_marks(texts)
+        of_word, hashes = pd.factorize(words.hashes())
+        entries = self._known.get_indexer(hashes)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._known) + np.arange(len(new))
+        examples = np.empty(len(hashes), np.int64)
+        examples[of_word] = np.arange(len(of_word))
+
+        new_ids, new_bounds = _in_a_row(map(self._word_ids, _spelled_out(words, examples[new])))
+        ids = np.concatenate([self._known_ids, new_ids])
+        bounds = np.concatenate([self._known_bounds[:-1], len(self._known_ids) + new_bounds])
+        if len(ids) <= self._remembered_ids:
+            self._known = pd.Index(np.append(self._known, hashes[new]))
+            self._known_ids, self._known_bounds = ids, bounds
+
+        starts, lengths = bounds[entries][of_word], (bounds[entries + 1] - bounds[entries])[of_word]
+        return ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
+
+    def _word_ids(self, word: str) -> list[int]:
+        if self._is_plain(word):
+            # Normalising and splitting take most of the time, and for letters alone a table does both.
+            return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
+        return self._text_ids(word)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _in_a_row(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = array("I"), [0]
+    for own in encoded:
+        ids.fromlist(own)
+        bounds.append(len(ids))
+    return np.array(ids, "<u4"), np.array(bounds)
+
+
+def _words_and_marks(texts: pa.Array) -> Words:
+    """Split at white space, and between a Latin-1 letter and a punctuation mark, so that fewer words differ."""
+    words = split(texts, _AS_WRITTEN)
+    marks = np.flatnonzero(np.frombuffer(words.written.tobytes().translate(_IS_MARK), bool))
+    lead, last = words.written[marks - 2], words.written[marks - 1] | 32
+    is_accented = (lead == _LATIN_1_LEAD) & (last != _TIMES_OR_DIVIDED)
+    cuts = marks[is_accented | (last >= ord("a")) & (last <= ord("z"))]
+    later = np.searchsorted(words.starts, cuts)
+    starts, ends = np.insert(words.starts, later, cuts), np.insert(words.starts + words.lengths, later - 1, cuts)
+    return words._replace(starts=starts, lengths=ends - starts, bounds=np.searchsorted(starts, words.offsets))
+
+
+def _spelled_out(words: Words, chosen: np.ndarray) -> np.ndarray:
+    lengths = words.lengths[chosen]
+    column = binary_column(words.written[ranges(words.starts[chosen], lengths)], bounds_of(lengths))
+    return column.cast(pa.string()).to_numpy(zero_copy_only=False)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of each Latin, Greek and Cyrillic letter. None of them combines with another."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(0x500))):
+        normal = tokenizer.normalizer.normalize_str(letter)
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        if normal.isalpha() and len(pieces) == 1:
+            spellings[ord(letter)] = pieces[0][0]
+    return spellings

@@ -15,13 +15,13 @@ from tallyhouse.llm import packing, queries
 from tallyhouse.llm.tokenizing import Encoder, read_tokenizer
 from tests.llm.support import ODD_ROWS, documents, odd_documents, table
 
-FRAGMENTS = ["Word", "J", "\u030c", ".", ",", "'s", " ", "\n", "\x1c", "\xa0", "<|endoftext|>", "é", "7"]
+FRAGMENTS = ["Word", "J", "\u030c", ".", ",", "'s", " ", "\n", "\x1c", "\xa0", "<|endoftext|>", "é", "×", "7"]
 
 
 @pytest.fixture(scope="module", params=[queries.TOKENIZER, "byte_bpe_50k.json"])
 def encoders(request):
     definition = read_tokenizer(request.param)
-    return Encoder(definition), Tokenizer.from_str(definition)
+    return Encoder(definition, remembered_ids=300), Tokenizer.from_str(definition)
 
 
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1, max_size=4))

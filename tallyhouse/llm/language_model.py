@@ -77,6 +77,7 @@ def score_texts(
         steps = _Steps(model, pair_parts=all_tokens // tokens_per_part + 1)
 
         words = scratch.store("words", steps.count_words(blocks))
+        blocks = scratch.store("blocks", steps.number_words(blocks, words))
         pairs = scratch.store("pairs", steps.count_pairs(blocks))
         (known_words,) = add_totals(words, "known")
         dishes, restaurants, parents = _run_chain(steps, scratch, words, pairs, known_words)
@@ -176,8 +177,12 @@ class _Steps:
     model: PitmanYor
     pair_parts: int
 
+    @property
+    def word_parts(self) -> int:
+        return self.pair_parts // 3 + 1
+
     def word_part(self, words: np.ndarray) -> np.ndarray:
-        return words % (self.pair_parts // 3 + 1)
+        return words % self.word_parts
 
     def pair_part(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         return _pair_hashes(contexts, words) % self.pair_parts
@@ -187,15 +192,29 @@ class _Steps:
         return np.random.default_rng([self.model.seed, *place])
 
     def count_words(self, blocks: DataFrame) -> DataFrame:
+        """Each part gives its words short numbers, the most frequent first, that lead back to it as their hashes do."""
+
         def write(_: int, block: Arrays) -> tuple[np.ndarray, Arrays]:
-            return self.word_part(block["words"]), block
+            return self.word_part(block["words"]), {"words": block["words"], "counts": block["counts"]}
 
-        def count(_: int, nothing: Arrays, inbox: Arrays) -> Arrays:
-            words, asked = np.unique(inbox["words"], return_inverse=True)
-            counts = _sums(asked, inbox["counts"], len(words))
-            return {"words": words, "counts": counts, "known": np.count_nonzero(counts), **_askers(inbox, asked)}
+        def count(number: int, _: Arrays, inbox: Arrays) -> Arrays:
+            hashes, asked = np.unique(inbox["words"], return_inverse=True)
+            counts = _sums(asked, inbox["counts"], len(hashes))
+            by_frequency = np.argsort(-counts, kind="stable")
+            return {
+                "words": np.arange(len(hashes)) * self.word_parts + number,
+                "counts": counts[by_frequency],
+                "known": np.count_nonzero(counts),
+                **_askers(inbox, np.argsort(by_frequency)[asked]),
+            }
+
+        return update([send(blocks, write)], count)
+
+    def number_words(self, blocks: DataFrame, words: DataFrame) -> DataFrame:
+        def renumber(_: int, block: Arrays, inbox: Arrays) -> Arrays:
+            return block | {"words": inbox["words"][reply_places(self.word_part(block["words"]))]}
 
-        return update([send(blocks, write, words="long", counts="int")], count)
+        return update([blocks, send(words, lambda _, part: _reply(part, {"words": part["words"]}))], renumber)
 
     def count_pairs(self, blocks: DataFrame) -> DataFrame:
         """A pair seen once always has one table, so only the ``repeated`` ones need to keep their words."""
@@ -218,7 +237,7 @@ class _Steps:
             dishes = {"repeated": repeated, "words": words, "members": members.reshape(2, -1)}
             return {"counts": counts, **dishes, **_askers(inbox, asked)}
 
-        return update([send(blocks, write, contexts="long", words="long", counts="int")], count)
+        return update([send(blocks, write)], count)
 
     def first_seating(self, _: int, pairs: Arrays, nothing: Arrays) -> Arrays:
         customers = pairs["counts"][pairs["repeated"]]
@@ -256,7 +275,7 @@ class _Steps:
                 **{f"dish_{name}": values for name, values in _askers(inbox, asked).items()},
             }
 
-        return update([restaurants, send(dishes, write, words="long", as_context="long", as_dish="long")], seat)
+        return update([restaurants, send(dishes, write)], seat)
 
     def parent_mass(self, sample: np.ndarray, parent: list[int], known_words: int) -> np.ndarray:
         """The parent's predictive probability of each word, times its strength plus its customers."""
@@ -276,7 +295,7 @@ class _Steps:
             served = random.gamma(self.parent_mass(sample, parent, known_words)) / (model.parent_strength + parent[0])
             return _reply(part, {"opening": opening.astype(np.float32), "served": served.astype(np.float32)}, "dish_")
 
-        return send(restaurants, write, opening="float", served="float")
+        return send(restaurants, write)
 
     def seat_contexts(self, dishes: DataFrame, weights: DataFrame, sweep: int) -> DataFrame:
         def seat(number: int, part: Arrays, inbox: Arrays) -> Arrays:
@@ -294,7 +313,7 @@ class _Steps:
         return {"discounted": discounted, **_askers(part, part["asked"])}
 
     def pair_predictions(self, pairs: DataFrame) -> DataFrame:
-        return send(pairs, lambda _, part: _reply(part, {"discounted": part["discounted"]}), discounted="float")
+        return send(pairs, lambda _, part: _reply(part, {"discounted": part["discounted"]}))
 
     def word_predictions(self, words: DataFrame, parents: list[list[int]], known_words: int) -> DataFrame:
         """Each word's count and, per sample, the weight of a new table after it and its chance in the parent."""
@@ -307,8 +326,7 @@ class _Steps:
                 values[f"served_{number}"] = served.astype(np.float32)
             return _reply(part, values)
 
-        types = {f"{name}_{number}": "float" for name in ("opening", "served") for number in range(len(parents))}
-        return send(words, write, counts="long", **types)
+        return send(words, write)
 
     def score(self, smoothing: float, base_total: float, _: int, block: Arrays, inbox: Arrays) -> Columns:
         contexts, words, of_token = _pairs_of(block)

@@ -5,39 +5,60 @@ the blocks of a distributed matrix, parts are stored compressed and exchange sli
 """
 
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import arrow_schema, list_column, run_bounds
+from tallyhouse.llm.batches import arrow_schema, run_bounds
 
 Arrays = dict[str, np.ndarray]
 
 CONTENT_FIELDS = "arrays binary, totals map<string, long>"
 
+_MESSAGE_FIELDS = "part long, sender long, records binary"
+_LEAST_COMPRESSED_BYTES = 2**11
+_TRIAL_BYTES = 2**14
+
 
 def freeze(arrays: Mapping[str, np.ndarray]) -> bytes:
-    """Compress named arrays. Bytes of equal significance are put together, so small numbers take little room."""
+    """Compress named arrays.
+
+    Small or sorted numbers shrink most with their bytes grouped by significance, and repeated
+    hashes as they are. The start of each array shows which is the case.
+    """
     frozen = {}
     for name, values in arrays.items():
         values = np.asarray(values)
-        planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
-        frozen[name] = values.dtype.str, values.shape, [pa.compress(plane.copy(), "zstd", True) for plane in planes]
+        data = values.ravel().view(np.uint8)
+        if len(data) < _LEAST_COMPRESSED_BYTES:
+            stored = data.tobytes()
+        else:
+            planes = min({1, values.itemsize}, key=lambda n: sum(map(len, _compressed(data[:_TRIAL_BYTES], n))))
+            stored = _compressed(data, planes)
+        frozen[name] = values.dtype.str, values.shape, stored
     return pickle.dumps(frozen)
 
 
+def _compressed(data: np.ndarray, planes: int) -> list[bytes]:
+    return [pa.compress(data[plane::planes].copy(), "zstd", asbytes=True) for plane in range(planes)]
+
+
 def thaw(frozen: bytes) -> Arrays:
     """The arrays that were given to :func:`freeze`."""
     arrays = {}
     for name, (dtype, shape, planes) in pickle.loads(frozen).items():
-        values = arrays[name] = np.empty(shape, dtype)
-        for target, plane in zip(values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T, planes, strict=True):
-            target[:] = np.frombuffer(pa.decompress(plane, values.size, "zstd", True), np.uint8)
+        if isinstance(planes, bytes):
+            arrays[name] = np.frombuffer(planes, dtype).reshape(shape)
+            continue
+        arrays[name] = np.empty(shape, dtype)
+        for target, plane in zip(arrays[name].reshape(-1).view(np.uint8).reshape(-1, len(planes)).T, planes):
+            target[:] = np.frombuffer(pa.decompress(plane, len(target), "zstd", asbytes=True), np.uint8)
     return arrays
 
 
@@ -52,29 +73,26 @@ def add_totals(parts: DataFrame, *names: str) -> list[int]:
     return [total or 0 for total in parts.agg(*(F.sum(F.col("totals")[name]) for name in names)).first()]
 
 
-def send(parts: DataFrame, write: Callable[[int, Arrays], tuple[np.ndarray, Arrays]], **types: str) -> DataFrame:
-    """Messages from ``parts``: one row per sender and receiver, with an array for each of the ``types``.
+def send(parts: DataFrame, write: Callable[[int, Arrays], tuple[np.ndarray, Arrays]]) -> DataFrame:
+    """Messages from ``parts``: one row per sender and receiver.
 
     ``write`` gives a part's records as the receiver of each and their values by name.
     """
-    fields = ", ".join(["part long, sender long", *(f"{name} array<{kind}>" for name, kind in types.items())])
-    schema = arrow_schema(fields)
+    schema = arrow_schema(_MESSAGE_FIELDS)
 
     def messages(number: int, arrays: Arrays) -> pa.RecordBatch:
         receivers, values = write(number, arrays)
         order = _by_receiver(receivers)
-        bounds = run_bounds(receivers[order])
-        addresses = {"part": receivers[order[bounds[:-1]]], "sender": np.full(len(bounds) - 1, number)}
-        return pa.RecordBatch.from_pydict(
-            addresses | {name: list_column(values[name][order], bounds) for name in types}, schema
-        )
+        groups = [order[start:end] for start, end in pairwise(run_bounds(receivers[order]))]
+        records = [freeze({name: column[group] for name, column in values.items()}) for group in groups]
+        return pa.record_batch([[receivers[group[0]] for group in groups], [number] * len(groups), records], schema)
 
     def from_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, frozen in zip(batch["part"], batch["arrays"], strict=True):
                 yield messages(number.as_py(), thaw(frozen.as_py()))
 
-    return parts.select("part", "arrays").mapInArrow(from_parts, fields)
+    return parts.select("part", "arrays").mapInArrow(from_parts, _MESSAGE_FIELDS)
 
 
 def gather(sources: list[DataFrame], compute: Callable[[int, Arrays, Arrays], Mapping], fields: str) -> DataFrame:
@@ -86,19 +104,24 @@ def gather(sources: list[DataFrame], compute: Callable[[int, Arrays, Arrays], Ma
     schema = arrow_schema(fields)
 
     def from_rows(rows: pa.Table) -> pa.Table:
-        arrays, inbox = {}, {}
-        if "arrays" in rows.column_names:
-            for frozen in rows["arrays"].drop_null():
-                arrays |= thaw(frozen.as_py())
-        for name in (field.name for field in rows.schema if pa.types.is_list(field.type)):
-            messages = rows.select(["sender", name]).drop_null().sort_by("sender")
-            inbox[name] = pc.list_flatten(messages[name]).to_numpy()
-            inbox["senders"] = messages["sender"].to_numpy()
-            inbox["sent"] = pc.list_value_length(messages[name]).to_numpy()
+        arrays, received = {}, defaultdict(list)
+        for row in sorted(rows.to_pylist(), key=lambda row: row.get("sender") or 0):
+            if row.get("arrays"):
+                arrays |= thaw(row["arrays"])
+                continue
+            for name, values in thaw(row["records"]).items():
+                received[name].append(values)
+            received["senders"].append([row["sender"]])
+            received["sent"].append([len(values)])
+        inbox = defaultdict(lambda: np.empty(0, np.int64))
+        inbox |= {name: np.concatenate(received.pop(name)) for name in list(received)}
         return pa.Table.from_pydict(compute(rows["part"][0].as_py(), arrays, inbox), schema)
 
     united = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sources)
-    return united.drop("totals").groupBy("part").applyInArrow(from_rows, fields)
+    # Parts are few and large, so they are dealt out in turn; a hash would give some tasks several.
+    tasks = int(united.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1
+    dealt = united.drop("totals").withColumn("task", F.pmod("part", tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "part").applyInArrow(from_rows, fields)
 
 
 def update(sources: list[DataFrame], compute: Callable[[int, Arrays, Arrays], Arrays]) -> DataFrame:

@@ -33,7 +33,7 @@ in_line AS (
 )
 SELECT
     election_year, block, party_normalized, plain_name AS name, rank, loser_ratio, turn,
-    pr_wins AS list_seats, reported_win,
+    if(keyed, pr_wins, NULL) AS list_seats, reported_win,
     CASE WHEN win_smd THEN false WHEN rank IS NOT NULL THEN turn <= pr_wins END AS due_win,
     CASE
         WHEN due_win IS NOT NULL THEN if(due_win, 'passed_over', 'not_due')

@@ -7,13 +7,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 10**6
+
 Columns = Mapping[str, Any]
 
 
@@ -22,6 +25,15 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Make Arrow batches small unless the session has a size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, and texts fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def arrow_schema(fields: str) -> pa.Schema:
     """The Arrow schema of a DDL field list."""
     return to_arrow_schema(StructType.fromDDL(fields))
@@ -47,6 +59,7 @@ def with_text_columns(
 
     A null text gets the fields of the empty text, or nulls with ``keep_nulls``.
     """
+    _limit_batches(docs.sparkSession)
     schema = arrow_schema(fields)
 
     @F.arrow_udf(StructType.fromDDL(fields))
@@ -64,12 +77,16 @@ def map_texts(
     docs: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Columns]], fields: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows, any number of them, that ``compute`` yields for each slice of ``docs``."""
+    _limit_batches(docs.sparkSession)
     schema = arrow_schema(fields)
 
     def from_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], max_bytes):
                 yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in compute(batch[rows]))
+        # The worker lives on, and would keep the most memory that any of its tasks has needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return docs.withColumn("text", whole_text()).mapInArrow(from_documents, fields)
 

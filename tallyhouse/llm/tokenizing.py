@@ -36,7 +36,7 @@ class Encoder:
     encodes a word alike wherever it stands, so up to ``remembered_ids`` are kept for the next time.
     """
 
-    def __init__(self, tokenizer_json: str, remembered_ids: int = 4_000_000) -> None:
+    def __init__(self, tokenizer_json: str, remembered_ids: int = 2_500_000) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

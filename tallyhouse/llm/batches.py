@@ -1,6 +1,6 @@
 """Running vectorised code on texts, in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 10**6
+_BATCH_BYTES = 2 * 10**6
 
 Columns = Mapping[str, Any]
 
@@ -48,6 +48,24 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield from (slice(start, end) for start, end in pairwise(run_bounds(run).tolist()))
 
 
+def rebatched(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches joined up to ``max_bytes`` and large ones cut into :func:`slices`."""
+    for batch in _joined(batches, max_bytes):
+        yield from (batch[rows] for rows in slices(batch["text"], max_bytes))
+
+
+def _joined(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > max_bytes:
+            joined, waiting, size = pa.concat_batches(waiting), [], 0
+            yield joined
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def with_text_columns(
     docs: DataFrame,
     compute: Callable[[pa.Array], Columns],
@@ -76,14 +94,16 @@ def with_text_columns(
 def map_texts(
     docs: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Columns]], fields: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """The rows, any number of them, that ``compute`` yields for each slice of ``docs``."""
+    """The rows, any number of them, that ``compute`` yields for each slice of ``docs``.
+
+    Slices hold up to about ``max_bytes`` of text, however small the session's Arrow batches are.
+    """
     _limit_batches(docs.sparkSession)
     schema = arrow_schema(fields)
 
     def from_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], max_bytes):
-                yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in compute(batch[rows]))
+        for batch in rebatched(batches, max_bytes):
+            yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in compute(batch))
         # The worker lives on, and would keep the most memory that any of its tasks has needed.
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()

@@ -16,7 +16,7 @@ from tallyhouse.session import broadcast_if_small
 UNDETERMINED = "und"
 
 _PASSAGE = r"(?s)\p{L}(?:.{0,199}(?!\p{L})|.{199})"
-_TAGGED_BYTES_TIMES_LANGUAGES = 16 * 2**20
+_TAGGED_BYTES_TIMES_LANGUAGES = 8 * 2**20
 _FIELDS = "lang_pred string, score double, stretches array<struct<lang: string, start: long, end: long>>"
 
 

@@ -28,13 +28,15 @@ def tidy_district_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_candidate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records with stripped fields and typed numbers. The ids of rejected ones are saved."""
-    cleaned = conform.clean_fields(_records(spark, data_dir).drop("landed_at"))
-    rejects = cleaning.rejected(cleaned).select("record_id", cleaning.REASON)
+    records = _records(spark, data_dir).drop("landed_at")
+    # Only a count can get a record rejected, so the report reads no other field.
+    counts = records.select("record_id", *(name for name in _FIELDS if name in cleaning.COUNTS))
+    rejects = cleaning.rejected(conform.clean_fields(counts)).select("record_id", cleaning.REASON)
     report = ResultFolder(spark, Workspace(spark, data_dir).results_folder)
     folder = report.save({"rejected_records": rejects})
     if count := report.read("rejected_records").count():
         log.warning("%d records were rejected; they are listed in %s", count, folder)
-    return cleaning.accepted(cleaned)
+    return cleaning.accepted(conform.clean_fields(records))
 
 
 def normalize_parties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,20 +64,28 @@ def infer_source_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .when(value.rlike(_PLAIN_DECIMAL), _TYPES.index("double"))
         .when(value != "", _TYPES.index("string"))
     )
-    sources = tidying.readable_sources(headers, lines)
-    widths = headers.select("source_id", F.array_size(header_names(F.col("header_line"))).alias("width"))
+    sources = headers.select("source_id", header_names(F.col("header_line")).alias("names"))
+    widths = sources.select("source_id", F.array_size("names").alias("width"))
     seen = (
         tidying.with_fields(lines.join(widths, "source_id"))
-        .where(tidying.has_values())
+        # A line that cannot be read marks every column of its file, so the lines are split only once.
+        .withColumn("unreadable", F.expr("fields IS NULL OR array_size(fields) > width"))
+        .where(F.col("unreadable") | tidying.has_values())
         .withColumn("index", F.explode(F.expr("sequence(0, width - 1)")))
         .withColumn("value", strip(F.get("fields", "index")))
         .withColumn("type_no", type_no)
         .groupBy("source_id", "index")
-        .agg(F.max("type_no").alias("type_no"), F.count("type_no").alias("values"), F.count("*").alias("lines"))
+        .agg(
+            F.max("type_no").alias("type_no"),
+            F.count("type_no").alias("values"),
+            F.count("*").alias("lines"),
+            F.bool_or("unreadable").alias("unreadable"),
+        )
     )
     return (
         sources.select("source_id", F.posexplode("names").alias("index", "column_name"))
         .join(seen, ["source_id", "index"], "left")
+        .where("unreadable IS NOT TRUE")
         .select(
             "source_id",
             (F.col("index") + 1).cast("bigint").alias("column_no"),

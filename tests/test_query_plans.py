@@ -53,6 +53,10 @@ def test_a_load_reads_its_files_once_in_the_jvm_and_never_shuffles(spark, lookup
     assert "Python" not in plan
 
 
+def test_inferring_types_splits_the_lines_once(spark, small_dir):
+    assert plan_of(QUERIES["infer_source_schemas"](spark, small_dir)).count("source_lines.parquet") == 1
+
+
 def test_the_code_for_conforming_is_short_enough_to_be_compiled(spark, small_dir, lookups, tmp_path):
     lines = read_lines(spark, write_lines(tmp_path / "a.csv", HEADER, landed_line()))
     with setting(spark, "spark.sql.adaptive.enabled", "false"):

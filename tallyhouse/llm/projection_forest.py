@@ -1,13 +1,17 @@
 """A forest of random-projection trees over the vectors of one index shard."""
 
-import heapq
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from tallyhouse.llm.batches import ranges
+
 _PROBES = 64
+# Few enough differences to stay in the processor's cache.
+_COMPARED_BYTES = 2**18
 
 
 class Forest(NamedTuple):
@@ -23,36 +27,53 @@ class Forest(NamedTuple):
     order: np.ndarray
     budget: int
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The points of all leaves of all trees, the most promising leaf first.
+    def leaves(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves, numbered from 0 through one tree after the other, the most promising first.
 
         One priority queue serves the whole forest. A branch costs the summed squared distances to
         the planes that lie between it and the query.
         """
-        first_leaf, size = self.thresholds.shape[1], len(self.points)
-        queue = [(0.0, tree, 1) for tree in range(len(self.order))]
+        trees, first_leaf = self.thresholds.shape
+        # A shard has so few planes that one product with all of them is cheaper than one per visit.
+        margins = (self.normals @ query - self.thresholds).tolist()
+        queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:
-            cost, tree, node = heapq.heappop(queue)
+            cost, tree, node = heappop(queue)
             while node < first_leaf:
-                margin = float(self.normals[tree, node] @ query - self.thresholds[tree, node])
+                margin = margins[tree][node]
                 node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaf = node - first_leaf
-            yield self.order[tree, leaf * size // first_leaf : (leaf + 1) * size // first_leaf]
+                heappush(queue, (cost + margin * margin, tree, node ^ 1))
+            yield tree * first_leaf + node - first_leaf
+
+    def members(self, leaves: Iterable[int]) -> np.ndarray:
+        """The points of ``leaves``, one leaf after the other."""
+        numbers, per_tree, size = np.fromiter(leaves, np.int64), self.thresholds.shape[1], len(self.points)
+        starts, ends = numbers * size // per_tree, (numbers + 1) * size // per_tree
+        return self.order.take(ranges(starts, ends - starts))
+
+    def leaves_with(self, point: int) -> list[int]:
+        """The leaf of each tree that holds ``point``."""
+        places = np.flatnonzero(self.order == point)
+        return (((places + 1) * self.thresholds.shape[1] - 1) // len(self.points)).tolist()
 
     def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
         """The points of the best leaves: as many leaves as the budget says, and more until there are ``least``."""
-        seen = np.zeros(len(self.points), bool)
-        for visited, leaf in enumerate(self.leaves(query), 1):
-            seen[leaf] = True
-            if visited >= self.budget and np.count_nonzero(seen) >= least:
+        leaves, seen = self.leaves(query), np.zeros(len(self.points), bool)
+        seen[self.members(islice(leaves, int(self.budget)))] = True
+        for leaf in leaves:
+            if np.count_nonzero(seen) >= least:
                 break
+            seen[self.members([leaf])] = True
         return np.flatnonzero(seen)
 
     def distances(self, query: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Exact Euclidean distances, in double precision."""
-        differences = self.points[points] - query
-        return np.sqrt(np.einsum("ij,ij->i", differences, differences))
+        squares, step = np.empty(len(points)), _COMPARED_BYTES // query.nbytes + 1
+        for start in range(0, len(points), step):
+            differences = self.points.take(points[start : start + step], axis=0)
+            differences -= query
+            squares[start : start + step] = np.einsum("ij,ij->i", differences, differences)
+        return np.sqrt(squares)
 
 
 def grow(points: np.ndarray, trees: int, leaf_size: int, k: int, recall: float, random: np.random.Generator) -> Forest:
@@ -62,6 +83,7 @@ def grow(points: np.ndarray, trees: int, leaf_size: int, k: int, recall: float,
     """
     size = len(points)
     depth = ((size - 1) // max(leaf_size, 2)).bit_length()
+    # Normals are rounded to single precision, which halves their size in the compressed index.
     normals = np.zeros((trees, 2**depth, points.shape[1]), np.float32)
     thresholds = np.zeros((trees, 2**depth))
     orders = np.tile(np.arange(size, dtype=np.int32), (trees, 1))
@@ -76,19 +98,19 @@ def grow(points: np.ndarray, trees: int, leaf_size: int, k: int, recall: float,
                 middle = ((2 * (node - 2**level) + 1) * size >> level + 1) - start
                 thresholds[tree, node] = projections[ranked[middle - 1 : middle + 1]].mean()
                 order[start:end] = order[start:end][ranked]
-    forest = Forest(points, normals, thresholds, orders, trees)
+    forest = Forest(points, normals.astype(float), thresholds, orders, trees)
     needed = [_leaves_needed(forest, probe, k) for probe in random.permutation(size)[:_PROBES]]
     return forest._replace(budget=max(trees, int(np.quantile(np.concatenate([[1], *needed]), recall)) + 1))
 
 
-def _leaves_needed(forest: Forest, probe: int, k: int) -> np.ndarray:
+def _leaves_needed(forest: Forest, probe: int, k: int) -> list[int]:
     """After how many leaves a search from the point ``probe`` meets each of its true neighbours."""
     query = forest.points[probe]
     nearest = np.argsort(forest.distances(query, np.arange(len(forest.points))))[1 : k + 1]
-    seen, needed = np.zeros(len(forest.points), bool), np.ones(len(nearest), np.int64)
-    for leaf in forest.leaves(query):
-        seen[leaf] = True
-        if seen[nearest].all():
+    unmet, needed = [set(forest.leaves_with(point)) for point in nearest.tolist()], []
+    for visited, leaf in enumerate(forest.leaves(query), 1):
+        needed += [visited for homes in unmet if leaf in homes]
+        unmet = [homes for homes in unmet if leaf not in homes]
+        if not unmet:
             break
-        needed += ~seen[nearest]
     return needed

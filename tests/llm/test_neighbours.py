@@ -42,6 +42,17 @@ def test_clustered_vectors_are_found_among_few_candidates():
     assert set(range(20)) <= set(candidates) and len(candidates) < 400
 
 
+@pytest.mark.parametrize("size", [1, 2, 37, 100])
+def test_the_queue_reaches_every_leaf_once_and_a_point_first_meets_its_own(size):
+    random = np.random.default_rng(size)
+    forest = grow(random.normal(size=(size, 5)), trees=3, leaf_size=4, k=2, recall=0.9, random=random)
+    for point, vector in enumerate(forest.points):
+        leaves = list(forest.leaves(vector))
+        assert np.bincount(forest.members(leaves)).tolist() == [3] * size
+        assert leaves[:3] == forest.leaves_with(point) == [leaf for leaf in leaves if point in forest.members([leaf])]
+    assert forest.candidates(forest.points[0], least=size).tolist() == list(range(size))
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*enumerate(unusable, 100), (None, [1.0, 1.0]), (90, [1.0, 2.0, 3.0])]

@@ -41,8 +41,9 @@ def test_indices_of_a_prefecture_that_one_party_swept(facts):
 def test_disparity_is_measured_from_the_best_represented_prefecture(spark):
     voters = {"13-01": 500, "13-02": 300, "13-03": 0, "31-01": 200, "31-02": None}
     register = frame(spark, REGISTER, [(2024, code, None, count) for code, count in voters.items()])
+    contests = facts_frame(spark, [fact(2024, code, "a") for code in voters])
     assert_same_rows(
-        rows_of(regions.vote_weight_disparity(register)),
+        rows_of(regions.vote_weight_disparity(contests, register)),
         [(2024, "13", 2, 800, 400.0, 2.0, 2.4), (2024, "31", 1, 200, 200.0, 1.0, 0.6)],
     )
 

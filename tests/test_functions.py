@@ -118,7 +118,7 @@ def test_means_are_rounded_on_their_exact_value(spark):
     groups = [[f"{chance.randrange(-2000, 10000) / 100}" for _ in range(2)] for _ in range(300)]
     groups += [["10.01", "10.02"], ["10.00499", "10.00501"], ["10.004999"], ["50000.005"], ["1e30", "5"]]
     rows = [(key, float(value)) for key, values in enumerate(groups) for value in values]
-    sums = map(F.expr, named_sql(rounding.percentage_sums("x")))
+    sums = map(F.expr, named_sql(rounding.mean_sums("x")))
     means = frame(spark, "key int, x double", [*rows, (-1, None)]).groupBy("key").agg(*sums)
     expected = {
         key: half_away_from_zero(sum(Fraction(Decimal(value)) for value in values) / len(values), 2)

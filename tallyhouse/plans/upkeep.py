@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.operators import mending, merging
-from tallyhouse.operators.cleaning import MALFORMED, OTHER_YEAR, REASON, accepted, set_aside
+from tallyhouse.operators.cleaning import MALFORMED, OTHER_YEAR, REASON, REJECT, accepted, set_aside
 from tallyhouse.operators.conform import conform, conform_keyed
 from tallyhouse.operators.enrichment import resolve_alias
+from tallyhouse.operators.membership import with_membership
 from tallyhouse.plans.ledger import FileLedger
 from tallyhouse.plans.loading import CODE_REPAIR, conform_lines, rejected_lines_of, spelled_like, with_rejected_line
 from tallyhouse.schema import CANDIDATE_KEY, DISTRICTS, RAW_RECORDS, TEXT, Dataset, struct_of
@@ -23,6 +24,7 @@ from tallyhouse.sources import raw_zone
 from tallyhouse.sources.files import Location, escape_glob
 from tallyhouse.sources.lines import data_lines, read_lines
 from tallyhouse.sources.lookups import Lookups
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import LoadId, StoredTable, in_years, years_of
 
 log = logging.getLogger(__name__)
@@ -52,21 +54,27 @@ def upsert_results(table: StoredTable, records: DataFrame, lookups: Lookups) ->
     Only the elections that have records are rewritten. Returns the whole table with a
     ``merge_action`` of ``updated``, ``inserted`` or ``kept`` for each row.
     """
-    arrived = checkpoint(merging.current_or_rejected(spelled_like(table, conform_keyed(records, lookups), lookups)))
-    _keep_once(rejected_records_of(table), set_aside(arrived))
-    current = accepted(arrived).select(*table.schema.names)
-
-    years = years_of(current)
-    stored = table.read().where(in_years(years))
-    known = stored.select(*CANDIDATE_KEY).distinct().withColumn("merge_action", F.lit("updated"))
-    # A batch of corrections is usually small, and then the table's wide rows are never shuffled.
-    actions = broadcast_if_small(
-        current.select(*CANDIDATE_KEY).join(known, CANDIDATE_KEY, "left").fillna({"merge_action": "inserted"})
-    )
-    table.replace_years(stored.join(actions, CANDIDATE_KEY, "left_anti").unionByName(current), years)
+    kept = {"merge_action": F.lit("kept")}
+    with Scratch(table.spark) as scratch:
+        arrived = merging.current_or_rejected(spelled_like(table, conform_keyed(records, lookups), lookups))
+        arrived = scratch.store("arrived", arrived.select(*table.schema.names, REASON, REJECT))
+        _keep_once(rejected_records_of(table), set_aside(arrived))
+        current = accepted(arrived).select(*table.schema.names, F.lit("inserted").alias("merge_action"))
+
+        years = years_of(current)
+        stored = table.read().where(in_years(years)).withColumns(kept)
+        known = stored.select(*CANDIDATE_KEY).distinct()
+        resent = scratch.store("resent", current.select(*CANDIDATE_KEY).join(known, CANDIDATE_KEY, "left_semi"))
+        # However large the batch, little more than the rows of resent candidates has to be shuffled.
+        merged = (
+            with_membership(stored.unionByName(current), resent, "_resent")
+            .where("NOT (_resent AND merge_action = 'kept')")
+            .withColumn("merge_action", F.expr("IF(_resent, 'updated', merge_action)"))
+        )
+        load_no = table.replace_years(merged, years, hidden=["merge_action"])
 
-    merged = table.read().join(actions, CANDIDATE_KEY, "left").fillna({"merge_action": "kept"})
-    return merged.select(*table.schema.names, "merge_action")
+    untouched = table.read().where(~in_years(years).eqNullSafe(True)).withColumns(kept)
+    return table.read_replacement(load_no, struct_of(merge_action=TEXT)).unionByName(untouched)
 
 
 def reload_election_year(table: StoredTable, raw_folder: str, year: int, lookups: Lookups) -> DataFrame:

@@ -148,6 +148,12 @@ class StoredTable:
         paths = [escape_glob((folder / name).path) for name in self._partitions_of(load_no)]
         return self.spark.read.schema(columns).parquet(*paths)
 
+    def read_replacement(self, load_no: int, hidden: StructType) -> DataFrame:
+        """The rows that :meth:`replace_years` stored as a load, followed by their ``hidden`` columns."""
+        columns = StructType([*self.schema, *hidden]).add(_ODD_YEAR, WHOLE)
+        rows = self.spark.read.schema(columns).parquet(escape_glob(self._folders.folder(load_no).path))
+        return rows.withColumn(_YEAR, F.coalesce(_YEAR, _ODD_YEAR)).select(*self.schema.names, *hidden.names)
+
     def adopt(self, path: str) -> None:
         """Start a new table as a writable copy of existing Parquet data, without copying any of it.
 
@@ -209,11 +215,16 @@ class StoredTable:
         years: Iterable[int | None],
         load_id: LoadId | None = None,
         before_publishing: BeforePublishing | None = None,
-    ) -> None:
-        """Put ``rows`` in place of the partitions ``years``, and note ``load_id``; other years are not rewritten."""
-        load_no, contents = self._write(rows), self._contents()
+        hidden: Sequence[str] = (),
+    ) -> int:
+        """Put ``rows`` in place of the partitions ``years``, and note ``load_id``; other years are not rewritten.
+
+        The ``hidden`` columns are stored too, but are no part of the table. Returns the load number.
+        """
+        load_no, contents = self._write(rows, hidden), self._contents()
         contents.replaced_years = list((dict(contents.replaced_years) | dict.fromkeys(years, load_no)).items())
         self._publish(load_no, contents, load_id, before_publishing)
+        return load_no
 
     def compact(self) -> None:
         """Rewrite many small loads as one with evenly sized files."""
@@ -271,9 +282,10 @@ class StoredTable:
                 catalog.register_parquet(self.spark, self._adopted, contents.adopted, self.schema.toDDL())
         catalog.publish_view(self.spark, self.name, self._view(contents))
 
-    def _write(self, rows: DataFrame) -> int:
+    def _write(self, rows: DataFrame, hidden: Sequence[str] = ()) -> int:
         load_no = self._folders.next_number()
-        writer = self._laid_out(rows.select(*self.schema.names).to(self.schema)).write
+        columns = StructType([*self.schema, *(rows.schema[name] for name in hidden)])
+        writer = self._laid_out(rows.select(*columns.names).to(columns)).write
         writer.parquet(self._folders.folder(load_no).path, partitionBy=self._partition_columns())
         return load_no
 

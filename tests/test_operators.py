@@ -14,6 +14,7 @@ from tallyhouse.operators.apportionment import with_dhondt_seats
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.groups import HOT_GROUP_ROWS_SETTING, Groups, Position, Previous, Rank, Totals
 from tallyhouse.operators.meetings import SIDES_PER_BLOCK, party_meetings, side_tiles
+from tallyhouse.operators.membership import MAX_FILTER_WORDS, sift, with_membership
 from tallyhouse.operators.merging import thin_out_copies
 from tests.support import assert_same_rows, column_of, fact, facts_frame, frame, plan_of, rows_of, setting
 
@@ -154,3 +155,19 @@ def test_a_career_is_followed_through_changes_of_spelling(spark):
     first, *namesakes = sorted(rows_of(candidate_careers(facts_frame(spark, rows * 2))))
     assert first == (2012, "13-01", "山田 太郎", 2017, 3, 2, 2, 1, "Y", 1)
     assert [career[4] for career in namesakes] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("max_words", [1, 20, MAX_FILTER_WORDS], ids=["full filter", "crowded filter", "roomy filter"])
+def test_membership_is_exact_however_full_the_filter_is(spark, max_words):
+    rows = [(name, number) for name in ("a", "b", None) for number in (*range(600), 0, None)]
+    keys = [("a", number) for number in range(0, 900, 2)]
+    ddl = "name string, number bigint"
+    with_nulls = frame(spark, ddl, [*keys, (None, 1), ("b", None)])
+    marked = with_membership(frame(spark, ddl, rows), with_nulls, "found", max_words)
+    assert_same_rows(rows_of(marked), [(*row, row in keys) for row in rows])
+
+
+def test_few_rows_without_a_wanted_key_are_left_for_the_join(spark):
+    possible, ruled_out = sift(spark.range(100_000), spark.range(0, 100_000, 10))
+    assert 10_000 <= possible.count() < 11_000
+    assert "Exchange hashpartitioning" not in plan_of(ruled_out, "simple")

@@ -15,9 +15,11 @@ from tests.support import (
     fact,
     facts_frame,
     landed_line,
+    plan_of,
     record,
     records_frame,
     rows_of,
+    setting,
     stop_at,
     write_lines,
 )
@@ -79,6 +81,27 @@ def test_a_recount_replaces_all_rows_of_its_candidate(spark, table, lookups):
     assert spark.table(f"{table.name}_rejected_records").count() == 2
 
 
+def test_merge_actions_are_read_back_without_joining_the_table_again(spark, table, lookups):
+    others = [fact(7, "13-01", "odd", votes=1), fact(8, "13-01", "odd", votes=2), *[fact(2024, "13-01", "K")] * 2]
+    table.append(facts_frame(spark, others))
+    before = rows_of(table.read())
+    counts = [record(1, 0, "A", 3), record(2, 0, "C", 4), record(3, 0, "odd", 5, election_year=7)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with stop_at(NumberedFolders, "finish", call=2):
+            upkeep.upsert_results(table, records_frame(spark, counts), lookups)
+        assert_same_rows(rows_of(table.read()), before)
+        merged = upkeep.upsert_results(table, records_frame(spark, counts), lookups)
+
+    changed = [(2024, "A", 3, "updated"), (2024, "C", 4, "inserted"), (7, "odd", 5, "updated")]
+    kept = [(2021, "B", 30), (8, "odd", 2), *[(2024, "K", None), (None, None, None)] * 2]
+    assert_same_rows(
+        rows_of(merged, "election_year", "name", "votes", "merge_action"), changed + [(*row, "kept") for row in kept]
+    )
+    assert_same_rows(rows_of(spark.table(table.name)), rows_of(merged, *FACTS.names))
+    plan = plan_of(merged)
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_reloading_a_year_replaces_just_that_year(spark, table, lookups, tmp_path):
     lines = [landed_line("N", 4), landed_line("N", 4), landed_line("stray", election_year=2021), "broken"]
     write_lines(tmp_path / "election_2024_districts_1.csv", HEADER, *lines)

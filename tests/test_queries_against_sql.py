@@ -30,11 +30,11 @@ WINDOWED = [
 ]
 
 
-def run_together(spark, snapshot_dir, names):
+def run_together(spark, snapshot_dir, names, queries=QUERIES):
     """Each query's columns and rows as a future. Tiny queries leave most cores idle one at a time."""
 
     def run(name):
-        result = QUERIES[name](spark, snapshot_dir)
+        result = queries[name](spark, snapshot_dir)
         return result.columns, rows_of(result)
 
     with ThreadPoolExecutor(6) as pool:
